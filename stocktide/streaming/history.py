@@ -1,0 +1,35 @@
+"""Feeding stored history to a stream that depends on the order of arrival."""
+
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stocktide.functions.times import time_literal
+from stocktide.session import side_by_side
+from stocktide.sources.shop import Source
+
+
+def land_in_waves(
+    spark: SparkSession, sources: Sequence[Source], data_dir: str, inbox: str, waves: int = 3
+) -> Iterator[int]:
+    """Copy whole tables into ``inbox`` in ``landed_at`` order, and yield the number of each wave once it is there.
+
+    Stored files are only roughly in order of arrival. Waves are about equally large, are cut at the same times
+    for all tables, and never split an instant. Run the stream over the inbox after each.
+    """
+    tables = {source: source.read(spark, data_dir) for source in sources}
+    landed = F.col("landed_at")
+    times = reduce(DataFrame.union, (rows.select(landed) for rows in tables.values()))
+    ends = times.select(F.percentile_approx(landed, [wave / waves for wave in range(1, waves + 1)])).first()[0]
+    for wave, (after, through) in enumerate(pairwise([None, *sorted(set((ends or [])[:-1])), None]), start=1):
+        in_wave = F.lit(True) if after is None else landed > time_literal(after)
+        if through is not None:
+            in_wave &= landed <= time_literal(through)
+        writes = (
+            partial(rows.where(in_wave).write.parquet, source.path(inbox), "append") for source, rows in tables.items()
+        )
+        side_by_side(spark, *writes)
+        yield wave
