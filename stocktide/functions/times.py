@@ -5,11 +5,15 @@ zone and shift times around a daylight-saving change; the expressions here do no
 """
 
 import os
+from collections.abc import Collection
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+# In a set of ISO dates, this stands for the rows that have no date.
+NO_DAY = ""
+
 
 def now() -> datetime:
     """The clock, in UTC, without a zone."""
@@ -64,6 +68,20 @@ def in_days_ending(day: Column, end: Column, length: int) -> Column:
     return F.datediff(end, day).between(0, length - 1)
 
 
+def distinct_days(day_sql: str) -> Column:
+    """An aggregate: the values of a date expression as ISO dates. The calendar bounds their number."""
+    return F.expr(f"collect_set(coalesce(CAST({day_sql} AS string), '{NO_DAY}'))")
+
+
+def on_days(day_sql: str, days: Collection[str]) -> Column:
+    """Whether a date expression is one of the ISO dates ``days``, in a form that reaches the Parquet scan."""
+    dates = ", ".join(f"DATE '{day}'" for day in sorted(days) if day != NO_DAY)
+    tests = [f"{day_sql} IN ({dates})"] if dates else []
+    if NO_DAY in days:
+        tests.append(f"{day_sql} IS NULL")
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def product_total_until(value: Column, days_ago: int = 0) -> Column:
     """The sum of ``value`` over a product's rows dated at least ``days_ago`` days before this row.
 

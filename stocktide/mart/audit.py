@@ -1,47 +1,41 @@
 """The key and not-null rules that a batch must meet before anyone sees it."""
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.errors import ConstraintViolation
+from stocktide.functions.times import distinct_days
 from stocktide.mart.tables import Table
 
-# Stands for the day of rows that have none, as all rows of a table without a day column do.
-NO_DAY = ""
 
+class Audit(NamedTuple):
+    """What a sound batch holds: its number of rows, and their days in order."""
 
-@dataclass(frozen=True)
-class Audit:
-    """What a sound batch holds: its number of rows, and their days as ISO dates."""
+    row_count: int
+    days: list[str]
 
-    rows: int
-    days: frozenset[str]
 
+def audit(table: Table, batch: DataFrame, check_key: bool = True) -> Audit:
+    """Check ``batch`` in one pass; raise ``ConstraintViolation`` with the table and every rule it breaks.
 
-def day_of(table: Table) -> str:
-    """SQL for a row's day as text."""
-    return f"coalesce(CAST({table.day or 'NULL'} AS string), '{NO_DAY}')"
-
-
-def audit(table: Table, batch: DataFrame) -> Audit:
-    """Check ``batch`` in one pass; raise ``ConstraintViolation`` with the table and every rule it breaks."""
-    day = table.day or "NULL"
-    per_key = batch.groupBy(*table.key).agg(
+    Only the key check needs a shuffle, so it may be left out for a batch that was just grouped by its key.
+    """
+    groups = batch.groupBy(*(table.key if check_key else [F.expr(table.day_sql)])).agg(
         F.expr("count(*) AS copies"),
-        F.expr(f"min(CAST({day} AS date)) AS first_day"),
+        F.expr(f"min({table.day_sql}) AS first_day"),
         *(F.expr(f"count_if({name} IS NULL) AS null_{name}") for name in table.required),
     )
-    found = per_key.selectExpr(
-        "coalesce(sum(copies), 0) AS row_count",
-        "count_if(copies > 1) AS repeated_keys",
-        f"collect_set(coalesce(CAST(first_day AS string), '{NO_DAY}')) AS days",
-        *(f"sum(null_{name}) AS null_{name}" for name in table.required),
+    found = groups.select(
+        F.expr("coalesce(sum(copies), 0) AS row_count"),
+        F.expr("count_if(copies > 1) AS repeated_keys"),
+        distinct_days("first_day").alias("days"),
+        *(F.expr(f"sum(null_{name}) AS null_{name}") for name in table.required),
     ).first()
     broken = [f"{found[f'null_{name}']} nulls in {name}" for name in table.required if found[f"null_{name}"]]
-    if found.repeated_keys:
+    if check_key and found.repeated_keys:
         broken.append(f"{found.repeated_keys} repeated keys ({', '.join(table.key)})")
     if broken:
         raise ConstraintViolation(table.name, broken)
-    return Audit(found.row_count, frozenset(found.days))
+    return Audit(found.row_count, sorted(found.days))

@@ -6,7 +6,7 @@ see a load that failed or stopped. Files are never changed, and a load rewrites
 cost follows the size of the batch and not that of the history.
 """
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
@@ -15,10 +15,14 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.mart.audit import NO_DAY, audit, day_of
+from stocktide.functions.times import distinct_days, on_days
+from stocktide.mart.audit import audit
 from stocktide.mart.tables import Table
 from stocktide.sources.folders import Folder, Journal
 
+# When a table is spread over more folders than this, the half with the fewest days are merged into one.
+MAX_PARTS = 64
+
 
 class Part(NamedTuple):
     """A folder of a table and the days to read from it. It is ``whole`` until a later load replaces one of them."""
@@ -27,6 +31,10 @@ class Part(NamedTuple):
     days: list[str]
     whole: bool = True
 
+    def without(self, days: Collection[str]) -> "Part":
+        kept = [day for day in self.days if day not in days]
+        return Part(self.folder, kept, self.whole and kept == self.days)
+
 
 class Written(NamedTuple):
     """An audited batch, read back from its folder."""
@@ -36,31 +44,15 @@ class Written(NamedTuple):
     part: Part
 
 
-def _on_days(table: Table, days: Collection[str]) -> Column:
-    if table.day is None or not days:
-        return F.lit(NO_DAY in days)
-    dates = ", ".join(f"DATE '{day}'" for day in sorted(days) if day != NO_DAY)
-    tests = [f"{table.day} IN ({dates})"] if dates else []
-    if NO_DAY in days:
-        tests.append(f"{table.day} IS NULL")
-    return F.expr(" OR ".join(tests))
-
-
-def _by_key(table: Table, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on the table's key. In an optional key column, null is a value like any other."""
-    same = (f"a.{name} {'<=>' if name in table.optional else '='} b.{name}" for name in table.key)
-    return rows.alias("a").join(others.alias("b"), F.expr(" AND ".join(same)), how)
-
-
 class Version:
     """The mart's tables as one load left them. Later loads do not change what it reads."""
 
     def __init__(self, spark: SparkSession, root: str, number: int, record: dict):
         self.spark = spark
         self.number = number
+        self.last_batches: dict[str, int] = dict(record.get("last_batches", {}))
         self._root = root
         self._parts = {name: [Part(*part) for part in parts] for name, parts in record.get("tables", {}).items()}
-        self.last_batches: dict[str, int] = dict(record.get("last_batches", {}))
 
     def folders(self) -> set[str]:
         """The folders that this version reads."""
@@ -68,41 +60,62 @@ class Version:
 
     def days(self, table: Table) -> set[str]:
         """The days for which the table has been loaded, as ISO dates."""
-        return {day for part in self._parts.get(table.name, []) for day in part.days}
+        return {day for part in self._parts_of(table) for day in part.days}
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some days only. A table that was never loaded is empty."""
-        parts = self._parts.get(table.name, [])
-        if days is not None:
-            days = set(days)
-            parts = [part for part in parts if not days.isdisjoint(part.days)]
-        scans = [self._scan(table, part.folder).where(_on_days(table, part.days)) for part in parts if not part.whole]
-        if whole := [part.folder for part in parts if part.whole]:
-            scans.append(self._scan(table, *whole))
-        if not scans:
-            return table.empty(self.spark)
-        rows = reduce(DataFrame.unionByName, scans)
-        return rows if days is None else rows.where(_on_days(table, days))
+        if days is None:
+            return self._read_parts(table, self._parts_of(table))
+        parts = [part for part in self._parts_of(table) if not set(days).isdisjoint(part.days)]
+        return self._read_parts(table, parts).where(on_days(table.day_sql, days))
 
     def read_last_day(self, table: Table) -> DataFrame:
         """The rows of the table's latest day, such as the newest snapshot."""
         return self.read(table, sorted(self.days(table))[-1:])
 
+    def _parts_of(self, table: Table) -> list[Part]:
+        return self._parts.get(table.name, [])
+
+    def _read_parts(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        scans = [
+            self._scan(table, part.folder).where(on_days(table.day_sql, part.days)) for part in parts if not part.whole
+        ]
+        if whole := [part.folder for part in parts if part.whole]:
+            scans.append(self._scan(table, *whole))
+        return reduce(DataFrame.union, scans) if scans else table.empty(self.spark)
+
     def _scan(self, table: Table, *folders: str) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(*(f"{self._root}/{folder}" for folder in folders))
 
 
 class Load(Version):
-    """The next version in the making. It reads its own writes; different tables may be written side by side."""
+    """The next version in the making. It reads its own writes; different tables may be written side by side.
+
+    Every batch is refused if it has a null in a required column. ``upsert`` and ``replace`` also refuse a repeated
+    key; the other methods are for batches that come straight from a grouping by the key.
+    """
 
     def upsert(self, table: Table, batch: DataFrame) -> Written:
         """Replace the stored rows that have a key of ``batch``, insert its other rows, and keep the rest."""
-        new = self._write_audited(table, batch)
+        new = self._write_audited(table, batch, check_key=True)
         if touched := self._days_holding(table, new):
             self._rewrite(table, touched, _by_key(table, self.read(table, touched), new.rows, "left_anti"))
         self._attach(table, new.part)
         return new
 
+    def replace(self, table: Table, rows: DataFrame, days: Collection[str] | None = None) -> Written:
+        """Put ``rows`` in place of the whole table, or of just ``days`` and the days that they have themselves."""
+        new = self._write_audited(table, rows, check_key=True)
+        self._detach(table, self.days(table) if days is None else {*days, *new.part.days})
+        self._attach(table, new.part)
+        return new
+
+    def append(self, table: Table, batch: DataFrame) -> Written:
+        """Add rows whose keys are known to be new, without looking at the stored ones."""
+        new = self._write_audited(table, batch, check_key=False)
+        self._attach(table, new.part)
+        return new
+
     def accumulate(self, table: Table, increment: DataFrame, combine: Mapping[str, Column]) -> Written:
         """Merge ``increment`` into the stored rows of equal key, with an aggregate for each value column."""
         stored_days = self.days(table)
@@ -114,26 +127,15 @@ class Load(Version):
 
     def insert_new(self, table: Table, batch: DataFrame) -> DataFrame:
         """Insert the rows whose key is not stored yet, and return them. Equal keys must have equal days."""
-        new = self._write_audited(table, batch)
-        part = new.part
-        if known := self.days(table).intersection(part.days):
-            unseen = _by_key(table, new.rows, self.read(table, known), "left_anti")
-            part = Part(self._write(table, unseen), part.days)
-        self._attach(table, part)
-        return self._scan(table, part.folder)
-
-    def append(self, table: Table, batch: DataFrame) -> Written:
-        """Add rows without looking at the stored ones. The caller knows that their keys are new."""
-        new = self._write_audited(table, batch)
-        self._attach(table, new.part)
-        return new
-
-    def replace(self, table: Table, rows: DataFrame, days: Collection[str] | None = None) -> Written:
-        """Put ``rows`` in place of the whole table, or of just ``days`` and the days that they have themselves."""
-        new = self._write_audited(table, rows)
-        self._detach(table, self.days(table) if days is None else {*days, *new.part.days})
-        self._attach(table, new.part)
-        return new
+        new = self._write_audited(table, batch, check_key=False)
+        known = self.days(table).intersection(new.part.days)
+        parts = [new.part.without(known)]
+        if known:
+            suspects = new.rows.where(on_days(table.day_sql, known))
+            unseen = _by_key(table, suspects, self.read(table, known), "left_anti")
+            parts.append(Part(self._write(table, unseen), sorted(known)))
+        self._attach(table, *parts)
+        return self._read_parts(table, parts)
 
     def clear(self, table: Table) -> None:
         """Leave the table without rows."""
@@ -144,11 +146,12 @@ class Load(Version):
         return {"tables": dict(self._parts), "last_batches": dict(self.last_batches)}
 
     def _days_holding(self, table: Table, batch: Written) -> set[str]:
+        """The stored days that may hold keys of the batch. They must be searched for if a key can change its day."""
         stored_days = self.days(table)
         if not stored_days or table.day is None or table.day in table.key:
             return stored_days.intersection(batch.part.days)
         matches = _by_key(table, self.read(table), batch.rows, "left_semi")
-        return set(matches.selectExpr(f"collect_set({day_of(table)})").first()[0])
+        return set(matches.select(distinct_days(table.day)).first()[0])
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/load-{self.number:06d}-{uuid4().hex}"
@@ -157,26 +160,35 @@ class Load(Version):
         (rows.sortWithinPartitions(table.day) if table.day else rows).write.parquet(f"{self._root}/{folder}")
         return folder
 
-    def _write_audited(self, table: Table, batch: DataFrame) -> Written:
+    def _write_audited(self, table: Table, batch: DataFrame, check_key: bool) -> Written:
         folder = self._write(table, batch)
         rows = self._scan(table, folder)
-        found = audit(table, rows)
-        return Written(rows, found.rows, Part(folder, sorted(found.days)))
+        found = audit(table, rows, check_key)
+        return Written(rows, found.row_count, Part(folder, found.days))
 
     def _rewrite(self, table: Table, days: set[str], rows: DataFrame) -> None:
         folder = self._write(table, rows)
         self._detach(table, days)
         self._attach(table, Part(folder, sorted(days)))
 
-    def _attach(self, table: Table, part: Part) -> None:
-        self._parts[table.name] = self._parts.get(table.name, []) + ([part] if part.days else [])
+    def _attach(self, table: Table, *new: Part) -> None:
+        parts = [part for part in (*self._parts_of(table), *new) if part.days]
+        if len(parts) > MAX_PARTS:
+            parts.sort(key=lambda part: len(part.days), reverse=True)
+            parts, small = parts[: MAX_PARTS // 2], parts[MAX_PARTS // 2 :]
+            merged = self._write(table, self._read_parts(table, small).hint("rebalance"))
+            parts.append(Part(merged, sorted({day for part in small for day in part.days})))
+        self._parts[table.name] = parts
 
     def _detach(self, table: Table, days: set[str]) -> None:
-        remaining = []
-        for part in self._parts.get(table.name, []):
-            if kept := [day for day in part.days if day not in days]:
-                remaining.append(Part(part.folder, kept, part.whole and kept == part.days))
-        self._parts[table.name] = remaining
+        remaining = (part.without(days) for part in self._parts_of(table))
+        self._parts[table.name] = [part for part in remaining if part.days]
+
+
+def _by_key(table: Table, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on the table's key. In an optional key column, null is a value like any other."""
+    same = (f"a.{name} {'<=>' if name in table.optional else '='} b.{name}" for name in table.key)
+    return rows.alias("a").join(others.alias("b"), F.expr(" AND ".join(same)), how)
 
 
 class Mart:

@@ -30,6 +30,10 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def day_sql(self) -> str:
+        return self.day or "CAST(NULL AS date)"
+
     @property
     def required(self) -> list[str]:
         return [name for name in self.columns if name not in self.optional]

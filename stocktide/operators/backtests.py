@@ -16,10 +16,6 @@ from stocktide.policy import DEFAULT_POLICY, Policy
 _A_SUNDAY = date(2017, 1, 1)
 
 
-def _origin_on_or_after(day: Column, any_origin: date) -> Column:
-    return F.date_add(day, F.pmod(F.datediff(date_literal(any_origin), day), F.lit(7)))
-
-
 def weekly_origins(daily: DataFrame, any_origin: date, windows: Sequence[int], horizon: int) -> DataFrame:
     """Each product's demand around the days that lie a whole number of weeks from ``any_origin``.
 
@@ -29,13 +25,10 @@ def weekly_origins(daily: DataFrame, any_origin: date, windows: Sequence[int], h
     """
     reach = max(7, *windows)
     age = F.datediff("origin", "date")
-    first_origin = _origin_on_or_after(F.date_sub("date", horizon), any_origin)
-    seen = (
-        daily.repartition("product_id")
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(horizon + reach - 1), F.lit(7))))
-        .withColumn("origin", F.date_add(first_origin, "step"))
-        .where(age < reach)
-    )
+    day = F.datediff("date", date_literal(any_origin))
+    weeks = F.sequence(F.ceil((day - horizon) / 7).cast("int"), F.floor((day + reach - 1) / 7).cast("int"))
+    seen = daily.repartition("product_id").withColumn("week", F.explode(weeks))
+    seen = seen.withColumn("origin", F.date_add(date_literal(any_origin), 7 * F.col("week")))
     origins = seen.groupBy("product_id", "origin").agg(
         *(total("qty_sold", age.between(0, days - 1)).alias(f"units_{days}d") for days in sorted({7, *windows})),
         total("qty_sold", age < 0).alias("units_ahead"),

@@ -7,6 +7,7 @@ from stocktide.functions.numbers import MONEY_TOTAL, total
 from stocktide.functions.rules import LOW_STOCK, NO_SALES, OK, OVERSTOCK
 from stocktide.operators.catalog import with_category
 from stocktide.operators.ordering import ranked
+from stocktide.sources.scratch import materialize
 
 _STATUSES = (LOW_STOCK, OVERSTOCK, OK, NO_SALES)
 
@@ -77,6 +78,25 @@ def most_urgent_per_category(decided: DataFrame, catalog: DataFrame, count: int
     return listed.where(F.col("rank") <= count)
 
 
+def purchase_orders(decided: DataFrame, sold: DataFrame) -> DataFrame:
+    """One draft order per seller: the products to reorder, their units, and their value at the latest sale price.
+
+    A product goes to the seller of its latest row in ``sold_items`` that has both a seller and a price. Those
+    without such a row are listed under a null seller.
+    """
+    needing = decided.where(F.col("recommended_order_qty") > 0)
+    needing = materialize(needing.select("product_id", "recommended_order_qty", "current_stock"), "to-order")
+    offers = sold.dropna(subset=["seller_id", "price"]).join(needing, "product_id", "left_semi")
+    latest = offers.groupBy("product_id").agg(F.max(F.struct("purchase_ts", "price", "seller_id")).alias("latest"))
+    sellers = needing.join(latest, "product_id", "left").groupBy(F.col("latest.seller_id").alias("seller_id"))
+    return sellers.agg(
+        F.count("*").alias("products"),
+        F.count_if(F.col("current_stock") == 0).alias("sold_out_products"),
+        F.sum("recommended_order_qty").alias("order_qty"),
+        F.sum(F.col("recommended_order_qty") * F.col("latest.price")).cast(MONEY_TOTAL).alias("order_value"),
+    )
+
+
 def revenue_classes(sold: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """ABC classes from ``sold_items``: A while the better-selling products hold under ``a_percent`` of revenue.
 

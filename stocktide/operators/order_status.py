@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.operators.ordering import RUN, sorted_runs
+from stocktide.sources.scratch import materialize
 
-_CHANGE_COLUMNS = ("order_id", "order_status", "changed_at", "update_id")
+CHANGE_COLUMNS = ("order_id", "order_status", "changed_at", "update_id")
 
 
 def _is_usable() -> Column:
@@ -17,7 +18,7 @@ def _is_usable() -> Column:
 
 def usable_updates(updates: DataFrame) -> DataFrame:
     """The changes that name an order, a status and a time."""
-    return updates.where(_is_usable()).select(*_CHANGE_COLUMNS)
+    return updates.where(_is_usable())
 
 
 def latest_change() -> Column:
@@ -50,7 +51,7 @@ def exported_orders(orders: DataFrame) -> DataFrame:
 
 def changed_orders(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The ``stored`` orders for which the feed has a newer change than the one they show, with that change."""
-    shown = stored.withColumn("shown", F.struct("changed_at", "update_id")).drop(*_CHANGE_COLUMNS[1:])
+    shown = stored.withColumn("shown", F.struct("changed_at", "update_id")).drop(*CHANGE_COLUMNS[1:])
     # A null sorts first, so any change is newer than none.
     is_newer = F.struct("changed_at", "update_id") > F.col("shown")
     return shown.join(latest_updates(updates), "order_id").where(is_newer).drop("shown")
@@ -63,43 +64,62 @@ def rejected_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return unusable.unionByName(unknown.withColumn("reason", F.lit("unknown_order"))).distinct()
 
 
-def with_current_status(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """All order rows, copies too, with the status of their winning change in place of the exported one."""
-    # Shuffled anew, so that the join has two plain shuffles and an order with very many copies can be split.
-    winners = latest_updates(updates).select("order_id", F.col("order_status").alias("new_status")).hint("rebalance")
-    updated = orders.join(winners, "order_id", "left")
+def with_current_status(orders: DataFrame, winners: DataFrame) -> DataFrame:
+    """All order rows, copies too, with their status from ``latest_updates`` in place of the exported one."""
+    updated = orders.join(winners.select("order_id", F.col("order_status").alias("new_status")), "order_id", "left")
     return updated.withColumn("order_status", F.coalesce("new_status", "order_status")).drop("new_status")
 
 
 def status_history(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Every order's statuses as numbered versions with ``valid_from`` and ``valid_to``.
 
-    Version 1 is the exported status. A change to the status that the order already has opens no version. The
-    events are cut into evenly filled ranges, so an order with very many changes is spread over several tasks; its
-    pieces are then tied together through one summary row each.
+    Version 1 is the exported status. A change to the status that the order already has opens no version. Most
+    orders never change, and skip the sort that the others need.
     """
-    exported = exported_orders(orders)
-    changes = usable_updates(updates).distinct().join(exported, "order_id", "left_semi")
+    exported = orders.selectExpr("order_id", "order_status", "order_purchase_timestamp AS valid_from").distinct()
+    changes = usable_updates(updates).select(*CHANGE_COLUMNS).distinct()
+    changed_ids = changes.select("order_id", F.lit(True).alias("changes")).distinct()
+    exported = materialize(exported.join(changed_ids, "order_id", "left"), "exported-orders")
     events = changes.withColumn("valid_from", F.col("changed_at")).unionByName(
-        exported.select(*_CHANGE_COLUMNS, F.col("order_purchase_timestamp").alias("valid_from"))
+        exported.where("changes").drop("changes"), allowMissingColumns=True
     )
-    runs = sorted_runs(events, ["order_id", "changed_at", "update_id"])
+    unchanged = exported.where("changes IS NULL").drop("changes").withColumn("version", F.lit(1))
+    return _versions(events).unionByName(unchanged, allowMissingColumns=True)
 
-    piece = Window.partitionBy("order_id", RUN).orderBy("changed_at", "update_id")
-    status = F.struct("order_status")
-    differs = ~status.eqNullSafe(F.lag(status).over(piece))
-    steps = runs.withColumn("differs", differs).where("differs")
-    steps = steps.withColumns({"step": F.row_number().over(piece), "next_from": F.lead("valid_from").over(piece)})
-    versions = steps.join(_piece_links(steps), ["order_id", RUN]).where(F.col("step") > F.col("carried_over"))
-    return versions.select(
+
+def _versions(events: DataFrame) -> DataFrame:
+    """Number the events of the orders that have an exported one, which is the event without an ``update_id``.
+
+    Events are cut into evenly filled ranges, so an order with very many changes is spread over several tasks. Only
+    the first and the last order of a range can be in pieces; those are tied together through one row per piece.
+    """
+    runs = sorted_runs(events, ["order_id", "changed_at", "update_id"])
+    ends = runs.groupBy(RUN).agg(F.explode(F.array(F.min("order_id"), F.max("order_id"))).alias("order_id"))
+    # Both broadcasts hold at most two rows per partition.
+    links = _piece_links(_steps(runs.join(F.broadcast(ends), ["order_id", RUN], "left_semi")))
+    steps = _steps(runs).join(F.broadcast(links), ["order_id", RUN], "left")
+    place = F.col("step") - F.zeroifnull("carried_over")
+    return steps.where(F.coalesce("order_known", "piece_known") & (place > 0)).select(
         "order_id",
-        (F.col("versions_before") + F.col("step") - F.col("carried_over")).cast("int").alias("version"),
+        (F.zeroifnull("versions_before") + place).cast("int").alias("version"),
         "order_status",
         "valid_from",
         F.coalesce("next_from", "next_piece_from").alias("valid_to"),
     )
 
 
+def _steps(runs: DataFrame) -> DataFrame:
+    """The events at which the status changes, as far as can be told within their piece, numbered from 1."""
+    piece = Window.partitionBy("order_id", RUN).orderBy("changed_at", "update_id")
+    status = F.struct("order_status")
+    marks = {
+        "differs": ~status.eqNullSafe(F.lag(status).over(piece)),
+        "piece_known": F.first("update_id").over(piece).isNull(),
+    }
+    steps = runs.withColumns(marks).where("differs")
+    return steps.withColumns({"step": F.row_number().over(piece), "next_from": F.lead("valid_from").over(piece)})
+
+
 def _piece_links(steps: DataFrame) -> DataFrame:
     """How each piece of an order's history ties in with its neighbours.
 
@@ -107,6 +127,7 @@ def _piece_links(steps: DataFrame) -> DataFrame:
     """
     pieces = steps.groupBy("order_id", RUN).agg(
         F.count("*").alias("steps"),
+        F.some("piece_known").alias("piece_known"),
         F.min_by(F.struct("order_status"), "step").alias("first_status"),
         F.max_by(F.struct("order_status"), "step").alias("last_status"),
         F.min_by("valid_from", "step").alias("first_from"),
@@ -117,11 +138,12 @@ def _piece_links(steps: DataFrame) -> DataFrame:
     pieces = pieces.withColumn("carried_over", carries.cast("int"))
     opened = F.col("steps") - F.col("carried_over")
     opens_at = F.when(F.col("carried_over") == 1, F.col("second_from")).otherwise(F.col("first_from"))
-    later_pieces = order.rowsBetween(1, Window.unboundedFollowing)
+    later_pieces = Window.partitionBy("order_id").orderBy(F.desc(RUN)).rowsBetween(Window.unboundedPreceding, -1)
     return pieces.select(
         "order_id",
         RUN,
         "carried_over",
+        F.first("piece_known").over(order).alias("order_known"),
         (F.sum(opened).over(order) - opened).alias("versions_before"),
         F.min(opens_at).over(later_pieces).alias("next_piece_from"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.numbers import MONEY_TOTAL, total
 from stocktide.functions.rules import is_sale
-from stocktide.operators.sales import amount_sold
+from stocktide.operators.sales import amount_sold, fact_changes
 from stocktide.policy import SALE_STATUSES
 
 
@@ -83,3 +83,13 @@ def reconcile_items(orders: DataFrame, items: DataFrame, statuses: Sequence[str]
         total("price").cast(MONEY_TOTAL).alias("price_total"),
         total("copies", F.col("outcome") == "counted").alias("fact_units"),
     )
+
+
+def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The dates on which a stored sales fact differs from a full rebuild, and so the days to build again."""
+    changes = fact_changes(stored, rebuilt).groupBy("date")
+    return changes.agg(
+        F.count("*").alias("products"),
+        F.sum(F.col("new_qty") - F.col("old_qty")).alias("missing_units"),
+        (total("new_revenue") - total("old_revenue")).cast(MONEY_TOTAL).alias("missing_revenue"),
+    )

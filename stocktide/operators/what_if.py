@@ -69,3 +69,16 @@ def rule_comparison(decided: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
         F.sum("recommended_order_qty").alias("order_qty"),
         F.sum(rules.excess(reorder_at, F.col("current_stock"))).alias("documented_order_qty"),
     )
+
+
+def changed_decisions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The products whose status or quantity to order differs between two sets of decisions.
+
+    A product that one set lacks has a null status there, and nothing to order.
+    """
+
+    def side(decided: DataFrame, name: str) -> DataFrame:
+        return decided.selectExpr("product_id", f"status AS {name}_status", f"recommended_order_qty AS {name}_order_qty")
+
+    both = side(old, "old").join(side(new, "new"), "product_id", "full").fillna(0)
+    return both.where("NOT (old_status <=> new_status AND old_order_qty = new_order_qty)")

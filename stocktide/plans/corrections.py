@@ -5,12 +5,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.times import time_literal
+from stocktide.functions.times import distinct_days, on_days, time_literal
 from stocktide.mart.tables import SALES_FACT, Table
 from stocktide.mart.warehouse import Warehouse
 from stocktide.operators import order_status, restock, sales
 from stocktide.policy import DEFAULT_POLICY, Policy
 from stocktide.session import side_by_side
+from stocktide.sources.scratch import materialize
 
 CURRENT_ORDERS = Table(
     "orders",
@@ -100,22 +101,19 @@ def restate_sales(
     order was cancelled; an upsert would leave it standing. With ``landed_after``, only changes that arrived later
     choose the days.
     """
-    recent = updates if landed_after is None else updates.where(F.col("landed_at") > time_literal(landed_after))
-    day = F.col("order_purchase_timestamp").cast("date").cast("string")
-    changed = orders.join(order_status.usable_updates(recent).select("order_id").distinct(), "order_id", "left_semi")
-    days = changed.select(F.collect_set(day)).first()[0]
-    on_those_days = orders.where(F.expr(f"CAST(order_purchase_timestamp AS date) IN ({_dates(days)})"))
-    rebuilt = sales.daily_sales(order_status.with_current_status(on_those_days, updates), items, policy.sale_statuses)
+    winners = materialize(order_status.latest_updates(updates), "latest-updates")
+    recent = winners if landed_after is None else winners.where(F.col("landed_at") > time_literal(landed_after))
+    day = "CAST(order_purchase_timestamp AS date)"
+    changed = orders.join(recent, "order_id", "left_semi")
+    days = changed.select(distinct_days(day)).first()[0]
+    current = order_status.with_current_status(orders.where(on_days(day, days)), winners)
+    rebuilt = sales.daily_sales(current, items, policy.sale_statuses)
     with warehouse.mart.load() as load:
         before = load.read(SALES_FACT, days)
         after = load.replace(SALES_FACT, rebuilt, days).rows
     return sales.fact_changes(before, after)
 
 
-def _dates(days: list[str]) -> str:
-    return ", ".join(f"DATE '{day}'" for day in days) or "NULL"
-
-
 def backfill_restock_history(
     warehouse: Warehouse, daily: DataFrame, first_day: date, last_day: date, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

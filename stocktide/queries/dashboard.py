@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.operators import kpis
-from stocktide.queries.common import WITH_SALES, read_catalog, read_decisions
+from stocktide.queries.common import WITH_SALES, read_catalog, read_decisions, read_sold_items
 
 _BY_URGENCY = "ORDER BY recommended_order_qty DESC, demand DESC, product_id"
 
@@ -76,3 +76,18 @@ TOP_RESTOCK_PER_CATEGORY_SQL = f"""{WITH_SALES}
 SELECT category, row_number() OVER (PARTITION BY category {_BY_URGENCY})::INT AS rank, product_id,
     recommended_order_qty, current_stock
 FROM decisions JOIN categories USING (product_id) WHERE recommended_order_qty > 0 QUALIFY rank <= 5"""
+
+
+def purchase_orders_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommendations as one draft order per seller, since buyers order from sellers and not by product."""
+    return kpis.purchase_orders(read_decisions(spark, data_dir), read_sold_items(spark, data_dir))
+
+
+PURCHASE_ORDERS_BY_SELLER_SQL = f"""{WITH_SALES},
+latest AS (
+    SELECT product_id, seller_id, price FROM units WHERE seller_id IS NOT NULL AND price IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY purchase_ts DESC, price DESC, seller_id DESC) = 1)
+SELECT seller_id, count(*) AS products, count(*) FILTER (current_stock = 0) AS sold_out_products,
+    sum(recommended_order_qty)::BIGINT AS order_qty,
+    sum(recommended_order_qty * price::DECIMAL(28, 2))::DECIMAL(28, 2) AS order_value
+FROM decisions LEFT JOIN latest USING (product_id) WHERE recommended_order_qty > 0 GROUP BY 1"""

@@ -3,16 +3,18 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stocktide.functions.times import time_literal
+from stocktide.functions.times import date_literal, time_literal
 from stocktide.mart.tables import WATERMARKS
 from stocktide.mart.warehouse import Warehouse
 from stocktide.operators import run_log
+from stocktide.operators.quality import fact_drift
 from stocktide.operators.restock import DECISION_COLUMNS
 from stocktide.operators.sales import purchased_between
 from stocktide.plans import incremental, watermarks
 from stocktide.plans.stages import upsert_all
-from stocktide.queries.common import MEASURES, RUN_TS, WITH_SALES, decided, totals_of
+from stocktide.queries.common import MEASURES, RUN_TS, WITH_SALES, decided, read_daily_sales, totals_of
 from stocktide.sources.shop import JOB_RUNS, JOB_WATERMARKS, ORDERS, orders_and_items
 
 _END_OF_JULY = datetime(2018, 7, 31, 13)
@@ -120,6 +122,20 @@ SELECT date, product_id, {MEASURES}, last_run FROM built WHERE greatest(landed_a
 GROUP BY ALL"""
 
 
+def sales_fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that the lookback runs left incomplete, because rows landed later than they looked back."""
+    stored = incremental_sales_lookback(spark, data_dir)
+    built_days = F.col("date") < date_literal(_LOOKBACK_RUNS[-1].date())
+    return fact_drift(stored, read_daily_sales(spark, data_dir).where(built_days))
+
+
+SALES_FACT_DRIFT_SQL = f"""{WITH_SALES}
+SELECT date, count(*) AS products, sum(daily.qty_sold - coalesce(kept.qty_sold, 0))::BIGINT AS missing_units,
+    (coalesce(sum(daily.revenue), 0) - coalesce(sum(kept.revenue), 0))::DECIMAL(28, 2) AS missing_revenue
+FROM daily LEFT JOIN ({INCREMENTAL_SALES_LOOKBACK_SQL}) kept USING (date, product_id)
+WHERE date < DATE '2018-09-03' AND daily.qty_sold IS DISTINCT FROM kept.qty_sold GROUP BY 1"""
+
+
 def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, failures, recoveries and reported rows per job and day."""
     return run_log.daily_health(JOB_RUNS.read(spark, data_dir))

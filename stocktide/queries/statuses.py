@@ -4,9 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.mart.tables import SALES_FACT
 from stocktide.mart.warehouse import Warehouse
+from stocktide.operators import order_status, restock, sales, what_if
 from stocktide.plans import corrections
 from stocktide.plans.stages import upsert_all
-from stocktide.queries.common import MEASURES, WITH_SALES, read_daily_sales, units_of
+from stocktide.queries.common import (
+    MEASURES,
+    WITH_SALES,
+    decided,
+    read_daily_sales,
+    read_decisions,
+    totals_of,
+    units_of,
+)
+from stocktide.sources.scratch import materialize
 from stocktide.sources.shop import ORDERS, UPDATES, orders_and_items
 
 USABLE_UPDATES = """
@@ -55,17 +65,32 @@ def sales_daily_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.restate_sales(warehouse, *orders_and_items(spark, data_dir), UPDATES.read(spark, data_dir))
 
 
-WITH_RESTATED = f"""{WITH_SALES},
+_WITH_RESTATED = f"""{WITH_SALES},
 current_orders AS (
     SELECT o.* REPLACE (coalesce(u.order_status, o.order_status) AS order_status)
     FROM shop_orders o LEFT JOIN ({LATEST_UPDATES}) u USING (order_id)),
 current_units AS ({units_of("current_orders", "order_items")}),
 restated AS (SELECT date, product_id, {MEASURES} FROM current_units GROUP BY ALL)"""
 
-SALES_DAILY_RESTATED_SQL = f"""{WITH_RESTATED}
+SALES_DAILY_RESTATED_SQL = f"""{_WITH_RESTATED}
 SELECT date, product_id,
     CASE WHEN o.qty_sold IS NULL THEN 'insert' WHEN n.qty_sold IS NULL THEN 'delete' ELSE 'update' END AS change_type,
     coalesce(o.qty_sold, 0) AS old_qty, coalesce(n.qty_sold, 0) AS new_qty, o.revenue AS old_revenue,
     n.revenue AS new_revenue
 FROM daily o FULL JOIN restated n USING (date, product_id)
 WHERE o.qty_sold IS DISTINCT FROM n.qty_sold OR o.revenue IS DISTINCT FROM n.revenue"""
+
+
+def restock_after_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The restock decisions that turn out differently once later cancellations and approvals are counted."""
+    orders, items = orders_and_items(spark, data_dir)
+    winners = materialize(order_status.latest_updates(UPDATES.read(spark, data_dir)), "latest-updates")
+    current = sales.daily_sales(order_status.with_current_status(orders, winners), items)
+    return what_if.changed_decisions(read_decisions(spark, data_dir), restock.decisions(current))
+
+
+RESTOCK_AFTER_STATUS_CHANGES_SQL = f"""{_WITH_RESTATED}
+SELECT product_id, o.status AS old_status, coalesce(o.recommended_order_qty, 0) AS old_order_qty,
+    n.status AS new_status, coalesce(n.recommended_order_qty, 0) AS new_order_qty
+FROM decisions o FULL JOIN ({decided(totals_of("current_units"))}) n USING (product_id)
+WHERE old_status IS DISTINCT FROM new_status OR old_order_qty <> new_order_qty"""

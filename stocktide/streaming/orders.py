@@ -11,7 +11,7 @@ from stocktide.functions.rules import is_sale
 from stocktide.functions.times import hour_ceiling, hours
 from stocktide.mart.store import Load, Mart
 from stocktide.mart.tables import Table
-from stocktide.operators.order_status import latest_change, usable_updates
+from stocktide.operators.order_status import CHANGE_COLUMNS, latest_change, usable_updates
 from stocktide.policy import DEFAULT_POLICY, Policy
 from stocktide.streaming.batches import apply_batches
 
@@ -77,6 +77,6 @@ def track_order_statuses(
         merged = both.agg(latest_change().alias("latest"), F.sum("updates").alias("updates"))
         load.upsert(ORDER_STATUSES, merged.select("order_id", "latest.*", "updates").withColumn("day", day))
 
-    apply_batches(mart, "order_statuses", usable_updates(updates), apply, every)
+    apply_batches(mart, "order_statuses", usable_updates(updates).select(*CHANGE_COLUMNS), apply, every)
     sale = is_sale(policy.sale_statuses).alias("is_sale")
     return mart.read(ORDER_STATUSES).select("order_id", "order_status", "changed_at", "updates", sale)
