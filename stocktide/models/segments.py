@@ -26,10 +26,10 @@ def segment_products(daily: DataFrame, policy: Policy = DEFAULT_POLICY, segments
         F.min("age").alias("idle_days"),
     )
     products = materialize(products, "product-demand")
-    if products.isEmpty():
-        return products.withColumn("segment", F.lit(0))
     features = vector(*map(F.log1p, _MEASURES))
     points = products.groupBy(*_MEASURES).count().select(features, "count")
+    if points.count() < 2:
+        return products.withColumn("segment", F.lit(0))
     model = KMeans(k=segments, weightCol="count", maxIter=100, tol=2e-3, seed=seed).fit(points)
     centres = [(recent, volume, idle) for volume, recent, idle in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
