@@ -186,7 +186,7 @@ class Jobs:
         return source.read(self._spark, self._required("data"))
 
     def _arrivals(self, source: shop.Source) -> DataFrame:
-        return arrivals(self._spark, source, self._required("data"))
+        return arrivals(self._spark, source, self._required("data"), self._options.files_per_batch)
 
     def _csv(self, option: str) -> DataFrame:
         return lines_of_files(self._spark, self._required(option))
@@ -242,6 +242,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--last_day", type=date.fromisoformat, metavar="DATE", help="the last day to backfill")
     run.add_argument("--landed_after", type=parse_time, metavar="TIME", help="restate for later changes only")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, e.g. '1 hour'; else it catches up")
+    run.add_argument("--files_per_batch", type=int, metavar="N", help="the most files that a micro-batch takes")
     run.add_argument("--query", metavar="NAME", help="the ready-made query to report")
 
     policy = parser.add_argument_group("policy")

@@ -70,7 +70,8 @@ def in_days_ending(day: Column, end: Column, length: int) -> Column:
 
 def distinct_days(day_sql: str) -> Column:
     """An aggregate: the values of a date expression as ISO dates. The calendar bounds their number."""
-    return F.expr(f"collect_set(coalesce(CAST({day_sql} AS string), '{NO_DAY}'))")
+    undated = f"if(count_if({day_sql} IS NULL) > 0, array('{NO_DAY}'), array())"
+    return F.expr(f"concat(CAST(collect_set({day_sql}) AS array<string>), {undated})")
 
 
 def on_days(day_sql: str, days: Collection[str]) -> Column:

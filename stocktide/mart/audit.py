@@ -1,8 +1,9 @@
 """The key and not-null rules that a batch must meet before anyone sees it."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stocktide.errors import ConstraintViolation
@@ -17,25 +18,29 @@ class Audit(NamedTuple):
     days: list[str]
 
 
-def audit(table: Table, batch: DataFrame, check_key: bool = True) -> Audit:
-    """Check ``batch`` in one pass; raise ``ConstraintViolation`` with the table and every rule it breaks.
+def _discard(rows: DataFrame) -> None:
+    rows.write.format("noop").save(mode="overwrite")
 
-    Only the key check needs a shuffle, so it may be left out for a batch that was just grouped by its key.
+
+def audit(
+    table: Table, batch: DataFrame, write: Callable[[DataFrame], None] = _discard, check_key: bool = True
+) -> Audit:
+    """Hand ``batch`` to ``write`` with the table's columns and types, and check its rows on their way there.
+
+    Raises ``ConstraintViolation`` afterwards, with the table and every rule that the batch breaks. The key check
+    groups the batch by its key; that takes a shuffle unless the batch is already partitioned so.
     """
-    groups = batch.groupBy(*(table.key if check_key else [F.expr(table.day_sql)])).agg(
-        F.expr("count(*) AS copies"),
-        F.expr(f"min({table.day_sql}) AS first_day"),
-        *(F.expr(f"count_if({name} IS NULL) AS null_{name}") for name in table.required),
-    )
-    found = groups.select(
-        F.expr("coalesce(sum(copies), 0) AS row_count"),
-        F.expr("count_if(copies > 1) AS repeated_keys"),
-        distinct_days("first_day").alias("days"),
-        *(F.expr(f"sum(null_{name}) AS null_{name}") for name in table.required),
-    ).first()
-    broken = [f"{found[f'null_{name}']} nulls in {name}" for name in table.required if found[f"null_{name}"]]
-    if check_key and found.repeated_keys:
-        broken.append(f"{found.repeated_keys} repeated keys ({', '.join(table.key)})")
-    if broken:
+    rows, seen = table.conform(batch), Observation()
+    rules = {f"nulls in {name}": f"{name} IS NULL" for name in table.required}
+    if check_key:
+        values = (F.expr(f"first({name}) AS {name}") for name in table.values)
+        rows = rows.groupBy(*table.key).agg(F.expr("count(*) AS copies"), *values)
+        rules[f"repeated keys ({', '.join(table.key)})"] = "copies > 1"
+    counts = F.expr(f"array(count(*), {', '.join(f'count_if({fault})' for fault in rules.values())}) AS counts")
+    write(rows.observe(seen, counts, distinct_days(table.day_sql).alias("days")).selectExpr(*table.columns))
+
+    found = seen.get
+    row_count, *faults = found["counts"]
+    if broken := [f"{count} {rule}" for rule, count in zip(rules, faults) if count]:
         raise ConstraintViolation(table.name, broken)
-    return Audit(found.row_count, sorted(found.days))
+    return Audit(row_count, sorted(found["days"]))

@@ -1,6 +1,6 @@
 """Keyed Parquet tables that change together or not at all: write, audit, publish.
 
-A load writes its rows to new folders and audits them there. It then publishes one small record that lists, for
+A load writes its rows to new folders and audits them as it does. It then publishes one small record that lists, for
 every table, the folders to read and the days that each still holds. Readers follow the last record, so they never
 see a load that failed or stopped. Files are never changed, and a load rewrites only the days it touches, so its
 cost follows the size of the batch and not that of the history.
@@ -59,7 +59,7 @@ class Version:
         return {f"{self._root}/{part.folder}" for parts in self._parts.values() for part in parts}
 
     def days(self, table: Table) -> set[str]:
-        """The days for which the table has been loaded, as ISO dates."""
+        """The days for which the table has rows, as ISO dates."""
         return {day for part in self._parts_of(table) for day in part.days}
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
@@ -97,7 +97,7 @@ class Load(Version):
 
     def upsert(self, table: Table, batch: DataFrame) -> Written:
         """Replace the stored rows that have a key of ``batch``, insert its other rows, and keep the rest."""
-        new = self._write_audited(table, batch, check_key=True)
+        new = self._write(table, batch, check_key=True)
         if touched := self._days_holding(table, new):
             self._rewrite(table, touched, _by_key(table, self.read(table, touched), new.rows, "left_anti"))
         self._attach(table, new.part)
@@ -105,14 +105,14 @@ class Load(Version):
 
     def replace(self, table: Table, rows: DataFrame, days: Collection[str] | None = None) -> Written:
         """Put ``rows`` in place of the whole table, or of just ``days`` and the days that they have themselves."""
-        new = self._write_audited(table, rows, check_key=True)
+        new = self._write(table, rows, check_key=True)
         self._detach(table, self.days(table) if days is None else {*days, *new.part.days})
         self._attach(table, new.part)
         return new
 
     def append(self, table: Table, batch: DataFrame) -> Written:
         """Add rows whose keys are known to be new, without looking at the stored ones."""
-        new = self._write_audited(table, batch, check_key=False)
+        new = self._write(table, batch)
         self._attach(table, new.part)
         return new
 
@@ -127,13 +127,13 @@ class Load(Version):
 
     def insert_new(self, table: Table, batch: DataFrame) -> DataFrame:
         """Insert the rows whose key is not stored yet, and return them. Equal keys must have equal days."""
-        new = self._write_audited(table, batch, check_key=False)
+        new = self._write(table, batch)
         known = self.days(table).intersection(new.part.days)
         parts = [new.part.without(known)]
         if known:
             suspects = new.rows.where(on_days(table.day_sql, known))
             unseen = _by_key(table, suspects, self.read(table, known), "left_anti")
-            parts.append(Part(self._write(table, unseen), sorted(known)))
+            parts.append(self._write(table, unseen).part)
         self._attach(table, *parts)
         return self._read_parts(table, parts)
 
@@ -153,31 +153,23 @@ class Load(Version):
         matches = _by_key(table, self.read(table), batch.rows, "left_semi")
         return set(matches.select(distinct_days(table.day)).first()[0])
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def _write(self, table: Table, batch: DataFrame, check_key: bool = False) -> Written:
         folder = f"{table.name}/load-{self.number:06d}-{uuid4().hex}"
-        rows = table.conform(rows)
-        # In day order, Parquet's statistics let a reader of a few days skip nearly all of every file.
-        (rows.sortWithinPartitions(table.day) if table.day else rows).write.parquet(f"{self._root}/{folder}")
-        return folder
-
-    def _write_audited(self, table: Table, batch: DataFrame, check_key: bool) -> Written:
-        folder = self._write(table, batch)
-        rows = self._scan(table, folder)
-        found = audit(table, rows, check_key)
-        return Written(rows, found.row_count, Part(folder, found.days))
+        path = f"{self._root}/{folder}"
+        found = audit(table, batch, lambda rows: table.in_day_order(rows).write.parquet(path), check_key)
+        return Written(self._scan(table, folder), found.row_count, Part(folder, found.days))
 
     def _rewrite(self, table: Table, days: set[str], rows: DataFrame) -> None:
-        folder = self._write(table, rows)
+        new = self._write(table, rows)
         self._detach(table, days)
-        self._attach(table, Part(folder, sorted(days)))
+        self._attach(table, new.part)
 
     def _attach(self, table: Table, *new: Part) -> None:
         parts = [part for part in (*self._parts_of(table), *new) if part.days]
         if len(parts) > MAX_PARTS:
             parts.sort(key=lambda part: len(part.days), reverse=True)
             parts, small = parts[: MAX_PARTS // 2], parts[MAX_PARTS // 2 :]
-            merged = self._write(table, self._read_parts(table, small).hint("rebalance"))
-            parts.append(Part(merged, sorted({day for part in small for day in part.days})))
+            parts.append(self._write(table, self._read_parts(table, small).hint("rebalance")).part)
         self._parts[table.name] = parts
 
     def _detach(self, table: Table, days: set[str]) -> None:

@@ -34,6 +34,10 @@ class Table:
     def day_sql(self) -> str:
         return self.day or "CAST(NULL AS date)"
 
+    @property
+    def values(self) -> list[str]:
+        return [name for name in self.columns if name not in self.key]
+
     @property
     def required(self) -> list[str]:
         return [name for name in self.columns if name not in self.optional]
@@ -42,6 +46,10 @@ class Table:
         """``rows`` with just this table's columns, in its order and of its types."""
         return rows.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.columns.items()))
 
+    def in_day_order(self, rows: DataFrame) -> DataFrame:
+        """``rows`` sorted for writing, so that Parquet's statistics let a reader of a few days skip all the others."""
+        return rows.sortWithinPartitions(self.day) if self.day else rows
+
     def empty(self, spark: SparkSession) -> DataFrame:
         return self.conform(spark.range(1).selectExpr(*(f"NULL AS {name}" for name in self.columns))).limit(0)
 

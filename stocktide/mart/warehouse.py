@@ -42,7 +42,7 @@ class Warehouse:
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Overwrite a stage's output with ``rows`` and return them as stored."""
-        table.conform(rows).write.parquet(self.output_path(table.name), mode="overwrite")
+        table.in_day_order(table.conform(rows)).write.parquet(self.output_path(table.name), mode="overwrite")
         return self.read(table)
 
     def read(self, table: Table) -> DataFrame:

@@ -3,8 +3,8 @@
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,11 +51,19 @@ def vector(*features: Column) -> Column:
     return array_to_vector(F.array(*(feature.cast("double") for feature in features))).alias("features")
 
 
-def fit(estimator: Estimator, labelled: DataFrame) -> Model | None:
-    """Fit on ``features`` and ``label``; None if there are too few rows, or too few that differ, to learn from."""
-    labelled = labelled.persist()
+def fit(family: str, past: DataFrame, features: Column, label: Column) -> GeneralizedLinearRegressionModel | None:
+    """Fit a Poisson or binomial regression to ``past`` examples; None if too few of them differ to learn from.
+
+    Examples with the same history are fitted as one, with their mean label and their number as its weight. The
+    model is the same, and most products sell so little that each iteration has far fewer rows to pass over.
+    """
+    alike = past.groupBy("total_units", *(f"units_{days}d" for days in WINDOWS)).agg(
+        F.avg(label).alias("label"), F.count("*").alias("weight"), F.count_if(label == 0).alias("zeros")
+    )
+    labelled = materialize(alike, "examples").select(features, "label", "weight", "zeros").persist()
     try:
-        zeros, others = labelled.select(F.count_if(F.col("label") == 0), F.count_if(F.col("label") != 0)).first()
-        return estimator.fit(labelled) if min(zeros, others) >= MIN_EXAMPLES else None
+        count, zeros = labelled.select(total("weight"), total("zeros")).first()
+        regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-5, tol=1e-2)
+        return regression.fit(labelled) if min(zeros, count - zeros) >= MIN_EXAMPLES else None
     finally:
         labelled.unpersist()

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +28,7 @@ def forecast_demand(daily: DataFrame, cutoff: date, policy: Policy = DEFAULT_POL
     """
     lead_time = policy.lead_time_days
     past, present = examples(daily, cutoff, lead_time)
-    regression = GeneralizedLinearRegression(family="poisson", regParam=1e-5, maxIter=25, tol=1e-2)
-    model = fit(regression, past.select(_features(), F.col("units_ahead").alias("label")))
+    model = fit("poisson", past, _features(), F.col("units_ahead"))
     predicted = baseline = lead_time * F.col("units_30d") / 30
     if model:
         present = model.transform(present.select("*", _features()))

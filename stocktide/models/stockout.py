@@ -2,8 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +27,9 @@ def stockout_risk(daily: DataFrame, cutoff: date, policy: Policy = DEFAULT_POLIC
     sold_out = F.col("units_ahead") >= stock
     past, present = (rows.where(stock > 0) for rows in examples(daily, cutoff, horizon))
     features = vector(*(_shortfall(stock, window, horizon) for window in WINDOWS), F.log(stock))
-    regression = LogisticRegression(regParam=1e-5, maxIter=40, tol=1e-5)
-    model = fit(regression, past.select(features, sold_out.cast("int").alias("label")))
+    model = fit("binomial", past, features, sold_out.cast("int"))
     risk = 1 / (1 + F.exp(-_shortfall(stock, 30, horizon)))
     if model:
         present = model.transform(present.select("*", features))
-        risk = vector_to_array(F.col("probability"))[1]
+        risk = F.col("prediction")
     return present.select("product_id", stock.alias("stock_at_cutoff"), risk.alias("risk"), sold_out.alias("sold_out"))

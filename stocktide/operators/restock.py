@@ -67,8 +67,9 @@ def recommend(daily: DataFrame, inventory: DataFrame, run_ts: datetime, policy:
     are rounded only after all decisions are made.
     """
     run_day = date_literal(run_ts.date())
-    window_end = F.least(run_day, last_sale_date(daily))
-    recent = daily.where(F.col("date").between(F.date_sub(window_end, policy.rolling_days - 1), window_end))
+    # Each bound is a literal or a whole subquery, the two forms that Spark pushes into a Parquet scan.
+    window_start = daily.select(F.date_sub(F.least(run_day, F.max("date")), policy.rolling_days - 1)).scalar()
+    recent = daily.where(F.col("date").between(window_start, run_day))
     demand = recent.groupBy("product_id").agg(F.sum("qty_sold").alias("window_units"))
     return decide(inventory.join(demand, "product_id", "left").fillna({"window_units": 0}), policy).select(
         time_literal(run_ts).alias("run_date"),

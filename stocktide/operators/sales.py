@@ -14,6 +14,7 @@ from stocktide.functions.numbers import MONEY
 from stocktide.functions.rules import is_sale
 from stocktide.functions.times import time_literal
 from stocktide.policy import SALE_STATUSES
+from stocktide.sources.scratch import materialize
 
 
 def purchased_between(orders: DataFrame, after: datetime | None, through: datetime) -> DataFrame:
@@ -29,15 +30,19 @@ def landed_by(rows: DataFrame, moment: datetime) -> DataFrame:
 
 
 def sale_orders(orders: DataFrame, statuses: Sequence[str] = SALE_STATUSES) -> DataFrame:
-    """``order_id``, ``purchase_ts`` and ``date`` of every order row that is a sale."""
-    purchased = F.col("order_purchase_timestamp")
-    sales = orders.where(is_sale(statuses) & purchased.isNotNull())
-    return sales.select("order_id", purchased.alias("purchase_ts"), purchased.cast("date").alias("date"))
+    """``order_id`` and ``purchase_ts`` of every order row that is a sale."""
+    sales = orders.where(is_sale(statuses)).selectExpr("order_id", "order_purchase_timestamp AS purchase_ts")
+    return sales.where("purchase_ts IS NOT NULL")
+
+
+def _items_of(sales: DataFrame, items: DataFrame) -> DataFrame:
+    sold = items.where("product_id IS NOT NULL").join(sales, "order_id")
+    return sold.selectExpr("*", "CAST(purchase_ts AS date) AS date")
 
 
 def units_sold(orders: DataFrame, items: DataFrame, statuses: Sequence[str] = SALE_STATUSES) -> DataFrame:
     """One row per unit sold: the item's columns, ``purchase_ts`` and ``date``."""
-    return items.where(F.col("product_id").isNotNull()).join(sale_orders(orders, statuses), "order_id")
+    return _items_of(sale_orders(orders, statuses), items)
 
 
 def sold_items(orders: DataFrame, items: DataFrame, statuses: Sequence[str] = SALE_STATUSES) -> DataFrame:
@@ -46,9 +51,8 @@ def sold_items(orders: DataFrame, items: DataFrame, statuses: Sequence[str] = SA
     Copies of an order are counted before the join, so the join never multiplies rows. Both of its sides are plain
     shuffles, which lets adaptive execution split an order with very many items over several tasks.
     """
-    counted = sale_orders(orders, statuses).groupBy("order_id", "purchase_ts").agg(F.count("*").alias("units"))
-    sold = items.where(F.col("product_id").isNotNull()).join(counted, "order_id")
-    return sold.withColumn("date", F.col("purchase_ts").cast("date"))
+    counted = sale_orders(orders, statuses).groupBy("order_id", "purchase_ts").agg(F.expr("count(*) AS units"))
+    return _items_of(counted, items)
 
 
 def amount_sold(column: str) -> Column:
@@ -56,6 +60,14 @@ def amount_sold(column: str) -> Column:
     return F.sum(F.col(column) * F.col("units"))
 
 
+def _measures(units: str) -> list[Column]:
+    return [
+        F.expr(f"sum({units}) AS qty_sold"),
+        F.expr(f"CAST(sum(price * {units}) AS {MONEY}) AS revenue"),
+        F.expr(f"CAST(sum(freight_value * {units}) AS {MONEY}) AS freight_total"),
+    ]
+
+
 def daily_sales(
     orders: DataFrame, items: DataFrame, statuses: Sequence[str] = SALE_STATUSES, quantity: str | None = None
 ) -> DataFrame:
@@ -66,11 +78,26 @@ def daily_sales(
     sold = sold_items(orders, items, statuses)
     if quantity is not None:
         sold = sold.where(F.col(quantity) > 0).withColumn("units", F.col("units") * F.col(quantity))
-    return sold.groupBy("date", "product_id").agg(
-        F.sum("units").alias("qty_sold"),
-        amount_sold("price").cast(MONEY).alias("revenue"),
-        amount_sold("freight_value").cast(MONEY).alias("freight_total"),
-    )
+    return sold.groupBy("date", "product_id").agg(*_measures("units"))
+
+
+def daily_units(orders: DataFrame, items: DataFrame, statuses: Sequence[str] = SALE_STATUSES) -> DataFrame:
+    """The daily sales fact without its amounts, which is all that stock and demand depend on."""
+    return sold_items(orders, items, statuses).groupBy("date", "product_id").agg(F.expr("sum(units) AS qty_sold"))
+
+
+def daily_sales_through(
+    orders: DataFrame, items: DataFrame, moments: Sequence[datetime], statuses: Sequence[str] = SALE_STATUSES
+) -> list[DataFrame]:
+    """For each of a few ``moments``, the daily sales fact of the purchases through it, all from one stored join."""
+    sold = sold_items(purchased_between(orders, None, max(moments)), items, statuses)
+    seen = {
+        f"units_{number}": F.when(F.col("purchase_ts") <= time_literal(moment), F.col("units"))
+        for number, moment in enumerate(moments)
+    }
+    by_day = sold.withColumns(seen).groupBy("date", "product_id")
+    facts = materialize(by_day.agg(*(F.struct(*_measures(units)).alias(units) for units in seen)), "facts")
+    return [facts.select("date", "product_id", f"{units}.*").where("qty_sold IS NOT NULL") for units in seen]
 
 
 def deduplicated_daily_sales(orders: DataFrame, items: DataFrame, statuses: Sequence[str] = SALE_STATUSES) -> DataFrame:
@@ -91,7 +118,7 @@ def last_sale_date(daily: DataFrame) -> Column:
     It reads ``qty_sold`` on purpose. That gives it the same shuffle as the query around it, so Spark reuses that
     shuffle instead of joining orders and items a second time.
     """
-    return daily.select(F.max(F.when(F.col("qty_sold") > 0, F.col("date")))).scalar()
+    return daily.selectExpr("max(date) FILTER (WHERE qty_sold > 0)").scalar()
 
 
 def with_age(daily: DataFrame) -> DataFrame:

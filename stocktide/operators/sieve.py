@@ -1,0 +1,22 @@
+"""Dropping most of a large table before it is shuffled for a join with a much smaller one.
+
+An hour's orders can be far too many to broadcast, and still match only a sliver of all items. Their ids are therefore
+folded into a Bloom filter of fixed size, kept as a table of 64-bit words, and that is broadcast instead.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The filter never has more rows than this, of two numbers each. With 30 million keys it lets about 3% of the others by.
+MAX_WORDS = 2**22
+_BITS_PER_KEY = 4
+
+
+def likely_matches(rows: DataFrame, others: DataFrame, key: str, max_words: int = MAX_WORDS) -> DataFrame:
+    """All ``rows`` whose ``key`` occurs in ``others``, and a few more. ``rows`` are not shuffled."""
+    code = f"xxhash64({key})"
+    word = F.expr(f"pmod({code} >> {6 * _BITS_PER_KEY}, {max_words})")
+    bits = " | ".join(f"shiftleft(1L, int(({code} >> {6 * place}) & 63))" for place in range(_BITS_PER_KEY))
+    sieve = others.groupBy(word.alias("sieve_word")).agg(F.expr(f"bit_or({bits}) AS sieve_bits"))
+    passes = (word == F.col("sieve_word")) & F.expr(f"(sieve_bits | {bits}) = sieve_bits")
+    return rows.join(F.broadcast(sieve), passes, "left_semi")

@@ -21,7 +21,7 @@ def read_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_daily_sales(spark, data_dir).select("date", "product_id", "qty_sold")
+    return sales.daily_units(*orders_and_items(spark, data_dir))
 
 
 def read_decisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,9 @@ from stocktide.operators.restock import DECISION_COLUMNS
 from stocktide.queries.common import IS_SALE, WITH_SALES
 from stocktide.queries.ingest import WITH_CSV
 from stocktide.queries.statuses import LATEST_UPDATES
-from stocktide.sources.scratch import scratch_path
 from stocktide.sources.shop import CSV_DROPS, ITEMS, ORDERS, UPDATES
 from stocktide.streaming import ingest, matching, orders, sales
 from stocktide.streaming.batches import arrivals
-from stocktide.streaming.history import land_in_waves
 
 
 def stream_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +45,8 @@ FROM (SELECT product_id, date + unnest(range(30))::INT AS window_end FROM units)
 
 def stream_stockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per product, raised when the items arriving in landing order use up its stock."""
-    mart, inbox = Warehouse.temporary(spark).mart, scratch_path(spark, "inbox")
-    for _ in land_in_waves(spark, [ITEMS], data_dir, inbox):
-        alerts = sales.raise_stockout_alerts(mart, ORDERS.read(spark, data_dir), arrivals(spark, ITEMS, inbox))
-    return alerts
+    mart = Warehouse.temporary(spark).mart
+    return sales.raise_stockout_alerts(mart, ORDERS.read(spark, data_dir), arrivals(spark, ITEMS, data_dir))
 
 
 STREAM_STOCKOUT_ALERTS_SQL = f"""{WITH_SALES}
@@ -61,9 +57,8 @@ WHERE landed >= 100 GROUP BY 1"""
 
 def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item with its order from two streams in landing order, flagged if no order landed within a day."""
-    mart, inbox = Warehouse.temporary(spark).mart, scratch_path(spark, "inbox")
-    for _ in land_in_waves(spark, [ORDERS, ITEMS], data_dir, inbox):
-        matching.match_items(mart, arrivals(spark, ORDERS, inbox), arrivals(spark, ITEMS, inbox))
+    mart = Warehouse.temporary(spark).mart
+    matching.match_items(mart, arrivals(spark, ORDERS, data_dir), arrivals(spark, ITEMS, data_dir))
     return matching.close_matching(mart)
 
 

@@ -13,7 +13,7 @@ from stocktide.plans.incremental import add_sales
 from stocktide.policy import DEFAULT_POLICY, Policy
 from stocktide.session import side_by_side
 from stocktide.sources.scratch import materialize
-from stocktide.streaming.batches import apply_batches
+from stocktide.streaming.batches import apply_batches, rows_for_batch
 
 _MESSAGE = "order_id string, order_status string, order_purchase_timestamp string, _corrupt_record string"
 
@@ -68,9 +68,10 @@ def keep_sales_fact_from_messages(
     def apply(load: Load, batch: DataFrame) -> None:
         # Stored first, so that the broker is read once.
         decoded = materialize(decode_orders(batch), "messages")
+        orders = decoded.where("reason IS NULL")
         side_by_side(
             load.spark,
-            lambda: add_sales(load, daily_sales(decoded.where("reason IS NULL"), items, policy.sale_statuses)),
+            lambda: add_sales(load, daily_sales(orders, rows_for_batch(load, items, orders), policy.sale_statuses)),
             lambda: load.append(DEAD_LETTERS, decoded.where("reason IS NOT NULL")),
         )
 
