@@ -20,11 +20,12 @@ from stocktide.mart.database import Database
 from stocktide.mart.tables import SALES_FACT
 from stocktide.mart.warehouse import Warehouse
 from stocktide.operators.catalog import categorize
-from stocktide.plans import corrections, hourly, incremental, ingest, stages, watermarks
+from stocktide.operators.ingest import ORDERS_CSV
+from stocktide.plans import corrections, dashboard, hourly, incremental, ingest, stages, watermarks
 from stocktide.policy import Policy
 from stocktide.session import build_session
 from stocktide.sources import shop
-from stocktide.sources.csv_lines import lines_of_files
+from stocktide.sources.csv_lines import arriving_drops, lines_of_files
 from stocktide.streaming import broker, matching
 from stocktide.streaming import ingest as file_streams
 from stocktide.streaming import orders as order_streams
@@ -49,6 +50,7 @@ class Jobs:
             self._run_ts,
             self._policy,
             csv=self._options.csv,
+            database=Database.from_environment() if self._options.database else None,
             resume=self._options.resume,
             retry_delay=timedelta(seconds=self._options.retry_delay),
         )
@@ -71,7 +73,11 @@ class Jobs:
 
     def database_load(self) -> None:
         """Upsert the three stage outputs into the database named by the environment."""
-        Database.from_environment().upsert_all(self._spark, stages.stage_outputs(self._warehouse))
+        stages.load_database(self._warehouse, Database.from_environment())
+
+    def dashboard(self) -> None:
+        """Store the dashboard's figures for the mart's latest recommendations under reports/."""
+        dashboard.store_dashboard(self._warehouse, self._catalog())
 
     def incremental_run(self) -> None:
         """Run the hourly job for the purchases after the watermark only."""
@@ -115,8 +121,7 @@ class Jobs:
 
     def sale_lines(self) -> None:
         """Store the silver layer: every unit sold, with its category."""
-        catalog = categorize(self._table(shop.PRODUCTS), self._table(shop.TRANSLATIONS))
-        stages.store_sale_lines(self._warehouse, *self._orders_and_items(), catalog, self._policy)
+        stages.store_sale_lines(self._warehouse, *self._orders_and_items(), self._catalog(), self._policy)
 
     def ingest_catalog(self) -> None:
         """Build the product and translation tables from --products_csv and --translations_csv."""
@@ -157,17 +162,17 @@ class Jobs:
         matching.match_items(self._warehouse.mart, *streams, self._options.every)
 
     def stream_files(self) -> None:
-        """Ingest arriving order CSV files, each once."""
-        file_streams.ingest_order_files(self._warehouse.mart, self._arrivals(shop.CSV_DROPS), self._options.every)
+        """Ingest each order CSV file once as it lands, in the folder --orders_csv or else in --data."""
+        folder = self._options.orders_csv
+        drops = arriving_drops(self._spark, folder, ORDERS_CSV.name) if folder else self._arrivals(shop.CSV_DROPS)
+        file_streams.ingest_order_files(self._warehouse.mart, drops, self._options.every)
 
     def report(self) -> None:
         """Run the ready-made --query over --data, store its result under reports/ and show the first rows."""
         name, known = self._required("query"), ready_made_queries()
         if name not in known:
             raise StocktideError(f"unknown query {name!r}; choose from {', '.join(sorted(known))}")
-        path = f"{self._warehouse.root}/reports/{name}"
-        known[name](self._spark, self._required("data")).write.parquet(path, mode="overwrite")
-        self._spark.read.parquet(path).show(truncate=False)
+        self._warehouse.write_report(name, known[name](self._spark, self._required("data"))).show(truncate=False)
 
     def unused_folders(self) -> None:
         """List the mart's folders that its current version no longer reads."""
@@ -196,6 +201,9 @@ class Jobs:
             return ingest.bronze_sales(self._warehouse, self._csv("orders_csv"), self._csv("items_csv"))
         return self._table(shop.ORDERS), self._table(shop.ITEMS)
 
+    def _catalog(self) -> DataFrame:
+        return categorize(self._table(shop.PRODUCTS), self._table(shop.TRANSLATIONS))
+
     def _stream(self, job: Callable[..., DataFrame], *inputs: DataFrame) -> None:
         job(self._warehouse.mart, *inputs, self._policy, self._options.every)
 
@@ -235,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     run = parser.add_argument_group("run")
     run.add_argument("--run_ts", metavar="TIME", help="the time of the run (default: $RUN_TS, else now in UTC)")
     run.add_argument("--csv", action="store_true", help="also export stage outputs as sorted CSV")
+    run.add_argument("--database", action="store_true", help="end the hourly run with the database load")
     run.add_argument("--resume", action="store_true", help="skip the stages that the last attempt finished")
     run.add_argument("--retry_delay", type=float, default=120, metavar="SECONDS", help="default: %(default)s")
     run.add_argument("--lookback_days", type=int, default=3, metavar="N", help="default: %(default)s")
@@ -247,7 +256,8 @@ def _parser() -> argparse.ArgumentParser:
 
     policy = parser.add_argument_group("policy")
     for field in fields(Policy):
-        form = {"nargs": "+", "metavar": "TEXT"} if isinstance(field.default, tuple) else {"type": field.type, "metavar": "N"}
+        is_list = isinstance(field.default, tuple)
+        form = {"nargs": "+", "metavar": "TEXT"} if is_list else {"type": field.type, "metavar": "N"}
         policy.add_argument(f"--{field.name}", default=field.default, help="default: %(default)s", **form)
     return parser
 

@@ -91,13 +91,16 @@ class Version:
 class Load(Version):
     """The next version in the making. It reads its own writes; different tables may be written side by side.
 
-    Every batch is refused if it has a null in a required column. ``upsert`` and ``replace`` also refuse a repeated
-    key; the other methods are for batches that come straight from a grouping by the key.
+    Every batch is refused if it has a null in a required column. ``upsert`` also refuses a repeated key; the other
+    methods are for batches that have one row per key by construction.
     """
 
-    def upsert(self, table: Table, batch: DataFrame) -> Written:
-        """Replace the stored rows that have a key of ``batch``, insert its other rows, and keep the rest."""
-        new = self._write(table, batch, check_key=True)
+    def upsert(self, table: Table, batch: DataFrame, check_key: bool = True) -> Written:
+        """Replace the stored rows that have a key of ``batch``, insert its other rows, and keep the rest.
+
+        Turning ``check_key`` off saves a shuffle for a batch that cannot repeat a key.
+        """
+        new = self._write(table, batch, check_key)
         if touched := self._days_holding(table, new):
             self._rewrite(table, touched, _by_key(table, self.read(table, touched), new.rows, "left_anti"))
         self._attach(table, new.part)
@@ -105,7 +108,7 @@ class Load(Version):
 
     def replace(self, table: Table, rows: DataFrame, days: Collection[str] | None = None) -> Written:
         """Put ``rows`` in place of the whole table, or of just ``days`` and the days that they have themselves."""
-        new = self._write(table, rows, check_key=True)
+        new = self._write(table, rows)
         self._detach(table, self.days(table) if days is None else {*days, *new.part.days})
         self._attach(table, new.part)
         return new

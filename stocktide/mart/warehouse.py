@@ -22,7 +22,7 @@ _CSV_FORMAT = {
 
 
 class Warehouse:
-    """Stage outputs under ``outputs/``, their CSV copies under ``exports/`` and the keyed tables under ``mart/``."""
+    """Stage ``outputs/``, their CSV ``exports/``, the keyed tables of the ``mart/``, and ``reports/``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -51,6 +51,12 @@ class Warehouse:
         Folder(self.spark, path).require_data("parquet")
         return self.spark.read.schema(table.schema).parquet(path)
 
+    def write_report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Overwrite a report with ``rows`` and return them as stored."""
+        path = f"{self.root}/reports/{name}"
+        rows.write.parquet(path, mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def export(self, table: Table, order: Sequence[Column | str]) -> None:
         """Overwrite the CSV copy of a stage's output.
 

@@ -64,7 +64,8 @@ def tune_parameters(
     chosen = scored.groupBy("category").agg(
         F.max("all_products").alias("products"), F.min(score).alias("best"), F.min_by(score, "rule").alias("current")
     )
-    windows, factors, thresholds = (F.lit([float(value) for value in values])[F.col("best.rule")] for values in zip(*rules))
+    best = F.col("best.rule")
+    windows, factors, thresholds = (F.lit([float(value) for value in values])[best] for values in zip(*rules))
     figures = ("search_cost", "holdout_cost", "holdout_lost_units")
     return chosen.select(
         "category",

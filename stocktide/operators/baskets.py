@@ -9,10 +9,14 @@ Counts are exact and every order takes part, yet no order is ever paired up as a
 * What remains of a large order is cut into blocks, and pairs of blocks are spread over the cluster.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.operators.components import connected_components
+from stocktide.operators.sales import sold_items
+from stocktide.policy import SALE_STATUSES
 from stocktide.session import side_by_side
 from stocktide.sources.scratch import materialize
 
@@ -20,16 +24,22 @@ from stocktide.sources.scratch import materialize
 BLOCK_SIZE = 32
 
 
+def basket_entries(orders: DataFrame, items: DataFrame, statuses: Sequence[str] = SALE_STATUSES) -> DataFrame:
+    """Each ``order_id`` that is a sale with each of its ``product_id``s, once however many units there are."""
+    entries = items.select("order_id", "product_id").distinct()
+    return sold_items(orders, entries, statuses).select(*entries.columns)
+
+
 class Baskets:
-    """Which products each order holds, from ``sold_items``. Building it runs Spark jobs."""
+    """Which products each order holds, from ``basket_entries``. Building it runs Spark jobs."""
 
-    def __init__(self, sold: DataFrame, block_size: int = BLOCK_SIZE):
+    def __init__(self, entries: DataFrame, block_size: int = BLOCK_SIZE):
         self._block_size = block_size
-        self._entries = materialize(sold.select("order_id", "product_id").distinct(), "basket-entries")
+        self._entries = materialize(entries.select("order_id", "product_id"), "basket-entries")
         per_product = self._entries.groupBy("product_id").agg(F.count("*").alias("orders"))
         per_order = self._entries.groupBy("order_id").agg(F.count("*").alias("size"))
         self._products, self._orders = side_by_side(
-            sold.sparkSession,
+            entries.sparkSession,
             lambda: materialize(per_product, "basket-products"),
             lambda: materialize(per_order, "basket-orders"),
         )
@@ -94,8 +104,8 @@ class Baskets:
             F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
         )
         block, partner, product = F.col("block"), F.col("partner"), F.col("product_id")
-        tiles = placed.groupBy("order_id", F.least(block, partner).alias("low"), F.greatest(block, partner).alias("high"))
-        tiles = tiles.agg(
+        tile = F.least(block, partner).alias("low"), F.greatest(block, partner).alias("high")
+        tiles = placed.groupBy("order_id", *tile).agg(
             F.collect_list(F.when(block <= partner, product)).alias("ones"),
             F.collect_list(F.when(block >= partner, product)).alias("others"),
         )

@@ -1,11 +1,13 @@
 """Stock levels, estimated as an assumed starting stock minus the units sold."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.numbers import MONEY_TOTAL, total
 from stocktide.functions.rules import excess
-from stocktide.functions.times import in_days_ending, product_total_until
+from stocktide.functions.times import date_literal, in_days_ending, product_total_until
 from stocktide.operators.sales import last_sale_date
 from stocktide.policy import DEFAULT_POLICY, Policy
 from stocktide.sources.scratch import materialize
@@ -16,11 +18,14 @@ def stock_after(units: Column, policy: Policy) -> Column:
     return excess(F.lit(policy.starting_stock), units)
 
 
-def snapshot(daily: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The stock of every sold product after all its sales. ``run_date`` is the last sale date, not today."""
+def snapshot(daily: DataFrame, policy: Policy = DEFAULT_POLICY, last_sale: date | None = None) -> DataFrame:
+    """The stock of every sold product after all its sales.
+
+    ``run_date`` is the last sale date, not today. A caller that knows it saves a pass by giving it as ``last_sale``.
+    """
     totals = daily.groupBy("product_id").agg(F.sum("qty_sold").alias("cumulative_qty_sold"))
     return totals.select(
-        last_sale_date(daily).alias("run_date"),
+        (date_literal(last_sale) if last_sale else last_sale_date(daily)).alias("run_date"),
         "product_id",
         F.lit(policy.starting_stock).cast("bigint").alias("starting_stock"),
         "cumulative_qty_sold",
@@ -28,10 +33,12 @@ def snapshot(daily: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     )
 
 
-def advance_snapshot(previous: DataFrame, new_sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def advance_snapshot(
+    previous: DataFrame, new_sales: DataFrame, policy: Policy = DEFAULT_POLICY, last_sale: date | None = None
+) -> DataFrame:
     """The snapshot that follows ``previous`` after ``new_sales``, without reading older sales again."""
     carried = previous.selectExpr("run_date AS date", "product_id", "cumulative_qty_sold AS qty_sold")
-    return snapshot(carried.unionByName(new_sales.select(*carried.columns)), policy)
+    return snapshot(carried.unionByName(new_sales.select(*carried.columns)), policy, last_sale)
 
 
 def daily_history(daily: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from stocktide.functions.numbers import MONEY_TOTAL, total
 from stocktide.functions.rules import LOW_STOCK, NO_SALES, OK, OVERSTOCK
 from stocktide.operators.catalog import with_category
+from stocktide.operators.inventory import stock_after, timeline
 from stocktide.operators.ordering import ranked
+from stocktide.operators.restock import decide
+from stocktide.operators.sales import with_age
+from stocktide.policy import DEFAULT_POLICY, Policy
 from stocktide.sources.scratch import materialize
 
 _STATUSES = (LOW_STOCK, OVERSTOCK, OK, NO_SALES)
@@ -29,6 +33,29 @@ def summary(decided: DataFrame) -> DataFrame:
     )
 
 
+def summary_history(daily: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The figures of ``summary`` as they stood on every day with a sale, each day blind to later sales.
+
+    A product's decision changes only when a sale enters or leaves its window. These changes are summed by day and
+    then added up through time, so the table of all products on all days is never built.
+    """
+    figures = {
+        "products": F.lit(1),
+        "low_stock_products": (F.col("status") == LOW_STOCK).cast("int"),
+        "need_restock_products": (F.col("recommended_order_qty") > 0).cast("int"),
+        "total_order_qty": F.col("recommended_order_qty"),
+    }
+    in_order = Window.partitionBy("product_id").orderBy("date")
+    stretches = decide(timeline(daily, policy.rolling_days), policy).withColumns(figures)
+    changes = stretches.withColumns({name: F.col(name) - F.lag(name, 1, 0).over(in_order) for name in figures})
+    per_day = changes.groupBy(F.col("date").alias("run_date")).agg(
+        F.sum("qty_sold").alias("qty_sold"), *(F.sum(name).alias(f"{name}_change") for name in figures)
+    )
+    days = ranked(per_day, ["run_date"], **{name: F.col(f"{name}_change") for name in figures})
+    percent = (100 * F.col("need_restock_products") / F.col("products")).alias("pct_need_restock")
+    return days.where(F.col("qty_sold") > 0).select("run_date", *figures, percent)
+
+
 def status_distribution(decided: DataFrame) -> DataFrame:
     """Products, their stock and their share of all products, for each status that occurs."""
     per_status = decided.groupBy("status").agg(
@@ -97,6 +124,30 @@ def purchase_orders(decided: DataFrame, sold: DataFrame) -> DataFrame:
     )
 
 
+def revenue_at_risk(daily: DataFrame, catalog: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per category, the sales that are lost even if all is ordered today, because stock does not last the lead time.
+
+    A product is short by its lead-time demand, rounded up, minus its stock. These units are valued at its revenue
+    per unit in the demand window, cut to whole cents.
+    """
+    days, recent = policy.rolling_days, F.col("age") < policy.rolling_days
+    products = with_age(daily).groupBy("product_id")
+    products = products.agg(
+        stock_after(F.sum("qty_sold"), policy).alias("current_stock"),
+        total("qty_sold", recent).alias("window_units"),
+        total("revenue", recent).alias("window_revenue"),
+    )
+    needed = F.expr(f"({policy.lead_time_days} * window_units + {days - 1}) DIV {days}")
+    short = products.withColumn("units_short", needed - F.col("current_stock")).where(F.col("units_short") > 0)
+    cents = F.expr("CAST(100 * window_revenue AS decimal(30,0)) * units_short DIV window_units")
+    categories = with_category(short, catalog).groupBy("category")
+    return categories.agg(
+        F.count("*").alias("products"),
+        F.sum("units_short").alias("units_short"),
+        (F.sum(cents.cast(MONEY_TOTAL)) / 100).cast(MONEY_TOTAL).alias("revenue_at_risk"),
+    )
+
+
 def revenue_classes(sold: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """ABC classes from ``sold_items``: A while the better-selling products hold under ``a_percent`` of revenue.
 

@@ -33,20 +33,12 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return placed.where(F.col("place") == 1).drop("place")
 
 
-def exported_orders(orders: DataFrame) -> DataFrame:
-    """Every order once, with its exported status as the current one and no change applied yet."""
-    return (
-        orders.select("order_id", "order_purchase_timestamp", "order_status")
-        .distinct()
-        .withColumns(
-            {
-                "exported_status": F.col("order_status"),
-                "changed_at": F.lit(None).cast("timestamp_ntz"),
-                "update_id": F.lit(None).cast("bigint"),
-                "purchase_date": F.col("order_purchase_timestamp").cast("date"),
-            }
-        )
-    )
+def current_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every order once, with its ``exported_status`` and the status, time and id of its winning change, if any."""
+    exported = orders.selectExpr("order_id", "order_purchase_timestamp", "order_status AS exported_status")
+    winners = latest_updates(updates).select(*CHANGE_COLUMNS)
+    merged = exported.dropDuplicates(["order_id"]).join(winners, "order_id", "left")
+    return merged.withColumn("order_status", F.coalesce("order_status", "exported_status"))
 
 
 def changed_orders(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -57,17 +49,30 @@ def changed_orders(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return shown.join(latest_updates(updates), "order_id").where(is_newer).drop("shown")
 
 
-def rejected_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The changes that cannot be applied, once each, with the ``reason``: 'unusable' or 'unknown_order'."""
-    unusable = updates.where(~_is_usable()).withColumn("reason", F.lit("unusable"))
-    unknown = updates.where(_is_usable()).join(stored, "order_id", "left_anti")
-    return unusable.unionByName(unknown.withColumn("reason", F.lit("unknown_order"))).distinct()
+def rejected_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """The changes that cannot be applied, once each, with the ``reason``: 'unusable' or 'unknown_order'.
+
+    Unknown orders are found among the distinct ids of both sides, so neither side's copies meet in one task.
+    """
+    changes = updates.select(*CHANGE_COLUMNS)
+    usable = usable_updates(changes)
+    named, known = (rows.select("order_id").distinct() for rows in (usable, orders))
+    unknown_ids = materialize(named.join(known, "order_id", "left_anti"), "unknown-orders")
+    unknown = usable.join(unknown_ids, "order_id", "left_semi").withColumn("reason", F.lit("unknown_order"))
+    return changes.where(~_is_usable()).withColumn("reason", F.lit("unusable")).unionByName(unknown).distinct()
 
 
 def with_current_status(orders: DataFrame, winners: DataFrame) -> DataFrame:
-    """All order rows, copies too, with their status from ``latest_updates`` in place of the exported one."""
-    updated = orders.join(winners.select("order_id", F.col("order_status").alias("new_status")), "order_id", "left")
-    return updated.withColumn("order_status", F.coalesce("new_status", "order_status")).drop("new_status")
+    """All order rows, copies too, with their status from ``latest_updates`` in place of the exported one.
+
+    The id is taken from the winner as well. Spark then does not carry this join's partitioning into the steps that
+    follow, where it would keep adaptive execution from splitting a hot order.
+    """
+    changes = winners.selectExpr("order_id AS changed_id", "order_status AS new_status")
+    updated = orders.join(changes, F.col("order_id") == F.col("changed_id"), "left").withColumns(
+        {"order_id": F.coalesce("changed_id", "order_id"), "order_status": F.coalesce("new_status", "order_status")}
+    )
+    return updated.select(*orders.columns)
 
 
 def status_history(orders: DataFrame, updates: DataFrame) -> DataFrame:

@@ -24,8 +24,17 @@ from stocktide.policy import DEFAULT_POLICY, Policy
 # The code below travels with its tasks, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TOTALS = ("demand_units", "lost_units", "stockout_days", "orders_placed", "units_ordered", "cleared_units", "unit_days")
-_OUTCOMES = (*_TOTALS, "on_hand", "on_order")
+_OUTCOMES = (
+    "demand_units",
+    "lost_units",
+    "stockout_days",
+    "orders_placed",
+    "units_ordered",
+    "cleared_units",
+    "unit_days",
+    "on_hand",
+    "on_order",
+)
 
 
 class Rule(NamedTuple):

@@ -59,17 +59,23 @@ def decisions(daily: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return decide(positions(daily, policy), policy)
 
 
-def recommend(daily: DataFrame, inventory: DataFrame, run_ts: datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def recommend(
+    daily: DataFrame,
+    inventory: DataFrame,
+    run_ts: datetime,
+    policy: Policy = DEFAULT_POLICY,
+    last_sale: date | None = None,
+) -> DataFrame:
     """The recommendation table of one run: a row for every product of the ``inventory`` snapshot.
 
     The demand window ends on the day of the run, or on the last sale date if that is earlier, so that a run long
-    after the data ends does not find every product dead. Stock is the snapshot's, whatever the run time. Figures
-    are rounded only after all decisions are made.
+    after the data ends does not find every product dead. Given that date as ``last_sale``, a stored fact is read
+    for the window's days only. Stock is the snapshot's, whatever the run time. Figures are rounded only after all
+    decisions are made.
     """
     run_day = date_literal(run_ts.date())
-    # Each bound is a literal or a whole subquery, the two forms that Spark pushes into a Parquet scan.
-    window_start = daily.select(F.date_sub(F.least(run_day, F.max("date")), policy.rolling_days - 1)).scalar()
-    recent = daily.where(F.col("date").between(window_start, run_day))
+    window_end = F.least(run_day, date_literal(last_sale) if last_sale else last_sale_date(daily))
+    recent = daily.where(F.col("date").between(F.date_sub(window_end, policy.rolling_days - 1), run_day))
     demand = recent.groupBy("product_id").agg(F.sum("qty_sold").alias("window_units"))
     return decide(inventory.join(demand, "product_id", "left").fillna({"window_units": 0}), policy).select(
         time_literal(run_ts).alias("run_date"),

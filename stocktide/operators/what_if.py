@@ -2,12 +2,14 @@
 
 from functools import reduce
 from itertools import batched
+from math import sqrt
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions import rules
-from stocktide.functions.numbers import total
+from stocktide.functions.numbers import square, total
 from stocktide.operators.restock import DECISION_COLUMNS, decide, positions
 from stocktide.operators.sales import last_sale_date, with_age
 from stocktide.policy import DEFAULT_POLICY, Policy
@@ -71,6 +73,36 @@ def rule_comparison(decided: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
     )
 
 
+def service_level_orders(daily: DataFrame, policy: Policy = DEFAULT_POLICY, service_level: float = 0.95) -> DataFrame:
+    """For each product with recent sales, the buffer and order that its own variation calls for, beside the policy's.
+
+    The policy buffers a flat share of demand, which is too much for a steady seller and too little for a lumpy one.
+    Here the buffer is z standard deviations of lead-time demand, with z taken from ``service_level``: the share of
+    lead times that should pass without selling out, if days are independent and their sum is about normal.
+    """
+    if not 0.5 <= service_level < 1:
+        raise ValueError("service_level must be at least 0.5 and below 1")
+    days, lead_time = policy.rolling_days, policy.lead_time_days
+    recent = F.col("age") < days
+    products = with_age(daily).groupBy("product_id")
+    products = products.agg(
+        F.sum("qty_sold").alias("total_units"),
+        total("qty_sold", recent).alias("window_units"),
+        total(square(F.col("qty_sold")), recent).alias("squares"),
+    )
+    deviation = F.sqrt(days * F.col("squares") - square(F.col("window_units"))) / days
+    buffer = F.ceil(deviation * (NormalDist().inv_cdf(service_level) * sqrt(lead_time)))
+    reorder_at = rules.reorder_point(F.col("avg_daily_sales_30d"), lead_time, buffer)
+    return decide(products.where(F.col("window_units") > 0), policy).select(
+        "product_id",
+        deviation.alias("daily_sd"),
+        "safety_stock",
+        "recommended_order_qty",
+        buffer.alias("service_safety_stock"),
+        rules.excess(reorder_at, F.col("current_stock")).alias("service_order_qty"),
+    )
+
+
 def changed_decisions(old: DataFrame, new: DataFrame) -> DataFrame:
     """The products whose status or quantity to order differs between two sets of decisions.
 
@@ -78,7 +110,8 @@ def changed_decisions(old: DataFrame, new: DataFrame) -> DataFrame:
     """
 
     def side(decided: DataFrame, name: str) -> DataFrame:
-        return decided.selectExpr("product_id", f"status AS {name}_status", f"recommended_order_qty AS {name}_order_qty")
+        shown = decided.select("product_id", "status", "recommended_order_qty")
+        return shown.toDF("product_id", f"{name}_status", f"{name}_order_qty")
 
     both = side(old, "old").join(side(new, "new"), "product_id", "full").fillna(0)
     return both.where("NOT (old_status <=> new_status AND old_order_qty = new_order_qty)")

@@ -25,7 +25,14 @@ CURRENT_ORDERS = Table(
         "purchase_date": "date",
     },
     key=("purchase_date", "order_id"),
-    optional=("order_purchase_timestamp", "exported_status", "order_status", "changed_at", "update_id", "purchase_date"),
+    optional=(
+        "order_purchase_timestamp",
+        "exported_status",
+        "order_status",
+        "changed_at",
+        "update_id",
+        "purchase_date",
+    ),
     day="purchase_date",
 )
 REJECTED_UPDATES = Table(
@@ -71,14 +78,21 @@ def apply_status_feed(warehouse: Warehouse, orders: DataFrame, updates: DataFram
     A change never overwrites a newer one, so the feed may come in pieces, in any order, or twice. Changes that
     cannot be applied are set aside.
     """
+    purchase_date = F.col("order_purchase_timestamp").cast("date")
     with warehouse.mart.load() as load:
-        load.insert_new(CURRENT_ORDERS, order_status.exported_orders(orders))
         stored = load.read(CURRENT_ORDERS)
-        side_by_side(
-            warehouse.spark,
-            lambda: load.upsert(CURRENT_ORDERS, order_status.changed_orders(stored, updates)),
-            lambda: warehouse.write(REJECTED_UPDATES, order_status.rejected_updates(stored, updates)),
-        )
+        known = stored.select("order_id").union(orders.select("order_id"))
+
+        def merge() -> None:
+            if load.days(CURRENT_ORDERS):
+                load.upsert(CURRENT_ORDERS, order_status.changed_orders(stored, updates), check_key=False)
+            arrived = order_status.current_orders(orders, updates).withColumn("purchase_date", purchase_date)
+            load.insert_new(CURRENT_ORDERS, arrived)
+
+        def set_aside() -> None:
+            warehouse.write(REJECTED_UPDATES, order_status.rejected_updates(known, updates))
+
+        side_by_side(warehouse.spark, merge, set_aside)
     return warehouse.mart.read(CURRENT_ORDERS).drop("purchase_date")
 
 
@@ -119,5 +133,5 @@ def backfill_restock_history(
 ) -> DataFrame:
     """Upsert each day's decisions as they would have looked on that day, and return the whole stored history."""
     with warehouse.mart.load() as load:
-        load.upsert(RESTOCK_HISTORY, restock.history(daily, first_day, last_day, policy))
+        load.upsert(RESTOCK_HISTORY, restock.history(daily, first_day, last_day, policy), check_key=False)
     return warehouse.mart.read(RESTOCK_HISTORY)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stocktide.errors import EmptySalesFact
 from stocktide.functions.numbers import MONEY
 from stocktide.functions.times import resolve_run_time
+from stocktide.mart.database import Database
 from stocktide.mart.store import Mart
 from stocktide.mart.tables import INVENTORY, RESTOCK, RESTOCK_OUTPUT, SALES_FACT, Table
 from stocktide.mart.warehouse import Warehouse
@@ -80,9 +81,11 @@ def store_recommendation(
     """
     run_ts = resolve_run_time(run_ts)
     fact = warehouse.read(SALES_FACT)
-    if not allow_empty and fact.isEmpty():
+    last_sale = fact.select(F.max("date")).first()[0]
+    if last_sale is None and not allow_empty:
         raise EmptySalesFact(f"{SALES_FACT.name} is empty, so there is nothing to recommend; check the order feed")
-    stored = warehouse.write(RESTOCK_OUTPUT, restock.recommend(fact, warehouse.read(INVENTORY), run_ts, policy))
+    recommended = restock.recommend(fact, warehouse.read(INVENTORY), run_ts, policy, last_sale)
+    stored = warehouse.write(RESTOCK_OUTPUT, recommended)
     if csv:
         warehouse.export(RESTOCK_OUTPUT, kpis.by_urgency())
     return stored
@@ -116,6 +119,11 @@ def load_mart(warehouse: Warehouse, on_table: Callable[[Table], None] | None = N
     return upsert_all(warehouse.mart, stage_outputs(warehouse), on_table)
 
 
+def load_database(warehouse: Warehouse, database: Database) -> None:
+    """Upsert the three stage outputs into a relational database, in one transaction."""
+    database.upsert_all(warehouse.spark, stage_outputs(warehouse))
+
+
 def store_sale_lines(
     warehouse: Warehouse, orders: DataFrame, items: DataFrame, catalog: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

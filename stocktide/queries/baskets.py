@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktide.operators.baskets import Baskets
-from stocktide.queries.common import WITH_SALES, read_sold_items
+from stocktide.operators.baskets import Baskets, basket_entries
+from stocktide.queries.common import WITH_SALES
+from stocktide.sources.shop import orders_and_items
 
 _WITH_PAIRS = f"""{WITH_SALES},
-entries AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS n FROM (SELECT DISTINCT order_id, product_id FROM units)),
+entries AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS n FROM (SELECT DISTINCT order_id, product_id FROM units)),
 pairs AS (
     SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS shared_orders, a.n AS orders_a,
         b.n AS orders_b
@@ -16,7 +18,7 @@ pairs AS (
 
 def co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that sell in the same orders, as one running out costs sales of the other."""
-    return Baskets(read_sold_items(spark, data_dir)).pairs()
+    return Baskets(basket_entries(*orders_and_items(spark, data_dir))).pairs()
 
 
 CO_PURCHASE_PAIRS_SQL = f"""{_WITH_PAIRS}
@@ -25,7 +27,7 @@ SELECT *, shared_orders * (SELECT count(DISTINCT order_id) FROM units) / (orders
 
 def co_purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of products linked by joint purchases, directly or through others, to be restocked together."""
-    return Baskets(read_sold_items(spark, data_dir)).groups()
+    return Baskets(basket_entries(*orders_and_items(spark, data_dir))).groups()
 
 
 CO_PURCHASE_GROUPS_SQL = f"""{_WITH_PAIRS},

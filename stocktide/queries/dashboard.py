@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.operators import kpis
-from stocktide.queries.common import WITH_SALES, read_catalog, read_decisions, read_sold_items
+from stocktide.queries.common import (
+    WITH_SALES,
+    decided,
+    read_catalog,
+    read_daily_sales,
+    read_daily_units,
+    read_decisions,
+    read_sold_items,
+)
+from stocktide.sources.scratch import materialize
 
 _BY_URGENCY = "ORDER BY recommended_order_qty DESC, demand DESC, product_id"
 
@@ -13,12 +22,22 @@ def kpi_restock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.summary(read_decisions(spark, data_dir))
 
 
-KPI_RESTOCK_SUMMARY_SQL = f"""{WITH_SALES}
-SELECT count(*) AS products, count(*) FILTER (status = 'LOW_STOCK') AS low_stock_products,
+_HEADLINE_FIGURES = """count(*) AS products, count(*) FILTER (status = 'LOW_STOCK') AS low_stock_products,
     count(*) FILTER (recommended_order_qty > 0) AS need_restock_products,
     coalesce(sum(recommended_order_qty), 0)::BIGINT AS total_order_qty,
-    100 * need_restock_products / nullif(count(*), 0) AS pct_need_restock
-FROM decisions"""
+    100 * need_restock_products / nullif(count(*), 0) AS pct_need_restock"""
+
+KPI_RESTOCK_SUMMARY_SQL = f"{WITH_SALES} SELECT {_HEADLINE_FIGURES} FROM decisions"
+
+
+def kpi_restock_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures as they stood on every selling day, to show whether restocking keeps up with sales."""
+    return kpis.summary_history(read_daily_units(spark, data_dir))
+
+
+KPI_RESTOCK_HISTORY_SQL = f"""{WITH_SALES}
+SELECT date AS run_date, {_HEADLINE_FIGURES}
+FROM ({decided("SELECT * FROM every_day")}) GROUP BY 1 HAVING sum(qty) > 0"""
 
 
 def kpi_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +110,20 @@ SELECT seller_id, count(*) AS products, count(*) FILTER (current_stock = 0) AS s
     sum(recommended_order_qty)::BIGINT AS order_qty,
     sum(recommended_order_qty * price::DECIMAL(28, 2))::DECIMAL(28, 2) AS order_value
 FROM decisions LEFT JOIN latest USING (product_id) WHERE recommended_order_qty > 0 GROUP BY 1"""
+
+
+def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the sales that are lost before an order placed today arrives, and so where to expedite."""
+    return kpis.revenue_at_risk(materialize(read_daily_sales(spark, data_dir), "fact"), read_catalog(spark, data_dir))
+
+
+REVENUE_AT_RISK_SQL = f"""{WITH_SALES},
+recent AS (
+    SELECT product_id, (100 * coalesce(sum(price), 0))::HUGEINT AS cents
+    FROM units JOIN spans USING (product_id) WHERE date > last_day - 30 GROUP BY 1),
+short AS (
+    SELECT *, ceil(7 * window_units / 30)::BIGINT - current_stock AS missing
+    FROM decisions JOIN recent USING (product_id) JOIN categories USING (product_id))
+SELECT category, count(*) AS products, sum(missing)::BIGINT AS units_short,
+    (sum(cents * missing // window_units)::DECIMAL(30, 0) * 0.01)::DECIMAL(28, 2) AS revenue_at_risk
+FROM short WHERE missing > 0 GROUP BY 1"""

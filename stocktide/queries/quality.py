@@ -12,7 +12,8 @@ def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that occur more than once in the orders or their items, as these inflate sales."""
     orders, items = orders_and_items(spark, data_dir)
     repeated_items = quality.repeated_keys(items, ITEMS.name, ["order_id", "order_item_id"])
-    return repeated_items.unionByName(quality.repeated_keys(orders, ORDERS.name, ["order_id"]), allowMissingColumns=True)
+    repeated_orders = quality.repeated_keys(orders, ORDERS.name, ["order_id"])
+    return repeated_items.unionByName(repeated_orders, allowMissingColumns=True)
 
 
 CHECK_DUPLICATE_KEYS_SQL = """
@@ -35,9 +36,10 @@ def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_CHECKED = {ORDERS.name: _ORDER_COLUMNS, ITEMS.name: _ITEM_COLUMNS, SALES_FACT.name: SALES_FACT.columns}
 _NULL_COUNTS = " UNION ALL ".join(
     f"SELECT '{table}', '{column}', count(*), count(*) - count({column}) FROM {table}"
-    for table, columns in {ORDERS.name: _ORDER_COLUMNS, ITEMS.name: _ITEM_COLUMNS, SALES_FACT.name: SALES_FACT.columns}.items()
+    for table, columns in _CHECKED.items()
     for column in columns
 )
 

@@ -148,3 +148,19 @@ SELECT status, CASE WHEN cover < 7 THEN 'LOW_STOCK' WHEN cover > 60 THEN 'OVERST
     count(*) AS products, sum(recommended_order_qty)::BIGINT AS order_qty,
     sum(greatest(ceil(demand * 7 + ceil(demand * 0.3::DOUBLE)) - current_stock, 0))::BIGINT AS documented_order_qty
 FROM decisions GROUP BY ALL"""
+
+
+def restock_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Safety stock sized by each product's own swings in demand for 95% service, beside the flat safety factor's."""
+    return what_if.service_level_orders(read_daily_units(spark, data_dir))
+
+
+RESTOCK_SERVICE_LEVEL_SQL = f"""{WITH_SALES},
+days AS (SELECT product_id, last_day - unnest(range(30))::INT AS date FROM spans),
+swings AS (
+    SELECT product_id, stddev_pop(coalesce(qty_sold, 0)) AS daily_sd
+    FROM days LEFT JOIN daily USING (product_id, date) GROUP BY 1)
+SELECT product_id, daily_sd, safety_stock, recommended_order_qty,
+    ceil(daily_sd * 1.6448536269514722 * sqrt(7))::BIGINT AS service_safety_stock,
+    greatest(ceil(demand * 7 + service_safety_stock) - current_stock, 0)::BIGINT AS service_order_qty
+FROM decisions JOIN swings USING (product_id) WHERE window_units > 0"""

@@ -85,7 +85,7 @@ def restock_after_status_changes(spark: SparkSession, data_dir: str) -> DataFram
     """The restock decisions that turn out differently once later cancellations and approvals are counted."""
     orders, items = orders_and_items(spark, data_dir)
     winners = materialize(order_status.latest_updates(UPDATES.read(spark, data_dir)), "latest-updates")
-    current = sales.daily_sales(order_status.with_current_status(orders, winners), items)
+    current = sales.daily_units(order_status.with_current_status(orders, winners), items)
     return what_if.changed_decisions(read_decisions(spark, data_dir), restock.decisions(current))
 
 

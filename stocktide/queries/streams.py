@@ -80,8 +80,8 @@ WITH placed AS (
         date_trunc('hour', order_purchase_timestamp + INTERVAL 1 HOUR - to_microseconds(1)) AS hour_end,
         landed_at > hour_end + INTERVAL 24 HOUR AS late
     FROM shop_orders WHERE order_purchase_timestamp IS NOT NULL)
-SELECT hour_end, count(*) FILTER (NOT late) AS on_time_orders, count(*) FILTER (NOT late AND {IS_SALE}) AS on_time_sales,
-    count(*) FILTER (late) AS late_orders
+SELECT hour_end, count(*) FILTER (NOT late) AS on_time_orders,
+    count(*) FILTER (NOT late AND {IS_SALE}) AS on_time_sales, count(*) FILTER (late) AS late_orders
 FROM placed GROUP BY 1"""
 
 

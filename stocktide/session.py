@@ -7,13 +7,19 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these. Adaptive execution is what splits the join partition of a hot key.
+# No result depends on these.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Adaptive execution splits the join partition of a hot key, and hashes a join side once it is measured as small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide a hot key from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Stages and micro-batches repeat the same plans, so their generated code is worth compiling only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

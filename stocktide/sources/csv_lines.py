@@ -1,7 +1,7 @@
 """Numbered data lines of raw CSV files, each with the header of its own file.
 
-Both readers return ``file_name``, ``landed_at``, ``header`` (the column names), ``line_no`` (counting all physical
-lines from 1) and ``line``. The header is a file's first non-empty line; empty lines are skipped.
+Lines have ``file_name``, ``landed_at``, ``header`` (the column names), ``line_no`` (counting all physical lines
+from 1) and ``line``. The header is a file's first non-empty line; empty lines are skipped.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 from stocktide.functions.csv_fields import split_fields, split_lines, unquote
 from stocktide.sources.scratch import materialize
 
+_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,csv.gz}"}
+
+
+def _file_columns() -> list[Column]:
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return [
+        F.col("_metadata.file_path").alias("file_name"),
+        F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at"),
+    ]
+
 
 def _column_names(header_line: Column) -> Column:
     return F.transform(split_fields(header_line), unquote).alias("header")
@@ -34,19 +44,26 @@ def lines_of_drops(drops: DataFrame, dataset: str) -> DataFrame:
     return _data_lines(lines.withColumn("line_no", F.col("position").cast("bigint") + 1))
 
 
+def arriving_drops(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    """The CSV files that land in a folder, as a stream with a whole file in each row, for ``lines_of_drops``.
+
+    This suits many small files; large exports are for ``lines_of_files``. Spark skips files of zero bytes.
+    """
+    files = spark.readStream.text(folder, wholetext=True, **_CSV_FILES)
+    return files.select(*_file_columns(), F.lit(dataset).alias("dataset"), F.col("value").alias("content"))
+
+
 def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
     """The data lines of one CSV file, or of all ``*.csv`` files under a folder.
 
     A large file is read in blocks by many tasks. Lines are numbered within their block and then shifted by the
     line counts of the blocks before it. ``landed_at`` is the file's modification time in UTC.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}")
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    text = spark.read.text(path, lineSep="\n", **_CSV_FILES)
     # Stored first, because another scan might cut the files into different blocks.
     lines = materialize(
         text.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at"),
+            *_file_columns(),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),

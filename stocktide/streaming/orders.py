@@ -31,7 +31,13 @@ HOURLY_ORDERS = Table(
 )
 SEEN_UPDATES = Table(
     "seen_updates",
-    {"update_id": "bigint", "order_id": "string", "order_status": "string", "changed_at": "timestamp_ntz", "day": "date"},
+    {
+        "update_id": "bigint",
+        "order_id": "string",
+        "order_status": "string",
+        "changed_at": "timestamp_ntz",
+        "day": "date",
+    },
     key=("update_id",),
     day="day",
 )
@@ -75,7 +81,8 @@ def track_order_statuses(
         stored = load.read(ORDER_STATUSES).join(fresh.select("order_id").distinct(), "order_id", "left_semi")
         both = stored.unionByName(fresh.withColumn("updates", F.lit(1))).groupBy("order_id")
         merged = both.agg(latest_change().alias("latest"), F.sum("updates").alias("updates"))
-        load.upsert(ORDER_STATUSES, merged.select("order_id", "latest.*", "updates").withColumn("day", day))
+        merged = merged.select("order_id", "latest.*", "updates").withColumn("day", day)
+        load.upsert(ORDER_STATUSES, merged, check_key=False)
 
     apply_batches(mart, "order_statuses", usable_updates(updates).select(*CHANGE_COLUMNS), apply, every)
     sale = is_sale(policy.sale_statuses).alias("is_sale")

@@ -176,8 +176,9 @@ def _items(rng: random.Random, orders: list[tuple], products: list[str]) -> list
 
 def _updates(rng: random.Random, orders: list[tuple]) -> list[tuple]:
     ids = [order[0] for order in orders[:150]] + [None, "no such order"] * 5 + [orders[20][0]] * 60
+    times = [None, *EDGES]
     return [
-        (number, rng.choice(ids), rng.choice(STATUSES[7:]), rng.choice([None, *EDGES]), _landing(rng, rng.choice(EDGES)))
+        (number, rng.choice(ids), rng.choice(STATUSES[7:]), rng.choice(times), _landing(rng, rng.choice(EDGES)))
         for number in range(-5, 400)
     ]
 
@@ -201,7 +202,8 @@ _CSV_TIMES = [f"2018-08-{day:02d}{gap}10:00:00" for day in range(1, 32, 3) for g
     "0000-01-01 00:00:00",
     "",
 ]
-_CSV_AMOUNTS = ["1", "-2.5", "19.99", "007", ""] * 6 + ["12,50", "free", "1.234", "1.", "+1", "1e3", "٣", "5\x85", "9" * 17]
+_CSV_AMOUNTS = ["1", "-2.5", "19.99", "007", ""] * 6
+_CSV_AMOUNTS += ["12,50", "free", "1.234", "1.", "+1", "1e3", "٣", "5\x85", "9" * 17]
 _CSV_VALUES = {
     "order_id": [f"c{number}" for number in range(40)] + ["", " ", "c,1", 'c"1'],
     "order_status": [status or "" for status in STATUSES],

@@ -7,9 +7,17 @@ from stocktide.cli import JOBS, main
 from stocktide.mart.database import trial_database
 from stocktide.mart.tables import RESTOCK, RESTOCK_OUTPUT
 from stocktide.plans.corrections import RESTOCK_HISTORY
-from tests.compare import rows_of
-
-NEED_EARLIER_JOBS = {"inventory-snapshot", "restock-recommendation", "mart-load", "database-load", "unused-folders"}
+from stocktide.queries import dashboard
+from tests.compare import assert_matches_sql, rows_of
+
+NEED_EARLIER_JOBS = {
+    "inventory-snapshot",
+    "restock-recommendation",
+    "mart-load",
+    "database-load",
+    "dashboard",
+    "unused-folders",
+}
 NEED_MORE_OPTIONS = {"backfill", "ingest-catalog", "stream-broker-sales", "report"}
 
 
@@ -34,6 +42,18 @@ def test_the_stages_run_one_by_one_with_their_parameters(spark, warehouse, run,
         assert rows_of(database.read(spark, RESTOCK)) == rows_of(warehouse.mart.read(RESTOCK))
 
 
+def test_the_hourly_job_feeds_the_database_and_the_dashboard(spark, warehouse, small_shop, run, monkeypatch):
+    with trial_database(spark) as database:
+        monkeypatch.setenv("STOCKTIDE_JDBC_URL", database.url)
+        for run_ts in ("2018-03-01 00:00:00", "2019-01-01 00:00:00"):
+            assert run("hourly-run", "--database", "--run_ts", run_ts) == 0
+        assert rows_of(database.read(spark, RESTOCK)) == rows_of(warehouse.mart.read(RESTOCK))
+    assert run("dashboard") == 0
+    for name in ("kpi_restock_summary", "kpi_status_distribution", "top_restock_per_category"):
+        stored = spark.read.parquet(f"{warehouse.root}/reports/{name}")
+        assert_matches_sql(stored, getattr(dashboard, f"{name.upper()}_SQL"), small_shop)
+
+
 def test_the_hourly_job_runs_from_two_csv_files(warehouse, tmp_path):
     orders, items = tmp_path / "orders.csv", tmp_path / "items.csv"
     orders.write_text("order_id,customer_id,order_status,order_purchase_timestamp\no1,c1,paid,2018-01-01 10:00:00\n")
@@ -56,7 +76,7 @@ def test_a_report_is_stored_and_shown(spark, warehouse, run, capsys):
     assert spark.read.parquet(f"{warehouse.root}/reports/kpi_restock_summary").count() == 1
 
 
-@pytest.mark.parametrize("job", sorted(NEED_MORE_OPTIONS | {"mart-load"}))
+@pytest.mark.parametrize("job", sorted(NEED_MORE_OPTIONS | {"mart-load", "database-load", "dashboard"}))
 def test_a_job_that_cannot_run_says_why(run, capsys, job):
     assert run(job) == 1
     assert capsys.readouterr().err.startswith("stocktide: ")

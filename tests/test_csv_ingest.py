@@ -15,8 +15,9 @@ from stocktide.functions.csv_fields import split_fields, unquote
 from stocktide.operators.ingest import ITEMS_CSV, ORDERS_CSV, PRODUCTS_CSV, TRANSLATIONS_CSV
 from stocktide.plans.ingest import ingest, ingest_catalog
 from stocktide.queries.ingest import INGEST_CATALOG_CSV_SQL
-from stocktide.sources.csv_lines import lines_of_drops, lines_of_files
+from stocktide.sources.csv_lines import arriving_drops, lines_of_drops, lines_of_files
 from stocktide.sources.shop import CSV_DROPS
+from stocktide.streaming.ingest import BRONZE_ORDERS, ingest_order_files
 from tests.compare import assert_matches_sql, rows_of
 from tests.shops import frame
 
@@ -84,3 +85,17 @@ def test_a_single_compressed_file_is_read(spark, tmp_path):
     file = tmp_path / "orders.csv.gz"
     file.write_bytes(gzip.compress(b"order_id\n\no1"))
     assert rows_of(lines_of_files(spark, str(file)).select("header", "line_no", "line")) == [(["order_id"], 3, "o1")]
+
+
+def test_files_that_land_in_a_folder_are_ingested_once_each(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    files = {
+        "monday.csv": "order_id,order_purchase_timestamp\no1,2018-01-01 10:00:00\no2,never\n",
+        "tuesday.csv": "\N{BYTE ORDER MARK}order_purchase_timestamp,order_id\r\n2018-01-02T10:00:00,o3",
+    }
+    for name, content in files.items():
+        (inbox / name).write_bytes(content.encode())
+        ledger = ingest_order_files(warehouse.mart, arriving_drops(spark, str(inbox), ORDERS_CSV.name))
+    assert rows_of(with_relative_names(ledger)) == [("inbox/monday.csv", 1, 1), ("inbox/tuesday.csv", 1, 0)]
+    assert rows_of(warehouse.mart.read(BRONZE_ORDERS).select("order_id")) == [("o1",), ("o3",)]

@@ -84,7 +84,8 @@ def test_the_status_feed_may_come_in_pieces_in_any_order_and_twice(spark, wareho
     for piece in (is_newer, ~is_newer, ~is_newer):
         current = corrections.apply_status_feed(warehouse, sources[0], updates.where(piece))
     assert_matches_sql(current, ORDERS_CURRENT_STATUS_SQL, odd_shop)
-    assert {row.reason for row in warehouse.read(corrections.REJECTED_UPDATES).collect()} == {"unusable", "unknown_order"}
+    rejected = warehouse.read(corrections.REJECTED_UPDATES)
+    assert {row.reason for row in rejected.collect()} == {"unusable", "unknown_order"}
 
 
 def test_restating_in_steps_equals_a_full_rebuild_and_then_changes_nothing(spark, warehouse, odd_shop, sources):

@@ -62,7 +62,8 @@ def test_a_key_can_move_to_another_day(spark, mart):
 
 
 @pytest.mark.parametrize(
-    ("faulty", "rule"), [([(WED, "a", 1), (WED, "a", 2)], "1 repeated keys"), ([(WED, None, 1)], "1 nulls in product_id")]
+    ("faulty", "rule"),
+    [([(WED, "a", 1), (WED, "a", 2)], "1 repeated keys"), ([(WED, None, 1)], "1 nulls in product_id")],
 )
 def test_one_faulty_batch_leaves_every_table_untouched(spark, mart, faulty, rule):
     with pytest.raises(ConstraintViolation, match=f"other: {rule}"):

@@ -54,7 +54,8 @@ def test_on_awkward_rows_facts_are_exact_and_learned_values_in_range(spark, odd_
 
 def test_the_forecast_beats_the_30_day_average(spark, large_shop):
     found = models.demand_forecast_model(spark, large_shop).toPandas()
-    learned, average = (poisson_deviance(found.actual_units, found[name]) for name in ("predicted_units", "baseline_units"))
+    learned = poisson_deviance(found.actual_units, found.predicted_units)
+    average = poisson_deviance(found.actual_units, found.baseline_units)
     assert learned <= 0.95 * average
 
 

@@ -39,9 +39,12 @@ def test_orders_whose_changes_fill_many_ranges_get_one_history_each(spark, tmp_p
         "unknown": [rng.choice("ab") for _ in range(60)],
         **{f"o{number}": [rng.choice("ab") for _ in range(number % 4)] for number in range(40)},
     }
-    changes = [(order, status, start + timedelta(no // 3)) for order in statuses for no, status in enumerate(statuses[order])]
+    changes = [
+        (order, status, start + timedelta(no // 3)) for order in statuses for no, status in enumerate(statuses[order])
+    ]
+    known = [order for order in statuses if order != "unknown"]
     tables = {
-        "shop_orders": [(order, rng.choice(["a", None]), rng.choice([start, None])) for order in statuses if order != "unknown"],
+        "shop_orders": [(order, rng.choice(["a", None]), rng.choice([start, None])) for order in known],
         "order_updates": [(number, *change) for number, change in enumerate(changes)],
     }
     shop = write_shop(tmp_path, tables)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from stocktide.cli import ready_made_queries
 from stocktide.errors import StocktideError
-from stocktide.operators import catalog, quality, sales
+from stocktide.operators import baskets, catalog, order_status, quality, sales
+from stocktide.operators.sieve import likely_matches
 from stocktide.sources.scratch import materialize, shared_folder
 from tests.compare import rows_of
 
@@ -107,6 +108,27 @@ def test_a_hot_order_is_split_over_tasks_and_its_ten_billion_pairs_are_never_bui
     assert "skew=true" in executed_plan(quality.reconcile_items(*lopsided))
 
 
+def test_a_hot_order_is_still_split_after_its_status_is_looked_up(lopsided):
+    orders, items = lopsided
+    winners = materialize(orders.select("order_id", "order_status").distinct(), "winners")
+    fact = sales.daily_sales(order_status.with_current_status(orders, winners), items)
+    assert re.search(r"Join\(skew=true\).*Inner", executed_plan(fact))
+
+
+def test_an_order_of_very_many_products_is_split_when_baskets_are_built(lopsided):
+    orders, items = lopsided
+    entries = baskets.basket_entries(orders, items.withColumn("product_id", F.col("price").cast("string")))
+    assert "skew=true" in executed_plan(entries)
+
+
+@pytest.mark.parametrize(("max_words", "most_passed"), [(2**22, 1_010), (200, 4_000), (1, 200_000)])
+def test_the_sieve_passes_every_match_and_few_others(spark, max_words, most_passed):
+    rows = spark.range(200_000).selectExpr("string(id) AS order_id", "id < 1000 AS wanted")
+    passed = likely_matches(rows, rows.where("wanted"), "order_id", max_words)
+    wanted, everything = passed.select(F.count_if("wanted"), F.count("*")).first()
+    assert wanted == 1_000 <= everything <= most_passed
+
+
 def test_the_category_lookup_of_a_hot_product_is_split_over_tasks(spark, lopsided):
     products = spark.range(1000).selectExpr("string(id) AS product_id", "string(id % 7) AS product_category_name")
     names = spark.range(7).selectExpr("string(id) AS product_category_name", "'x' AS product_category_name_english")

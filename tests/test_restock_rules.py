@@ -62,7 +62,9 @@ def test_the_window_ends_on_the_run_day_or_the_last_sale_while_stock_counts_all(
 
 def test_every_parameter_takes_effect(spark):
     daily = daily_frame(spark, [(LAST_DAY, "A", 20), (LAST_DAY - timedelta(10), "A", 400)])
-    policy = Policy(starting_stock=500, rolling_days=10, lead_time_days=14, safety_factor=1, overstock_threshold_days=39)
+    policy = Policy(
+        starting_stock=500, rolling_days=10, lead_time_days=14, safety_factor=1, overstock_threshold_days=39
+    )
     assert rows_of(recommend(daily, policy=policy).select(*FIGURES)) == [(2.0, 28, 56, 80, 40.0, 0, "OVERSTOCK")]
 
 
