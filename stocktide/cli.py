@@ -20,7 +20,7 @@ from stocktide.mart.database import Database
 from stocktide.mart.tables import SALES_FACT
 from stocktide.mart.warehouse import Warehouse
 from stocktide.operators.catalog import categorize
-from stocktide.operators.ingest import ORDERS_CSV
+from stocktide.operators.ingest import ITEMS_CSV, ORDERS_CSV
 from stocktide.plans import corrections, dashboard, hourly, incremental, ingest, stages, watermarks
 from stocktide.policy import Policy
 from stocktide.session import build_session
@@ -123,6 +123,14 @@ class Jobs:
         """Store the silver layer: every unit sold, with its category."""
         stages.store_sale_lines(self._warehouse, *self._orders_and_items(), self._catalog(), self._policy)
 
+    def ingest_orders(self) -> None:
+        """Store the lines of --orders_csv as a typed bronze table, and quarantine the faulty ones."""
+        ingest.ingest(self._warehouse, self._csv("orders_csv"), ORDERS_CSV)
+
+    def ingest_items(self) -> None:
+        """Store the lines of --items_csv as a typed bronze table, and quarantine the faulty ones."""
+        ingest.ingest(self._warehouse, self._csv("items_csv"), ITEMS_CSV)
+
     def ingest_catalog(self) -> None:
         """Build the product and translation tables from --products_csv and --translations_csv."""
         ingest.ingest_catalog(self._warehouse, self._csv("products_csv"), self._csv("translations_csv"))

@@ -23,27 +23,34 @@ class Examples(NamedTuple):
     """Rows with ``units_<w>d`` for each of ``WINDOWS``, ``total_units`` and the ``units_ahead`` that followed.
 
     ``past`` has one per product and week, with the whole horizon on or before the cutoff. ``present`` has one per
-    product sold by the cutoff; its ``units_ahead`` are there to judge a model by, never to feed it.
+    product sold by the cutoff; its ``units_ahead`` and the units really ``sold_30d`` are there to judge a model by,
+    never to feed it.
     """
 
     past: DataFrame
     present: DataFrame
 
 
-def examples(daily: DataFrame, cutoff: date, horizon: int) -> Examples:
-    """What was known of each product's demand on the cutoff and on the same weekday of every earlier week."""
-    daily = materialize(daily.select("date", "product_id", "qty_sold"), "daily-units")
+def examples(daily: DataFrame, cutoff: date, horizon: int, units: str = "qty_sold") -> Examples:
+    """What was known of each product's demand on the cutoff and on the same weekday of every earlier week.
+
+    ``units`` names the column of ``daily`` that demand is counted in.
+    """
+    daily = daily.selectExpr("date", "product_id", f"{units} AS qty_sold", "qty_sold AS sold")
+    daily = materialize(daily, "daily-units")
     today = date_literal(cutoff)
     past = weekly_origins(daily.where(F.col("date") <= today), cutoff, WINDOWS, horizon)
-    age, had_sold = F.datediff(today, "date"), F.col("total_units") > 0
+    age = F.datediff(today, "date")
     present = daily.groupBy("product_id").agg(
         *(total("qty_sold", age.between(0, days - 1)).alias(f"units_{days}d") for days in WINDOWS),
         total("qty_sold", age.between(-horizon, -1)).alias("units_ahead"),
         total("qty_sold", age >= 0).alias("total_units"),
+        total("sold", age.between(0, 29)).alias("sold_30d"),
+        F.some(age >= 0).alias("had_sold"),
     )
     # A dormant product has a row only in the weeks before it sells again, which would teach that dormancy sells.
     active = F.col(f"units_{max(WINDOWS)}d") > 0
-    return Examples(past.where(active & (F.datediff(today, "origin") >= horizon)), present.where(had_sold))
+    return Examples(past.where(active & (F.datediff(today, "origin") >= horizon)), present.where("had_sold"))
 
 
 def vector(*features: Column) -> Column:

@@ -115,14 +115,14 @@ def deduplicated_daily_sales(orders: DataFrame, items: DataFrame, statuses: Sequ
 def last_sale_date(daily: DataFrame) -> Column:
     """The last date with a sale of any product, as a scalar subquery.
 
-    It reads ``qty_sold`` on purpose. That gives it the same shuffle as the query around it, so Spark reuses that
-    shuffle instead of joining orders and items a second time.
+    ``daily`` should be a stored fact, here and in every operator that counts back from this date. Otherwise the
+    subquery holds the join of orders and items, and inside a subquery Spark does not split a hot order.
     """
-    return daily.selectExpr("max(date) FILTER (WHERE qty_sold > 0)").scalar()
+    return daily.select(F.max("date")).scalar()
 
 
 def with_age(daily: DataFrame) -> DataFrame:
-    """Add ``age``: the days from a row's date to the last sale date."""
+    """Add ``age`` to a stored fact: the days from a row's date to the last sale date."""
     return daily.withColumn("age", F.datediff(last_sale_date(daily), "date"))
 
 

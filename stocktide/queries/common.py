@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.operators import restock, sales
 from stocktide.operators.catalog import categorize
+from stocktide.sources.scratch import materialize
 from stocktide.sources.shop import PRODUCTS, TRANSLATIONS, orders_and_items
 
 # The first run after the shop's history ends.
@@ -24,8 +25,13 @@ def read_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_units(*orders_and_items(spark, data_dir))
 
 
+def stored_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily units in scratch space, for the queries that must first find the last sale date in them."""
+    return materialize(read_daily_units(spark, data_dir), "daily-units")
+
+
 def read_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return restock.decisions(read_daily_units(spark, data_dir))
+    return restock.decisions(stored_daily_units(spark, data_dir))
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.operators import backtests, demand, replay
-from stocktide.queries.common import WITH_SALES, decided, read_catalog, read_daily_units
+from stocktide.queries.common import WITH_SALES, decided, read_catalog, read_daily_units, stored_daily_units
 
 _BY_DAY = "PARTITION BY product_id ORDER BY date"
 _NEXT_WEEK = f"sum(qty) OVER ({_BY_DAY} ROWS BETWEEN 1 FOLLOWING AND 7 FOLLOWING)"
@@ -22,7 +22,7 @@ FROM every_day WHERE qty > 0"""
 
 def demand_pattern_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand classed as smooth, erratic, intermittent or lumpy, to show where an average can be trusted."""
-    return demand.patterns(read_daily_units(spark, data_dir))
+    return demand.patterns(stored_daily_units(spark, data_dir))
 
 
 DEMAND_PATTERN_CLASSES_SQL = f"""{WITH_SALES},
@@ -38,7 +38,7 @@ FROM sums"""
 
 def demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products are rising or fading, so that the trailing average lags their real demand."""
-    return demand.trend(read_daily_units(spark, data_dir))
+    return demand.trend(stored_daily_units(spark, data_dir))
 
 
 DEMAND_TREND_SQL = f"""{WITH_SALES},
@@ -68,7 +68,7 @@ FROM baselines WHERE qty >= 5 AND 30 * qty - sold > 3 * sqrt(spread)"""
 
 def demand_exponential_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily demand by exponential smoothing, which reacts faster than the 30-day average."""
-    return demand.exponential_smoothing(read_daily_units(spark, data_dir))
+    return demand.exponential_smoothing(stored_daily_units(spark, data_dir))
 
 
 def _smoothed(value: str) -> str:
@@ -96,7 +96,7 @@ FROM gaps WHERE gap IS NOT NULL GROUP BY 1"""
 
 def rolling_window_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which length of window best predicted demand over the lead time, tried on every Sunday of history."""
-    return backtests.window_errors(read_daily_units(spark, data_dir))
+    return backtests.window_errors(stored_daily_units(spark, data_dir))
 
 
 ROLLING_WINDOW_BACKTEST_SQL = f"""{WITH_SALES},
@@ -112,7 +112,7 @@ FROM trials GROUP BY 1"""
 
 def safety_factor_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's smallest safety factor that would have covered lead-time demand 95% of the time."""
-    return backtests.calibrate_safety_factor(read_daily_units(spark, data_dir), read_catalog(spark, data_dir))
+    return backtests.calibrate_safety_factor(stored_daily_units(spark, data_dir), read_catalog(spark, data_dir))
 
 
 SAFETY_FACTOR_CALIBRATION_SQL = f"""{WITH_SALES},
@@ -128,7 +128,7 @@ FROM coverage GROUP BY 1"""
 
 def reorder_policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that the reorder rule would have lost, replayed over history with deliveries after the lead time."""
-    return replay.policy_backtest(read_daily_units(spark, data_dir))
+    return replay.policy_backtest(stored_daily_units(spark, data_dir))
 
 
 REORDER_POLICY_BACKTEST_SQL = f"""{WITH_SALES},

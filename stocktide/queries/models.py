@@ -8,12 +8,12 @@ from stocktide.models.forecast import forecast_demand
 from stocktide.models.segments import segment_products
 from stocktide.models.stockout import stockout_risk
 from stocktide.models.tuning import tune_parameters
-from stocktide.queries.common import read_catalog, read_daily_units
+from stocktide.queries.common import read_catalog, read_daily_units, stored_daily_units
 
 
 def demand_forecast_model(spark: SparkSession, data_dir: str, cutoff: date = date(2018, 8, 24)) -> DataFrame:
     """Each product's forecast demand for the lead time after the cutoff, beside the average's and the real one."""
-    return forecast_demand(read_daily_units(spark, data_dir), cutoff)
+    return forecast_demand(stored_daily_units(spark, data_dir), cutoff)
 
 
 def stockout_risk_model(spark: SparkSession, data_dir: str, cutoff: date = date(2018, 8, 1)) -> DataFrame:
@@ -23,7 +23,7 @@ def stockout_risk_model(spark: SparkSession, data_dir: str, cutoff: date = date(
 
 def demand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products clustered by volume, recent demand and recency, so that parameters can be set per segment."""
-    return segment_products(read_daily_units(spark, data_dir))
+    return segment_products(stored_daily_units(spark, data_dir))
 
 
 def restock_parameter_tuning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from stocktide.queries.common import (
     read_daily_sales,
     read_daily_units,
     read_decisions,
+    stored_daily_units,
     totals_of,
 )
 from stocktide.sources.shop import SCENARIOS, SETTINGS
@@ -78,7 +79,7 @@ FROM ({decided(_AUGUST_TOTALS)})"""
 
 def restock_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products whose stock status differs from a week earlier, so that buyers see only what changed."""
-    return restock.status_changes(read_daily_units(spark, data_dir))
+    return restock.status_changes(stored_daily_units(spark, data_dir))
 
 
 RESTOCK_STATUS_CHANGES_SQL = f"""{WITH_SALES},
@@ -90,7 +91,7 @@ FROM decisions d LEFT JOIN earlier USING (product_id) WHERE earlier.status IS DI
 
 def low_stock_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken stretch of days on which a product was low on stock, over the whole history."""
-    return restock.low_stock_spells(read_daily_units(spark, data_dir))
+    return restock.low_stock_spells(stored_daily_units(spark, data_dir))
 
 
 LOW_STOCK_EPISODES_SQL = f"""{WITH_SALES},
@@ -104,7 +105,7 @@ FROM low_days GROUP BY product_id, episode"""
 
 def restock_scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each of the planners' parameter sets changes the mix of statuses and the units to order."""
-    return what_if.scenario_sweep(read_daily_units(spark, data_dir), SCENARIOS.read(spark, data_dir))
+    return what_if.scenario_sweep(stored_daily_units(spark, data_dir), SCENARIOS.read(spark, data_dir))
 
 
 _OWN_PARAMETERS = {
@@ -127,7 +128,7 @@ GROUP BY ALL"""
 
 def restock_with_product_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decisions with each product's own starting stock, lead time and safety factor, where planners set them."""
-    return what_if.with_product_settings(read_daily_units(spark, data_dir), SETTINGS.read(spark, data_dir))
+    return what_if.with_product_settings(stored_daily_units(spark, data_dir), SETTINGS.read(spark, data_dir))
 
 
 RESTOCK_WITH_PRODUCT_SETTINGS_SQL = f"""{WITH_SALES},
@@ -152,7 +153,7 @@ FROM decisions GROUP BY ALL"""
 
 def restock_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Safety stock sized by each product's own swings in demand for 95% service, beside the flat safety factor's."""
-    return what_if.service_level_orders(read_daily_units(spark, data_dir))
+    return what_if.service_level_orders(stored_daily_units(spark, data_dir))
 
 
 RESTOCK_SERVICE_LEVEL_SQL = f"""{WITH_SALES},

@@ -16,6 +16,7 @@ from stocktide.queries.common import (
     totals_of,
     units_of,
 )
+from stocktide.session import side_by_side
 from stocktide.sources.scratch import materialize
 from stocktide.sources.shop import ORDERS, UPDATES, orders_and_items
 
@@ -86,7 +87,10 @@ def restock_after_status_changes(spark: SparkSession, data_dir: str) -> DataFram
     orders, items = orders_and_items(spark, data_dir)
     winners = materialize(order_status.latest_updates(UPDATES.read(spark, data_dir)), "latest-updates")
     current = sales.daily_units(order_status.with_current_status(orders, winners), items)
-    return what_if.changed_decisions(read_decisions(spark, data_dir), restock.decisions(current))
+    before, after = side_by_side(
+        spark, lambda: read_decisions(spark, data_dir), lambda: restock.decisions(materialize(current, "daily-units"))
+    )
+    return what_if.changed_decisions(before, after)
 
 
 RESTOCK_AFTER_STATUS_CHANGES_SQL = f"""{_WITH_RESTATED}

@@ -6,7 +6,7 @@ from stocktide.mart.tables import SALES_FACT
 from stocktide.mart.warehouse import Warehouse
 from stocktide.operators import inventory
 from stocktide.plans import stages
-from stocktide.queries.common import WITH_SALES, read_daily_sales, read_daily_units, read_sold_items
+from stocktide.queries.common import WITH_SALES, read_daily_sales, read_daily_units, read_sold_items, stored_daily_units
 from stocktide.sources.shop import PRODUCTS
 
 
@@ -37,7 +37,7 @@ FROM every_day WHERE qty > 0"""
 
 def stockout_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each product ran out, or will at its recent pace, and the last day to order in time."""
-    return inventory.stockouts(read_daily_units(spark, data_dir))
+    return inventory.stockouts(stored_daily_units(spark, data_dir))
 
 
 STOCKOUT_DATES_SQL = f"""{WITH_SALES},

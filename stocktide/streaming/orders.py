@@ -13,7 +13,7 @@ from stocktide.mart.store import Load, Mart
 from stocktide.mart.tables import Table
 from stocktide.operators.order_status import CHANGE_COLUMNS, latest_change, usable_updates
 from stocktide.policy import DEFAULT_POLICY, Policy
-from stocktide.streaming.batches import apply_batches
+from stocktide.streaming.batches import apply_batches, rows_for_batch
 
 _COUNTS = ("on_time_orders", "on_time_sales", "late_orders")
 
@@ -78,7 +78,8 @@ def track_order_statuses(
 
     def apply(load: Load, batch: DataFrame) -> None:
         fresh = load.insert_new(SEEN_UPDATES, batch.distinct().withColumn("day", day))
-        stored = load.read(ORDER_STATUSES).join(fresh.select("order_id").distinct(), "order_id", "left_semi")
+        stored = rows_for_batch(load, load.read(ORDER_STATUSES), fresh)
+        stored = stored.join(fresh.select("order_id").distinct(), "order_id", "left_semi")
         both = stored.unionByName(fresh.withColumn("updates", F.lit(1))).groupBy("order_id")
         merged = both.agg(latest_change().alias("latest"), F.sum("updates").alias("updates"))
         merged = merged.select("order_id", "latest.*", "updates").withColumn("day", day)

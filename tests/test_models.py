@@ -13,7 +13,7 @@ from stocktide.models.stockout import stockout_risk
 from stocktide.models.tuning import Costs, tune_parameters
 from stocktide.operators.replay import Rule
 from stocktide.queries import models
-from stocktide.queries.common import WITH_SALES, read_daily_units
+from stocktide.queries.common import WITH_SALES, read_daily_units, stored_daily_units
 from tests.compare import assert_matches_sql, rows_of
 from tests.shops import daily_frame
 
@@ -59,6 +59,18 @@ def test_the_forecast_beats_the_30_day_average(spark, large_shop):
     assert learned <= 0.95 * average
 
 
+@pytest.mark.parametrize("whole_shop", [False, True])
+def test_one_huge_burst_long_ago_does_not_spoil_the_forecast(spark, large_shop, whole_shop):
+    daily = stored_daily_units(spark, large_shop)
+    product = F.col("product_id") if whole_shop else F.lit(daily.select(F.min("product_id")).first()[0])
+    burst = daily.where("day(date) <= 15").select(F.lit(date(2018, 2, 7)), product, "qty_sold")
+    spoiled = daily.union(burst).groupBy("date", "product_id").agg(F.sum("qty_sold").alias("qty_sold"))
+    found = forecast_demand(spoiled, date(2018, 8, 24)).toPandas()
+    assert len(found) == spoiled.where("date <= '2018-08-24'").select("product_id").distinct().count()
+    learned = poisson_deviance(found.actual_units, found.predicted_units)
+    assert learned <= 0.95 * poisson_deviance(found.actual_units, found.baseline_units)
+
+
 def test_the_stockout_risk_ranks_well_and_beats_a_constant(spark, large_shop):
     found = models.stockout_risk_model(spark, large_shop).toPandas()
     risk, sold_out = found.risk.to_numpy(), found.sold_out.to_numpy()

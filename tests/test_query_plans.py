@@ -2,11 +2,13 @@
 
 import io
 import re
+import shutil
 from contextlib import redirect_stdout
 from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stocktide.cli import ready_made_queries
@@ -14,6 +16,7 @@ from stocktide.errors import StocktideError
 from stocktide.operators import baskets, catalog, order_status, quality, sales
 from stocktide.operators.sieve import likely_matches
 from stocktide.sources.scratch import materialize, shared_folder
+from stocktide.sources.shop import ITEMS, ORDERS, PRODUCTS, SCENARIOS, SETTINGS, TRANSLATIONS, orders_and_items
 from tests.compare import rows_of
 
 QUERIES = ready_made_queries()
@@ -24,12 +27,16 @@ ONE_PASS_QUERIES = [
     "demand_exponential_smoothing",
     "demand_pattern_classes",
     "demand_trend",
+    "kpi_restock_history",
     "kpi_status_distribution",
     "kpi_top_ten_restock",
     "low_stock_episodes",
     "reorder_policy_backtest",
     "restock_scenario_sweep",
+    "restock_service_level",
     "restock_status_changes",
+    "restock_with_product_settings",
+    "revenue_at_risk",
     "rolling_window_backtest",
     "safety_factor_calibration",
     "stockout_dates",
@@ -56,15 +63,57 @@ def executed_plan(rows) -> str:
     return "\n".join(kept)
 
 
+@pytest.fixture
+def plans_of(spark, monkeypatch):
+    """A function that gives the executed plans of all that a query stores, and of its result."""
+    stored, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        stored.append(writer._df)
+        write(writer, *arguments, **options)
+
+    def plans(name: str, data_dir: str) -> str:
+        result = QUERIES[name](spark, data_dir)
+        return "\n".join(map(executed_plan, [*stored, result]))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
+@pytest.fixture
+def skew_counts_early(settings):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        }
+    )
+
+
+@pytest.fixture(scope="module")
+def shop_with_a_hot_order(spark, small_shop, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("hot-order"))
+    for source in (ORDERS, PRODUCTS, TRANSLATIONS, SCENARIOS, SETTINGS):
+        shutil.copyfile(source.path(small_shop), source.path(folder))
+    orders, items = orders_and_items(spark, small_shop)
+    hot = {"order_id": F.lit(sales.sale_orders(orders).first().order_id), "order_item_id": F.expr("int(rand(1) * 1e9)")}
+    many = items.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50)))).drop("copy").withColumns(hot)
+    items.union(many).repartition(8).write.parquet(ITEMS.path(folder))
+    return folder
+
+
+@pytest.mark.usefixtures("skew_counts_early")
 @pytest.mark.parametrize("name", ONE_PASS_QUERIES)
-def test_orders_and_items_are_read_once_and_never_cross_joined(spark, small_shop, name):
-    plan = executed_plan(QUERIES[name](spark, small_shop))
+def test_orders_and_items_are_read_once_and_joined_once_with_a_hot_order_split(plans_of, shop_with_a_hot_order, name):
+    plan = plans_of(name, shop_with_a_hot_order)
     assert (plan.count("shop_orders.parquet"), plan.count("order_items.parquet")) == (1, 1)
+    assert re.findall(r"Join(\(skew=true\))? \[order_id", plan) == ["(skew=true)"]
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
-def test_filters_and_column_choices_reach_the_scans(spark, small_shop):
-    plan = executed_plan(QUERIES["kpi_restock_summary"](spark, small_shop))
+def test_filters_and_column_choices_reach_the_scans(spark, plans_of, small_shop):
+    plan = plans_of("kpi_restock_summary", small_shop)
     assert re.search(r"PushedFilters: \[[^\]]*In\(order_status", plan)
     assert "ReadSchema: struct<order_id:string,product_id:string>" in plan
     window = executed_plan(QUERIES["incremental_orders"](spark, small_shop))
@@ -78,16 +127,9 @@ def test_top_rows_per_group_are_picked_before_the_shuffle(spark, small_shop, nam
 
 
 @pytest.fixture
-def lopsided(spark, settings):
+def lopsided(spark, settings, skew_counts_early):
     """Half of the order rows are copies of one order, which also has half of the items, all of one product."""
-    settings(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.shuffle.partitions": "64",
-        }
-    )
+    settings({"spark.sql.shuffle.partitions": "64"})
     hot_or_own = F.when(F.col("id") % 2 == 0, "hot").otherwise(F.col("id").cast("string"))
     rows = spark.range(200_000, numPartitions=8).select(
         hot_or_own.alias("order_id"),
