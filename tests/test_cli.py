@@ -1,9 +1,10 @@
+import re
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from stocktide.cli import JOBS, main
+from stocktide.cli import JOBS, main, ready_made_queries
 from stocktide.mart.database import trial_database
 from stocktide.mart.tables import RESTOCK, RESTOCK_OUTPUT
 from stocktide.plans.corrections import RESTOCK_HISTORY
@@ -18,7 +19,7 @@ NEED_EARLIER_JOBS = {
     "dashboard",
     "unused-folders",
 }
-NEED_MORE_OPTIONS = {"backfill", "ingest-catalog", "stream-broker-sales", "report"}
+NEED_MORE_OPTIONS = {"backfill", "ingest-orders", "ingest-items", "ingest-catalog", "stream-broker-sales", "report"}
 
 
 @pytest.fixture
@@ -70,6 +71,16 @@ def test_a_job_runs_in_an_empty_warehouse(warehouse, run, job):
     assert any(Path(warehouse.root).rglob("part-*.parquet"))
 
 
+@pytest.mark.parametrize(("job", "dataset"), [("orders", "orders"), ("items", "order_items")])
+def test_an_export_is_split_into_bronze_and_quarantine(spark, warehouse, run, tmp_path, job, dataset):
+    # A made-up export whose second line is cut short on purpose.
+    export = tmp_path / "export.csv"
+    export.write_text("order_id,product_id,order_purchase_timestamp\no1,a,2018-01-01 10:00:00\no2\n")
+    assert run(f"ingest-{job}", f"--{job}_csv", str(export)) == 0
+    stored = spark.read.parquet(warehouse.output_path(f"{dataset}_csv"))
+    assert rows_of(stored.select("line_no", "layer")) == [(2, "bronze"), (3, "quarantine")]
+
+
 def test_a_report_is_stored_and_shown(spark, warehouse, run, capsys):
     assert run("report", "--query", "kpi_restock_summary") == 0
     assert "low_stock_products" in capsys.readouterr().out
@@ -87,3 +98,8 @@ def test_wrong_values_are_refused_before_anything_runs(warehouse, run, options):
     with pytest.raises(SystemExit, match="2"):
         run("hourly-run", *options)
     assert not Path(warehouse.root).exists()
+
+
+def test_every_ready_made_query_is_in_the_list_of_queries():
+    listed = re.findall(r"^- `(\w+)`", (Path(__file__).parents[1] / "QUERIES.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(ready_made_queries())
