@@ -14,6 +14,8 @@ INITIAL_WATERMARK = datetime(2016, 1, 1)
 SUCCESS = "success"
 FAILED = "failed"
 
+_LONG_BUCKET_HOURS = 1000
+
 
 def _succeeded() -> Column:
     return F.col("status") == SUCCESS
@@ -87,21 +89,28 @@ def missed_by_lookback(orders: DataFrame, lookback_hours: Sequence[int] = (0, 1,
     )
 
 
+def _bucket(moment: str) -> Column:
+    hour = 24 * F.unix_date(F.col(moment).cast("date")).cast("bigint") + F.hour(moment)
+    return F.floor(hour / F.col("bucket_hours"))
+
+
 def audit_windows(orders: DataFrame, runs: DataFrame, job: str = RESTOCK_JOB) -> DataFrame:
     """For each successful run of ``job``: the orders of its window, and how many of them had landed when it ran.
 
-    Windows are listed under every hour they touch, which turns the range lookup into an equi-join. There is at
-    most one window per slot of the schedule, however many orders there are.
+    Windows are listed under every bucket of time they touch, which turns the range lookup into an equi-join. A bucket
+    is an hour, or for a window that spans a long pause, some weeks. There is at most one window per slot of the
+    schedule, however many orders there are.
     """
     start = time_literal(INITIAL_WATERMARK)
     slots = runs.where((F.col("job_name") == job) & _succeeded() & (F.col("run_ts") > start))
     previous = F.lag("run_ts").over(Window.partitionBy("job_name").orderBy("run_ts"))
     windows = slots.select("job_name", "run_ts").distinct()
     windows = windows.select("run_ts", F.coalesce(previous, start).alias("window_start"))
-    by_hour = windows.withColumn(
-        "hour", F.explode(F.sequence(hour_ceiling(F.col("window_start")), hour_ceiling(F.col("run_ts")), hours(1)))
-    )
-    placed = _dated_orders(orders).withColumn("hour", hour_ceiling(F.col("purchased"))).join(by_hour, "hour")
+    is_long = F.col("run_ts") - F.col("window_start") > hours(_LONG_BUCKET_HOURS)
+    listed = windows.withColumn("bucket_hours", F.when(is_long, _LONG_BUCKET_HOURS).otherwise(1))
+    listed = listed.withColumn("bucket", F.explode(F.sequence(_bucket("window_start"), _bucket("run_ts"))))
+    placed = _dated_orders(orders).withColumn("bucket_hours", F.explode(F.lit([1, _LONG_BUCKET_HOURS])))
+    placed = placed.withColumn("bucket", _bucket("purchased")).join(listed, ["bucket_hours", "bucket"])
     counts = (
         placed.where("purchased > window_start AND purchased <= run_ts")
         .groupBy("run_ts")

@@ -12,6 +12,9 @@ from stocktide.sources.shop import PRODUCTS, TRANSLATIONS, orders_and_items
 # The first run after the shop's history ends.
 RUN_TS = datetime(2018, 9, 1, 3)
 
+# A run at this time has a demand window that ends on the last sale date, whenever that is.
+AFTER_ALL_SALES = datetime(9999, 12, 31)
+
 
 def read_sold_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sold_items(*orders_and_items(spark, data_dir))
@@ -76,6 +79,14 @@ def totals_of(units: str) -> str:
     FROM {units} GROUP BY product_id"""
 
 
+def totals_at(run_ts: datetime | str) -> str:
+    """SQL for each product's units in all and in the demand window of a run."""
+    return f"""
+    SELECT product_id, count(*) AS total_units,
+        count(*) FILTER (least(TIMESTAMP '{run_ts}'::DATE, last_day) - date BETWEEN 0 AND 29) AS window_units
+    FROM units JOIN spans USING (product_id) GROUP BY 1"""
+
+
 def half_up(value: str, digits: int) -> str:
     """SQL that rounds a double half up by its shortest decimal form, as Spark does."""
     return f"round(({value})::VARCHAR::DECIMAL(38, 20), {digits})::DECIMAL(18, {digits})"

@@ -17,6 +17,7 @@ from stocktide.queries.common import (
     read_daily_units,
     read_decisions,
     stored_daily_units,
+    totals_at,
     totals_of,
 )
 from stocktide.sources.shop import SCENARIOS, SETTINGS
@@ -30,16 +31,12 @@ def _stocked_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def _recommendation_at(run_ts: str) -> str:
-    totals = f"""
-    SELECT product_id, count(*) AS total_units,
-        count(*) FILTER (least(TIMESTAMP '{run_ts}'::DATE, last_day) - date BETWEEN 0 AND 29) AS window_units
-    FROM units JOIN spans USING (product_id) GROUP BY 1"""
     return f"""{WITH_SALES}
 SELECT TIMESTAMP '{run_ts}' AS run_date, run_date::DATE AS run_date_day, product_id,
     {half_up("demand", 4)}::DOUBLE AS avg_daily_sales_30d, 7 AS lead_time_days, 0.3::DOUBLE AS safety_factor,
     safety_stock, reorder_point, current_stock, {half_up("cover", 2)}::DOUBLE AS stock_days_left,
     recommended_order_qty, status, 100::BIGINT AS starting_stock, total_units AS cumulative_qty_sold
-FROM ({decided(totals)})"""
+FROM ({decided(totals_at(run_ts))})"""
 
 
 def restock_recommendation(spark: SparkSession, data_dir: str, run_ts: str = "2026-01-17 03:10:00") -> DataFrame:

@@ -1,6 +1,6 @@
 """Matching a stream of order items with the stream of their orders."""
 
-from datetime import date, timedelta
+from datetime import date
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -73,10 +73,16 @@ def close_matching(mart: Mart) -> DataFrame:
     return mart.read(ITEM_MATCHES).drop("day")
 
 
+def _day_number(day: str) -> int:
+    return date.fromisoformat(day).toordinal()
+
+
 def _settle(load: Load, within_hours: int) -> None:
+    """Move the waiting items that are matched or past their deadline to the result."""
     reach = ceil(within_hours / 24)
-    item_days = [date.fromisoformat(day) for day in load.days(WAITING_ITEMS)]
-    nearby = {(day + timedelta(offset)).isoformat() for day in item_days for offset in range(-reach, reach + 1)}
+    item_days = {_day_number(day) for day in load.days(WAITING_ITEMS)}
+    in_reach = {day + offset for day in item_days for offset in range(-reach, reach + 1)}
+    nearby = [day for day in load.days(LANDED_ORDERS) if _day_number(day) in in_reach]
     paired = load.read(WAITING_ITEMS).join(load.read(LANDED_ORDERS, nearby).drop("day"), "order_id", "left")
 
     orders_reached = load.read_last_day(LANDED_ORDERS).select(F.max("order_landed_at")).scalar()

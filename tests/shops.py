@@ -135,6 +135,17 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     }
 
 
+def with_far_times(tables: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
+    """The same shop with a sale and a run at both ends of the calendar, and where older calendars and clocks break."""
+    times = [datetime.min, datetime(1582, 10, 10, 3), datetime(1970, 1, 1) - TICK, datetime(9999, 12, 31, 22, 59)]
+    far = {
+        "shop_orders": [(str(time), "shipped", time, time) for time in times],
+        "order_items": [(str(time), 1, "p1", "s1", 1, 1, time) for time in times],
+        "etl_runs": [(10_000 + time.year, "restock_hourly", time, "success") for time in times],
+    }
+    return {name: rows + far.get(name, []) for name, rows in tables.items()}
+
+
 def _with_copies(rng: random.Random, rows: list[tuple]) -> list[tuple]:
     rows = [row for row in rows for _ in range(rng.choice([1] * 8 + [2, 3]))]
     rng.shuffle(rows)

@@ -7,6 +7,7 @@ import pytest
 
 from stocktide.cli import ready_made_queries
 from stocktide.errors import EmptySalesFact
+from tests import shops
 from tests.compare import assert_matches_sql
 
 QUERIES = ready_made_queries()
@@ -28,7 +29,7 @@ def check(spark, name: str, data_dir: str, has_sales: bool) -> None:
 @pytest.fixture(scope="module")
 def checks(spark, request):
     """The selected checks, run a few at a time: on tables this small, Spark mostly waits."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["shop"]): pool.submit(
@@ -43,3 +44,10 @@ def checks(spark, request):
 @pytest.mark.parametrize("shop", ["odd_shop", "medium_shop", "empty_shop"])
 def test_query(checks, name, shop):
     checks[name, shop].result()
+
+
+@pytest.mark.parametrize(
+    "name", ["hourly_restock_run", "mart_database_upsert", "run_window_audit", "stream_order_item_match"]
+)
+def test_times_at_the_ends_of_the_calendar(spark, tmp_path, name):
+    check(spark, name, shops.write_shop(tmp_path, shops.with_far_times(shops.odd_tables(seed=5))), has_sales=True)
