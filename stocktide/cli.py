@@ -22,7 +22,7 @@ from stocktide.mart.warehouse import Warehouse
 from stocktide.operators.catalog import categorize
 from stocktide.operators.ingest import ITEMS_CSV, ORDERS_CSV
 from stocktide.plans import corrections, dashboard, hourly, incremental, ingest, stages, watermarks
-from stocktide.policy import Policy
+from stocktide.policy import DEFAULT_POLICY, Policy
 from stocktide.session import build_session
 from stocktide.sources import shop
 from stocktide.sources.csv_lines import arriving_drops, lines_of_files
@@ -180,6 +180,8 @@ class Jobs:
         name, known = self._required("query"), ready_made_queries()
         if name not in known:
             raise StocktideError(f"unknown query {name!r}; choose from {', '.join(sorted(known))}")
+        if self._policy != DEFAULT_POLICY:
+            raise StocktideError("ready-made queries use the default policy; for another, call their operators")
         self._warehouse.write_report(name, known[name](self._spark, self._required("data"))).show(truncate=False)
 
     def unused_folders(self) -> None:

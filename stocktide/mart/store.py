@@ -73,6 +73,11 @@ class Version:
         """The rows of the table's latest day, such as the newest snapshot."""
         return self.read(table, sorted(self.days(table))[-1:])
 
+    def create_views(self, *tables: Table) -> None:
+        """Make tables readable in Spark SQL under their names, as temporary views of this version."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)
+
     def _parts_of(self, table: Table) -> list[Part]:
         return self._parts.get(table.name, [])
 

@@ -1,7 +1,8 @@
 """Small control files on any file system that Spark can write to."""
 
 import json
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,16 @@ class Folder:
         self._fs.deleteOnExit(child)
         return self._fs.makeQualified(child).toString()
 
+    @contextmanager
+    def child_for_block(self, label: str) -> Iterator[str]:
+        """Make a new, uniquely named subfolder that is removed when the ``with`` block ends."""
+        child = self._child(f"{label}-{uuid4().hex}")
+        self._fs.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._fs.delete(child, True)
+
 
 class Journal:
     """Numbered JSON records in a folder. The last one is the current state, and each number is written once."""

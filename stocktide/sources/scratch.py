@@ -3,6 +3,8 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -45,7 +47,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     That computes them once, cuts their lineage in a way that survives lost executors, and tells the planner
     their real size.
     """
+    return _write_and_read(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the ``with`` block, so that a stream that never ends piles nothing up."""
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    with Folder(spark, _own_folder(shared_folder(spark))).child_for_block(label) as folder:
+        yield _write_and_read(rows, f"{folder}/rows")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

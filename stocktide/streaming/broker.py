@@ -12,7 +12,7 @@ from stocktide.operators.sales import daily_sales
 from stocktide.plans.incremental import add_sales
 from stocktide.policy import DEFAULT_POLICY, Policy
 from stocktide.session import side_by_side
-from stocktide.sources.scratch import materialize
+from stocktide.sources.scratch import materialized
 from stocktide.streaming.batches import apply_batches, rows_for_batch
 
 _MESSAGE = "order_id string, order_status string, order_purchase_timestamp string, _corrupt_record string"
@@ -65,15 +65,17 @@ def keep_sales_fact_from_messages(
 ) -> DataFrame:
     """Add the orders in a stream of Kafka records to the sales fact, and keep unreadable records as dead letters."""
 
+    def add_orders(load: Load, orders: DataFrame) -> None:
+        add_sales(load, daily_sales(orders, rows_for_batch(load, items, orders), policy.sale_statuses))
+
     def apply(load: Load, batch: DataFrame) -> None:
         # Stored first, so that the broker is read once.
-        decoded = materialize(decode_orders(batch), "messages")
-        orders = decoded.where("reason IS NULL")
-        side_by_side(
-            load.spark,
-            lambda: add_sales(load, daily_sales(orders, rows_for_batch(load, items, orders), policy.sale_statuses)),
-            lambda: load.append(DEAD_LETTERS, decoded.where("reason IS NOT NULL")),
-        )
+        with materialized(decode_orders(batch), "messages") as decoded:
+            side_by_side(
+                load.spark,
+                lambda: add_orders(load, decoded.where("reason IS NULL")),
+                lambda: load.append(DEAD_LETTERS, decoded.where("reason IS NOT NULL")),
+            )
 
     apply_batches(mart, "order_messages", messages, apply, every)
     return mart.read(SALES_FACT)

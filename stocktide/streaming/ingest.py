@@ -9,7 +9,7 @@ from stocktide.operators.ingest import ORDERS_CSV, parse_lines
 from stocktide.plans.ingest import QUARANTINE_COLUMNS
 from stocktide.session import side_by_side
 from stocktide.sources.csv_lines import lines_of_drops
-from stocktide.sources.scratch import materialize
+from stocktide.sources.scratch import materialized
 from stocktide.streaming.batches import apply_batches
 
 BRONZE_ORDERS = Table(
@@ -37,17 +37,18 @@ def ingest_order_files(mart: Mart, drops: DataFrame, every: str | None = None) -
 
     def apply(load: Load, batch: DataFrame) -> None:
         files = batch.join(load.read(LEDGER), "file_name", "left_anti")
-        lines = parse_lines(lines_of_drops(files, ORDERS_CSV.name), ORDERS_CSV)
-        lines = materialize(lines.select("*", day), "parsed-lines")
-        counts = lines.groupBy("file_name").agg(
-            F.count_if(accepted).alias("accepted"), F.count_if(~accepted).alias("rejected")
-        )
-        side_by_side(
-            load.spark,
-            lambda: load.append(BRONZE_ORDERS, lines.where(accepted)),
-            lambda: load.append(QUARANTINE, lines.where(~accepted)),
-            lambda: load.append(LEDGER, files.select("file_name", day).join(counts, "file_name", "left").fillna(0)),
-        )
+        parsed = parse_lines(lines_of_drops(files, ORDERS_CSV.name), ORDERS_CSV)
+        with materialized(parsed.select("*", day), "parsed-lines") as lines:
+            counts = lines.groupBy("file_name").agg(
+                F.count_if(accepted).alias("accepted"), F.count_if(~accepted).alias("rejected")
+            )
+            entries = files.select("file_name", day).join(counts, "file_name", "left").fillna(0)
+            side_by_side(
+                load.spark,
+                lambda: load.append(BRONZE_ORDERS, lines.where(accepted)),
+                lambda: load.append(QUARANTINE, lines.where(~accepted)),
+                lambda: load.append(LEDGER, entries),
+            )
 
     apply_batches(mart, "order_files", drops.where(F.col("dataset") == ORDERS_CSV.name), apply, every)
     return mart.read(LEDGER).drop("day")

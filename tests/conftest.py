@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         # This zone skipped midnight on 2017-10-15, so any time that passes through it shows up as shifted.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
-    session = build_session("stocktide tests", "local[*]", settings)
+    # A failed task is tried once more, as it would be on a cluster.
+    session = build_session("stocktide tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -87,6 +87,10 @@ def test_a_report_is_stored_and_shown(spark, warehouse, run, capsys):
     assert spark.read.parquet(f"{warehouse.root}/reports/kpi_restock_summary").count() == 1
 
 
+def test_a_report_refuses_a_policy_that_it_would_ignore(run):
+    assert run("report", "--query", "kpi_restock_summary", "--starting_stock", "5") == 1
+
+
 @pytest.mark.parametrize("job", sorted(NEED_MORE_OPTIONS | {"mart-load", "database-load", "dashboard"}))
 def test_a_job_that_cannot_run_says_why(run, capsys, job):
     assert run(job) == 1

@@ -4,7 +4,7 @@ import csv
 import gzip
 import io
 import os
-from datetime import datetime, timezone
+from datetime import timezone
 
 import pyarrow.parquet as pq
 import pytest

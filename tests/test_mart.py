@@ -2,6 +2,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stocktide.errors import ConcurrentRun, ConstraintViolation
@@ -79,6 +80,24 @@ def test_of_two_overlapping_loads_the_later_one_is_refused(spark, mart):
     assert rows_of(mart.read(UNITS)) == [*STORED, (WED, "c", 4)]
 
 
+def test_tasks_that_fail_halfway_and_run_again_store_and_count_each_row_once(spark, warehouse):
+    def fail_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(50_000, numPartitions=2).select(F.lit(MON), F.col("id").cast("string"), "id").toDF(*COLUMNS)
+    with warehouse.mart.load() as load:
+        written = load.append(UNITS, rows.mapInArrow(fail_at_first_attempt, UNITS.schema))
+    assert written.row_count == warehouse.mart.read(UNITS).count() == 50_000
+
+
+def test_sql_views_keep_showing_their_version(spark, mart):
+    mart.current().create_views(UNITS)
+    upsert_all(mart, {UNITS: daily_frame(spark, [(MON, "a", 99)])})
+    assert rows_of(spark.sql("SELECT * FROM units")) == STORED
+
+
 def test_insert_new_keeps_stored_rows_and_returns_only_the_new_ones(spark, mart):
     with mart.load() as load:
         new = load.insert_new(UNITS, daily_frame(spark, [(TUE, "b", 99), (TUE, "c", 4), (WED, "a", 5)]))

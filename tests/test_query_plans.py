@@ -5,6 +5,7 @@ import re
 import shutil
 from contextlib import redirect_stdout
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,7 +16,7 @@ from stocktide.cli import ready_made_queries
 from stocktide.errors import StocktideError
 from stocktide.operators import baskets, catalog, order_status, quality, sales
 from stocktide.operators.sieve import likely_matches
-from stocktide.sources.scratch import materialize, shared_folder
+from stocktide.sources.scratch import materialize, materialized, shared_folder
 from stocktide.sources.shop import ITEMS, ORDERS, PRODUCTS, SCENARIOS, SETTINGS, TRANSLATIONS, orders_and_items
 from tests.compare import rows_of
 
@@ -182,6 +183,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_scratch_data_of_a_block_is_gone_after_it(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with materialized(spark.range(3), "one-batch") as stored:
+        assert stored.count() == 3
+        assert any(shared.glob("*/one-batch-*"))
+    assert not any(shared.glob("*/one-batch-*"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(StocktideError, match="spark.checkpoint.dir"):
