@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.operators.ordering import RUN, sorted_runs
+from stocktide.operators.sieve import likely_matches
 from stocktide.sources.scratch import materialize
 
 CHANGE_COLUMNS = ("order_id", "order_status", "changed_at", "update_id")
@@ -56,7 +57,8 @@ def rejected_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """
     changes = updates.select(*CHANGE_COLUMNS)
     usable = usable_updates(changes)
-    named, known = (rows.select("order_id").distinct() for rows in (usable, orders))
+    named = usable.select("order_id").distinct()
+    known = likely_matches(orders.select("order_id"), usable, "order_id").distinct()
     unknown_ids = materialize(named.join(known, "order_id", "left_anti"), "unknown-orders")
     unknown = usable.join(unknown_ids, "order_id", "left_semi").withColumn("reason", F.lit("unknown_order"))
     return changes.where(~_is_usable()).withColumn("reason", F.lit("unusable")).unionByName(unknown).distinct()

@@ -7,7 +7,7 @@ and the order has a purchase time and a sale status. Repeated rows count as ofte
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stocktide.functions.numbers import MONEY
@@ -16,6 +16,9 @@ from stocktide.functions.times import time_literal
 from stocktide.policy import SALE_STATUSES
 from stocktide.sources.scratch import materialize
 
+# The last sale is expected within this many days of the newest order, whose items may not have landed yet.
+_SPARE_DAYS = 7
+
 
 def purchased_between(orders: DataFrame, after: datetime | None, through: datetime) -> DataFrame:
     """Orders purchased after one time, if given, and up to another. Consecutive windows leave no gap or overlap."""
@@ -60,12 +63,10 @@ def amount_sold(column: str) -> Column:
     return F.sum(F.col(column) * F.col("units"))
 
 
-def _measures(units: str) -> list[Column]:
-    return [
-        F.expr(f"sum({units}) AS qty_sold"),
-        F.expr(f"CAST(sum(price * {units}) AS {MONEY}) AS revenue"),
-        F.expr(f"CAST(sum(freight_value * {units}) AS {MONEY}) AS freight_total"),
-    ]
+def _measures(units: str, amounts: bool = True) -> list[Column]:
+    sums = {"revenue": "price", "freight_total": "freight_value"} if amounts else {}
+    money = (F.expr(f"CAST(sum({per_unit} * {units}) AS {MONEY}) AS {name}") for name, per_unit in sums.items())
+    return [F.expr(f"sum({units}) AS qty_sold"), *money]
 
 
 def daily_sales(
@@ -86,17 +87,43 @@ def daily_units(orders: DataFrame, items: DataFrame, statuses: Sequence[str] = S
     return sold_items(orders, items, statuses).groupBy("date", "product_id").agg(F.expr("sum(units) AS qty_sold"))
 
 
+def recent_daily_units(
+    orders: DataFrame, items: DataFrame, days: int, statuses: Sequence[str] = SALE_STATUSES
+) -> DataFrame:
+    """Stored ``daily_units`` for the ``days`` that end on the last sale date; older sales may share an earlier date.
+
+    That is all a restock decision needs, and it leaves one row per product of its whole past to shuffle and store.
+    The last sale date is guessed from the orders alone. If the guess proves too late, all days are kept instead.
+    """
+    newest = sale_orders(orders, statuses).selectExpr("unix_date(CAST(max(purchase_ts) AS date))").first()[0] or 0
+    shared_day, seen = newest - days - _SPARE_DAYS, Observation()
+    date = F.greatest("date", F.date_from_unix_date(F.lit(shared_day))).alias("date")
+    folded = sold_items(orders, items, statuses).groupBy(date, "product_id").agg(F.expr("sum(units) AS qty_sold"))
+    folded = materialize(folded.observe(seen, F.expr("unix_date(max(date)) AS last_sale")), "recent-units")
+    last_sale = seen.get["last_sale"]
+    if last_sale is None or shared_day <= last_sale - days:
+        return folded
+    return materialize(daily_units(orders, items, statuses), "daily-units")
+
+
 def daily_sales_through(
-    orders: DataFrame, items: DataFrame, moments: Sequence[datetime], statuses: Sequence[str] = SALE_STATUSES
+    orders: DataFrame,
+    items: DataFrame,
+    moments: Sequence[datetime],
+    statuses: Sequence[str] = SALE_STATUSES,
+    amounts: bool = True,
 ) -> list[DataFrame]:
-    """For each of a few ``moments``, the daily sales fact of the purchases through it, all from one stored join."""
+    """For each of a few ``moments``, the daily sales fact of the purchases through it, all from one stored join.
+
+    Without ``amounts``, these are ``daily_units``.
+    """
     sold = sold_items(purchased_between(orders, None, max(moments)), items, statuses)
     seen = {
         f"units_{number}": F.when(F.col("purchase_ts") <= time_literal(moment), F.col("units"))
         for number, moment in enumerate(moments)
     }
     by_day = sold.withColumns(seen).groupBy("date", "product_id")
-    facts = materialize(by_day.agg(*(F.struct(*_measures(units)).alias(units) for units in seen)), "facts")
+    facts = materialize(by_day.agg(*(F.struct(*_measures(units, amounts)).alias(units) for units in seen)), "facts")
     return [facts.select("date", "product_id", f"{units}.*").where("qty_sold IS NOT NULL") for units in seen]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.operators import restock, sales
 from stocktide.operators.catalog import categorize
+from stocktide.policy import DEFAULT_POLICY
 from stocktide.sources.scratch import materialize
 from stocktide.sources.shop import PRODUCTS, TRANSLATIONS, orders_and_items
 
@@ -28,13 +29,23 @@ def read_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_units(*orders_and_items(spark, data_dir))
 
 
+def read_sold_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily units before they are summed, which saves a shuffle where a query only sums them in another way."""
+    return read_sold_items(spark, data_dir).selectExpr("date", "product_id", "units AS qty_sold")
+
+
 def stored_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily units in scratch space, for the queries that must first find the last sale date in them."""
     return materialize(read_daily_units(spark, data_dir), "daily-units")
 
 
+def recent_units(spark: SparkSession, data_dir: str, days: int = DEFAULT_POLICY.rolling_days) -> DataFrame:
+    """The same for the queries that tell only the last ``days`` apart."""
+    return sales.recent_daily_units(*orders_and_items(spark, data_dir), days)
+
+
 def read_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return restock.decisions(stored_daily_units(spark, data_dir))
+    return restock.decisions(recent_units(spark, data_dir))
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

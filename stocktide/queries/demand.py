@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.operators import backtests, demand, replay
-from stocktide.queries.common import WITH_SALES, decided, read_catalog, read_daily_units, stored_daily_units
+from stocktide.policy import DEFAULT_POLICY
+from stocktide.queries.common import (
+    WITH_SALES,
+    decided,
+    read_catalog,
+    read_daily_units,
+    recent_units,
+    stored_daily_units,
+)
 
 _BY_DAY = "PARTITION BY product_id ORDER BY date"
 _NEXT_WEEK = f"sum(qty) OVER ({_BY_DAY} ROWS BETWEEN 1 FOLLOWING AND 7 FOLLOWING)"
@@ -38,7 +46,7 @@ FROM sums"""
 
 def demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products are rising or fading, so that the trailing average lags their real demand."""
-    return demand.trend(stored_daily_units(spark, data_dir))
+    return demand.trend(recent_units(spark, data_dir, 2 * DEFAULT_POLICY.rolling_days))
 
 
 DEMAND_TREND_SQL = f"""{WITH_SALES},

@@ -12,8 +12,8 @@ from stocktide.queries.common import (
     WITH_SALES,
     read_catalog,
     read_daily_sales,
-    read_daily_units,
     read_sold_items,
+    read_sold_units,
 )
 from stocktide.sources.shop import orders_and_items
 
@@ -86,7 +86,7 @@ FROM lines GROUP BY CUBE (category, month) HAVING count(*) > 0"""
 
 def weekday_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's demand by weekday, to time deliveries."""
-    return catalog.weekday_profile(read_daily_units(spark, data_dir), read_catalog(spark, data_dir))
+    return catalog.weekday_profile(read_sold_units(spark, data_dir), read_catalog(spark, data_dir))
 
 
 WEEKDAY_DEMAND_PROFILE_SQL = f"""{WITH_SALES},

@@ -6,16 +6,8 @@ from stocktide.mart.tables import SALES_FACT
 from stocktide.mart.warehouse import Warehouse
 from stocktide.operators import order_status, restock, sales, what_if
 from stocktide.plans import corrections
-from stocktide.plans.stages import upsert_all
-from stocktide.queries.common import (
-    MEASURES,
-    WITH_SALES,
-    decided,
-    read_daily_sales,
-    read_decisions,
-    totals_of,
-    units_of,
-)
+from stocktide.policy import DEFAULT_POLICY
+from stocktide.queries.common import MEASURES, WITH_SALES, decided, read_daily_sales, totals_of, units_of
 from stocktide.session import side_by_side
 from stocktide.sources.scratch import materialize
 from stocktide.sources.shop import ORDERS, UPDATES, orders_and_items
@@ -62,7 +54,8 @@ FROM opening WINDOW turns AS (PARTITION BY order_id ORDER BY is_update, valid_fr
 def sales_daily_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the stored sales fact for later status changes, and list the keys inserted, updated and deleted."""
     warehouse = Warehouse.temporary(spark)
-    upsert_all(warehouse.mart, {SALES_FACT: read_daily_sales(spark, data_dir)})
+    with warehouse.mart.load() as load:
+        load.replace(SALES_FACT, read_daily_sales(spark, data_dir))
     return corrections.restate_sales(warehouse, *orders_and_items(spark, data_dir), UPDATES.read(spark, data_dir))
 
 
@@ -86,11 +79,12 @@ def restock_after_status_changes(spark: SparkSession, data_dir: str) -> DataFram
     """The restock decisions that turn out differently once later cancellations and approvals are counted."""
     orders, items = orders_and_items(spark, data_dir)
     winners = materialize(order_status.latest_updates(UPDATES.read(spark, data_dir)), "latest-updates")
-    current = sales.daily_units(order_status.with_current_status(orders, winners), items)
-    before, after = side_by_side(
-        spark, lambda: read_decisions(spark, data_dir), lambda: restock.decisions(materialize(current, "daily-units"))
-    )
-    return what_if.changed_decisions(before, after)
+    current = order_status.with_current_status(orders, winners)
+
+    def decisions(orders: DataFrame) -> DataFrame:
+        return restock.decisions(sales.recent_daily_units(orders, items, DEFAULT_POLICY.rolling_days))
+
+    return what_if.changed_decisions(*side_by_side(spark, lambda: decisions(orders), lambda: decisions(current)))
 
 
 RESTOCK_AFTER_STATUS_CHANGES_SQL = f"""{_WITH_RESTATED}

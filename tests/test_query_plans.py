@@ -106,7 +106,7 @@ def shop_with_a_hot_order(spark, small_shop, tmp_path_factory):
 
 @pytest.mark.usefixtures("skew_counts_early")
 @pytest.mark.parametrize("name", ONE_PASS_QUERIES)
-def test_orders_and_items_are_read_once_and_joined_once_with_a_hot_order_split(plans_of, shop_with_a_hot_order, name):
+def test_orders_and_items_are_joined_once_with_a_hot_order_split(plans_of, shop_with_a_hot_order, name):
     plan = plans_of(name, shop_with_a_hot_order)
     assert (plan.count("shop_orders.parquet"), plan.count("order_items.parquet")) == (1, 1)
     assert re.findall(r"Join(\(skew=true\))? \[order_id", plan) == ["(skew=true)"]
