@@ -29,7 +29,7 @@ TURNS = pa.schema(
     {"pattern": pa.string(), "turn": pa.int32(), "source": pa.string(), "passes": pa.int32(), "end": pa.int64()}
 )
 
-type Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
+Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
 
 @dataclass(frozen=True)

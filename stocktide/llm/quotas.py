@@ -7,8 +7,8 @@ sources. The cost of drawing on a pattern is convex: each further share of its s
 from collections import defaultdict, deque
 from collections.abc import Mapping
 
-type Source = str | None
-type Pattern = tuple[Source, ...]
+Source = str | None
+Pattern = tuple[Source, ...]
 
 # The cost per word rises this many times in one pass over a pattern.
 COST_STEPS = 16

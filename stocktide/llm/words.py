@@ -49,11 +49,17 @@ class Words:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
 
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings or binary values in a row, and the offsets at which they start and the last one ends."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts that are not null, without making a Python object per word."""
-    _, offsets, data = texts.cast(pa.large_string()).buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data, offsets = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    data, offsets = bytes_of(texts)
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     after_gap = np.concatenate([[True], ~in_word])
     after_gap[offsets] = True
@@ -66,6 +72,17 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), counts, starts - np.repeat(offsets[:-1], counts))
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, which is several times slower on large arrays of integers."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
+def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The consecutive numbers from each start on, as many as its length, run after run."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
 def even_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Cut texts into the fewest runs of similar size that hold about ``max_bytes`` at most."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + ROW_BYTES)
