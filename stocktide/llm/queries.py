@@ -8,8 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.llm import bpe, mixing, sharding, url_filter
-from stocktide.llm.corpus import DOCUMENTS, PAGES
+from stocktide.llm import bpe, cap_filters, jaccard_join, language_model, mixing, sharding, toxicity, url_filter
+from stocktide.llm.corpus import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from stocktide.llm.graph_search import nearest_neighbours
+from stocktide.llm.neighbour_graph import build_graph
+from stocktide.llm.pii import PiiFinder
+from stocktide.llm.pii_examples import made_up_examples
+from stocktide.llm.pii_patterns import PATTERNS
 from stocktide.llm.quotas import Source
 from stocktide.llm.url_filter import ALLOW, BLOCK, Rule
 from stocktide.llm.words import word_count
@@ -22,6 +27,7 @@ URL_RULES = (
     Rule(BLOCK, "com", "/de/"),
 )
 SHARDS = 40
+LABEL_FOLDS = 4
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -40,6 +46,11 @@ def default_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A model trained on ``docs`` with three quarters of the folder's labels; the rest are left to test it."""
+    return toxicity.train(docs, LABELS.read(spark, data_dir).where(~held_out(LABEL_FOLDS)))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each page: by ``URL_RULES``, else by the trust and distrust that links bring to its host."""
     return url_filter.judge_pages(PAGES.read(spark, data_dir), URL_RULES)
@@ -73,9 +84,51 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is under a Pitman-Yor model that is learned from six sevenths of the documents."""
+    return language_model.score_texts(DOCUMENTS.read(spark, data_dir), ~held_out(7))
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, where two link if they have 85% of their four-word shingles in common."""
+    return jaccard_join.near_duplicate_groups(DOCUMENTS.read(spark, data_dir), width=4, threshold=0.85)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
     tokenizer = default_tokenizer()
     decoded = bpe.decode_documents(bpe.encode_documents(DOCUMENTS.read(spark, data_dir), tokenizer), tokenizer)
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors, among all, of each vector whose id is divisible by 50."""
+    vectors = EMBEDDINGS.read(spark, data_dir)
+    return nearest_neighbours(build_graph(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether it counts as such."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    judged = toxicity_model(spark, docs, data_dir).judge(docs)
+    return judged.select("doc_id", held_out(LABEL_FOLDS).alias("held_out"), "score", "predicted")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is the one of its group to keep."""
+    return cap_filters.near_duplicate_vectors(EMBEDDINGS.read(spark, data_dir), threshold=0.95)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what patterns find, and the list of all spans."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pii.base", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = PiiFinder.train(made_up_examples(spark)).find(DOCUMENTS.read(spark, data_dir))
+    digest = F.sha2(listed("pii.base"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, PATTERNS), digest, listed("pii.all").alias("spans"))
