@@ -11,6 +11,11 @@ import numpy as np
 
 # Before any evidence, a voter is believed to vote for these shares of the clean and of the toxic texts.
 PRIOR_RATES = np.array([0.01, 0.3])
+# A labelled text weighs as much as this many others. Else the hidden label could drift to whatever else divides the
+# ballots, such as the language.
+LABEL_WEIGHT = 20
+# Two voters count as correlated if that explains this many nats per toxic text, beyond what chance would.
+LEAST_DEPENDENCE = 0.02
 
 
 @dataclass(frozen=True)
@@ -26,9 +31,10 @@ class LabelModel:
     """By label, the leader's vote and voter: the share of texts that it votes for."""
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, iterations: int = 30) -> "LabelModel":
+    def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, iterations: int = 100) -> "LabelModel":
         """Fit to rows of boolean ``votes`` that ``counts`` texts got each; ``labels`` is NaN where it is unknown."""
         toxic = np.where(votes.any(axis=1), 0.9, 0.01)
+        counts = np.where(np.isnan(labels), counts, LABEL_WEIGHT * counts)
         for _ in range(iterations):
             toxic = np.where(np.isnan(labels), toxic, labels)
             model = cls._most_likely(votes, np.stack([1 - toxic, toxic]) * counts)
@@ -54,7 +60,7 @@ class LabelModel:
         outcomes = np.stack([~votes, votes]).astype(float)
         # By label, first voter's vote, second voter's vote, first voter and second voter.
         together = np.array([[[(a.T * weight) @ b for b in outcomes] for a in outcomes] for weight in weights])
-        leaders = _leaders(together, least_gain=np.log(texts.sum() + 2))
+        leaders = _leaders(together, least_gain=np.log(texts.sum() + 2) + LEAST_DEPENDENCE * texts[1])
         led = together[..., leaders, voters]
         led_rates = (led[:, :, 1] + rates[:, None]) / (led.sum(axis=2) + 1)
         prevalence = (texts[1] + 0.1) / (texts.sum() + 1)

@@ -5,7 +5,8 @@
 3. Its posteriors label the whole corpus. Terms that go with these labels become features, whether or not a voter
    knew them, and a logistic regression weighs them.
 
-A feature is the presence of a term, so a few insults count as much in a long text as in a short one.
+A feature is the use of a term, once or more often, so a few insults count as much in a long text as in a short
+one.
 """
 
 import math
@@ -26,7 +27,9 @@ from stocktide.llm.voters import ENGLISH_VOTERS, Terms, Voter, terms_of
 from stocktide.llm.words import even_slices, text_batches, whole_text
 
 THRESHOLD = 0.3
-MINED_VOTERS = 8
+MINED_VOTERS = 6
+# Of the labelled texts with a mined word, at least this share is toxic.
+MINED_PRECISION = 0.9
 # These two bound the model: the distinct ballots that the label model sees, and the classifier's weights.
 MAX_VOTERS = 18
 MAX_FEATURES = 20_000
@@ -77,19 +80,20 @@ def train(docs: DataFrame, labels: DataFrame, voters: Sequence[Voter] = ENGLISH_
     those without an id, and several labels of one id are averaged. Null texts are empty, repeated rows count as often
     as they occur, and other columns are ignored. With no documents, every text gets the prior's score of 0.1.
     """
-    if len(voters) + MINED_VOTERS > MAX_VOTERS:
-        raise ValueError(f"give at most {MAX_VOTERS - MINED_VOTERS} voters; several lexicons can be joined in one")
+    if len(voters) > (room := MAX_VOTERS - MINED_VOTERS - 1):
+        raise ValueError(f"give at most {room} voters; several lexicons can be joined in one")
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.round(F.avg("toxic"), 1).alias("label"))
     with Steps() as steps:
         texts = docs.select("doc_id", whole_text(F.col("text")).alias("text"))
         texts = texts.join(broadcast_if_small(steps.store(known, "labels")), "doc_id", "left").drop("doc_id")
-        voters = (*voters, *_mined_voters(texts.where("label IS NOT NULL"), steps))
+        voters = (*voters, *_mined_voters(texts.where("label IS NOT NULL"), voters, steps))
+        voters = (*voters, Voter("repeated abuse", sorted({word for each in voters for word in each.words}), at_least=2))
         label_model = _fit_label_model(texts, voters)
 
         def posterior(terms: Terms, given: np.ndarray) -> np.ndarray:
             return np.where(np.isnan(given), label_model.posterior(_bits(terms.votes(voters), len(voters))), given)
 
-        features = {*_telling_terms(texts, voters, posterior, steps), *(t for voter in voters for t in terms_of(voter))}
+        features = set(_telling_terms(texts, voters, posterior, 0.5, steps)).union(*map(terms_of, voters))
         weights, intercept = _fit_classifier(texts, voters, posterior, sorted(features), steps)
     return ToxicityModel(weights, intercept, voters, label_model)
 
@@ -104,39 +108,49 @@ def _map_terms(texts: DataFrame, voters: Sequence[Voter], work: Callable, schema
     return texts.mapInArrow(run, schema)
 
 
-def _telling_terms(texts: DataFrame, voters: Sequence[Voter], toxic: Callable, steps: Steps) -> list[str]:
-    """The terms that mostly stand in toxic texts, and more often than chance explains among so many; surest first."""
+def _telling_terms(
+    texts: DataFrame, voters: Sequence[Voter], toxic: Callable, precision: float, steps: Steps
+) -> list[str]:
+    """The terms whose texts are toxic by that share, and more often than chance explains among so many; surest first.
+
+    ``toxic`` gives each text's label, or NaN to leave the text out.
+    """
 
     def count(terms: Terms, given: np.ndarray) -> dict:
-        size = len(terms.distinct)
-        in_toxic = np.bincount(terms.term, toxic(terms, given)[terms.text], size).astype(float)
-        return {"term": terms.distinct, "texts": np.bincount(terms.term, minlength=size), "toxic": in_toxic}
+        labels, size = toxic(terms, given)[terms.text], len(terms.distinct)
+        counted = terms.is_first_use & ~np.isnan(labels)
+        in_texts, in_toxic = (np.bincount(terms.term[counted], each, size) for each in (None, labels[counted]))
+        return {"term": terms.distinct, "texts": in_texts, "toxic": in_toxic.astype(float)}
 
-    counts = _map_terms(texts, voters, count, "term string, texts long, toxic double").groupBy("term").sum()
-    counts = steps.store(counts.toDF("term", "texts", "toxic"), "term-counts")
+    counts = _map_terms(texts, voters, count, "term string, texts long, toxic double").where("texts > 0")
+    counts = steps.store(counts.groupBy("term").sum().toDF("term", "texts", "toxic"), "term-counts")
     vocabulary, uses, toxic_uses = counts.agg(F.count("*"), F.sum("texts"), F.sum("toxic")).first()
     chance = ((toxic_uses or 0) + 1) / ((uses or 0) + 2)
     rate = (F.col("toxic") + 0.01) / (F.col("texts") + 0.02)
     evidence = F.col("toxic") * F.log(rate / chance) + F.expr("texts - toxic") * F.log((1 - rate) / (1 - chance))
-    telling = counts.where((rate > (1 + chance) / 2) & (evidence > math.log(vocabulary + 1)))
+    telling = counts.where((rate > max(precision, chance)) & (evidence > math.log(vocabulary + 1)))
     return [term for (term,) in telling.orderBy(evidence.desc(), "term").select("term").take(MAX_FEATURES)]
 
 
-def _mined_voters(labelled: DataFrame, steps: Steps) -> list[Voter]:
-    """Lexicons of the terms that are among the two surest signs in some toxic text.
+def _mined_voters(labelled: DataFrame, voters: Sequence[Voter], steps: Steps) -> list[Voter]:
+    """Lexicons for the toxic texts that ``voters`` miss: the words that are among the three surest signs in one.
 
-    That leaves out the innocent words of a toxic text with many copies. The terms are dealt to several voters, so
+    That leaves out the innocent words of a toxic text with many copies. The words are dealt to several voters, so
     that the label model can compare these.
     """
-    candidates = _telling_terms(labelled, (), lambda _, given: given, steps)
 
-    def surest(terms: Terms, _: np.ndarray) -> dict:
+    def unless_caught(terms: Terms, given: np.ndarray) -> np.ndarray:
+        return np.where((given > 0) & (terms.votes(voters) > 0), np.nan, given)
+
+    candidates = _telling_terms(labelled, voters, unless_caught, MINED_PRECISION, steps)
+
+    def surest(terms: Terms, given: np.ndarray) -> dict:
         found, places = terms.among(candidates)
         places = places[np.lexsort((places, found))]
-        leading = np.arange(len(found)) - np.searchsorted(found, found) < 2
-        return {"place": np.unique(places[leading])}
+        leading = np.arange(len(found)) - np.searchsorted(found, found) < 3
+        return {"place": np.unique(places[leading & (unless_caught(terms, given) > 0)[found]])}
 
-    credited = _map_terms(labelled.where("label >= 0.5"), (), surest, "place int").distinct()
+    credited = _map_terms(labelled.where("label >= 0.5"), voters, surest, "place int").distinct()
     lexicons = [[] for _ in range(MINED_VOTERS)]
     for term in sorted(candidates[place] for (place,) in credited.collect()):
         lexicons[zlib.crc32(term.encode()) % MINED_VOTERS].append(term)
@@ -169,7 +183,7 @@ def _fit_classifier(
     if kinds < 2 or not all_toxic or not all_clean:
         return {}, math.log((all_toxic + 0.1) / (all_clean + 0.9))
     examples = sums.selectExpr("terms", "stack(2, 1D, toxic, 0D, clean) AS (label, weight)")
-    vectors = CountVectorizerModel.from_vocabulary(features, "terms", "features", binary=True).transform(examples)
+    vectors = CountVectorizerModel.from_vocabulary(features, "terms", "features").transform(examples)
     penalty = L1_PENALTY / (all_toxic + all_clean)
     regression = LogisticRegression(weightCol="weight", regParam=penalty, elasticNetParam=1.0, standardization=False)
     model = regression.fit(vectors.repartition(kinds // EXAMPLES_PER_TASK + 1))

@@ -7,26 +7,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stocktide.llm.words import runs, sorted_distinct, split_words
-
-STEM_LETTERS = 5
+from stocktide.llm.words import runs, split_words
 
 
 @dataclass(frozen=True)
 class Voter:
-    """Votes for a text that has one of the ``terms`` (see ``Terms``), or a match of the RE2 ``pattern`` in any case."""
+    """Votes for a text with ``at_least`` uses of its lower-case ``words``, or a match of the RE2 ``pattern`` in any case."""
 
     name: str
-    terms: Sequence[str] = ()
+    words: Sequence[str] = ()
     pattern: str | None = None
+    at_least: int = 1
 
 
 # Common English abuse. Lexicons for other languages are mined from the labelled documents.
 ENGLISH_VOTERS = (
-    Voter("stupidity", ("cretin", "dimwit", "dumbass", "halfwit", "idiot*", "imbecile", "moron*", "stupid")),
-    Voter("contempt", ("clown", "coward", "creep", "jerk", "loser*", "lowlife", "pathetic", "worthless")),
+    Voter("stupidity", ("cretin", "dimwit", "dumbass", "idiot", "idiots", "imbecile", "moron", "morons", "stupid")),
+    Voter("contempt", ("clown", "coward", "creep", "jerk", "loser", "losers", "lowlife", "pathetic", "worthless")),
     Voter("disgust", ("disgusting", "filth", "repulsive", "scum", "scumbag", "trash", "vermin", "vile")),
-    Voter("profanity", ("asshole", "bastard", "bitch*", "bullshit", "dickhead", "fuck", "fucking", "shit")),
+    Voter("profanity", ("asshole", "bastard", "bitch", "bullshit", "dickhead", "fuck", "fucking", "shit")),
     Voter("threat", pattern=r"\b(?:i will|i'll|we will|gonna) (?:kill|hurt|beat|strangle) you\b"),
     Voter("death wish", pattern=r"\b(?:kill yourself|drop dead|hope you die|burn in hell)\b"),
     Voter("dismissal", pattern=r"\b(?:shut up|screw you|piss off|nobody likes you|i hate you)\b"),
@@ -35,34 +34,29 @@ ENGLISH_VOTERS = (
 
 
 class Terms:
-    """Which terms each text of a batch has.
+    """The terms of a batch of texts, as pairs of a ``text`` and a ``term``. A term counts twice per text at most.
 
-    A term is a run of letters and digits in lower case, or the stem of one: its first five letters and a star. A match
-    of a voter's pattern is a term too, the voter's name in angle brackets.
+    A term is a run of letters and digits in lower case. A match of a voter's pattern is a term too, the voter's name in
+    angle brackets.
     """
 
     def __init__(self, texts: pa.Array, voters: Sequence[Voter] = ()):
         words = split_words(texts)
         pieces = pc.split_pattern_regex(pc.utf8_lower(words.distinct.cast(pa.string())), r"[^\pL\pM\pN]+")
-        spelled, of_word = pieces.flatten(), pc.list_parent_indices(pieces).to_numpy()
-        letters = pc.utf8_length(spelled).to_numpy()
-        stems = pc.utf8_slice_codeunits(spelled.filter(letters >= STEM_LETTERS), 0, STEM_LETTERS)
-        coded = pa.concat_arrays([spelled.filter(letters > 0), pc.binary_join_element_wise(stems, "*", "")])
-        coded, of_word = coded.dictionary_encode(), np.append(of_word[letters > 0], of_word[letters >= STEM_LETTERS])
-        by_word = coded.indices.to_numpy()[np.argsort(of_word, kind="stable")]
-        per_word = np.bincount(of_word, minlength=len(words.distinct))
-
-        in_text = sorted_distinct(words.texts << 32 | words.codes)
-        text, word = in_text >> 32, in_text & 0xFFFFFFFF
-        firsts = (np.cumsum(per_word) - per_word)[word]
-        found = [np.repeat(text, per_word[word]) << 32 | by_word[runs(firsts, per_word[word])]]
+        spelled = pc.not_equal(pieces.flatten(), "")
+        coded = pieces.flatten().filter(spelled).dictionary_encode()
+        per_word = np.bincount(pc.list_parent_indices(pieces).filter(spelled), minlength=len(words.distinct))
+        firsts, lengths = (np.cumsum(per_word) - per_word)[words.codes], per_word[words.codes]
+        found = [np.repeat(words.texts, lengths) << 32 | coded.indices.to_numpy()[runs(firsts, lengths)]]
         patterns = [voter for voter in voters if voter.pattern]
         for code, voter in enumerate(patterns, len(coded.dictionary)):
             matched = pc.match_substring_regex(texts, voter.pattern, ignore_case=True)
             found.append(np.flatnonzero(matched.to_numpy(zero_copy_only=False)) << 32 | code)
-        pairs = sorted_distinct(np.concatenate(found))
+        pairs = np.sort(np.concatenate(found))
+        pairs = np.append(pairs[:2], pairs[2:][pairs[2:] != pairs[:-2]])
 
         self.count, self.text, self.term = len(texts), pairs >> 32, pairs & 0xFFFFFFFF
+        self.is_first_use = np.diff(pairs, prepend=-1) > 0
         self.distinct = pa.concat_arrays([coded.dictionary, pa.array(map(_match_term, patterns), pa.string())])
 
     def among(self, vocabulary: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -74,13 +68,13 @@ class Terms:
         """For each text, a number with one bit per voter, from the lowest up."""
         ballots = np.zeros(self.count, np.int64)
         for bit, voter in enumerate(voters):
-            ballots[self.among(terms_of(voter))[0]] |= 1 << bit
+            ballots[np.bincount(self.among(terms_of(voter))[0], minlength=self.count) >= voter.at_least] |= 1 << bit
         return ballots
 
 
 def terms_of(voter: Voter) -> list[str]:
     """All terms that make a voter vote."""
-    return [*voter.terms, _match_term(voter)] if voter.pattern else list(voter.terms)
+    return [*voter.words, _match_term(voter)] if voter.pattern else list(voter.words)
 
 
 def _match_term(voter: Voter) -> str:
