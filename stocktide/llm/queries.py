@@ -1,7 +1,9 @@
 """Ready-made corpus queries: each applies one operator, with production parameters, to a whole table of a folder."""
 
 import os
+import string
 from collections.abc import Sequence
+from dataclasses import astuple
 from itertools import cycle
 
 import pyarrow as pa
@@ -17,7 +19,7 @@ from stocktide.llm.pii_examples import made_up_examples
 from stocktide.llm.pii_patterns import PATTERNS
 from stocktide.llm.quotas import Source
 from stocktide.llm.url_filter import ALLOW, BLOCK, Rule
-from stocktide.llm.words import word_count
+from stocktide.llm.words import WORD, word_count
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -56,6 +58,42 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_pages(PAGES.read(spark, data_dir), URL_RULES)
 
 
+_LOWER = f"translate({{}}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')".format
+
+URL_VERDICTS_SQL = f"""
+WITH RECURSIVE rules (verdict, rule_host, rule_path) AS (VALUES {", ".join(str(astuple(rule)) for rule in URL_RULES)}),
+located AS MATERIALIZED (
+    SELECT row_number() OVER () AS page, page_id, html,
+        {_LOWER("coalesce(regexp_extract(url, '://([^/?#]*)', 1), '')")} AS host,
+        coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+    FROM pages),
+ruled AS (
+    SELECT page_id, host, path, rule_host || rule_path AS rule, verdict
+    FROM located LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+    QUALIFY row_number() OVER (PARTITION BY page ORDER BY length(rule) DESC) = 1),
+anchors AS (SELECT host, unnest(regexp_extract_all(html, $${url_filter.LINKED_HOST}$$, 1)) AS linked FROM located),
+links AS (SELECT DISTINCT host AS source, {_LOWER("linked")} AS target FROM anchors WHERE source NOT IN ('', target)),
+edges AS (
+    SELECT *, 0.85::DOUBLE / count(*) OVER (PARTITION BY kind, host) AS share
+    FROM (SELECT 'trust', source, target FROM links UNION SELECT 'distrust', target, source FROM links)
+        both_ways (kind, host, receiver)),
+hops (hop, host, kind, mass) AS (
+    SELECT 0, host, kind, if(list_has_any(regexp_split_to_array(host, '[^a-z]+'), {list(url_filter.SPAM_WORDS)}),
+        (kind = 'distrust')::INT, count(*) FILTER (verdict = seeding) / count(*))
+    FROM ruled, (VALUES ('trust', 'allow'), ('distrust', 'block')) kinds (kind, seeding) WHERE host <> '' GROUP BY 2, 3
+    UNION ALL
+    SELECT hop + 1, receiver, kind, sum(mass * share) FROM hops JOIN edges USING (kind, host)
+    WHERE hop < 20 GROUP BY ALL),
+ranks AS (
+    SELECT host, sum(part) FILTER (kind = 'trust') AS good, sum(part) FILTER (kind = 'distrust') AS bad,
+        bool_or(hop = 0 AND kind = 'distrust' AND mass >= 1) AS outlawed
+    FROM (SELECT *, mass / sum(mass) OVER (PARTITION BY kind) AS part FROM hops WHERE mass > 0) GROUP BY 1)
+SELECT page_id, host, path, rule,
+    coalesce(verdict, if(outlawed OR bad > 0.8 * (coalesce(good, 0) + bad), 'block', 'allow')) AS verdict,
+    coalesce(good, 0) AS trust, coalesce(bad, 0) AS distrust
+FROM ruled LEFT JOIN ranks USING (host)"""
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, its stored size and checksum, and its shard once there is one more."""
     docs = DOCUMENTS.read(spark, data_dir).select(
@@ -94,6 +132,22 @@ def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.near_duplicate_groups(DOCUMENTS.read(spark, data_dir), width=4, threshold=0.85)
 
 
+_REACHED = "reached (a, b) AS (SELECT id, id FROM nodes UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a)"
+
+SHINGLE_COMPONENTS_SQL = f"""
+WITH RECURSIVE split AS (SELECT doc_id, regexp_extract_all({_LOWER("text")}, '{WORD}') AS words FROM documents),
+nodes AS (
+    SELECT doc_id AS id, coalesce(list_distinct(list_transform(range(1, greatest(len(words) - 2, 2)),
+        lambda first: nullif(array_to_string(words[first:first + 3], ' '), ''))), []) AS shingles
+    FROM split),
+members AS (SELECT id, len(shingles) AS size, unnest(shingles) AS shingle FROM nodes),
+links (a, b) AS (
+    SELECT x.id, y.id FROM members x JOIN members y USING (shingle)
+    GROUP BY x.id, y.id, x.size, y.size HAVING 100 * count(*) >= 85 * (x.size + y.size - count(*))),
+{_REACHED}
+SELECT id AS doc_id, len(shingles) AS n_shingles, min(b) AS component_id FROM nodes JOIN reached ON a = id GROUP BY ALL"""
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
     tokenizer = default_tokenizer()
@@ -120,6 +174,18 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cap_filters.near_duplicate_vectors(EMBEDDINGS.read(spark, data_dir), threshold=0.95)
 
 
+EMBEDDING_DUPLICATES_SQL = f"""
+WITH RECURSIVE nodes AS (SELECT vec_id AS id, embedding::DOUBLE[] AS v FROM embeddings),
+usable AS MATERIALIZED (
+    SELECT * FROM nodes
+    WHERE len(list_filter(v, lambda x: isfinite(x))) = len(v) AND len(list_filter(v, lambda x: x <> 0)) > 0),
+links (a, b) AS (
+    SELECT x.id, y.id FROM usable x JOIN usable y ON x.id <> y.id AND list_cosine_similarity(x.v, y.v) >= 0.95),
+{_REACHED}
+SELECT a AS vec_id, coalesce(n, 0) AS n_links, min(b) AS component_id, a = min(b) AS kept
+FROM reached LEFT JOIN (SELECT a, count(*) AS n FROM links GROUP BY a) USING (a) GROUP BY a, n"""
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of what patterns find, and the list of all spans."""
 

@@ -45,16 +45,19 @@ def judge_pages(
 
     The longest fitting rule decides, and of equally long ones the one that blocks. Without a rule, a page is blocked
     if distrust is more than ``max_distrust`` of its host's trust and distrust together, so a host that no seed
-    reaches is allowed. ``seeds`` (host, trust, distrust) default to ``seeds_from_rules``.
+    reaches is allowed. ``seeds`` (host, trust, distrust) default to ``seeds_from_rules``. A seed whose distrust weighs
+    1 or more stays blocked, whoever links to it.
 
     A null URL, or one without ``://``, has an empty host and path, takes no part in the graph and is allowed. Null
     HTML has no links. Null and repeated ids pass through, other columns are ignored, and no pages give no rows.
     """
     located = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     ruled = stored(located.withColumn("fit", _longest_rule(rules)).select(*located.columns, "fit.*"), "ruled-urls")
-    ranks = host_ranks(host_links(pages), seeds_from_rules(ruled) if seeds is None else seeds)
+    seeds = stored(seeds_from_rules(ruled) if seeds is None else seeds, "seeds")
+    outlaws = seeds.groupBy("host").agg(F.some(F.col("distrust") >= 1).alias("outlawed"))
+    ranks = host_ranks(host_links(pages), seeds).join(outlaws, "host", "left")
     ranked = salted_join(ruled, ranks, ["host"], F.struct("page_id", "path"), "left").fillna(0.0, ["trust", "distrust"])
-    distrusted = F.col("distrust") > max_distrust * (F.col("trust") + F.col("distrust"))
+    distrusted = F.col("outlawed") | (F.col("distrust") > max_distrust * (F.col("trust") + F.col("distrust")))
     verdict = F.coalesce("verdict", F.when(distrusted, BLOCK).otherwise(ALLOW))
     return ranked.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
 
