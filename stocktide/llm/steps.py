@@ -1,7 +1,9 @@
 """What the corpus operators share on the Spark side: stored steps, and joins that stand hot keys."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +13,28 @@ from stocktide.sources.scratch import materialize, materialized
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BROADCAST_ROWS = 500_000
 
+_writes_under_way: Counter[SparkSession] = Counter()
+_settings_before: dict[SparkSession, str] = {}
+_switching = Lock()
+
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of the writes in this block, which nothing needs once they have ended."""
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
+    """Have Spark drop the shuffle files of the writes in this block, which nothing needs once they have ended.
+
+    The session's own setting comes back when the last such block of any thread ends.
+    """
+    with _switching:
+        _settings_before.setdefault(spark, spark.conf.get(FREE_SHUFFLES))
+        _writes_under_way[spark] += 1
+        spark.conf.set(FREE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+        with _switching:
+            _writes_under_way[spark] -= 1
+            if not _writes_under_way[spark]:
+                spark.conf.set(FREE_SHUFFLES, _settings_before.pop(spark))
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
