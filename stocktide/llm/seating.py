@@ -71,13 +71,15 @@ class PitmanYor:
         return logs
 
     def _table_moments(self, customers: np.ndarray, log_rates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The mean and variance of the number of tables, from the saddle point z of the generating function
-        exp(rate / d * (1 - (1 - z) ** d)). It is found by bisection on ``depth``, which is -log(1 - z)."""
-        low, high = np.full(len(customers), -40.0), np.full(len(customers), 6.0)
-        for _ in range(50):
+        """The mean and variance of the number of tables, by the saddle point z of the generating function for all
+        customers but the first. It is found by bisection on ``depth``, which is -log(1 - z)."""
+        low, high, keep = np.full(len(customers), -40.0), np.full(len(customers), 5.0), 1 - self.discount
+        for _ in range(60):
             middle = (low + high) / 2
             depth = np.exp(middle)
-            too_deep = log_rates + np.log(-np.expm1(-depth)) + (1 - self.discount) * depth > np.log(customers)
+            with_first, elsewhere = keep * np.expm1(depth), np.exp(log_rates + keep * depth) * -np.expm1(-depth)
+            too_deep = with_first + elsewhere > customers - 1
             low, high = np.where(too_deep, low, middle), np.where(too_deep, middle, high)
         further = np.exp(log_rates) / self.discount * -np.expm1(-self.discount * depth)
-        return 1 + further, np.maximum(further - customers / (1 + (1 - self.discount) * np.expm1(depth)), 0)
+        spread_of_customers = elsewhere * (1 + with_first) + with_first * np.exp(depth)
+        return 1 + further, np.maximum(further - elsewhere**2 / spread_of_customers, 0)
