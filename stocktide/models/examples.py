@@ -1,11 +1,12 @@
 """Training examples that are blind to everything after a cutoff."""
 
+import logging
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.numbers import total
@@ -13,44 +14,50 @@ from stocktide.functions.times import date_literal
 from stocktide.operators.backtests import weekly_origins
 from stocktide.sources.scratch import materialize
 
-WINDOWS = (7, 14, 30, 60, 90)
+log = logging.getLogger(__name__)
 
-# A model needs this many examples with a zero label, and as many with another.
-MIN_EXAMPLES = 20
+WINDOWS = (7, 14, 30, 60, 90)
+SELLING_WINDOWS = (30, 90)
+_RECENT = (*(f"units_{days}d" for days in WINDOWS), *(f"selling_days_{days}d" for days in SELLING_WINDOWS))
+# A week counts half if one day holds this share of all that the shop sold around it.
+_SHOP_BURST_SHARE = 0.1
+# The ridge penalty against the summed evidence of all examples, so that it matters only where these are few.
+_PRIOR_STRENGTH = 0.1
 
 
 class Examples(NamedTuple):
-    """Rows with ``units_<w>d`` for each of ``WINDOWS``, ``total_units`` and the ``units_ahead`` that followed.
+    """Rows with ``units_<w>d`` and ``selling_days_<w>d`` for the windows, ``total_units`` and the ``units_ahead``.
 
-    ``past`` has one per product and week, with the whole horizon on or before the cutoff. ``present`` has one per
-    product sold by the cutoff; its ``units_ahead`` and the units really ``sold_30d`` are there to judge a model by,
-    never to feed it.
+    ``past`` covers every week from a product's first sale on whose horizon ends by the cutoff, each row with a
+    ``weight``. ``present`` has one row per product sold by the cutoff; its ``units_ahead`` are there to judge a model
+    by, never to feed it.
     """
 
     past: DataFrame
     present: DataFrame
 
 
-def examples(daily: DataFrame, cutoff: date, horizon: int, units: str = "qty_sold") -> Examples:
-    """What was known of each product's demand on the cutoff and on the same weekday of every earlier week.
-
-    ``units`` names the column of ``daily`` that demand is counted in.
-    """
-    daily = daily.selectExpr("date", "product_id", f"{units} AS qty_sold", "qty_sold AS sold")
-    daily = materialize(daily, "daily-units")
-    today = date_literal(cutoff)
-    past = weekly_origins(daily.where(F.col("date") <= today), cutoff, WINDOWS, horizon)
+def examples(daily: DataFrame, cutoff: date, horizon: int) -> Examples:
+    """What was known of each product's demand on the cutoff and on the same weekday of every earlier week."""
+    daily, today = materialize(daily.select("date", "product_id", "qty_sold"), "daily-units"), date_literal(cutoff)
     age = F.datediff(today, "date")
     present = daily.groupBy("product_id").agg(
         *(total("qty_sold", age.between(0, days - 1)).alias(f"units_{days}d") for days in WINDOWS),
+        *_selling_days(age),
         total("qty_sold", age.between(-horizon, -1)).alias("units_ahead"),
         total("qty_sold", age >= 0).alias("total_units"),
-        total("sold", age.between(0, 29)).alias("sold_30d"),
-        F.some(age >= 0).alias("had_sold"),
     )
-    # A dormant product has a row only in the weeks before it sells again, which would teach that dormancy sells.
-    active = F.col(f"units_{max(WINDOWS)}d") > 0
-    return Examples(past.where(active & (F.datediff(today, "origin") >= horizon)), present.where("had_sold"))
+    known = daily.where(F.col("date") <= today)
+    weeks = weekly_origins(known, cutoff, WINDOWS, horizon, *_selling_days(F.datediff("origin", "date")))
+    weeks = weeks.withColumn("weeks_left", F.floor((F.datediff(today, "origin") - horizon) / 7))
+    past = _with_dormant_weeks(weeks.where("total_units > 0 AND weeks_left >= 0"))
+    past = past.join(_calm_of_weeks(known, cutoff, horizon), "origin", "left")
+    return Examples(past.withColumn("weight", F.expr("weeks * coalesce(calm, 1)")), present.where("total_units > 0"))
+
+
+def fading(ratio: Column) -> Column:
+    """A smooth weight: near 1 for a small ``ratio``, a half at 1, and soon near 0."""
+    return 1 / (1 + F.pow(ratio, 4))
 
 
 def vector(*features: Column) -> Column:
@@ -58,19 +65,54 @@ def vector(*features: Column) -> Column:
     return array_to_vector(F.array(*(feature.cast("double") for feature in features))).alias("features")
 
 
-def fit(family: str, past: DataFrame, features: Column, label: Column) -> GeneralizedLinearRegressionModel | None:
-    """Fit a Poisson or binomial regression to ``past`` examples; None if too few of them differ to learn from.
+def predict(family: str, data: Examples, features: Column, label: Column, own_rate: Column | None = None) -> DataFrame:
+    """The present examples with the ``prediction`` of a Poisson or binomial ridge regression on the past ones.
 
-    Examples with the same history are fitted as one, with their mean label and their number as its weight. The
-    model is the same, and most products sell so little that each iteration has far fewer rows to pass over.
+    Examples with the same history are fitted as one, with their mean label and their summed weight. The model is the
+    same, and most products sell so little that each iteration has far fewer rows to pass over. Only without two
+    different labels is there nothing to fit. That is logged, and the prediction is then a smoothed observed rate: the
+    row's ``own_rate`` if given, else that of the labels.
     """
-    alike = past.groupBy("total_units", *(f"units_{days}d" for days in WINDOWS)).agg(
-        F.avg(label).alias("label"), F.count("*").alias("weight"), F.count_if(label == 0).alias("zeros")
+    weight = F.col("weight")
+    alike = data.past.groupBy("total_units", *_RECENT).agg(
+        (F.sum(weight * label) / F.sum(weight)).alias("label"),
+        F.sum(weight).alias("weight"),
+        F.min(label).alias("least"),
+        F.max(label).alias("most"),
     )
-    labelled = materialize(alike, "examples").select(features, "label", "weight", "zeros").persist()
+    labelled = materialize(alike, "examples").select(features, "label", "weight", "least", "most").persist()
     try:
-        count, zeros = labelled.select(total("weight"), total("zeros")).first()
-        regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-5, tol=1e-2)
-        return regression.fit(labelled) if min(zeros, count - zeros) >= MIN_EXAMPLES else None
+        summary = total(weight), total(weight * F.col("label")), F.min("least") < F.max("most")
+        count, events, varied = labelled.select(*summary).first()
+        if not varied:
+            log.warning("no %s model is fitted, as the past shows at most one outcome; using the observed rate", family)
+            rate = F.lit((events + 0.5) / (count + 1))
+            return data.present.withColumn("prediction", rate if own_rate is None else own_rate)
+        penalty = _PRIOR_STRENGTH / (events + 1)
+        regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty, tol=1e-2)
+        return regression.fit(labelled).transform(data.present.select("*", features))
     finally:
         labelled.unpersist()
+
+
+def _selling_days(age: Column) -> list[Column]:
+    return [F.count_if(age.between(0, days - 1)).alias(f"selling_days_{days}d") for days in SELLING_WINDOWS]
+
+
+def _with_dormant_weeks(weeks: DataFrame) -> DataFrame:
+    """Add the weeks without a sale in sight, counted from the calendar: one row for each run of such ``weeks``."""
+    next_left = F.lead("weeks_left", default=-1).over(Window.partitionBy("product_id").orderBy("origin"))
+    own = F.struct(F.lit(1).alias("weeks"), "origin", *_RECENT, "units_ahead")
+    zeros = (F.lit(0).alias(name) for name in (*_RECENT, "units_ahead"))
+    dormant = F.struct(F.expr("weeks_left - next_left - 1").alias("weeks"), F.lit(None).alias("origin"), *zeros)
+    both = weeks.withColumn("next_left", next_left).select("total_units", F.inline(F.array(own, dormant)))
+    return both.where("weeks > 0")
+
+
+def _calm_of_weeks(daily: DataFrame, cutoff: date, horizon: int) -> DataFrame:
+    """How ``calm`` the shop was around each origin. A file sent again and again can swell one day beyond all others."""
+    shop = daily.groupBy("date").agg(F.sum("qty_sold").alias("qty_sold")).withColumn("product_id", F.lit("all"))
+    share = (F.max("qty_sold") / F.sum("qty_sold")).alias("share")
+    weeks = weekly_origins(shop, cutoff, WINDOWS, horizon, share)
+    # The calendar bounds this table.
+    return F.broadcast(weeks.select("origin", fading(F.col("share") / _SHOP_BURST_SHARE).alias("calm")))

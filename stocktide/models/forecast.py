@@ -2,68 +2,47 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.times import date_literal
-from stocktide.models.examples import WINDOWS, examples, fit, vector
+from stocktide.models.examples import SELLING_WINDOWS, WINDOWS, Examples, examples, fading, predict, vector
 from stocktide.policy import DEFAULT_POLICY, Policy
 
 # Added to a count before its logarithm is taken. Having two lets the model trust large counts more than small ones.
 _PSEUDO_COUNTS = (0.5, 8.0)
-
-
-def _with_usual_units(daily: DataFrame, cutoff: date) -> DataFrame:
-    """Add ``usual_units``: a day's units without bursts, which are days far above the third-best one.
-
-    A bulk order or a file that was sent again and again foretells nothing, yet one such day would outweigh all other
-    examples. So a burst of the whole shop is scaled down to its third-best day, and a burst of one product is cut
-    off. Days after the cutoff stay as they are and have no say.
-    """
-    known, units = F.col("date") <= date_literal(cutoff), F.col("qty_sold")
-    shop_days = daily.where(known).groupBy("date").agg(F.sum(units).alias("units"))
-    best_days = shop_days.orderBy(F.desc("units"), "date").take(3)
-    scaled = units
-    for day, shop_units in best_days:
-        if shop_units > _burst_limit(best_days[-1].units):
-            share = best_days[-1].units / shop_units
-            scaled = F.when(F.col("date") == date_literal(day), F.round(units * share).cast("bigint")).otherwise(scaled)
-
-    best_first = Window.partitionBy("product_id").orderBy(F.when(known, units).desc())
-    all_days = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    third_best = F.coalesce(F.nth_value(F.when(known, units), 3).over(all_days), F.lit(0))
-    return daily.withColumn("usual_units", F.when(known, F.least(scaled, _burst_limit(third_best))).otherwise(units))
-
-
-def _burst_limit(third_best: Column | int) -> Column | int:
-    return 2 * third_best + 5
+# An example counts half if its pace and its outcome differ by this factor and so many units on top.
+_BURST_FACTOR, _BURST_UNITS = 5, 20
 
 
 def _features() -> Column:
     counts = [F.col(f"units_{days}d") for days in WINDOWS] + [F.col("total_units")]
+    # Many units on few days are a bulk order, which foretells less than the same units sold day after day.
+    spread = [F.log(F.col(f"selling_days_{days}d") + 0.5) for days in SELLING_WINDOWS]
     # A product younger than a window has filled only part of it, so the window's average understates its pace.
     young = [F.col(f"units_{days}d") == F.col("total_units") for days in WINDOWS[:3]]
-    return vector(*(F.log(count + pseudo) for count in counts for pseudo in _PSEUDO_COUNTS), *young)
+    return vector(*(F.log(count + pseudo) for count in counts for pseudo in _PSEUDO_COUNTS), *spread, *young)
+
+
+def _plausibility(lead_time: int) -> Column:
+    """A weight that keeps one enormous day, before or after the origin, from outweighing all other examples."""
+    month, quarter = (lead_time * F.col(f"units_{days}d") / days for days in (30, 90))
+    high, low = F.greatest("units_ahead", month, quarter), F.least("units_ahead", month)
+    return fading(high / (_BURST_UNITS + _BURST_FACTOR * low))
 
 
 def forecast_demand(daily: DataFrame, cutoff: date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """For every product sold by ``cutoff``: ``predicted_units`` for the lead time after it.
 
-    One Poisson regression is learned across all products and earlier weeks, from sales through the cutoff alone.
-    ``baseline_units``, from the 30-day average, and ``actual_units`` are there for comparison. Where history is
-    too short to learn from, the forecast is the baseline. ``daily`` is read twice, so it should be stored.
+    One Poisson regression is learned across all products and earlier weeks, from the true units through the cutoff
+    alone. ``baseline_units``, from the 30-day average, and ``actual_units`` are there for comparison.
     """
     lead_time = policy.lead_time_days
-    past, present = examples(_with_usual_units(daily, cutoff), cutoff, lead_time, "usual_units")
-    model = fit("poisson", past, _features(), F.col("units_ahead"))
-    predicted = baseline = lead_time * F.col("sold_30d") / 30
-    if model:
-        present = model.transform(present.select("*", _features()))
-        # Far from its examples a log-linear model can run away; no product sells its last quarter every day.
-        predicted = F.least("prediction", lead_time * (F.col(f"units_{max(WINDOWS)}d") + 1.0))
-    return present.select(
+    past, present = examples(daily, cutoff, lead_time)
+    weighted = Examples(past.withColumn("weight", F.col("weight") * _plausibility(lead_time)), present)
+    smoothed_pace = lead_time * (F.col("units_30d") + 0.5) / 30
+    return predict("poisson", weighted, _features(), F.col("units_ahead"), smoothed_pace).select(
         "product_id",
-        predicted.alias("predicted_units"),
-        baseline.alias("baseline_units"),
+        F.col("prediction").alias("predicted_units"),
+        (lead_time * F.col("units_30d") / 30).alias("baseline_units"),
         F.col("units_ahead").alias("actual_units"),
     )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.models.examples import WINDOWS, examples, fit, vector
+from stocktide.models.examples import WINDOWS, Examples, examples, predict, vector
 from stocktide.policy import DEFAULT_POLICY, Policy
 
 
@@ -21,15 +21,11 @@ def stockout_risk(daily: DataFrame, cutoff: date, policy: Policy = DEFAULT_POLIC
     """For every sold product with stock left at ``cutoff``: the ``risk`` that it sells out within ``horizon`` days.
 
     A logistic regression is learned from all earlier weeks whose horizon ended by the cutoff. ``sold_out`` is what
-    then happened, for comparison. With too few past sell-outs to learn from, the risk follows the 30-day pace.
+    then happened, for comparison.
     """
     stock = policy.starting_stock - F.col("total_units")
     sold_out = F.col("units_ahead") >= stock
-    past, present = (rows.where(stock > 0) for rows in examples(daily, cutoff, horizon))
+    in_stock = Examples(*(rows.where(stock > 0) for rows in examples(daily, cutoff, horizon)))
     features = vector(*(_shortfall(stock, window, horizon) for window in WINDOWS), F.log(stock))
-    model = fit("binomial", past, features, sold_out.cast("int"))
-    risk = 1 / (1 + F.exp(-_shortfall(stock, 30, horizon)))
-    if model:
-        present = model.transform(present.select("*", features))
-        risk = F.col("prediction")
-    return present.select("product_id", stock.alias("stock_at_cutoff"), risk.alias("risk"), sold_out.alias("sold_out"))
+    judged = predict("binomial", in_stock, features, sold_out.cast("int")).withColumnRenamed("prediction", "risk")
+    return judged.select("product_id", stock.alias("stock_at_cutoff"), "risk", sold_out.alias("sold_out"))

@@ -16,12 +16,15 @@ from stocktide.policy import DEFAULT_POLICY, Policy
 _A_SUNDAY = date(2017, 1, 1)
 
 
-def weekly_origins(daily: DataFrame, any_origin: date, windows: Sequence[int], horizon: int) -> DataFrame:
+def weekly_origins(
+    daily: DataFrame, any_origin: date, windows: Sequence[int], horizon: int, *further: Column
+) -> DataFrame:
     """Each product's demand around the days that lie a whole number of weeks from ``any_origin``.
 
     A row has ``units_<w>d`` for each window ending on its ``origin``, ``total_units`` through it and
-    ``units_ahead`` for the ``horizon`` days after it. Origins with no sale in any window or the horizon have no
-    row. Sales are handed to the origins that see them only after the shuffle, so the copies stay in their task.
+    ``units_ahead`` for the ``horizon`` days after it, and any ``further`` aggregates of these sales. Origins with no
+    sale in any window or the horizon have no row. Sales are handed to the origins that see them only after the
+    shuffle, so the copies stay in their task.
     """
     reach = max(7, *windows)
     age = F.datediff("origin", "date")
@@ -32,6 +35,7 @@ def weekly_origins(daily: DataFrame, any_origin: date, windows: Sequence[int], h
     origins = seen.groupBy("product_id", "origin").agg(
         *(total("qty_sold", age.between(0, days - 1)).alias(f"units_{days}d") for days in sorted({7, *windows})),
         total("qty_sold", age < 0).alias("units_ahead"),
+        *further,
     )
     return origins.withColumn("total_units", F.sum("units_7d").over(Window.partitionBy("product_id").orderBy("origin")))
 

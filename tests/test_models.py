@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktide import Policy
+from stocktide.models.examples import examples
 from stocktide.models.forecast import forecast_demand
 from stocktide.models.segments import segment_products
 from stocktide.models.stockout import stockout_risk
@@ -98,11 +99,37 @@ def test_segments_are_settled_and_tight(spark, large_shop):
     assert ((points - means[labels]) ** 2).sum() <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_a_history_of_one_day_falls_back_to_simple_answers(spark):
+def test_large_sales_of_a_new_product_raise_its_forecast(spark, medium_shop):
+    cutoff, sizes = date(2018, 8, 24), {"few": 5, "many": 500}
+    new = daily_frame(spark, [(cutoff - timedelta(age), name, sizes[name]) for age in (0, 1) for name in sizes])
+    forecast = forecast_demand(read_daily_units(spark, medium_shop).union(new), cutoff)
+    predicted = dict(forecast.select("product_id", "predicted_units").collect())
+    assert predicted["many"] > 10 * predicted["few"]
+
+
+def test_every_week_since_the_first_sale_is_an_example_even_long_after_the_last(spark):
+    cutoff = date(2018, 8, 24)
+    daily = daily_frame(spark, [(cutoff - timedelta(weeks=weeks), "a", 1) for weeks in (60, 30)])
+    past = examples(daily, cutoff, horizon=7).past
+    weeks = past.groupBy("total_units", "units_90d", "units_ahead").sum("weeks")
+    assert rows_of(weeks) == [(1, 0, 0, 16), (1, 0, 1, 1), (1, 1, 0, 13), (2, 0, 0, 17), (2, 1, 0, 13)]
+
+
+def test_a_single_past_sell_out_is_enough_to_fit_the_risk(spark, caplog):
+    days = [date(2018, 1, 1) + timedelta(offset) for offset in range(90)]
+    paces = [("sold out", days[:40], 3), ("slow", days[::10], 1), ("fast", days[-25:], 3)]
+    daily = daily_frame(spark, [(day, name, units) for name, selling, units in paces for day in selling])
+    risks = dict(stockout_risk(daily, days[-1]).select("product_id", "risk").collect())
+    assert risks["fast"] > 0.5 > risks["slow"]
+    assert "observed rate" not in caplog.text
+
+
+def test_a_history_of_one_day_gives_smoothed_rates_and_says_so(spark, caplog):
     day = date(2018, 1, 1)
     daily = daily_frame(spark, [(day, "a", 30), (day, "b", 30)])
-    assert [row.predicted_units for row in forecast_demand(daily, day).collect()] == [7.0, 7.0]
-    assert all(0 < row.risk < 0.01 for row in stockout_risk(daily, day).collect())
+    assert [row.predicted_units for row in forecast_demand(daily, day).collect()] == [7 * 30.5 / 30] * 2
+    assert [row.risk for row in stockout_risk(daily, day).collect()] == [0.5, 0.5]
+    assert caplog.text.count("using the observed rate") == 2
     assert [row.segment for row in segment_products(daily).collect()] == [0, 0]
 
 
