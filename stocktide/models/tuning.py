@@ -24,8 +24,9 @@ class Costs:
     lost_sale: int = 120
     cleared_unit: int = 40
 
-    def of_outcome(self) -> Column:
-        return F.col("unit_days") + self.lost_sale * F.col("lost_units") + self.cleared_unit * F.col("cleared_units")
+    def of_outcome(self, span: str = "") -> Column:
+        held, lost, cleared = (F.col(span + name) for name in ("unit_days", "lost_units", "cleared_units"))
+        return held + self.lost_sale * lost + self.cleared_unit * cleared
 
 
 def tune_parameters(
@@ -45,24 +46,16 @@ def tune_parameters(
     current = Rule(policy.rolling_days, policy.safety_factor, policy.overstock_threshold_days)
     rules = list(dict.fromkeys([current, *grid]))
     daily = materialize(with_category(daily.select("date", "product_id", "qty_sold"), catalog), "categorized-sales")
-
-    def scores(skip_days: int, name: str) -> DataFrame:
-        outcomes = replay(daily, rules, policy, skip_days, keys=("product_id", "category"))
-        return outcomes.groupBy("category", "rule").agg(
-            F.count("*").alias(f"{name}_products"),
-            total(costs.of_outcome()).alias(f"{name}_cost"),
-            total("lost_units").alias(f"{name}_lost"),
-        )
-
-    scored = scores(0, "all").join(scores(holdout_days, "search"), ["category", "rule"], "left").fillna(0)
-    score = F.struct(
-        "search_cost",
-        "rule",
-        (F.col("all_cost") - F.col("search_cost")).alias("holdout_cost"),
-        (F.col("all_lost") - F.col("search_lost")).alias("holdout_lost_units"),
+    outcomes = replay(daily, rules, policy, holdout_days, keys=("product_id", "category"))
+    scored = outcomes.groupBy("category", "rule").agg(
+        F.count("*").alias("products"),
+        total(costs.of_outcome("earlier_")).alias("search_cost"),
+        total(costs.of_outcome() - costs.of_outcome("earlier_")).alias("holdout_cost"),
+        total(F.col("lost_units") - F.col("earlier_lost_units")).alias("holdout_lost_units"),
     )
+    score = F.struct("search_cost", "rule", "holdout_cost", "holdout_lost_units")
     chosen = scored.groupBy("category").agg(
-        F.max("all_products").alias("products"), F.min(score).alias("best"), F.min_by(score, "rule").alias("current")
+        F.max("products").alias("products"), F.min(score).alias("best"), F.min_by(score, "rule").alias("current")
     )
     best = F.col("best.rule")
     windows, factors, thresholds = (F.lit([float(value) for value in values])[best] for values in zip(*rules))

@@ -34,6 +34,9 @@ _OUTCOMES = (
     "unit_days",
     "on_hand",
     "on_order",
+    "earlier_lost_units",
+    "earlier_cleared_units",
+    "earlier_unit_days",
 )
 
 
@@ -53,26 +56,27 @@ def replay(
     daily: DataFrame,
     rules: Sequence[Rule],
     policy: Policy = DEFAULT_POLICY,
-    skip_days: int = 0,
+    recent_days: int = 0,
     keys: Sequence[str] = ("product_id",),
 ) -> DataFrame:
-    """Replay each product under each rule, from its first sale until ``skip_days`` before the last sale date.
+    """Replay each product under each rule, from its first sale through the last sale date.
 
     A row has the product's ``keys``, the index of its ``rule``, the final ``on_hand`` and ``on_order``, and totals:
     ``demand_units``, ``lost_units``, ``stockout_days``, ``orders_placed``, ``units_ordered``, ``cleared_units``,
-    and ``unit_days``, the closing stock summed over all days.
+    and ``unit_days``, the closing stock summed over all days. The ``earlier_`` totals leave out the last
+    ``recent_days``, so one replay serves both to choose a rule and to test it.
     """
-    day = F.datediff("date", last_sale_date(daily)) + skip_days
-    sale = F.when(day <= 0, F.struct(day.alias("day"), F.col("qty_sold").alias("units")))
+    day = F.datediff("date", last_sale_date(daily))
+    sale = F.struct(day.alias("day"), F.col("qty_sold").alias("units"))
     histories = daily.repartition("product_id").groupBy(*keys)
-    histories = histories.agg(F.sort_array(F.collect_list(sale)).alias("sales")).where(F.size("sales") > 0)
+    histories = histories.agg(F.sort_array(F.collect_list(sale)).alias("sales"))
     starting_stock, lead_time = policy.starting_stock, policy.lead_time_days
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             days, units = (values.to_numpy().astype(np.int64) for values in batch["sales"].flatten().flatten())
             lengths = batch["sales"].value_lengths().to_numpy()
-            outcomes = replay_histories(lengths, days, units, rules, starting_stock, lead_time)
+            outcomes = replay_histories(lengths, days, units, rules, starting_stock, lead_time, recent_days)
             for rule in range(len(rules)):
                 labels = {key: batch[key] for key in keys} | {"rule": np.full(len(lengths), rule, np.int32)}
                 yield pa.record_batch(labels | {name: outcomes[name][:, rule] for name in _OUTCOMES})
@@ -82,7 +86,13 @@ def replay(
 
 
 def replay_histories(
-    lengths: np.ndarray, days: np.ndarray, units: np.ndarray, rules: Sequence[Rule], starting_stock: int, lead_time: int
+    lengths: np.ndarray,
+    days: np.ndarray,
+    units: np.ndarray,
+    rules: Sequence[Rule],
+    starting_stock: int,
+    lead_time: int,
+    recent_days: int = 0,
 ) -> dict[str, np.ndarray]:
     """Replay histories that lie end to end in ``days`` and ``units``, each in order and ending by day 0.
 
@@ -102,7 +112,9 @@ def replay_histories(
     position = np.full(shape, starting_stock, np.int64)
     # The total ordered before each of the latest steps; no more than ``wait`` orders can be under way.
     ordered_before = np.zeros((wait, *shape), np.int64)
-    result["unit_days"] += starting_stock * (1 - days[starts, None])
+    spans = {"": 0, "earlier_": recent_days}
+    for span, left_out in spans.items():
+        result[f"{span}unit_days"] += starting_stock * np.maximum(1 - days[starts, None] - left_out, 0)
 
     for step in range(lengths.max(initial=0)):
         live = np.flatnonzero(lengths > step)
@@ -123,13 +135,15 @@ def replay_histories(
 
         position[live] += order - served - cleared
         result["demand_units"][live] += demand
-        result["lost_units"][live] += demand - served
         result["stockout_days"][live] += served < demand
         result["orders_placed"][live] += order > 0
         result["units_ordered"][live] += order
-        result["cleared_units"][live] += cleared
-        result["unit_days"][live] += order * np.maximum(days_left - wait, 0) - (served + cleared) * days_left
         result["on_order"][live] += order * (days_left <= wait)
+        for span, left_out in spans.items():
+            counted = np.maximum(days_left - left_out, 0)
+            result[f"{span}lost_units"][live] += (demand - served) * (counted > 0)
+            result[f"{span}cleared_units"][live] += cleared * (counted > 0)
+            result[f"{span}unit_days"][live] += order * np.maximum(counted - wait, 0) - (served + cleared) * counted
 
     result["on_hand"] = position - result["on_order"]
     return result

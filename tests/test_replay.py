@@ -11,7 +11,7 @@ HISTORIES = st.lists(st.dictionaries(st.integers(-70, 0), st.integers(1, 120), m
 RULES = st.builds(Rule, st.integers(1, 40), st.sampled_from([0.0, 0.3, 2.0]), st.sampled_from([0, 10, 60, inf]))
 
 
-def day_by_day(sales: dict[int, int], rule: Rule, stock: int, lead_time: int) -> Counter:
+def day_by_day(sales: dict[int, int], rule: Rule, stock: int, lead_time: int, recent_days: int) -> Counter:
     totals, due = Counter(), {}
     for day in range(min(sales), 1):
         stock += sum(due.pop(when) for when in list(due) if when <= day)
@@ -26,16 +26,19 @@ def day_by_day(sales: dict[int, int], rule: Rule, stock: int, lead_time: int) ->
         due[day + lead_time] = order = max(reorder_point - stock - sum(due.values()), 0)
         totals.update(demand_units=demand, lost_units=lost, stockout_days=int(lost > 0), cleared_units=cleared)
         totals.update(orders_placed=int(order > 0), units_ordered=order, unit_days=stock)
+        costly = {"lost_units": lost, "cleared_units": cleared, "unit_days": stock}
+        totals.update({f"earlier_{name}": count * (day <= -recent_days) for name, count in costly.items()})
     totals.update(on_hand=stock, on_order=sum(due.values()))
     return totals
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(HISTORIES, st.lists(RULES, min_size=1, max_size=3), st.integers(0, 150), st.integers(0, 10))
-def test_visiting_only_selling_days_equals_a_replay_of_every_day(histories, rules, stock, lead_time):
+@given(HISTORIES, st.lists(RULES, min_size=1, max_size=3), st.integers(0, 150), st.integers(0, 10), st.integers(0, 80))
+def test_visiting_only_selling_days_equals_a_replay_of_every_day(histories, rules, stock, lead_time, recent_days):
     days, units = np.array([sale for history in histories for sale in sorted(history.items())]).T
-    outcomes = replay_histories(np.array([len(history) for history in histories]), days, units, rules, stock, lead_time)
+    lengths = np.array([len(history) for history in histories])
+    outcomes = replay_histories(lengths, days, units, rules, stock, lead_time, recent_days)
     for row, history in enumerate(histories):
         for column, rule in enumerate(rules):
             found = {name: values[row, column] for name, values in outcomes.items()}
-            assert found == dict(day_by_day(history, rule, stock, lead_time))
+            assert found == dict(day_by_day(history, rule, stock, lead_time, recent_days))
