@@ -20,17 +20,35 @@ from stocktide.mart.database import Database
 from stocktide.mart.tables import SALES_FACT
 from stocktide.mart.warehouse import Warehouse
 from stocktide.operators.catalog import categorize
-from stocktide.operators.ingest import ITEMS_CSV, ORDERS_CSV
-from stocktide.plans import corrections, dashboard, hourly, incremental, ingest, stages, watermarks
+from stocktide.operators.ingest import ITEMS_CSV, ORDERS_CSV, PRODUCTS_CSV, TRANSLATIONS_CSV, Dataset
+from stocktide.plans import (
+    corrections,
+    dashboard,
+    hourly,
+    incremental,
+    ingest,
+    landed_files,
+    publishing,
+    stages,
+    watermarks,
+)
+from stocktide.plans.runs import DEFAULT_LEASE
 from stocktide.policy import DEFAULT_POLICY, Policy
 from stocktide.session import build_session
 from stocktide.sources import shop
-from stocktide.sources.csv_lines import arriving_drops, lines_of_files
+from stocktide.sources.csv_lines import arriving_files, lines_of_files, list_files
 from stocktide.streaming import broker, matching
 from stocktide.streaming import ingest as file_streams
 from stocktide.streaming import orders as order_streams
 from stocktide.streaming import sales as sales_streams
-from stocktide.streaming.batches import arrivals
+from stocktide.streaming.batches import BATCH_BYTES, arrivals
+
+CSV_OPTIONS = {
+    ORDERS_CSV: "orders_csv",
+    ITEMS_CSV: "items_csv",
+    PRODUCTS_CSV: "products_csv",
+    TRANSLATIONS_CSV: "translations_csv",
+}
 
 
 class Jobs:
@@ -41,6 +59,7 @@ class Jobs:
         self._options = options
         self._policy = options.policy
         self._run_ts = options.run_ts
+        self._lease = timedelta(seconds=options.lease)
 
     def hourly_run(self) -> None:
         """Run the four stages in order: sales, inventory, recommendation and mart load."""
@@ -50,9 +69,10 @@ class Jobs:
             self._run_ts,
             self._policy,
             csv=self._options.csv,
-            database=Database.from_environment() if self._options.database else None,
+            database=self._database(),
             resume=self._options.resume,
             retry_delay=timedelta(seconds=self._options.retry_delay),
+            lease=self._lease,
         )
 
     def sales_daily(self) -> None:
@@ -61,36 +81,54 @@ class Jobs:
 
     def inventory_snapshot(self) -> None:
         """Stage 2: estimate stock from the stored fact."""
-        stages.store_inventory(self._warehouse, self._policy, self._options.csv)
+        stages.store_inventory(self._warehouse, self._policy, self._options.csv, self._options.from_csv)
 
     def restock_recommendation(self) -> None:
         """Stage 3: decide what to order."""
-        stages.store_recommendation(self._warehouse, self._run_ts, self._policy, self._options.csv)
+        csv, from_csv = self._options.csv, self._options.from_csv
+        stages.store_recommendation(self._warehouse, self._run_ts, self._policy, csv, from_csv=from_csv)
 
     def mart_load(self) -> None:
         """Stage 4: upsert the three stage outputs into the mart."""
-        stages.load_mart(self._warehouse)
+        stages.load_mart(self._warehouse, from_csv=self._options.from_csv)
 
     def database_load(self) -> None:
-        """Upsert the three stage outputs into the database named by the environment."""
-        stages.load_database(self._warehouse, Database.from_environment())
+        """Send the database named by the environment what has changed in the mart."""
+        publishing.publish_mart(self._warehouse.mart, Database.from_environment())
+
+    def publish_runs(self) -> None:
+        """Send the database the watermarks and run log in --data, or else those of the warehouse."""
+        database = Database.from_environment()
+        if self._options.data:
+            publishing.publish_runs(database, self._table(shop.JOB_WATERMARKS), self._table(shop.JOB_RUNS))
+        else:
+            publishing.publish_run_log(self._warehouse, database)
 
     def dashboard(self) -> None:
-        """Store the dashboard's figures for the mart's latest recommendations under reports/."""
+        """Store the dashboard's figures under reports/, with the catalogue in --data or else the ingested one."""
         dashboard.store_dashboard(self._warehouse, self._catalog())
 
+    def dashboard_from_csv(self) -> None:
+        """Go all the way from the four CSV datasets to the dashboard."""
+        dashboard.build_from_csv(self._warehouse, self._csv, self._run_ts, self._policy)
+
     def incremental_run(self) -> None:
         """Run the hourly job for the purchases after the watermark only."""
-        incremental.run_restock_increment(self._warehouse, *self._orders_and_items(), self._run_ts, self._policy)
+        incremental.run_restock_increment(*self._run_arguments(), self._database(), self._lease)
 
     def incremental_sales(self) -> None:
         """Add the purchases after the watermark to the sales fact."""
-        incremental.run_sales_increment(self._warehouse, *self._orders_and_items(), self._run_ts, self._policy)
+        incremental.run_sales_increment(*self._run_arguments(), lease=self._lease)
 
     def lookback_sales(self) -> None:
         """Rebuild the last days of the sales fact, to pick up rows that landed late."""
-        sources, days = self._orders_and_items(), self._options.lookback_days
-        incremental.run_sales_lookback(self._warehouse, *sources, self._run_ts, self._policy, lookback_days=days)
+        days = self._options.lookback_days
+        incremental.run_sales_lookback(*self._run_arguments(), lookback_days=days, lease=self._lease)
+
+    def landed_files_run(self) -> None:
+        """Run the hourly job for the new files in --orders_csv and --items_csv, or else in --data."""
+        files = self._files(ORDERS_CSV), self._files(ITEMS_CSV)
+        landed_files.run_landed_files(self._warehouse, *files, self._run_ts, self._policy, self._lease)
 
     def seed_watermarks(self) -> None:
         """Give every job without a watermark its initial one."""
@@ -115,7 +153,7 @@ class Jobs:
         corrections.store_status_history(self._warehouse, self._table(shop.ORDERS), self._table(shop.UPDATES))
 
     def restate_sales(self) -> None:
-        """Correct the mart's sales fact for status changes."""
+        """Correct the mart's sales, stock and recommendations for status changes."""
         sources = *self._orders_and_items(), self._table(shop.UPDATES)
         corrections.restate_sales(self._warehouse, *sources, self._policy, self._options.landed_after)
 
@@ -125,15 +163,15 @@ class Jobs:
 
     def ingest_orders(self) -> None:
         """Store the lines of --orders_csv as a typed bronze table, and quarantine the faulty ones."""
-        ingest.ingest(self._warehouse, self._csv("orders_csv"), ORDERS_CSV)
+        ingest.ingest(self._warehouse, self._csv(ORDERS_CSV), ORDERS_CSV)
 
     def ingest_items(self) -> None:
         """Store the lines of --items_csv as a typed bronze table, and quarantine the faulty ones."""
-        ingest.ingest(self._warehouse, self._csv("items_csv"), ITEMS_CSV)
+        ingest.ingest(self._warehouse, self._csv(ITEMS_CSV), ITEMS_CSV)
 
     def ingest_catalog(self) -> None:
         """Build the product and translation tables from --products_csv and --translations_csv."""
-        ingest.ingest_catalog(self._warehouse, self._csv("products_csv"), self._csv("translations_csv"))
+        ingest.ingest_catalog(self._warehouse, self._csv(PRODUCTS_CSV), self._csv(TRANSLATIONS_CSV))
 
     def stream_sales(self) -> None:
         """Keep the sales fact current from arriving orders."""
@@ -154,7 +192,8 @@ class Jobs:
 
     def stream_alerts(self) -> None:
         """Raise an alert when arriving items use up a product's stock."""
-        self._stream(sales_streams.raise_stockout_alerts, self._table(shop.ORDERS), self._arrivals(shop.ITEMS))
+        items = self._arrivals(shop.ITEMS, bytes_per_batch=None)
+        self._stream(sales_streams.raise_stockout_alerts, self._table(shop.ORDERS), items)
 
     def stream_hourly_orders(self) -> None:
         """Count arriving orders per purchase hour."""
@@ -166,13 +205,13 @@ class Jobs:
 
     def stream_matches(self) -> None:
         """Match arriving items with their arriving orders."""
-        streams = self._arrivals(shop.ORDERS), self._arrivals(shop.ITEMS)
+        streams = (self._arrivals(source, bytes_per_batch=None) for source in (shop.ORDERS, shop.ITEMS))
         matching.match_items(self._warehouse.mart, *streams, self._options.every)
 
     def stream_files(self) -> None:
         """Ingest each order CSV file once as it lands, in the folder --orders_csv or else in --data."""
         folder = self._options.orders_csv
-        drops = arriving_drops(self._spark, folder, ORDERS_CSV.name) if folder else self._arrivals(shop.CSV_DROPS)
+        drops = arriving_files(self._spark, folder, ORDERS_CSV.name) if folder else self._arrivals(shop.CSV_DROPS)
         file_streams.ingest_order_files(self._warehouse.mart, drops, self._options.every)
 
     def report(self) -> None:
@@ -200,18 +239,30 @@ class Jobs:
     def _table(self, source: shop.Source) -> DataFrame:
         return source.read(self._spark, self._required("data"))
 
-    def _arrivals(self, source: shop.Source) -> DataFrame:
-        return arrivals(self._spark, source, self._required("data"), self._options.files_per_batch)
+    def _arrivals(self, source: shop.Source, bytes_per_batch: int | None = BATCH_BYTES) -> DataFrame:
+        return arrivals(self._spark, source, self._required("data"), self._options.files_per_batch, bytes_per_batch)
+
+    def _csv(self, dataset: Dataset) -> DataFrame:
+        return lines_of_files(self._spark, self._required(CSV_OPTIONS[dataset]))
+
+    def _files(self, dataset: Dataset) -> DataFrame:
+        folder = getattr(self._options, CSV_OPTIONS[dataset])
+        return list_files(self._spark, folder, dataset.name) if folder else self._table(shop.CSV_DROPS)
+
+    def _database(self) -> Database | None:
+        return Database.from_environment() if self._options.database else None
 
-    def _csv(self, option: str) -> DataFrame:
-        return lines_of_files(self._spark, self._required(option))
+    def _run_arguments(self) -> tuple:
+        return self._warehouse, *self._orders_and_items(), self._run_ts, self._policy
 
     def _orders_and_items(self) -> tuple[DataFrame, DataFrame]:
         if self._options.orders_csv or self._options.items_csv:
-            return ingest.bronze_sales(self._warehouse, self._csv("orders_csv"), self._csv("items_csv"))
+            return ingest.bronze_sales(self._warehouse, self._csv(ORDERS_CSV), self._csv(ITEMS_CSV))
         return self._table(shop.ORDERS), self._table(shop.ITEMS)
 
     def _catalog(self) -> DataFrame:
+        if self._options.data is None:
+            return ingest.stored_catalog(self._warehouse)
         return categorize(self._table(shop.PRODUCTS), self._table(shop.TRANSLATIONS))
 
     def _stream(self, job: Callable[..., DataFrame], *inputs: DataFrame) -> None:
@@ -245,17 +296,20 @@ def _parser() -> argparse.ArgumentParser:
 
     inputs = parser.add_argument_group("inputs")
     inputs.add_argument("--data", metavar="DIR", help="the folder with the shop's Parquet tables")
-    for dataset in ("orders", "items", "products", "translations"):
-        inputs.add_argument(f"--{dataset}_csv", metavar="PATH", help=f"a CSV file of {dataset}, or a folder of them")
+    for dataset, option in CSV_OPTIONS.items():
+        inputs.add_argument(f"--{option}", metavar="PATH", help=f"a CSV file of {dataset.name}, or a folder of them")
+    inputs.add_argument("--from_csv", action="store_true", help="start a stage from the CSV folders under exports/")
     inputs.add_argument("--brokers", metavar="HOSTS", help="Kafka's bootstrap servers")
     inputs.add_argument("--topic", help="the Kafka topic with the order messages")
 
     run = parser.add_argument_group("run")
     run.add_argument("--run_ts", metavar="TIME", help="the time of the run (default: $RUN_TS, else now in UTC)")
     run.add_argument("--csv", action="store_true", help="also export stage outputs as sorted CSV")
-    run.add_argument("--database", action="store_true", help="end the hourly run with the database load")
+    run.add_argument("--database", action="store_true", help="end an hourly or incremental run with the database load")
     run.add_argument("--resume", action="store_true", help="skip the stages that the last attempt finished")
     run.add_argument("--retry_delay", type=float, default=120, metavar="SECONDS", help="default: %(default)s")
+    lease = "how long after its last heartbeat a run is taken for dead; default: %(default)s"
+    run.add_argument("--lease", type=float, default=DEFAULT_LEASE.total_seconds(), metavar="SECONDS", help=lease)
     run.add_argument("--lookback_days", type=int, default=3, metavar="N", help="default: %(default)s")
     run.add_argument("--first_day", type=date.fromisoformat, metavar="DATE", help="the first day to backfill")
     run.add_argument("--last_day", type=date.fromisoformat, metavar="DATE", help="the last day to backfill")
@@ -276,6 +330,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit code is 1 if the job refuses to go on, and 2 for a wrong command line."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    if not options.lease > 0:
+        parser.error("--lease must be positive")
     options.sale_statuses = tuple(options.sale_statuses)
     try:
         options.run_ts = resolve_run_time(options.run_ts)

@@ -24,3 +24,7 @@ class ConstraintViolation(StocktideError):
 
 class ConcurrentRun(StocktideError):
     """Another run is active, or published its load first."""
+
+
+class OutOfTurn(StocktideError):
+    """Another kind of job keeps the sales fact, and this one cannot tell what it has counted."""

@@ -1,21 +1,20 @@
 """The key and not-null rules that a batch must meet before anyone sees it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stocktide.errors import ConstraintViolation
-from stocktide.functions.times import distinct_days
 from stocktide.mart.tables import Table
 
 
 class Audit(NamedTuple):
-    """What a sound batch holds: its number of rows, and their days in order."""
+    """What a sound batch holds: its number of rows, and the periods that it changes, in order."""
 
     row_count: int
-    days: list[str]
+    periods: list[str]
 
 
 def _discard(rows: DataFrame) -> None:
@@ -23,24 +22,58 @@ def _discard(rows: DataFrame) -> None:
 
 
 def audit(
-    table: Table, batch: DataFrame, write: Callable[[DataFrame], None] = _discard, check_key: bool = True
+    table: Table,
+    batch: DataFrame,
+    write: Callable[[DataFrame], None] = _discard,
+    check_key: bool = True,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Audit:
-    """Hand ``batch`` to ``write`` with the table's columns and types, and check its rows on their way there.
+    """Hand ``batch`` to ``arrange`` and ``write`` with the table's columns and types, and check its rows on the way.
 
     Raises ``ConstraintViolation`` afterwards, with the table and every rule that the batch breaks. The key check
-    groups the batch by its key; that takes a shuffle unless the batch is already partitioned so.
+    groups the batch by its key; that takes a shuffle unless the arranged batch is already partitioned so.
     """
-    rows, seen = table.conform(batch), Observation()
+    rows, seen = arrange(table.conform(batch)), Observation()
     rules = {f"nulls in {name}": f"{name} IS NULL" for name in table.required}
     if check_key:
         values = (F.expr(f"first({name}) AS {name}") for name in table.values)
         rows = rows.groupBy(*table.key).agg(F.expr("count(*) AS copies"), *values)
-        rules[f"repeated keys ({', '.join(table.key)})"] = "copies > 1"
-    counts = F.expr(f"array(count(*), {', '.join(f'count_if({fault})' for fault in rules.values())}) AS counts")
-    write(rows.observe(seen, counts, distinct_days(table.day_sql).alias("days")).selectExpr(*table.columns))
+        rules |= _key_rule(table)
+    periods = F.expr(f"CAST(collect_set({table.period_sql}) AS array<string>) AS periods")
+    write(rows.observe(seen, F.expr(_counts_sql(rules)), periods).selectExpr(*table.columns))
+    return _verdict(table, rules, **seen.get)
 
-    found = seen.get
-    row_count, *faults = found["counts"]
+
+def audit_changes(table: Table, batch: DataFrame, stored: DataFrame) -> Audit:
+    """Check ``batch`` as ``audit`` does and, in one grouping, find the periods where it differs from ``stored``."""
+    both = table.conform(batch).selectExpr("*", "true AS new").union(stored.selectExpr("*", "false AS new"))
+    changes = (f"NOT {_of(name, 'new')} <=> {_of(name, 'NOT new')}" for name in table.values)
+    differs = " OR ".join(["every(new)", *changes])
+    periods = f"array(min({table.period_sql}), max({table.period_sql}))"
+    keys = both.groupBy(*table.key).agg(
+        F.expr("count_if(new) AS copies"),
+        F.expr(f"if({differs}, {periods}, NULL) AS periods"),
+        *(F.expr(f"{_of(name, 'new')} AS {name}") for name in table.values),
+    )
+    rules = {f"nulls in {name}": f"{name} IS NULL" for name in table.required} | _key_rule(table)
+    all_periods = "CAST(array_distinct(flatten(collect_set(periods))) AS array<string>)"
+    return _verdict(table, rules, *keys.where("copies > 0").selectExpr(_counts_sql(rules), all_periods).first())
+
+
+def _of(name: str, side: str) -> str:
+    return f"max(if({side}, {name}, NULL))"
+
+
+def _key_rule(table: Table) -> dict[str, str]:
+    return {f"repeated keys ({', '.join(table.key)})": "copies > 1"}
+
+
+def _counts_sql(rules: Mapping[str, str]) -> str:
+    return f"array({', '.join(['count(*)', *(f'count_if({fault})' for fault in rules.values())])}) AS counts"
+
+
+def _verdict(table: Table, rules: Mapping[str, str], counts: Sequence[int], periods: Sequence[str]) -> Audit:
+    row_count, *faults = counts
     if broken := [f"{count} {rule}" for rule, count in zip(rules, faults) if count]:
         raise ConstraintViolation(table.name, broken)
-    return Audit(row_count, sorted(found["days"]))
+    return Audit(row_count, sorted(periods))

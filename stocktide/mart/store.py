@@ -1,96 +1,108 @@
 """Keyed Parquet tables that change together or not at all: write, audit, publish.
 
-A load writes its rows to new folders and audits them as it does. It then publishes one small record that lists, for
-every table, the folders to read and the days that each still holds. Readers follow the last record, so they never
-see a load that failed or stopped. Files are never changed, and a load rewrites only the days it touches, so its
-cost follows the size of the batch and not that of the history.
+A table is an ordinary partitioned folder, ``<table>/load=<id>/period=<first day>``. A load writes the periods that it
+changes under a new id, and audits the rows as it does. It then publishes one small record that says which loads are
+current for each period. Readers follow the last record, so they never see a load that failed or stopped.
 """
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from functools import reduce
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from copy import deepcopy
+from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.functions.times import distinct_days, on_days
-from stocktide.mart.audit import audit
+from stocktide.functions.times import date_literal, on_days
+from stocktide.mart.audit import audit, audit_changes
 from stocktide.mart.tables import Table
 from stocktide.sources.folders import Folder, Journal
-
-# When a table is spread over more folders than this, the half with the fewest days are merged into one.
-MAX_PARTS = 64
-
-
-class Part(NamedTuple):
-    """A folder of a table and the days to read from it. It is ``whole`` until a later load replaces one of them."""
-
-    folder: str
-    days: list[str]
-    whole: bool = True
-
-    def without(self, days: Collection[str]) -> "Part":
-        kept = [day for day in self.days if day not in days]
-        return Part(self.folder, kept, self.whole and kept == self.days)
+from stocktide.sources.scratch import scratch_folder
 
 
 class Written(NamedTuple):
-    """An audited batch, read back from its folder."""
+    """An audited batch, read back from where it was written."""
 
     rows: DataFrame
     row_count: int
-    part: Part
+    periods: list[str]
 
 
 class Version:
-    """The mart's tables as one load left them. Later loads do not change what it reads."""
+    """The mart's tables as one load left them. Later loads do not change what it reads.
+
+    ``state`` holds the few values that jobs publish with their tables, such as a stream's last batch.
+    """
 
     def __init__(self, spark: SparkSession, root: str, number: int, record: dict):
         self.spark = spark
         self.number = number
-        self.last_batches: dict[str, int] = dict(record.get("last_batches", {}))
+        self.state: dict = deepcopy(record.get("state", {}))
         self._root = root
-        self._parts = {name: [Part(*part) for part in parts] for name, parts in record.get("tables", {}).items()}
+        self._loads: dict[str, dict[str, list[str]]] = deepcopy(record.get("tables", {}))
+
+    def record(self) -> dict:
+        """What is published for this version."""
+        return deepcopy({"tables": {name: loads for name, loads in self._loads.items() if loads}, "state": self.state})
 
     def folders(self) -> set[str]:
         """The folders that this version reads."""
-        return {f"{self._root}/{part.folder}" for parts in self._parts.values() for part in parts}
+        return {folder for name, loads in self._loads.items() for folder in self._folders(name, loads)}
 
-    def days(self, table: Table) -> set[str]:
-        """The days for which the table has rows, as ISO dates."""
-        return {day for part in self._parts_of(table) for day in part.days}
+    def periods(self, table: Table) -> set[str]:
+        """The periods in which the table has rows, each by the ISO date of its first day."""
+        return set(self._loads.get(table.name, ()))
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or those of some days only. A table that was never loaded is empty."""
-        if days is None:
-            return self._read_parts(table, self._parts_of(table))
-        parts = [part for part in self._parts_of(table) if not set(days).isdisjoint(part.days)]
-        return self._read_parts(table, parts).where(on_days(table.day_sql, days))
+        """The table's rows, or those of some ISO ``days`` only. A table that was never loaded is empty."""
+        rows = self._scan(table)
+        if days is not None:
+            rows = rows.where(on_days("period", set(map(table.period_of, days))) & on_days(table.day_sql, days))
+        return rows.selectExpr(*table.columns)
+
+    def read_since(self, table: Table, first_day: date) -> DataFrame:
+        """The table's rows from ``first_day`` on."""
+        recent = f"period >= DATE '{table.period_of(first_day.isoformat())}' AND {table.day} >= DATE '{first_day}'"
+        return self._scan(table).where(recent).selectExpr(*table.columns)
+
+    def last_day(self, table: Table) -> date | None:
+        """The table's latest day, if it has rows."""
+        if (last := max(self.periods(table), default=None)) is None:
+            return None
+        if table.period == "day":
+            return date.fromisoformat(last)
+        return self._read_periods(table, [last]).select(F.max(table.day)).first()[0]
 
     def read_last_day(self, table: Table) -> DataFrame:
         """The rows of the table's latest day, such as the newest snapshot."""
-        return self.read(table, sorted(self.days(table))[-1:])
+        return self.read_since(table, self.last_day(table) or date.max)
+
+    def differing(self, other: "Version", table: Table) -> tuple[DataFrame, DataFrame]:
+        """This version's and the ``other``'s rows in the periods for which they do not read the same files."""
+        own, others = (version._loads.get(table.name, {}) for version in (self, other))
+        periods = {period for period in {*own, *others} if own.get(period) != others.get(period)}
+        return self._read_periods(table, periods), other._read_periods(table, periods)
 
     def create_views(self, *tables: Table) -> None:
         """Make tables readable in Spark SQL under their names, as temporary views of this version."""
         for table in tables:
             self.read(table).createOrReplaceTempView(table.name)
 
-    def _parts_of(self, table: Table) -> list[Part]:
-        return self._parts.get(table.name, [])
+    def _read_periods(self, table: Table, periods: Collection[str]) -> DataFrame:
+        loads = {period: self._loads[table.name][period] for period in self.periods(table).intersection(periods)}
+        return self._scan(table, loads).selectExpr(*table.columns)
 
-    def _read_parts(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        scans = [
-            self._scan(table, part.folder).where(on_days(table.day_sql, part.days)) for part in parts if not part.whole
-        ]
-        if whole := [part.folder for part in parts if part.whole]:
-            scans.append(self._scan(table, *whole))
-        return reduce(DataFrame.union, scans) if scans else table.empty(self.spark)
+    def _scan(self, table: Table, loads: Mapping[str, list[str]] | None = None) -> DataFrame:
+        folders = self._folders(table.name, self._loads.get(table.name, {}) if loads is None else loads)
+        if not folders:
+            return table.plus(period="date").empty(self.spark)
+        reader = self.spark.read.schema(f"{table.schema}, load string, period date")
+        return reader.option("basePath", f"{self._root}/{table.name}").parquet(*folders)
 
-    def _scan(self, table: Table, *folders: str) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(*(f"{self._root}/{folder}" for folder in folders))
+    def _folders(self, name: str, loads: Mapping[str, list[str]]) -> list[str]:
+        return [f"{self._root}/{name}/load={load}/period={period}" for period in loads for load in loads[period]]
 
 
 class Load(Version):
@@ -100,95 +112,100 @@ class Load(Version):
     methods are for batches that have one row per key by construction.
     """
 
-    def upsert(self, table: Table, batch: DataFrame, check_key: bool = True) -> Written:
-        """Replace the stored rows that have a key of ``batch``, insert its other rows, and keep the rest.
+    def __init__(self, spark: SparkSession, root: str, number: int, record: dict, scratch: ExitStack):
+        super().__init__(spark, root, number, record)
+        self._scratch = scratch
 
-        Turning ``check_key`` off saves a shuffle for a batch that cannot repeat a key.
-        """
-        new = self._write(table, batch, check_key)
-        if touched := self._days_holding(table, new):
-            self._rewrite(table, touched, _by_key(table, self.read(table, touched), new.rows, "left_anti"))
-        self._attach(table, new.part)
-        return new
+    def stage(self, table: Table, batch: DataFrame) -> Written:
+        """Audit a batch into scratch space, so that it is cheap to read again. It is gone when the load ends."""
+        path = f"{self._scratch.enter_context(scratch_folder(self.spark, table.name))}/rows"
+        found = audit(table, batch, lambda rows: rows.write.parquet(path), check_key=False)
+        return Written(self.spark.read.schema(table.schema).parquet(path), *found)
 
-    def replace(self, table: Table, rows: DataFrame, days: Collection[str] | None = None) -> Written:
-        """Put ``rows`` in place of the whole table, or of just ``days`` and the days that they have themselves."""
-        new = self._write(table, rows)
-        self._detach(table, self.days(table) if days is None else {*days, *new.part.days})
-        self._attach(table, new.part)
+    def upsert(self, table: Table, batch: DataFrame) -> int:
+        """Replace the stored rows that have a key of ``batch``, insert its others, and return its number of rows.
+
+        One grouping by key checks the batch and finds the periods in which it changes anything, and only those are
+        written. The batch is read again for that, so it should be a stored one unless the table is still empty.
+        """
+        held = self.periods(table)
+        if held and table.day in table.key:
+            held &= _periods_of(table, batch)
+        if not held:
+            return self._add(table, batch, check_key=True).row_count
+        found = audit_changes(table, batch, self._read_periods(table, held))
+        if found.periods:
+            changed = table.conform(batch).where(table.in_periods(found.periods))
+            kept = _without_keys(table, self._read_periods(table, found.periods), changed)
+            self._add(table, kept.union(changed), replacing=found.periods)
+        return found.row_count
+
+    def swap(self, table: Table, old: DataFrame, new: DataFrame) -> None:
+        """Delete the stored rows with the keys and days of ``old``, and insert ``new``. Both are read twice."""
+        if periods := _periods_of(table, old.select(table.day).union(new.select(table.day))):
+            kept = _without_keys(table, self._read_periods(table, periods), old)
+            self._add(table, kept.union(table.conform(new)), replacing=periods)
+
+    def replace(self, table: Table, rows: DataFrame, since: date | None = None) -> Written:
+        """Put ``rows`` in place of the whole table, or of its days from ``since`` on, in which they must lie."""
+        if since is None or not self.periods(table):
+            return self._add(table, rows, replacing=self.periods(table))
+        first = table.period_of(since.isoformat())
+        replaced = {period for period in self.periods(table) if period >= first}
+        if first == since.isoformat() or first not in replaced:
+            return self._add(table, rows, replacing=replaced)
+        new, earlier = self.stage(table, rows), F.col(table.day) < date_literal(since)
+        self._add(table, self._read_periods(table, [first]).where(earlier).union(new.rows), replacing=replaced)
         return new
 
     def append(self, table: Table, batch: DataFrame) -> Written:
         """Add rows whose keys are known to be new, without looking at the stored ones."""
-        new = self._write(table, batch)
-        self._attach(table, new.part)
-        return new
+        return self._add(table, batch)
 
     def accumulate(self, table: Table, increment: DataFrame, combine: Mapping[str, Column]) -> Written:
         """Merge ``increment`` into the stored rows of equal key, with an aggregate for each value column."""
-        stored_days = self.days(table)
-        new = self.append(table, increment)
-        if touched := stored_days.intersection(new.part.days):
+        if not self.periods(table):
+            return self._add(table, increment)
+        new = self.stage(table, increment)
+        if new.periods:
+            merged = self._read_periods(table, new.periods).union(new.rows).groupBy(*table.key)
             values = (aggregate.alias(name) for name, aggregate in combine.items())
-            self._rewrite(table, touched, self.read(table, touched).groupBy(*table.key).agg(*values))
+            self._add(table, merged.agg(*values), replacing=new.periods)
         return new
 
     def insert_new(self, table: Table, batch: DataFrame) -> DataFrame:
         """Insert the rows whose key is not stored yet, and return them. Equal keys must have equal days."""
-        new = self._write(table, batch)
-        known = self.days(table).intersection(new.part.days)
-        parts = [new.part.without(known)]
-        if known:
-            suspects = new.rows.where(on_days(table.day_sql, known))
-            unseen = _by_key(table, suspects, self.read(table, known), "left_anti")
-            parts.append(self._write(table, unseen).part)
-        self._attach(table, *parts)
-        return self._read_parts(table, parts)
+        if self.periods(table):
+            new = self.stage(table, batch)
+            batch = _without_keys(table, new.rows, self._read_periods(table, new.periods))
+        return self._add(table, batch).rows
 
     def clear(self, table: Table) -> None:
         """Leave the table without rows."""
-        self._detach(table, self.days(table))
+        self._loads[table.name] = {}
 
-    def record(self) -> dict:
-        """What to publish for this load."""
-        return {"tables": dict(self._parts), "last_batches": dict(self.last_batches)}
-
-    def _days_holding(self, table: Table, batch: Written) -> set[str]:
-        """The stored days that may hold keys of the batch. They must be searched for if a key can change its day."""
-        stored_days = self.days(table)
-        if not stored_days or table.day is None or table.day in table.key:
-            return stored_days.intersection(batch.part.days)
-        matches = _by_key(table, self.read(table), batch.rows, "left_semi")
-        return set(matches.select(distinct_days(table.day)).first()[0])
-
-    def _write(self, table: Table, batch: DataFrame, check_key: bool = False) -> Written:
-        folder = f"{table.name}/load-{self.number:06d}-{uuid4().hex}"
-        path = f"{self._root}/{folder}"
-        found = audit(table, batch, lambda rows: table.in_day_order(rows).write.parquet(path), check_key)
-        return Written(self._scan(table, folder), found.row_count, Part(folder, found.days))
-
-    def _rewrite(self, table: Table, days: set[str], rows: DataFrame) -> None:
-        new = self._write(table, rows)
-        self._detach(table, days)
-        self._attach(table, new.part)
-
-    def _attach(self, table: Table, *new: Part) -> None:
-        parts = [part for part in (*self._parts_of(table), *new) if part.days]
-        if len(parts) > MAX_PARTS:
-            parts.sort(key=lambda part: len(part.days), reverse=True)
-            parts, small = parts[: MAX_PARTS // 2], parts[MAX_PARTS // 2 :]
-            parts.append(self._write(table, self._read_parts(table, small).hint("rebalance")).part)
-        self._parts[table.name] = parts
-
-    def _detach(self, table: Table, days: set[str]) -> None:
-        remaining = (part.without(days) for part in self._parts_of(table))
-        self._parts[table.name] = [part for part in remaining if part.days]
-
-
-def _by_key(table: Table, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on the table's key. In an optional key column, null is a value like any other."""
+    def _add(self, table: Table, rows: DataFrame, replacing: Collection[str] = (), check_key: bool = False) -> Written:
+        load = f"{self.number:06d}-{uuid4().hex}"
+
+        def write(audited: DataFrame) -> None:
+            partitioned = audited.selectExpr("*", f"{table.period_sql} AS period")
+            in_order = partitioned.sortWithinPartitions("period", table.day) if table.day else partitioned
+            in_order.write.parquet(f"{self._root}/{table.name}/load={load}", partitionBy="period")
+
+        found = audit(table, rows, write, check_key, arrange=table.in_day_ranges)
+        kept = {period: loads for period, loads in self._loads.get(table.name, {}).items() if period not in replacing}
+        self._loads[table.name] = kept | {period: [*kept.get(period, ()), load] for period in found.periods}
+        return Written(self._scan(table, dict.fromkeys(found.periods, [load])).selectExpr(*table.columns), *found)
+
+
+def _periods_of(table: Table, rows: DataFrame) -> set[str]:
+    return set(rows.selectExpr(f"CAST(collect_set({table.period_sql}) AS array<string>)").first()[0])
+
+
+def _without_keys(table: Table, rows: DataFrame, others: DataFrame) -> DataFrame:
+    """An anti join on the table's key. In an optional key column, null is a value like any other."""
     same = (f"a.{name} {'<=>' if name in table.optional else '='} b.{name}" for name in table.key)
-    return rows.alias("a").join(others.alias("b"), F.expr(" AND ".join(same)), how)
+    return rows.alias("a").join(others.alias("b"), F.expr(" AND ".join(same)), "left_anti")
 
 
 class Mart:
@@ -204,6 +221,10 @@ class Mart:
         """The last published version. Read from one version to see several tables in step."""
         return Version(self.spark, self._tables, *self._versions.latest())
 
+    def version(self, number: int) -> Version:
+        """An earlier version, which can be read until its folders are removed. An unknown one is empty."""
+        return Version(self.spark, self._tables, number, self._versions.read(number))
+
     def read(self, table: Table) -> DataFrame:
         """The table as last published."""
         return self.current().read(table)
@@ -215,14 +236,18 @@ class Mart:
         Of two loads that start from the same version, the second to finish raises ``ConcurrentRun``.
         """
         number, record = self._versions.latest()
-        load = Load(self.spark, self._tables, number + 1, record)
-        unchanged = load.record()
-        yield load
-        if load.record() != unchanged:
-            self._versions.write(load.number, load.record())
+        with ExitStack() as scratch:
+            load = Load(self.spark, self._tables, number + 1, record, scratch)
+            unchanged = load.record()
+            yield load
+            if load.record() != unchanged:
+                self._versions.write(load.number, load.record())
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and of failed loads. They may be removed while no job or reader is active."""
-        tables = (f"{self._tables}/{name}" for name in Folder(self.spark, self._tables).names())
-        present = {f"{table}/{name}" for table in tables for name in Folder(self.spark, table).names()}
-        return sorted(present - self.current().folders())
+        used, unused = self.current().folders(), []
+        for table in Folder(self.spark, self._tables).paths():
+            for load in Folder(self.spark, table).paths():
+                periods = set(Folder(self.spark, load).paths("period=*"))
+                unused += periods - used if periods & used else [load]
+        return sorted(unused)

@@ -1,11 +1,16 @@
 """What a stored table looks like, and the tables of the restock job."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocktide.functions.numbers import MONEY
+from stocktide.functions.times import on_days
+
+# Rows without a day lie in the earliest period.
+UNDATED = "0001-01-01"
 
 
 @dataclass(frozen=True, eq=False)
@@ -18,6 +23,7 @@ class Table:
         key: the columns that identify a row.
         optional: the columns that may be null in the mart; all others are required.
         day: the date column by which the mart finds and replaces rows without reading the rest.
+        period: whether a partition in the mart holds a ``month`` of these days or one ``day``.
     """
 
     name: str
@@ -25,6 +31,7 @@ class Table:
     key: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     day: str | None = None
+    period: str = "month"
 
     @property
     def schema(self) -> str:
@@ -34,6 +41,12 @@ class Table:
     def day_sql(self) -> str:
         return self.day or "CAST(NULL AS date)"
 
+    @property
+    def period_sql(self) -> str:
+        first_day = f"CAST({self.day_sql} AS date)"
+        first_day = first_day if self.period == "day" else f"trunc({first_day}, 'month')"
+        return f"coalesce({first_day}, DATE '{UNDATED}')"
+
     @property
     def values(self) -> list[str]:
         return [name for name in self.columns if name not in self.key]
@@ -50,6 +63,21 @@ class Table:
         """``rows`` sorted for writing, so that Parquet's statistics let a reader of a few days skip all the others."""
         return rows.sortWithinPartitions(self.day) if self.day else rows
 
+    def in_day_ranges(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in even ranges of day and key, so that a month's days lie in different files, and in few each."""
+        by_month = self.day and self.period == "month"
+        return rows.repartitionByRange(*dict.fromkeys([self.day, *self.key])) if by_month else rows
+
+    def period_of(self, day: str) -> str:
+        """The period that holds an ISO date, or the rows without one."""
+        return (day if self.period == "day" else f"{day[:-2]}01") if day else UNDATED
+
+    def in_periods(self, periods: Collection[str]) -> Column:
+        """Whether a row is in one of the periods, with a bound on its day that reaches the scan of a plain file."""
+        within = on_days(self.period_sql, periods)
+        first = F.array_min(F.lit(list(periods)).cast("array<date>"))
+        return within if UNDATED in periods else within & (F.col(self.day) >= first)
+
     def empty(self, spark: SparkSession) -> DataFrame:
         return self.conform(spark.range(1).selectExpr(*(f"NULL AS {name}" for name in self.columns))).limit(0)
 
@@ -77,6 +105,7 @@ INVENTORY = Table(
     },
     key=("run_date", "product_id"),
     day="run_date",
+    period="day",
 )
 
 RESTOCK = Table(
@@ -99,6 +128,7 @@ RESTOCK = Table(
     key=("run_date", "product_id"),
     optional=("stock_days_left",),
     day="run_date",
+    period="day",
 )
 
 # One run's recommendations as its stage stores them: with the time of the run, and doubles for decimals.
@@ -118,3 +148,17 @@ WATERMARKS = Table(
     {"job_name": "string", "last_watermark_ts": "timestamp_ntz", "updated_at": "timestamp_ntz"},
     key=("job_name",),
 )
+
+RUN_LOG = Table(
+    "etl_runs",
+    {
+        "run_id": "bigint",
+        "job_name": "string",
+        "run_ts": "timestamp_ntz",
+        "status": "string",
+        "row_count": "bigint",
+        "notes": "string",
+    },
+    key=("run_id",),
+    optional=("status", "row_count", "notes"),
+)

@@ -1,12 +1,13 @@
 """The folder in which the jobs keep everything they produce."""
 
 from collections.abc import Sequence
-from uuid import uuid4
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stocktide.mart.store import Mart
 from stocktide.mart.tables import Table
+from stocktide.sources.csv_tables import read_by_header
 from stocktide.sources.folders import Folder
 from stocktide.sources.scratch import scratch_path
 
@@ -48,7 +49,7 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         """Every file of a stage's output, with its declared types. Raises ``MissingOutput`` if there is none."""
         path = self.output_path(table.name)
-        Folder(self.spark, path).require_data("parquet")
+        Folder(self.spark, path).require_data()
         return self.spark.read.schema(table.schema).parquet(path)
 
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:
@@ -65,10 +66,11 @@ class Warehouse:
         rows = self.read(table).orderBy(*order)
         rows.write.options(**_CSV_FORMAT).csv(self.export_path(table.name), mode="overwrite")
 
-    def read_export(self, table: Table) -> DataFrame:
-        """Every file of a CSV copy, with its declared types. Raises ``MissingOutput`` if there is none."""
-        path = self.export_path(table.name)
-        Folder(self.spark, path).require_data("csv")
-        # With a null marker that no text equals, an empty field is null while a quoted empty one stays empty text.
-        reader = self.spark.read.options(**_CSV_FORMAT, multiLine=True, enforceSchema=False, nullValue=uuid4().hex)
-        return reader.schema(table.schema).csv(path)
+    def read_export(self, table: Table, path: str | None = None) -> DataFrame:
+        """Every file of a CSV copy, or of such a folder at ``path``, by its own header and with the declared types.
+
+        Raises ``MissingOutput`` if there is no file. A missing column is null, and a malformed value is an error.
+        """
+        path = path or self.export_path(table.name)
+        Folder(self.spark, path).require_data()
+        return reduce(DataFrame.union, map(table.conform, read_by_header(self.spark, path, list(table.columns))))

@@ -94,6 +94,12 @@ def by_category(decided: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def status_mix_per_category(decided: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The products and the units to order for each category and status that occur together."""
+    groups = with_category(decided, catalog).groupBy("category", "status")
+    return groups.agg(F.count("*").alias("products"), F.sum("recommended_order_qty").alias("total_order_qty"))
+
+
 def most_urgent_per_category(decided: DataFrame, catalog: DataFrame, count: int = 5) -> DataFrame:
     """Each category's ``count`` most urgent products among those with something to order.
 
@@ -105,17 +111,35 @@ def most_urgent_per_category(decided: DataFrame, catalog: DataFrame, count: int
     return listed.where(F.col("rank") <= count)
 
 
-def purchase_orders(decided: DataFrame, sold: DataFrame) -> DataFrame:
+def daily_prices(sold: DataFrame) -> DataFrame:
+    """Stored daily units from ``sold_items``, with what the units that have a positive price tell about prices.
+
+    That is their number and sum, ``priced_units`` and ``priced_revenue``, and the ``latest`` offer with a seller.
+    """
+    priced, offer = F.col("price") > 0, F.struct("purchase_ts", "price", "seller_id")
+    daily = sold.groupBy("date", "product_id").agg(
+        F.sum("units").alias("qty_sold"),
+        total("units", priced).alias("priced_units"),
+        total(F.col("price") * F.col("units"), priced).cast(MONEY_TOTAL).alias("priced_revenue"),
+        F.max(F.when(priced & F.col("seller_id").isNotNull(), offer)).alias("latest"),
+    )
+    return materialize(daily, "daily-prices")
+
+
+def purchase_orders(daily: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One draft order per seller: the products to reorder, their units, and their value at the latest sale price.
 
-    A product goes to the seller of its latest row in ``sold_items`` that has both a seller and a price. Those
-    without such a row are listed under a null seller.
+    A product goes to the seller of its latest offer in ``daily_prices``. Those without one are listed under a null
+    seller.
     """
-    needing = decided.where(F.col("recommended_order_qty") > 0)
-    needing = materialize(needing.select("product_id", "recommended_order_qty", "current_stock"), "to-order")
-    offers = sold.dropna(subset=["seller_id", "price"]).join(needing, "product_id", "left_semi")
-    latest = offers.groupBy("product_id").agg(F.max(F.struct("purchase_ts", "price", "seller_id")).alias("latest"))
-    sellers = needing.join(latest, "product_id", "left").groupBy(F.col("latest.seller_id").alias("seller_id"))
+    products = with_age(daily).groupBy("product_id")
+    products = products.agg(
+        F.sum("qty_sold").alias("total_units"),
+        total("qty_sold", F.col("age") < policy.rolling_days).alias("window_units"),
+        F.max("latest").alias("latest"),
+    )
+    needing = decide(products, policy).where(F.col("recommended_order_qty") > 0)
+    sellers = needing.groupBy(F.col("latest.seller_id").alias("seller_id"))
     return sellers.agg(
         F.count("*").alias("products"),
         F.count_if(F.col("current_stock") == 0).alias("sold_out_products"),
@@ -127,19 +151,20 @@ def purchase_orders(decided: DataFrame, sold: DataFrame) -> DataFrame:
 def revenue_at_risk(daily: DataFrame, catalog: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per category, the sales that are lost even if all is ordered today, because stock does not last the lead time.
 
-    A product is short by its lead-time demand, rounded up, minus its stock. These units are valued at its revenue
-    per unit in the demand window, cut to whole cents.
+    A product is short by its lead-time demand, rounded up, minus its stock. These units are valued at the mean of
+    its positive ``daily_prices`` in the demand window, cut to whole cents. Without any such price they add nothing.
     """
     days, recent = policy.rolling_days, F.col("age") < policy.rolling_days
     products = with_age(daily).groupBy("product_id")
     products = products.agg(
         stock_after(F.sum("qty_sold"), policy).alias("current_stock"),
         total("qty_sold", recent).alias("window_units"),
-        total("revenue", recent).alias("window_revenue"),
+        total("priced_units", recent).alias("priced_units"),
+        total("priced_revenue", recent).alias("priced_revenue"),
     )
     needed = F.expr(f"({policy.lead_time_days} * window_units + {days - 1}) DIV {days}")
     short = products.withColumn("units_short", needed - F.col("current_stock")).where(F.col("units_short") > 0)
-    cents = F.expr("CAST(100 * window_revenue AS decimal(30,0)) * units_short DIV window_units")
+    cents = F.expr("CAST(100 * priced_revenue AS decimal(30,0)) * units_short DIV greatest(priced_units, 1)")
     categories = with_category(short, catalog).groupBy("category")
     return categories.agg(
         F.count("*").alias("products"),

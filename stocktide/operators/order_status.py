@@ -3,11 +3,13 @@
 Changes take effect by ``changed_at``, then by ``update_id``. The order in which they arrive never matters.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktide.functions.rules import is_sale
 from stocktide.operators.ordering import RUN, sorted_runs
-from stocktide.operators.sieve import likely_matches
 from stocktide.sources.scratch import materialize
 
 CHANGE_COLUMNS = ("order_id", "order_status", "changed_at", "update_id")
@@ -58,7 +60,7 @@ def rejected_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
     changes = updates.select(*CHANGE_COLUMNS)
     usable = usable_updates(changes)
     named = usable.select("order_id").distinct()
-    known = likely_matches(orders.select("order_id"), usable, "order_id").distinct()
+    known = orders.select("order_id").distinct()
     unknown_ids = materialize(named.join(known, "order_id", "left_anti"), "unknown-orders")
     unknown = usable.join(unknown_ids, "order_id", "left_semi").withColumn("reason", F.lit("unknown_order"))
     return changes.where(~_is_usable()).withColumn("reason", F.lit("unusable")).unionByName(unknown).distinct()
@@ -77,6 +79,20 @@ def with_current_status(orders: DataFrame, winners: DataFrame) -> DataFrame:
     return updated.select(*orders.columns)
 
 
+def flipped_orders(orders: DataFrame, earlier: DataFrame, fresh: DataFrame, statuses: Sequence[str]) -> DataFrame:
+    """``order_id`` and purchase ``date`` of the orders that become or cease to be a sale when the ``fresh`` changes
+    join the ``earlier`` ones."""
+    before = earlier.join(fresh.select("order_id").distinct(), "order_id", "left_semi")
+    changes = before.selectExpr(*CHANGE_COLUMNS, "true AS earlier").union(fresh.selectExpr(*CHANGE_COLUMNS, "false"))
+    change = F.struct("changed_at", "update_id", is_sale(statuses).alias("sale"))
+    winners = changes.groupBy("order_id").agg(
+        F.max(F.when(F.col("earlier"), change))["sale"].alias("was"), F.max(change)["sale"].alias("is_now")
+    )
+    flips = F.coalesce("was", is_sale(statuses), F.lit(False)) != F.col("is_now")
+    dated = orders.selectExpr("order_id", "order_status", "CAST(order_purchase_timestamp AS date) AS date").distinct()
+    return dated.join(winners, "order_id").where(flips).select("order_id", "date").dropna()
+
+
 def status_history(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Every order's statuses as numbered versions with ``valid_from`` and ``valid_to``.
 

@@ -65,17 +65,18 @@ def recommend(
     run_ts: datetime,
     policy: Policy = DEFAULT_POLICY,
     last_sale: date | None = None,
+    to_last_sale: bool = False,
 ) -> DataFrame:
     """The recommendation table of one run: a row for every product of the ``inventory`` snapshot.
 
     The demand window ends on the day of the run, or on the last sale date if that is earlier, so that a run long
-    after the data ends does not find every product dead. Given that date as ``last_sale``, a stored fact is read
-    for the window's days only. Stock is the snapshot's, whatever the run time. Figures are rounded only after all
-    decisions are made.
+    after the data ends does not find every product dead. With ``to_last_sale`` it ends on that date in any case. Given
+    the date as ``last_sale``, a stored fact is read for the window's days only. Stock is the snapshot's, whatever the
+    run time. Figures are rounded only after all decisions are made.
     """
-    run_day = date_literal(run_ts.date())
-    window_end = F.least(run_day, date_literal(last_sale) if last_sale else last_sale_date(daily))
-    recent = daily.where(F.col("date").between(F.date_sub(window_end, policy.rolling_days - 1), run_day))
+    run_day, last_day = date_literal(run_ts.date()), date_literal(last_sale) if last_sale else last_sale_date(daily)
+    latest = date_literal(date.max) if to_last_sale else run_day
+    recent = daily.where(F.col("date").between(F.date_sub(F.least(latest, last_day), policy.rolling_days - 1), latest))
     demand = recent.groupBy("product_id").agg(F.sum("qty_sold").alias("window_units"))
     return decide(inventory.join(demand, "product_id", "left").fillna({"window_units": 0}), policy).select(
         time_literal(run_ts).alias("run_date"),

@@ -7,7 +7,7 @@ and the order has a purchase time and a sale status. Repeated rows count as ofte
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.numbers import MONEY
@@ -16,14 +16,13 @@ from stocktide.functions.times import time_literal
 from stocktide.policy import SALE_STATUSES
 from stocktide.sources.scratch import materialize
 
-# The last sale is expected within this many days of the newest order, whose items may not have landed yet.
-_SPARE_DAYS = 7
+_MEASURES = {"qty_sold": "bigint", "revenue": MONEY, "freight_total": MONEY}
 
 
-def purchased_between(orders: DataFrame, after: datetime | None, through: datetime) -> DataFrame:
-    """Orders purchased after one time, if given, and up to another. Consecutive windows leave no gap or overlap."""
+def purchased_between(orders: DataFrame, after: datetime | None, through: datetime | None) -> DataFrame:
+    """Orders purchased after one time and up to another, where given. Consecutive windows leave no gap or overlap."""
     purchased = F.col("order_purchase_timestamp")
-    orders = orders.where(purchased <= time_literal(through))
+    orders = orders if through is None else orders.where(purchased <= time_literal(through))
     return orders if after is None else orders.where(purchased > time_literal(after))
 
 
@@ -87,23 +86,38 @@ def daily_units(orders: DataFrame, items: DataFrame, statuses: Sequence[str] = S
     return sold_items(orders, items, statuses).groupBy("date", "product_id").agg(F.expr("sum(units) AS qty_sold"))
 
 
-def recent_daily_units(
-    orders: DataFrame, items: DataFrame, days: int, statuses: Sequence[str] = SALE_STATUSES
-) -> DataFrame:
-    """Stored ``daily_units`` for the ``days`` that end on the last sale date; older sales may share an earlier date.
+def daily_units_both_ways(orders: DataFrame, items: DataFrame, one: Column, other: Column) -> list[DataFrame]:
+    """``daily_units`` by each of two conditions for an order to be a sale, both from one stored join."""
+    dated = orders.where(one | other).withColumnRenamed("order_purchase_timestamp", "purchase_ts")
+    by_order = dated.where("purchase_ts IS NOT NULL").groupBy("order_id", "purchase_ts")
+    sold = _items_of(by_order.agg(F.count_if(one).alias("a"), F.count_if(other).alias("b")), items)
+    both = materialize(sold.groupBy("date", "product_id").agg(F.sum("a").alias("a"), F.sum("b").alias("b")), "units")
+    return [both.selectExpr("date", "product_id", f"{way} AS qty_sold").where("qty_sold > 0") for way in "ab"]
+
+
+def item_amounts(items: DataFrame) -> DataFrame:
+    """What each item row adds to the fact for each sale order row that it meets."""
+    amounts = "1L AS qty_sold", "price AS revenue", "freight_value AS freight_total"
+    return items.dropna(subset=["order_id", "product_id"]).selectExpr("order_id", "product_id", *amounts)
+
 
-    That is all a restock decision needs, and it leaves one row per product of its whole past to shuffle and store.
-    The last sale date is guessed from the orders alone. If the guess proves too late, all days are kept instead.
+def settle_items(window: DataFrame, amounts: DataFrame, statuses: Sequence[str] = SALE_STATUSES) -> DataFrame:
+    """Divide ``item_amounts`` in one join into the daily sales of a window's orders, and those that stay open.
+
+    Sales have a null ``order_id``, and the time of their ``last_purchase``. Items of the window's other orders drop
+    out. The rest keep their ``order_id`` and have no ``date``. An order must have one purchase time.
     """
-    newest = sale_orders(orders, statuses).selectExpr("unix_date(CAST(max(purchase_ts) AS date))").first()[0] or 0
-    shared_day, seen = newest - days - _SPARE_DAYS, Observation()
-    date = F.greatest("date", F.date_from_unix_date(F.lit(shared_day))).alias("date")
-    folded = sold_items(orders, items, statuses).groupBy(date, "product_id").agg(F.expr("sum(units) AS qty_sold"))
-    folded = materialize(folded.observe(seen, F.expr("unix_date(max(date)) AS last_sale")), "recent-units")
-    last_sale = seen.get["last_sale"]
-    if last_sale is None or shared_day <= last_sale - days:
-        return folded
-    return materialize(daily_units(orders, items, statuses), "daily-units")
+    by_order = window.groupBy("order_id", F.col("order_purchase_timestamp").alias("purchase_ts"))
+    met = amounts.join(by_order.agg(F.count_if(is_sale(statuses)).alias("units")), "order_id", "left")
+    met = met.where("units IS NULL OR units > 0").selectExpr(
+        "if(units IS NULL, order_id, NULL) AS order_id",
+        "CAST(purchase_ts AS date) AS date",
+        "product_id",
+        "purchase_ts",
+        *(f"{name} * coalesce(units, 1) AS {name}" for name in _MEASURES),
+    )
+    sums = (F.sum(name).cast(sql_type).alias(name) for name, sql_type in _MEASURES.items())
+    return met.groupBy("order_id", "date", "product_id").agg(*sums, F.max("purchase_ts").alias("last_purchase"))
 
 
 def daily_sales_through(

@@ -1,17 +1,21 @@
 """Jobs that revise the past: late status changes and backfilled recommendations."""
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.errors import OutOfTurn
 from stocktide.functions.times import distinct_days, on_days, time_literal
-from stocktide.mart.tables import SALES_FACT, Table
+from stocktide.mart.store import Load
+from stocktide.mart.tables import RESTOCK, SALES_FACT, Table
 from stocktide.mart.warehouse import Warehouse
 from stocktide.operators import order_status, restock, sales
+from stocktide.plans import sales_fact
+from stocktide.plans.sales_fact import APPLIED_CHANGES, FULL_RUNS, INCREMENTS, TRACKED_FACT, FactState
 from stocktide.policy import DEFAULT_POLICY, Policy
 from stocktide.session import side_by_side
-from stocktide.sources.scratch import materialize
+from stocktide.sources.scratch import materialize, materialized
 
 CURRENT_ORDERS = Table(
     "orders",
@@ -44,6 +48,8 @@ REJECTED_UPDATES = Table(
         "changed_at": "timestamp_ntz",
         "reason": "string",
     },
+    key=("update_id",),
+    optional=("order_id", "order_status", "changed_at"),
 )
 STATUS_HISTORY = Table(
     "order_status_history",
@@ -76,7 +82,7 @@ def apply_status_feed(warehouse: Warehouse, orders: DataFrame, updates: DataFram
     """Add new orders to the stored ones, give each its latest status from the feed, and return them all.
 
     A change never overwrites a newer one, so the feed may come in pieces, in any order, or twice. Changes that
-    cannot be applied are set aside.
+    cannot be applied are set aside, beside those of earlier pieces.
     """
     purchase_date = F.col("order_purchase_timestamp").cast("date")
     with warehouse.mart.load() as load:
@@ -84,15 +90,13 @@ def apply_status_feed(warehouse: Warehouse, orders: DataFrame, updates: DataFram
         known = stored.select("order_id").union(orders.select("order_id"))
 
         def merge() -> None:
-            if load.days(CURRENT_ORDERS):
-                load.upsert(CURRENT_ORDERS, order_status.changed_orders(stored, updates), check_key=False)
+            if load.periods(CURRENT_ORDERS):
+                changed = load.stage(CURRENT_ORDERS, order_status.changed_orders(stored, updates)).rows
+                load.swap(CURRENT_ORDERS, changed, changed)
             arrived = order_status.current_orders(orders, updates).withColumn("purchase_date", purchase_date)
             load.insert_new(CURRENT_ORDERS, arrived)
 
-        def set_aside() -> None:
-            warehouse.write(REJECTED_UPDATES, order_status.rejected_updates(known, updates))
-
-        side_by_side(warehouse.spark, merge, set_aside)
+        side_by_side(warehouse.spark, merge, lambda: _set_aside(load, known, updates))
     return warehouse.mart.read(CURRENT_ORDERS).drop("purchase_date")
 
 
@@ -109,23 +113,56 @@ def restate_sales(
     policy: Policy = DEFAULT_POLICY,
     landed_after: datetime | None = None,
 ) -> DataFrame:
-    """Correct the mart's sales fact for status changes, and return what changed in units or revenue.
+    """Correct the mart for status changes, and return the keys of the sales fact that changed in units or revenue.
 
-    The purchase days of the changed orders are rebuilt and replaced whole, which also deletes a key whose only
-    order was cancelled; an upsert would leave it standing. With ``landed_after``, only changes that arrived later
-    choose the days.
+    Only purchases that the fact has counted are restated, and the watermark stays. The changes are kept, so that later
+    runs apply them to the orders that they take. Stock and the newest recommendations, if the mart has any, are
+    corrected in the same load. With ``landed_after``, only the changes that arrived later are read.
     """
-    winners = materialize(order_status.latest_updates(updates), "latest-updates")
-    recent = winners if landed_after is None else winners.where(F.col("landed_at") > time_literal(landed_after))
-    day = "CAST(order_purchase_timestamp AS date)"
-    changed = orders.join(recent, "order_id", "left_semi")
-    days = changed.select(distinct_days(day)).first()[0]
-    current = order_status.with_current_status(orders.where(on_days(day, days)), winners)
-    rebuilt = sales.daily_sales(current, items, policy.sale_statuses)
+    if landed_after is not None:
+        updates = updates.where(F.col("landed_at") > time_literal(landed_after))
     with warehouse.mart.load() as load:
-        before = load.read(SALES_FACT, days)
-        after = load.replace(SALES_FACT, rebuilt, days).rows
-    return sales.fact_changes(before, after)
+        state = FactState.of(load)
+        if state.keeper not in (None, FULL_RUNS, INCREMENTS):
+            raise OutOfTurn(f"the sales fact is kept by {state.keeper}, so it is not known which orders to restate")
+        counted = sales.purchased_between(orders, state.after, state.through)
+        if state.keeper is None and not load.periods(SALES_FACT):
+            counted = counted.limit(0)
+        changes, _ = side_by_side(
+            load.spark,
+            lambda: _restate_keys(load, counted, items, updates, policy),
+            lambda: _set_aside(load, orders, updates),
+        )
+        if (state.decided_at or load.periods(RESTOCK)) and not changes.isEmpty():
+            units = changes.selectExpr("date", "product_id", "new_qty - old_qty AS qty_sold")
+            run_ts = state.decided_at or datetime.combine(load.last_day(RESTOCK), time.min)
+            sales_fact.decide_anew(load, units if state.decided_at else None, run_ts, policy)
+    return changes
+
+
+def _restate_keys(load: Load, orders: DataFrame, items: DataFrame, updates: DataFrame, policy: Policy) -> DataFrame:
+    """Rebuild the keys of the orders that become or cease to be a sale. One that is left without a sale is deleted."""
+    earlier, usable, key = load.read(APPLIED_CHANGES), order_status.usable_updates(updates), list(SALES_FACT.key)
+    usable = usable.selectExpr(*order_status.CHANGE_COLUMNS, "CAST(changed_at AS date) AS day")
+    fresh = load.insert_new(APPLIED_CHANGES, usable.distinct())
+    flipped = order_status.flipped_orders(orders, earlier, fresh, policy.sale_statuses)
+    with materialized(items.join(flipped, "order_id").select(*key).dropna().distinct(), "restated-keys") as keys:
+        days = keys.select(distinct_days("date")).first()[0]
+        orders = orders.where(on_days("CAST(order_purchase_timestamp AS date)", days))
+        rebuilt = sales.daily_sales(sales_fact.with_applied_changes(load, orders), items, policy.sale_statuses)
+        before = load.read(TRACKED_FACT, days).join(keys, key, "left_semi")
+        rebuilt = rebuilt.join(keys, key, "left_semi").join(before.select(*key, "last_run"), key, "left")
+        after = load.stage(TRACKED_FACT, rebuilt).rows
+        changes, _ = side_by_side(
+            load.spark,
+            lambda: materialize(sales.fact_changes(before, after), "fact-changes"),
+            lambda: load.swap(TRACKED_FACT, keys, after),
+        )
+    return changes
+
+
+def _set_aside(load: Load, known_orders: DataFrame, updates: DataFrame) -> None:
+    load.insert_new(REJECTED_UPDATES, order_status.rejected_updates(known_orders, updates))
 
 
 def backfill_restock_history(
@@ -133,5 +170,6 @@ def backfill_restock_history(
 ) -> DataFrame:
     """Upsert each day's decisions as they would have looked on that day, and return the whole stored history."""
     with warehouse.mart.load() as load:
-        load.upsert(RESTOCK_HISTORY, restock.history(daily, first_day, last_day, policy), check_key=False)
+        days = load.stage(RESTOCK_HISTORY, restock.history(daily, first_day, last_day, policy))
+        load.upsert(RESTOCK_HISTORY, days.rows)
     return warehouse.mart.read(RESTOCK_HISTORY)

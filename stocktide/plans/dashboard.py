@@ -1,5 +1,7 @@
 """The dashboard's tables, from the recommendations that the mart already holds."""
 
+from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,6 +10,10 @@ from stocktide.errors import MissingOutput
 from stocktide.mart.tables import RESTOCK
 from stocktide.mart.warehouse import Warehouse
 from stocktide.operators import kpis
+from stocktide.operators.ingest import ITEMS_CSV, ORDERS_CSV, PRODUCTS_CSV, TRANSLATIONS_CSV, Dataset
+from stocktide.plans import ingest
+from stocktide.plans.hourly import run_hourly
+from stocktide.policy import DEFAULT_POLICY, Policy
 from stocktide.session import side_by_side
 
 
@@ -17,7 +23,7 @@ def store_dashboard(warehouse: Warehouse, catalog: DataFrame) -> dict[str, DataF
     One row per product is read and no order at all, so this is cheap enough to follow every run.
     """
     version = warehouse.mart.current()
-    if not version.days(RESTOCK):
+    if not version.periods(RESTOCK):
         raise MissingOutput(f"the mart holds no {RESTOCK.name}; load it first")
     decided = version.read_last_day(RESTOCK)
     reports = {
@@ -25,6 +31,23 @@ def store_dashboard(warehouse: Warehouse, catalog: DataFrame) -> dict[str, DataF
         "kpi_status_distribution": kpis.status_distribution(decided),
         "kpi_top_ten_restock": kpis.most_urgent(decided, catalog),
         "top_restock_per_category": kpis.most_urgent_per_category(decided, catalog),
+        "status_mix_per_category": kpis.status_mix_per_category(decided, catalog),
     }
     writes = (partial(warehouse.write_report, name, rows) for name, rows in reports.items())
     return dict(zip(reports, side_by_side(warehouse.spark, *writes)))
+
+
+def build_from_csv(
+    warehouse: Warehouse, lines_of: Callable[[Dataset], DataFrame], run_ts: datetime, policy: Policy = DEFAULT_POLICY
+) -> dict[str, DataFrame]:
+    """From the lines of the four raw datasets through catalogue and mart to the reports, as of the last sale."""
+
+    def sources() -> tuple[DataFrame, DataFrame]:
+        return ingest.bronze_sales(warehouse, lines_of(ORDERS_CSV), lines_of(ITEMS_CSV))
+
+    side_by_side(
+        warehouse.spark,
+        lambda: run_hourly(warehouse, sources, run_ts, policy, to_last_sale=True),
+        lambda: ingest.ingest_catalog(warehouse, lines_of(PRODUCTS_CSV), lines_of(TRANSLATIONS_CSV)),
+    )
+    return store_dashboard(warehouse, ingest.stored_catalog(warehouse))

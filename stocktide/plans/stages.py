@@ -1,24 +1,30 @@
-"""The four stages of the restock job. Each reads what the one before it stored, and can be run on its own."""
+"""The four stages of the restock job. Each reads what the one before it stored, and can be run on its own.
+
+With ``from_csv``, a stage reads the earlier stages' CSV exports instead, whoever wrote them.
+"""
 
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.errors import EmptySalesFact
+from stocktide.errors import EmptySalesFact, MissingOutput, OutOfTurn
 from stocktide.functions.numbers import MONEY
 from stocktide.functions.times import resolve_run_time
-from stocktide.mart.database import Database
-from stocktide.mart.store import Mart
+from stocktide.mart.store import Load, Mart
 from stocktide.mart.tables import INVENTORY, RESTOCK, RESTOCK_OUTPUT, SALES_FACT, Table
 from stocktide.mart.warehouse import Warehouse
 from stocktide.operators import inventory, kpis, restock, sales
 from stocktide.operators.catalog import with_category
+from stocktide.plans import sales_fact
+from stocktide.plans.sales_fact import FULL_RUNS, FactState
 from stocktide.policy import DEFAULT_POLICY, Policy
 from stocktide.session import side_by_side
 
+LAST_PURCHASE = Table("last_purchase", {"purchase_ts": "timestamp_ntz"})
 UNDATED_ORDERS = Table("orders_without_purchase_time", {"order_id": "string", "order_status": "string"})
 UNNAMED_ITEMS = Table("items_without_product", {"order_id": "string", "price": MONEY, "freight_value": MONEY})
 SALE_LINES = Table(
@@ -52,17 +58,28 @@ def _write_and_set_aside(
 def store_sales(
     warehouse: Warehouse, orders: DataFrame, items: DataFrame, policy: Policy = DEFAULT_POLICY, csv: bool = False
 ) -> DataFrame:
-    """Stage 1: overwrite the daily sales fact, and with ``csv`` its export by date and product."""
+    """Stage 1: overwrite the daily sales fact, and with ``csv`` its export by date and product.
+
+    Status changes that were applied to the mart hold here too. The last purchase is noted for jobs that take over.
+    """
+    orders = sales_fact.with_applied_changes(warehouse.mart.current(), orders)
     fact = sales.daily_sales(orders, items, policy.sale_statuses)
-    stored = _write_and_set_aside(warehouse, SALES_FACT, fact, orders, items)
+    last_purchase = sales.sale_orders(orders, policy.sale_statuses).selectExpr("max(purchase_ts) AS purchase_ts")
+    stored, _ = side_by_side(
+        warehouse.spark,
+        lambda: _write_and_set_aside(warehouse, SALES_FACT, fact, orders, items),
+        lambda: warehouse.write(LAST_PURCHASE, last_purchase),
+    )
     if csv:
         warehouse.export(SALES_FACT, SALES_FACT.key)
     return stored
 
 
-def store_inventory(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, csv: bool = False) -> DataFrame:
+def store_inventory(
+    warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, csv: bool = False, from_csv: bool = False
+) -> DataFrame:
     """Stage 2: overwrite the inventory snapshot, and with ``csv`` its export by product."""
-    stored = warehouse.write(INVENTORY, inventory.snapshot(warehouse.read(SALES_FACT), policy))
+    stored = warehouse.write(INVENTORY, inventory.snapshot(_reader(warehouse, from_csv)(SALES_FACT), policy))
     if csv:
         warehouse.export(INVENTORY, ["product_id"])
     return stored
@@ -74,54 +91,77 @@ def store_recommendation(
     policy: Policy = DEFAULT_POLICY,
     csv: bool = False,
     allow_empty: bool = False,
+    from_csv: bool = False,
+    to_last_sale: bool = False,
 ) -> DataFrame:
     """Stage 3: overwrite the recommendations, and with ``csv`` their export by urgency.
 
     An empty sales fact nearly always means a broken feed, so it raises ``EmptySalesFact`` unless ``allow_empty``.
+    With ``to_last_sale``, the demand window ends on the last sale date even if that is after the run.
     """
-    run_ts = resolve_run_time(run_ts)
-    fact = warehouse.read(SALES_FACT)
+    run_ts, read = resolve_run_time(run_ts), _reader(warehouse, from_csv)
+    fact = read(SALES_FACT)
     last_sale = fact.select(F.max("date")).first()[0]
     if last_sale is None and not allow_empty:
         raise EmptySalesFact(f"{SALES_FACT.name} is empty, so there is nothing to recommend; check the order feed")
-    recommended = restock.recommend(fact, warehouse.read(INVENTORY), run_ts, policy, last_sale)
+    recommended = restock.recommend(fact, read(INVENTORY), run_ts, policy, last_sale, to_last_sale)
     stored = warehouse.write(RESTOCK_OUTPUT, recommended)
     if csv:
         warehouse.export(RESTOCK_OUTPUT, kpis.by_urgency())
     return stored
 
 
-def stage_outputs(warehouse: Warehouse) -> dict[Table, DataFrame]:
+def _reader(warehouse: Warehouse, from_csv: bool) -> Callable[[Table], DataFrame]:
+    return warehouse.read_export if from_csv else warehouse.read
+
+
+def stage_outputs(warehouse: Warehouse, from_csv: bool = False) -> dict[Table, DataFrame]:
     """What the first three stages stored, by the mart table that it is meant for."""
     outputs = {SALES_FACT: SALES_FACT, INVENTORY: INVENTORY, RESTOCK: RESTOCK_OUTPUT}
-    return {table: warehouse.read(output) for table, output in outputs.items()}
+    return {table: _reader(warehouse, from_csv)(output) for table, output in outputs.items()}
 
 
-def upsert_all(
-    mart: Mart, batches: Mapping[Table, DataFrame], on_table: Callable[[Table], None] | None = None
+def _upsert_each(
+    load: Load, batches: Mapping[Table, DataFrame], on_table: Callable[[Table], None] | None = None
 ) -> dict[Table, int]:
-    """Upsert every batch into its table, all or none, and return the batches' sizes.
-
-    ``on_table`` is told of each table before it is written; an exception from it abandons the load.
-    """
-    with mart.load() as load:
+    def upsert(table: Table) -> int:
+        if on_table:
+            on_table(table)
+        return load.upsert(table, batches[table])
 
-        def upsert(table: Table) -> int:
-            if on_table:
-                on_table(table)
-            return load.upsert(table, batches[table]).row_count
+    return dict(zip(batches, side_by_side(load.spark, *(partial(upsert, table) for table in batches))))
 
-        return dict(zip(batches, side_by_side(mart.spark, *(partial(upsert, table) for table in batches))))
 
+def upsert_all(mart: Mart, batches: Mapping[Table, DataFrame]) -> dict[Table, int]:
+    """Upsert every stored batch into its table, all or none, and return the batches' sizes."""
+    with mart.load() as load:
+        return _upsert_each(load, batches)
 
-def load_mart(warehouse: Warehouse, on_table: Callable[[Table], None] | None = None) -> dict[Table, int]:
-    """Stage 4: upsert the three stage outputs into the mart, all or none, and return their sizes."""
-    return upsert_all(warehouse.mart, stage_outputs(warehouse), on_table)
 
+def load_mart(
+    warehouse: Warehouse, on_table: Callable[[Table], None] | None = None, from_csv: bool = False
+) -> dict[Table, int]:
+    """Stage 4: upsert the three stage outputs into the mart, all or none, and return their sizes.
 
-def load_database(warehouse: Warehouse, database: Database) -> None:
-    """Upsert the three stage outputs into a relational database, in one transaction."""
-    database.upsert_all(warehouse.spark, stage_outputs(warehouse))
+    ``on_table`` is told of each table before it is written; an exception from it abandons the load. Raises
+    ``OutOfTurn`` if the fact has been handed over to another kind of job.
+    """
+    outputs = stage_outputs(warehouse, from_csv)
+
+    def last_purchase() -> datetime | None:
+        with suppress(MissingOutput):
+            return None if from_csv else warehouse.read(LAST_PURCHASE).first()[0]
+
+    with warehouse.mart.load() as load:
+        state = FactState.of(load)
+        if state.keeper not in (None, FULL_RUNS):
+            raise OutOfTurn(f"the sales fact is kept by {state.keeper}; use another warehouse for {FULL_RUNS}")
+        sizes, through = side_by_side(load.spark, partial(_upsert_each, load, outputs, on_table), last_purchase)
+        # An upsert never deletes, so after a rebuild from fewer orders than an earlier one the fact is a mixture.
+        furthest = max(filter(None, (state.furthest, through)), default=None)
+        through = through if through == furthest else None
+        sales_fact.note(load, keeper=FULL_RUNS, through=through, furthest=furthest, decided_at=None)
+    return sizes
 
 
 def store_sale_lines(

@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.operators import restock, sales
 from stocktide.operators.catalog import categorize
-from stocktide.policy import DEFAULT_POLICY
 from stocktide.sources.scratch import materialize
 from stocktide.sources.shop import PRODUCTS, TRANSLATIONS, orders_and_items
 
 # The first run after the shop's history ends.
 RUN_TS = datetime(2018, 9, 1, 3)
 
-# A run at this time has a demand window that ends on the last sale date, whenever that is.
-AFTER_ALL_SALES = datetime(9999, 12, 31)
-
 
 def read_sold_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sold_items(*orders_and_items(spark, data_dir))
@@ -39,13 +35,8 @@ def stored_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(read_daily_units(spark, data_dir), "daily-units")
 
 
-def recent_units(spark: SparkSession, data_dir: str, days: int = DEFAULT_POLICY.rolling_days) -> DataFrame:
-    """The same for the queries that tell only the last ``days`` apart."""
-    return sales.recent_daily_units(*orders_and_items(spark, data_dir), days)
-
-
 def read_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return restock.decisions(recent_units(spark, data_dir))
+    return restock.decisions(stored_daily_units(spark, data_dir))
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +49,11 @@ MEASURES = """count(*) AS qty_sold, sum(price)::DECIMAL(18, 2) AS revenue,
     sum(freight_value)::DECIMAL(18, 2) AS freight_total"""
 
 
-def units_of(orders: str, items: str) -> str:
-    """SQL for one row per unit sold."""
+def units_of(orders: str, items: str, *further: str) -> str:
+    """SQL for one row per unit sold, with ``further`` columns of its order."""
     return f"""
     SELECT i.*, o.order_purchase_timestamp AS purchase_ts, o.order_purchase_timestamp::DATE AS date,
-        o.landed_at AS order_landed_at
+        {", ".join(["o.landed_at AS order_landed_at", *further])}
     FROM {items} i JOIN {orders} o ON o.order_id = i.order_id
     WHERE {IS_SALE} AND i.product_id IS NOT NULL AND o.order_purchase_timestamp IS NOT NULL"""
 
@@ -90,6 +81,13 @@ def totals_of(units: str) -> str:
     FROM {units} GROUP BY product_id"""
 
 
+def totals_per_step(units: str) -> str:
+    """SQL for ``totals_of`` within each ``step`` of ``units``."""
+    return f"""
+    SELECT step, product_id, count(*) AS total_units, count(*) FILTER (date > last_date - 30) AS window_units
+    FROM (SELECT *, max(date) OVER (PARTITION BY step) AS last_date FROM {units}) GROUP BY ALL"""
+
+
 def totals_at(run_ts: datetime | str) -> str:
     """SQL for each product's units in all and in the demand window of a run."""
     return f"""

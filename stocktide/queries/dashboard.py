@@ -7,12 +7,10 @@ from stocktide.queries.common import (
     WITH_SALES,
     decided,
     read_catalog,
-    read_daily_sales,
     read_daily_units,
     read_decisions,
     read_sold_items,
 )
-from stocktide.sources.scratch import materialize
 
 _BY_URGENCY = "ORDER BY recommended_order_qty DESC, demand DESC, product_id"
 
@@ -99,12 +97,12 @@ FROM decisions JOIN categories USING (product_id) WHERE recommended_order_qty >
 
 def purchase_orders_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendations as one draft order per seller, since buyers order from sellers and not by product."""
-    return kpis.purchase_orders(read_decisions(spark, data_dir), read_sold_items(spark, data_dir))
+    return kpis.purchase_orders(kpis.daily_prices(read_sold_items(spark, data_dir)))
 
 
 PURCHASE_ORDERS_BY_SELLER_SQL = f"""{WITH_SALES},
 latest AS (
-    SELECT product_id, seller_id, price FROM units WHERE seller_id IS NOT NULL AND price IS NOT NULL
+    SELECT product_id, seller_id, price FROM units WHERE seller_id IS NOT NULL AND price > 0
     QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY purchase_ts DESC, price DESC, seller_id DESC) = 1)
 SELECT seller_id, count(*) AS products, count(*) FILTER (current_stock = 0) AS sold_out_products,
     sum(recommended_order_qty)::BIGINT AS order_qty,
@@ -114,16 +112,17 @@ FROM decisions LEFT JOIN latest USING (product_id) WHERE recommended_order_qty >
 
 def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the sales that are lost before an order placed today arrives, and so where to expedite."""
-    return kpis.revenue_at_risk(materialize(read_daily_sales(spark, data_dir), "fact"), read_catalog(spark, data_dir))
+    return kpis.revenue_at_risk(kpis.daily_prices(read_sold_items(spark, data_dir)), read_catalog(spark, data_dir))
 
 
 REVENUE_AT_RISK_SQL = f"""{WITH_SALES},
 recent AS (
-    SELECT product_id, (100 * coalesce(sum(price), 0))::HUGEINT AS cents
+    SELECT product_id, (100 * coalesce(sum(price) FILTER (price > 0), 0))::HUGEINT AS cents,
+        greatest(count(*) FILTER (price > 0), 1) AS priced
     FROM units JOIN spans USING (product_id) WHERE date > last_day - 30 GROUP BY 1),
 short AS (
     SELECT *, ceil(7 * window_units / 30)::BIGINT - current_stock AS missing
     FROM decisions JOIN recent USING (product_id) JOIN categories USING (product_id))
 SELECT category, count(*) AS products, sum(missing)::BIGINT AS units_short,
-    (sum(cents * missing // window_units)::DECIMAL(30, 0) * 0.01)::DECIMAL(28, 2) AS revenue_at_risk
+    (sum(cents * missing // priced)::DECIMAL(30, 0) * 0.01)::DECIMAL(28, 2) AS revenue_at_risk
 FROM short WHERE missing > 0 GROUP BY 1"""

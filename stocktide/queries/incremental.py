@@ -77,7 +77,6 @@ WHERE order_purchase_timestamp > {_WATERMARK} AND order_purchase_timestamp <= TI
 def incremental_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sales fact after two runs that each take only the purchases after the watermark."""
     warehouse, sources = _warehouse_with_watermarks(spark, data_dir), orders_and_items(spark, data_dir)
-    incremental.start_sales_fact(warehouse, *sources)
     incremental.run_sales_increment(warehouse, *sources, _MID_AUGUST, run_no=1)
     return incremental.run_sales_increment(warehouse, *sources, _END_OF_AUGUST, run_no=2)
 

@@ -9,7 +9,6 @@ from stocktide.mart.warehouse import Warehouse
 from stocktide.operators import restock, what_if
 from stocktide.plans import stages
 from stocktide.plans.corrections import backfill_restock_history
-from stocktide.policy import DEFAULT_POLICY
 from stocktide.queries.common import (
     WITH_SALES,
     decided,
@@ -17,7 +16,6 @@ from stocktide.queries.common import (
     read_daily_sales,
     read_decisions,
     read_sold_units,
-    recent_units,
     stored_daily_units,
     totals_at,
     totals_of,
@@ -77,7 +75,7 @@ FROM ({decided(_AUGUST_TOTALS)})"""
 
 def restock_status_changes(spark: SparkSession, data_dir: str, days_back: int = 7) -> DataFrame:
     """The products whose stock status differs from a week earlier, so that buyers see only what changed."""
-    daily = recent_units(spark, data_dir, DEFAULT_POLICY.rolling_days + days_back)
+    daily = stored_daily_units(spark, data_dir)
     return restock.status_changes(daily, days_back=days_back)
 
 
@@ -127,7 +125,7 @@ GROUP BY ALL"""
 
 def restock_with_product_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decisions with each product's own starting stock, lead time and safety factor, where planners set them."""
-    return what_if.with_product_settings(recent_units(spark, data_dir), SETTINGS.read(spark, data_dir))
+    return what_if.with_product_settings(stored_daily_units(spark, data_dir), SETTINGS.read(spark, data_dir))
 
 
 RESTOCK_WITH_PRODUCT_SETTINGS_SQL = f"""{WITH_SALES},
@@ -152,7 +150,7 @@ FROM decisions GROUP BY ALL"""
 
 def restock_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Safety stock sized by each product's own swings in demand for 95% service, beside the flat safety factor's."""
-    return what_if.service_level_orders(recent_units(spark, data_dir))
+    return what_if.service_level_orders(stored_daily_units(spark, data_dir))
 
 
 RESTOCK_SERVICE_LEVEL_SQL = f"""{WITH_SALES},

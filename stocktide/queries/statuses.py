@@ -1,14 +1,14 @@
 """Order statuses that change after the export, and what that does to past sales."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stocktide.functions.rules import is_sale
 from stocktide.mart.tables import SALES_FACT
 from stocktide.mart.warehouse import Warehouse
 from stocktide.operators import order_status, restock, sales, what_if
 from stocktide.plans import corrections
-from stocktide.policy import DEFAULT_POLICY
 from stocktide.queries.common import MEASURES, WITH_SALES, decided, read_daily_sales, totals_of, units_of
-from stocktide.session import side_by_side
 from stocktide.sources.scratch import materialize
 from stocktide.sources.shop import ORDERS, UPDATES, orders_and_items
 
@@ -79,12 +79,9 @@ def restock_after_status_changes(spark: SparkSession, data_dir: str) -> DataFram
     """The restock decisions that turn out differently once later cancellations and approvals are counted."""
     orders, items = orders_and_items(spark, data_dir)
     winners = materialize(order_status.latest_updates(UPDATES.read(spark, data_dir)), "latest-updates")
-    current = order_status.with_current_status(orders, winners)
-
-    def decisions(orders: DataFrame) -> DataFrame:
-        return restock.decisions(sales.recent_daily_units(orders, items, DEFAULT_POLICY.rolling_days))
-
-    return what_if.changed_decisions(*side_by_side(spark, lambda: decisions(orders), lambda: decisions(current)))
+    current = order_status.with_current_status(orders.withColumn("was_sale", is_sale()), winners)
+    both = sales.daily_units_both_ways(current, items, F.col("was_sale"), is_sale())
+    return what_if.changed_decisions(*map(restock.decisions, both))
 
 
 RESTOCK_AFTER_STATUS_CHANGES_SQL = f"""{_WITH_RESTATED}

@@ -46,7 +46,8 @@ FROM (SELECT product_id, date + unnest(range(30))::INT AS window_end FROM units)
 def stream_stockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per product, raised when the items arriving in landing order use up its stock."""
     mart = Warehouse.temporary(spark).mart
-    return sales.raise_stockout_alerts(mart, ORDERS.read(spark, data_dir), arrivals(spark, ITEMS, data_dir))
+    items = arrivals(spark, ITEMS, data_dir, bytes_per_batch=None)
+    return sales.raise_stockout_alerts(mart, ORDERS.read(spark, data_dir), items)
 
 
 STREAM_STOCKOUT_ALERTS_SQL = f"""{WITH_SALES}
@@ -58,7 +59,7 @@ WHERE landed >= 100 GROUP BY 1"""
 def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item with its order from two streams in landing order, flagged if no order landed within a day."""
     mart = Warehouse.temporary(spark).mart
-    matching.match_items(mart, arrivals(spark, ORDERS, data_dir), arrivals(spark, ITEMS, data_dir))
+    matching.match_items(mart, *(arrivals(spark, each, data_dir, bytes_per_batch=None) for each in (ORDERS, ITEMS)))
     return matching.close_matching(mart)
 
 

@@ -17,6 +17,15 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide a hot key from it.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # An hour's orders can be too many to broadcast and still match few items. A Bloom filter of their ids, of 64 MB at
+    # most, then drops the other items before the shuffle.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "100t",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "50000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "50000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "536870912",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": "536870912",
+    # The first rows of each group are picked before the shuffle even if many are wanted, as for a large stock.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "2000000000",
     # Stages and micro-batches repeat the same plans, so their generated code is worth compiling only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

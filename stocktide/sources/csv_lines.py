@@ -1,16 +1,26 @@
 """Numbered data lines of raw CSV files, each with the header of its own file.
 
 Lines have ``file_name``, ``landed_at``, ``header`` (the column names), ``line_no`` (counting all physical lines
-from 1) and ``line``. The header is a file's first non-empty line; empty lines are skipped.
+from 1) and ``line``. The header is a file's first non-empty line; empty lines are skipped. A file that cannot be
+read to its end, such as a damaged archive, has just an empty line 0 without a header.
+
+Files have ``file_name``, ``landed_at`` and ``dataset``. Those from a table of drops also have their ``content``.
 """
 
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from urllib import parse
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.csv_fields import split_fields, split_lines, unquote
 from stocktide.sources.scratch import materialize
 
-_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,csv.gz}"}
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 def _file_columns() -> list[Column]:
@@ -44,22 +54,63 @@ def lines_of_drops(drops: DataFrame, dataset: str) -> DataFrame:
     return _data_lines(lines.withColumn("line_no", F.col("position").cast("bigint") + 1))
 
 
-def arriving_drops(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
-    """The CSV files that land in a folder, as a stream with a whole file in each row, for ``lines_of_drops``.
+def list_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+    """Every file under a folder, whatever its ending. Spark skips empty ones and names starting with ``_`` or a dot."""
+    files = spark.read.load(path, "binaryFile", _LISTING, recursiveFileLookup=True)
+    return files.select(*_file_columns(), F.lit(dataset).alias("dataset"))
+
 
-    This suits many small files; large exports are for ``lines_of_files``. Spark skips files of zero bytes.
-    """
-    files = spark.readStream.text(folder, wholetext=True, **_CSV_FILES)
-    return files.select(*_file_columns(), F.lit(dataset).alias("dataset"), F.col("value").alias("content"))
+def arriving_files(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    """``list_files`` as a stream."""
+    files = spark.readStream.load(folder, "binaryFile", _LISTING, recursiveFileLookup=True)
+    return files.select(*_file_columns(), F.lit(dataset).alias("dataset"))
+
+
+def lines_of(files: DataFrame, dataset: str) -> DataFrame:
+    """The data lines of a dataset's files, whether these are drops or only listed."""
+    if "content" in files.columns:
+        return lines_of_drops(files, dataset)
+    spark, names = files.sparkSession, [name for (name,) in files.select("file_name").collect()]
+    with _unless_a_file_is_unreadable():
+        return _read_in_blocks(spark, list(map(literal_path, names)))
+    broken = _unreadable(spark, names)
+    marks = files.where(F.col("file_name").isin(broken)).selectExpr("file_name", "landed_at", "NULL", "0L", "''")
+    return _read_in_blocks(spark, [literal_path(name) for name in names if name not in broken]).union(marks)
 
 
 def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
-    """The data lines of one CSV file, or of all ``*.csv`` files under a folder.
+    """The data lines of one CSV file, or of all that ``list_files`` finds. ``landed_at`` is a file's time in UTC."""
+    with _unless_a_file_is_unreadable():
+        return _read_in_blocks(spark, [path])
+    return lines_of(list_files(spark, path, "any"), "any")
+
+
+def literal_path(file_name: str) -> str:
+    """The path under which Spark reads just the file that it has named so, even if the name looks like a glob."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", parse.unquote(file_name))
+
+
+@contextmanager
+def _unless_a_file_is_unreadable() -> Iterator[None]:
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+
+
+def _unreadable(spark: SparkSession, names: Sequence[str]) -> set[str]:
+    """The files that cannot be read to their end, found by halving."""
+    with _unless_a_file_is_unreadable():
+        spark.read.text(list(map(literal_path, names))).count()
+        return set()
+    half = len(names) // 2
+    return _unreadable(spark, names[:half]) | _unreadable(spark, names[half:]) if half else set(names)
+
 
-    A large file is read in blocks by many tasks. Lines are numbered within their block and then shifted by the
-    line counts of the blocks before it. ``landed_at`` is the file's modification time in UTC.
-    """
-    text = spark.read.text(path, lineSep="\n", **_CSV_FILES)
+def _read_in_blocks(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """A large file is read by many tasks. Lines are numbered within their block and shifted by the blocks before."""
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     # Stored first, because another scan might cut the files into different blocks.
     lines = materialize(
         text.select(

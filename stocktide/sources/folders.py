@@ -1,6 +1,7 @@
 """Small control files on any file system that Spark can write to."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
@@ -22,19 +23,18 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, in order."""
-        return [entry.getPath().getName() for entry in self._fs.globStatus(self._child("*")) or []]
+    def paths(self, pattern: str = "*") -> list[str]:
+        """The paths of the entries whose names match the glob ``pattern``, in order."""
+        return [f"{self.path}/{entry.getPath().getName()}" for entry in self._fs.globStatus(self._child(pattern)) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches the glob ``pattern``."""
-        entries = self._fs.globStatus(self._child(pattern))
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+    def has(self, pattern: str) -> bool:
+        """Whether any entry's name matches the glob ``pattern``. A plain name is looked up without a listing."""
+        return bool(self._fs.globStatus(self._child(pattern)))
 
-    def require_data(self, extension: str) -> None:
-        """Raise ``MissingOutput`` unless the folder holds a data file with this extension."""
-        if self.last_name(f"[^_.]*.{extension}") is None:
-            raise MissingOutput(f"{self.path} holds no {extension} file; run the step that writes it first")
+    def require_data(self) -> None:
+        """Raise ``MissingOutput`` unless the folder holds something that Spark does not take for hidden."""
+        if not self.has("[^_.]*"):
+            raise MissingOutput(f"{self.path} holds no data file; run the step that writes it first")
 
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._child(name))) as stream:
@@ -75,13 +75,28 @@ class Journal:
         self._folder = Folder(spark, path)
 
     def latest(self) -> tuple[int, dict]:
-        """The last record and its number; ``(0, {})`` before the first."""
-        name = self._folder.last_name("[0-9]*.json")
-        if name is None:
-            return 0, {}
-        return int(name.removesuffix(".json")), json.loads(self._folder.read_text(name))
+        """The last record and its number; ``(0, {})`` before the first.
+
+        Numbers have no gaps, so the last is found by doubling and halving, without listing all that were ever written.
+        """
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, beyond // 2 + 1, key=self._lacks) - 1
+        return number, self.read(number)
+
+    def read(self, number: int) -> dict:
+        """Record ``number``; empty if there is none."""
+        return {} if self._lacks(number) else json.loads(self._folder.read_text(_record_name(number)))
 
     def write(self, number: int, record: dict) -> None:
         """Add record ``number``, or raise ``ConcurrentRun`` if another writer already did."""
-        if not self._folder.publish(f"{number:012d}.json", json.dumps(record)):
+        if not self._folder.publish(_record_name(number), json.dumps(record)):
             raise ConcurrentRun(f"another run wrote record {number} of {self._folder.path} first")
+
+    def _lacks(self, number: int) -> bool:
+        return not self._folder.has(_record_name(number))
+
+
+def _record_name(number: int) -> str:
+    return f"{number:012d}.json"

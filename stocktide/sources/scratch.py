@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -50,14 +50,32 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession, label))
 
 
+def scratch_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new folder in the shared one that lasts for a ``with`` block."""
+    return Folder(spark, _own_folder(shared_folder(spark))).child_for_block(label)
+
+
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like ``materialize``, but only for the ``with`` block, so that a stream that never ends piles nothing up."""
-    spark = rows.sparkSession
-    with Folder(spark, _own_folder(shared_folder(spark))).child_for_block(label) as folder:
+    with scratch_folder(rows.sparkSession, label) as folder:
         yield _write_and_read(rows, f"{folder}/rows")
 
 
+@contextmanager
+def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """``rows`` in sorted buckets of ``key`` for the ``with`` block, so that joins on it need not shuffle them."""
+    spark, name = rows.sparkSession, f"buckets_{uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with scratch_folder(spark, "buckets") as folder:
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(name, "parquet", path=f"{folder}/rows")
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

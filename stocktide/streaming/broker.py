@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from stocktide.mart.store import Load, Mart
 from stocktide.mart.tables import SALES_FACT, Table
-from stocktide.operators.sales import daily_sales
-from stocktide.plans.incremental import add_sales
+from stocktide.plans.sales_fact import add_sales
 from stocktide.policy import DEFAULT_POLICY, Policy
 from stocktide.session import side_by_side
 from stocktide.sources.scratch import materialized
-from stocktide.streaming.batches import apply_batches, rows_for_batch
+from stocktide.streaming.batches import join_batches
+from stocktide.streaming.sales import uncounted_sales
 
 _MESSAGE = "order_id string, order_status string, order_purchase_timestamp string, _corrupt_record string"
 
@@ -64,18 +64,17 @@ def keep_sales_fact_from_messages(
     mart: Mart, messages: DataFrame, items: DataFrame, policy: Policy = DEFAULT_POLICY, every: str | None = None
 ) -> DataFrame:
     """Add the orders in a stream of Kafka records to the sales fact, and keep unreadable records as dead letters."""
+    new_sales = uncounted_sales(mart, "order_messages", policy)
 
-    def add_orders(load: Load, orders: DataFrame) -> None:
-        add_sales(load, daily_sales(orders, rows_for_batch(load, items, orders), policy.sale_statuses))
-
-    def apply(load: Load, batch: DataFrame) -> None:
+    def apply(load: Load, batch: DataFrame, items: DataFrame) -> None:
         # Stored first, so that the broker is read once.
         with materialized(decode_orders(batch), "messages") as decoded:
             side_by_side(
                 load.spark,
-                lambda: add_orders(load, decoded.where("reason IS NULL")),
+                lambda: add_sales(load, new_sales(load, decoded.where("reason IS NULL"), items)),
                 lambda: load.append(DEAD_LETTERS, decoded.where("reason IS NOT NULL")),
             )
 
-    apply_batches(mart, "order_messages", messages, apply, every)
+    items = items.select("order_id", "product_id", "price", "freight_value")
+    join_batches(mart, "order_messages", messages, items, apply, every)
     return mart.read(SALES_FACT)

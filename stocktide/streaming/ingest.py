@@ -3,52 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.mart.store import Load, Mart
-from stocktide.mart.tables import Table
-from stocktide.operators.ingest import ORDERS_CSV, parse_lines
-from stocktide.plans.ingest import QUARANTINE_COLUMNS
-from stocktide.session import side_by_side
-from stocktide.sources.csv_lines import lines_of_drops
-from stocktide.sources.scratch import materialized
+from stocktide.mart.store import Mart
+from stocktide.operators.ingest import ORDERS_CSV
+from stocktide.plans.ingest import Inbox
 from stocktide.streaming.batches import apply_batches
 
-BRONZE_ORDERS = Table(
-    "bronze_orders",
-    {"file_name": "string", "line_no": "bigint", **ORDERS_CSV.columns, "day": "date"},
-    key=("file_name", "line_no"),
-    optional=("order_status",),
-    day="day",
-)
-QUARANTINE = Table("quarantine", {**QUARANTINE_COLUMNS, "day": "date"}, key=("file_name", "line_no"), day="day")
-LEDGER = Table(
-    "ingest_ledger",
-    {"file_name": "string", "accepted": "bigint", "rejected": "bigint", "day": "date"},
-    key=("file_name",),
-    day="day",
-)
+ORDER_INBOX = Inbox("orders", ORDERS_CSV)
 
 
-def ingest_order_files(mart: Mart, drops: DataFrame, every: str | None = None) -> DataFrame:
+def ingest_order_files(mart: Mart, files: DataFrame, every: str | None = None) -> DataFrame:
     """Append each new order file's lines to the bronze table or the quarantine, and return the ledger of files.
 
-    The three tables change in one load, so they always agree. A file name in the ledger is never ingested again.
+    ``files`` is a stream of drops, or ``csv_lines.arriving_files``.
     """
-    day, accepted = F.col("landed_at").cast("date").alias("day"), F.col("reason").isNull()
-
-    def apply(load: Load, batch: DataFrame) -> None:
-        files = batch.join(load.read(LEDGER), "file_name", "left_anti")
-        parsed = parse_lines(lines_of_drops(files, ORDERS_CSV.name), ORDERS_CSV)
-        with materialized(parsed.select("*", day), "parsed-lines") as lines:
-            counts = lines.groupBy("file_name").agg(
-                F.count_if(accepted).alias("accepted"), F.count_if(~accepted).alias("rejected")
-            )
-            entries = files.select("file_name", day).join(counts, "file_name", "left").fillna(0)
-            side_by_side(
-                load.spark,
-                lambda: load.append(BRONZE_ORDERS, lines.where(accepted)),
-                lambda: load.append(QUARANTINE, lines.where(~accepted)),
-                lambda: load.append(LEDGER, entries),
-            )
-
-    apply_batches(mart, "order_files", drops.where(F.col("dataset") == ORDERS_CSV.name), apply, every)
-    return mart.read(LEDGER).drop("day")
+    apply_batches(mart, "order_files", files.where(F.col("dataset") == ORDERS_CSV.name), ORDER_INBOX.take, every)
+    return mart.read(ORDER_INBOX.ledger).drop("day")

@@ -1,12 +1,11 @@
 """Matching a stream of order items with the stream of their orders."""
 
-from datetime import date
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.times import hours, seconds_between
+from stocktide.functions.times import distinct_days, hours, seconds_between
 from stocktide.mart.store import Load, Mart
 from stocktide.mart.tables import Table
 from stocktide.session import side_by_side
@@ -73,17 +72,12 @@ def close_matching(mart: Mart) -> DataFrame:
     return mart.read(ITEM_MATCHES).drop("day")
 
 
-def _day_number(day: str) -> int:
-    return date.fromisoformat(day).toordinal()
-
-
 def _settle(load: Load, within_hours: int) -> None:
     """Move the waiting items that are matched or past their deadline to the result."""
-    reach = ceil(within_hours / 24)
-    item_days = {_day_number(day) for day in load.days(WAITING_ITEMS)}
-    in_reach = {day + offset for day in item_days for offset in range(-reach, reach + 1)}
-    nearby = [day for day in load.days(LANDED_ORDERS) if _day_number(day) in in_reach]
-    paired = load.read(WAITING_ITEMS).join(load.read(LANDED_ORDERS, nearby).drop("day"), "order_id", "left")
+    waiting, reach = load.read(WAITING_ITEMS), ceil(within_hours / 24)
+    in_reach = waiting.select("day").distinct().selectExpr(f"explode(sequence(day - {reach}, day + {reach})) AS day")
+    nearby = in_reach.select(distinct_days("day")).first()[0]
+    paired = waiting.join(load.read(LANDED_ORDERS, nearby).drop("day"), "order_id", "left")
 
     orders_reached = load.read_last_day(LANDED_ORDERS).select(F.max("order_landed_at")).scalar()
     wait = seconds_between(F.col("landed_at"), F.col("order_landed_at"))

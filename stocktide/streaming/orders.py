@@ -1,7 +1,7 @@
 """Hourly order counts and latest order statuses from streams with repeated rows.
 
 Copies of a row are exact, so they fall on the same day. Ids that were seen are therefore kept by day, and a batch
-is checked against its own days only, however far apart the copies arrive.
+is checked against its own months only, however far apart the copies arrive.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from stocktide.mart.store import Load, Mart
 from stocktide.mart.tables import Table
 from stocktide.operators.order_status import CHANGE_COLUMNS, latest_change, usable_updates
 from stocktide.policy import DEFAULT_POLICY, Policy
-from stocktide.streaming.batches import apply_batches, rows_for_batch
+from stocktide.streaming.batches import apply_batches
 
 _COUNTS = ("on_time_orders", "on_time_sales", "late_orders")
 
@@ -78,12 +78,12 @@ def track_order_statuses(
 
     def apply(load: Load, batch: DataFrame) -> None:
         fresh = load.insert_new(SEEN_UPDATES, batch.distinct().withColumn("day", day))
-        stored = rows_for_batch(load, load.read(ORDER_STATUSES), fresh)
-        stored = stored.join(fresh.select("order_id").distinct(), "order_id", "left_semi")
+        stored = load.read(ORDER_STATUSES).join(fresh.select("order_id").distinct(), "order_id", "left_semi")
+        stored = load.stage(ORDER_STATUSES, stored).rows
         both = stored.unionByName(fresh.withColumn("updates", F.lit(1))).groupBy("order_id")
         merged = both.agg(latest_change().alias("latest"), F.sum("updates").alias("updates"))
         merged = merged.select("order_id", "latest.*", "updates").withColumn("day", day)
-        load.upsert(ORDER_STATUSES, merged, check_key=False)
+        load.swap(ORDER_STATUSES, stored, load.stage(ORDER_STATUSES, merged).rows)
 
     apply_batches(mart, "order_statuses", usable_updates(updates).select(*CHANGE_COLUMNS), apply, every)
     sale = is_sale(policy.sale_statuses).alias("is_sale")

@@ -49,7 +49,14 @@ SCHEMAS = {
         "overstock_threshold_days": pa.int32(),
     },
     "etl_metadata": {"job_name": TEXT, "last_watermark_ts": TIME, "updated_at": TIME},
-    "etl_runs": {"run_id": pa.int64(), "job_name": TEXT, "run_ts": TIME, "status": TEXT, "row_count": pa.int64()},
+    "etl_runs": {
+        "run_id": pa.int64(),
+        "job_name": TEXT,
+        "run_ts": TIME,
+        "status": TEXT,
+        "row_count": pa.int64(),
+        "notes": TEXT,
+    },
 }
 
 # The last two sort one way by code point and the other way in UTF-16.
@@ -129,6 +136,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
                 rng.choice(EDGES) + timedelta(minutes=rng.choice([0, 0, 20, 60, -60])),
                 rng.choice(["success", "success", "failed", "SUCCESS", "running", None]),
                 rng.choice([None, -1, 5, 70]),
+                [None, "", " padded ", "🧺" * 40_000][number % 4 if number < 8 else 0],
             )
             for number in range(200)
         ],

@@ -6,7 +6,7 @@ import pytest
 
 from stocktide.cli import JOBS, main, ready_made_queries
 from stocktide.mart.database import trial_database
-from stocktide.mart.tables import RESTOCK, RESTOCK_OUTPUT
+from stocktide.mart.tables import INVENTORY, RESTOCK, RESTOCK_OUTPUT, RUN_LOG, SALES_FACT, WATERMARKS
 from stocktide.plans.corrections import RESTOCK_HISTORY
 from stocktide.queries import dashboard
 from tests.compare import assert_matches_sql, rows_of
@@ -19,7 +19,16 @@ NEED_EARLIER_JOBS = {
     "dashboard",
     "unused-folders",
 }
-NEED_MORE_OPTIONS = {"backfill", "ingest-orders", "ingest-items", "ingest-catalog", "stream-broker-sales", "report"}
+NEED_MORE_OPTIONS = {
+    "backfill",
+    "dashboard-from-csv",
+    "ingest-orders",
+    "ingest-items",
+    "ingest-catalog",
+    "publish-runs",
+    "stream-broker-sales",
+    "report",
+}
 
 
 @pytest.fixture
@@ -36,7 +45,7 @@ def test_the_stages_run_one_by_one_with_their_parameters(spark, warehouse, run,
     assert run("backfill", "--first_day", "2018-06-01", "--last_day", "2018-06-02") == 0
     exported = warehouse.read_export(RESTOCK_OUTPUT).select("run_date", "starting_stock", "lead_time_days")
     assert rows_of(exported.distinct()) == [(datetime(2018, 6, 15, 0, 30), 25, 14)]
-    assert warehouse.mart.current().days(RESTOCK_HISTORY) == {"2018-06-01", "2018-06-02"}
+    assert {row.run_date.day for row in warehouse.mart.read(RESTOCK_HISTORY).collect()} == {1, 2}
     with trial_database(spark) as database:
         monkeypatch.setenv("STOCKTIDE_JDBC_URL", database.url)
         assert run("database-load") == 0
@@ -55,6 +64,46 @@ def test_the_hourly_job_feeds_the_database_and_the_dashboard(spark, warehouse, s
         assert_matches_sql(stored, getattr(dashboard, f"{name.upper()}_SQL"), small_shop)
 
 
+def test_incremental_runs_reach_the_database_with_watermark_and_run_log(spark, warehouse, run, monkeypatch):
+    with trial_database(spark) as database:
+        monkeypatch.setenv("STOCKTIDE_JDBC_URL", database.url)
+        for run_ts in ("2018-03-01 00:00:00", "2019-01-01 00:00:00"):
+            assert run("incremental-run", "--database", "--run_ts", run_ts) == 0
+        assert main(["publish-runs", "--warehouse", warehouse.root]) == 0
+        for table in (SALES_FACT, INVENTORY, RESTOCK, WATERMARKS):
+            assert rows_of(database.read(spark, table)) == rows_of(warehouse.mart.read(table))
+        assert [row.status for row in database.read(spark, RUN_LOG).collect()] == ["success"] * 2
+
+
+def test_the_dashboard_is_built_from_four_csv_files_and_later_from_the_stored_catalogue(spark, warehouse, tmp_path):
+    files = {
+        "orders": "order_id,order_status,order_purchase_timestamp\no1,shipped,2018-01-01 10:00:00\n",
+        "items": "order_id,product_id,price,freight_value\no1,b,1,1\n" + "o1,a,1.50,0.10\n" * 100,
+        "products": "product_id,product_category_name\na,old\na,casa\n",
+        "translations": "product_category_name,product_category_name_english\ncasa,home\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    for job in (["dashboard-from-csv", *(f"--{name}_csv={tmp_path / name}" for name in files)], ["dashboard"]):
+        assert main([*job, "--warehouse", warehouse.root]) == 0
+        mix = spark.read.parquet(f"{warehouse.root}/reports/status_mix_per_category")
+        assert rows_of(mix) == [("home", "LOW_STOCK", 1, 32), ("unknown", "OVERSTOCK", 1, 0)]
+
+
+def test_orders_and_items_in_growing_folders_pair_up_across_runs(warehouse, tmp_path):
+    headers = {"orders": "order_id,order_status,order_purchase_timestamp", "items": "order_id,product_id"}
+    arrivals = [{"orders": "o1,shipped,2018-01-01 10:00:00", "items": "o2,b"}]
+    arrivals += [{"orders": "o2,shipped,2018-01-02 10:00:00", "items": "o1,a"}, {}]
+    options = [f"--{name}_csv={tmp_path / name}" for name in headers]
+    for number, files in enumerate(arrivals):
+        for name, line in files.items():
+            (tmp_path / name).mkdir(exist_ok=True)
+            (tmp_path / name / f"{number}.csv").write_text(f"{headers[name]}\n{line}\n")
+        assert main(["landed-files-run", "--warehouse", warehouse.root, *options]) == 0
+    sold = warehouse.mart.read(SALES_FACT).select("date", "product_id", "qty_sold")
+    assert rows_of(sold) == [(date(2018, 1, 1), "a", 1), (date(2018, 1, 2), "b", 1)]
+
+
 def test_the_hourly_job_runs_from_two_csv_files(warehouse, tmp_path):
     orders, items = tmp_path / "orders.csv", tmp_path / "items.csv"
     orders.write_text("order_id,customer_id,order_status,order_purchase_timestamp\no1,c1,paid,2018-01-01 10:00:00\n")

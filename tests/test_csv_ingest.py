@@ -15,9 +15,9 @@ from stocktide.functions.csv_fields import split_fields, unquote
 from stocktide.operators.ingest import ITEMS_CSV, ORDERS_CSV, PRODUCTS_CSV, TRANSLATIONS_CSV
 from stocktide.plans.ingest import ingest, ingest_catalog
 from stocktide.queries.ingest import INGEST_CATALOG_CSV_SQL
-from stocktide.sources.csv_lines import arriving_drops, lines_of_drops, lines_of_files
+from stocktide.sources.csv_lines import arriving_files, lines_of_drops, lines_of_files
 from stocktide.sources.shop import CSV_DROPS
-from stocktide.streaming.ingest import BRONZE_ORDERS, ingest_order_files
+from stocktide.streaming.ingest import ORDER_INBOX, ingest_order_files
 from tests.compare import assert_matches_sql, rows_of
 from tests.shops import frame
 
@@ -87,6 +87,19 @@ def test_a_single_compressed_file_is_read(spark, tmp_path):
     assert rows_of(lines_of_files(spark, str(file)).select("header", "line_no", "line")) == [(["order_id"], 3, "o1")]
 
 
+def test_every_file_of_a_folder_is_read_or_quarantined_by_name(spark, warehouse, tmp_path):
+    inbox, content = tmp_path / "inbox", b"order_id,order_purchase_timestamp\no1,2018-01-01 10:00:00\n"
+    inbox.mkdir()
+    damaged = {"cut[1].csv.gz": gzip.compress(content * 5000)[:-40], "plain.csv.gz": content}
+    for name, data in {"a.csv": content, "B.CSV": content, "c.txt": content, **damaged}.items():
+        (inbox / name).write_bytes(data)
+    bronze, quarantine = map(with_relative_names, ingest(warehouse, lines_of_files(spark, str(inbox)), ORDERS_CSV))
+    assert rows_of(bronze.select("file_name")) == [("inbox/B.CSV",), ("inbox/a.csv",), ("inbox/c.txt",)]
+    assert rows_of(quarantine.select(F.url_decode("file_name"), "line_no", "reason")) == [
+        (f"inbox/{name}", 0, "unreadable_file") for name in damaged
+    ]
+
+
 def test_files_that_land_in_a_folder_are_ingested_once_each(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -96,6 +109,6 @@ def test_files_that_land_in_a_folder_are_ingested_once_each(spark, warehouse, tm
     }
     for name, content in files.items():
         (inbox / name).write_bytes(content.encode())
-        ledger = ingest_order_files(warehouse.mart, arriving_drops(spark, str(inbox), ORDERS_CSV.name))
+        ledger = ingest_order_files(warehouse.mart, arriving_files(spark, str(inbox), ORDERS_CSV.name))
     assert rows_of(with_relative_names(ledger)) == [("inbox/monday.csv", 1, 1), ("inbox/tuesday.csv", 1, 0)]
-    assert rows_of(warehouse.mart.read(BRONZE_ORDERS).select("order_id")) == [("o1",), ("o3",)]
+    assert rows_of(warehouse.mart.read(ORDER_INBOX.bronze).select("order_id")) == [("o1",), ("o3",)]

@@ -1,5 +1,6 @@
 import csv
-from datetime import datetime, timedelta
+import time
+from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -91,6 +92,30 @@ def test_a_run_whose_lease_ran_out_is_recorded_as_failed_and_cannot_go_on(wareho
     assert [run.status for run in attempts(warehouse)] == ["failed", "success"]
 
 
+def test_a_long_stage_keeps_its_lease_by_heartbeat(warehouse, sources):
+    with exclusive_run(warehouse, "slow_job", RUN_TS, lease=timedelta(seconds=3)):
+        time.sleep(4)
+        with pytest.raises(ConcurrentRun, match="slow_job"):
+            run_hourly(warehouse, sources, RUN_TS)
+
+
+def test_a_killed_run_can_be_resumed_once_its_heartbeat_has_stopped(warehouse, sources):
+    stages.store_sales(warehouse, *sources())
+    Run(warehouse, "restock_hourly", RUN_TS, lease=timedelta(seconds=1), resume=False).finish_stage("sales")
+    time.sleep(1)
+    assert run_hourly(warehouse, partial(pytest.fail, "the sources were read again"), RUN_TS, resume=True).count() > 0
+    assert [run.status for run in attempts(warehouse)] == ["failed", "success"]
+
+
+def test_a_stage_starts_from_csv_files_that_others_wrote_with_their_own_headers(warehouse):
+    folder, extras = Path(warehouse.export_path(SALES_FACT.name)), "x," * 30
+    folder.mkdir(parents=True)
+    (folder / "ours.csv").write_text('date,product_id,qty_sold,revenue,freight_total\n2018-01-01,"a\n""b",2,3.50,\n')
+    (folder / "their [1] 5%.TXT").write_text(f'\ufeffqty_sold,{extras}product_id,date\r\n7,{extras}"",2018-01-02\r\n')
+    stock = stages.store_inventory(warehouse, from_csv=True).select("run_date", "product_id", "current_stock")
+    assert rows_of(stock) == [(date(2018, 1, 2), "", 93), (date(2018, 1, 2), 'a\n"b', 98)]
+
+
 def test_a_folder_without_a_data_file_is_an_error(warehouse):
     for path in (warehouse.output_path(SALES_FACT.name), warehouse.export_path(SALES_FACT.name)):
         Path(path).mkdir(parents=True)

@@ -1,3 +1,4 @@
+import re
 from datetime import date, datetime
 
 import pytest
@@ -13,6 +14,7 @@ from stocktide.plans.stages import upsert_all
 from stocktide.queries.statuses import ORDERS_CURRENT_STATUS_SQL
 from stocktide.sources.shop import JOB_RUNS, UPDATES, orders_and_items
 from tests.compare import assert_matches_sql, rows_of
+from tests.shops import frame
 
 MORNING, EVENING, END = datetime(2018, 6, 15, 13), datetime(2018, 6, 15, 23), datetime(2018, 9, 1)
 
@@ -22,9 +24,9 @@ def sources(spark, odd_shop):
     return orders_and_items(spark, odd_shop)
 
 
-def full_build(sources, through):
+def full_build(sources, through, after=INITIAL_WATERMARK):
     orders, items = sources
-    return sales.daily_sales(sales.purchased_between(orders, INITIAL_WATERMARK, through), items)
+    return sales.daily_sales(sales.purchased_between(orders, after, through), items)
 
 
 def watermark(warehouse):
@@ -34,7 +36,7 @@ def watermark(warehouse):
 def test_increments_that_split_a_day_repeat_or_go_back_equal_one_full_build(warehouse, sources):
     for run_ts in (MORNING, EVENING, EVENING, MORNING):
         fact = incremental.run_sales_increment(warehouse, *sources, run_ts)
-    assert rows_of(fact.drop("last_run")) == rows_of(full_build(sources, EVENING))
+    assert rows_of(fact.drop("last_run")) == rows_of(full_build(sources, EVENING, after=None))
     assert watermark(warehouse) == EVENING
     assert [run.row_count > 0 for run in run_log(warehouse).orderBy("run_id").collect()] == [True, True, False, False]
 
@@ -42,7 +44,7 @@ def test_increments_that_split_a_day_repeat_or_go_back_equal_one_full_build(ware
 def test_a_stopped_increment_moves_nothing_and_its_repeat_counts_once(warehouse, sources, monkeypatch):
     incremental.run_restock_increment(warehouse, *sources, MORNING)
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-        broken.setattr(restock, "recommend", lambda *_: 1 / 0)
+        broken.setattr(restock, "recommend", lambda *_, **__: 1 / 0)
         incremental.run_restock_increment(warehouse, *sources, END)
     assert watermark(warehouse) == MORNING
     assert rows_of(warehouse.mart.read(SALES_FACT)) == rows_of(full_build(sources, MORNING))
@@ -61,6 +63,27 @@ def test_adding_to_a_fact_that_has_no_watermark_is_refused(warehouse, sources):
         incremental.run_restock_increment(warehouse, *sources, END)
 
 
+def test_a_later_run_reads_only_open_and_newly_landed_items(warehouse, sources, settings, capsys):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    orders, items = sources
+    incremental.run_sales_increment(warehouse, orders, sales.landed_by(items, MORNING), MORNING)
+    with warehouse.mart.load() as load:
+        uncounted = incremental.uncounted_items(load, items)
+    uncounted.explain()
+    (scan,) = (line for line in capsys.readouterr().out.splitlines() if "order_items.parquet" in line)
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(landed_at", scan)
+    assert uncounted.count() < items.count()
+
+
+def test_an_item_that_turns_up_with_an_old_landing_time_is_still_counted(spark, warehouse):
+    orders = frame(spark, "shop_orders", [("o", "shipped", EVENING, MORNING)])
+    landings = [MORNING, datetime(2018, 1, 1), EVENING]
+    items = [("o", number, "a", "s", 1, 1, time) for number, time in enumerate(landings)]
+    incremental.run_sales_increment(warehouse, orders, frame(spark, "order_items", items[:1]), MORNING)
+    fact = incremental.run_sales_increment(warehouse, orders, frame(spark, "order_items", items), END)
+    assert fact.first().qty_sold == 3
+
+
 def test_a_long_enough_lookback_picks_up_every_late_row_and_a_repeat_changes_nothing(warehouse, sources):
     for run_ts in (MORNING, END, END):
         fact = incremental.run_sales_lookback(warehouse, *sources, run_ts, lookback_days=90)
@@ -84,7 +107,8 @@ def test_the_status_feed_may_come_in_pieces_in_any_order_and_twice(spark, wareho
     for piece in (is_newer, ~is_newer, ~is_newer):
         current = corrections.apply_status_feed(warehouse, sources[0], updates.where(piece))
     assert_matches_sql(current, ORDERS_CURRENT_STATUS_SQL, odd_shop)
-    rejected = warehouse.read(corrections.REJECTED_UPDATES)
+    rejected = warehouse.mart.read(corrections.REJECTED_UPDATES)
+    assert rows_of(rejected) == rows_of(order_status.rejected_updates(sources[0], updates).select(*rejected.columns))
     assert {row.reason for row in rejected.collect()} == {"unusable", "unknown_order"}
 
 

@@ -1,3 +1,4 @@
+import re
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -6,9 +7,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stocktide.errors import ConcurrentRun, ConstraintViolation
-from stocktide.mart import store
 from stocktide.mart.tables import Table
 from stocktide.plans.stages import upsert_all
+from stocktide.sources.folders import Journal
 from tests.compare import rows_of
 from tests.shops import daily_frame
 
@@ -37,12 +38,33 @@ def test_an_upsert_replaces_inserts_keeps_and_can_be_repeated(spark, mart):
         assert rows_of(mart.read(UNITS)) == [(MON, "a", 1), (TUE, "a", 2), (TUE, "b", 30), (WED, "c", 40)]
 
 
-def test_an_upsert_writes_only_the_days_that_it_touches(spark, mart):
+def test_an_upsert_writes_only_the_months_that_it_changes_and_a_rerun_nothing(spark, mart):
+    march = date(2018, 3, 1)
+    upsert_all(mart, {UNITS: daily_frame(spark, [(march, "a", 4), (march, "b", 5)])})
     before = mart.current()
-    upsert_all(mart, {UNITS: daily_frame(spark, [(TUE, "b", 30)])})
+    upsert_all(mart, {UNITS: daily_frame(spark, [*STORED, (march, "b", 50)])})
     written = spark.read.parquet(*(mart.current().folders() - before.folders()))
-    assert rows_of(written) == [(TUE, "a", 2), (TUE, "b", 30)]
-    assert rows_of(before.read(UNITS)) == STORED
+    assert rows_of(written) == [(march, "a", 4), (march, "b", 50)]
+    assert rows_of(before.read(UNITS)) == [*STORED, (march, "a", 4), (march, "b", 5)]
+    files = set(Path(mart.root).rglob("*"))
+    upsert_all(mart, {UNITS: daily_frame(spark, [*STORED, (march, "b", 50)])})
+    assert set(Path(mart.root).rglob("*")) == files
+
+
+def test_a_day_is_read_from_its_month_alone_and_lies_in_few_files(spark, warehouse, settings, capsys):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.maxMetadataStringLength": "1000"})
+    rows = [(MON + timedelta(offset), str(product), 1) for offset in range(90) for product in range(50)]
+    upsert_all(warehouse.mart, {UNITS: daily_frame(spark, rows)})
+    one_day = warehouse.mart.current().read(UNITS, ["2018-02-14"])
+    one_day.explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*period#\d+ = 2018-02-01", capsys.readouterr().out)
+    assert one_day.count() == 50
+    assert one_day.select(F.input_file_name()).distinct().count() <= 2
+
+
+def test_a_repeated_key_is_refused_even_if_it_would_change_nothing(spark, mart):
+    with pytest.raises(ConstraintViolation, match="1 nulls in qty_sold; 1 repeated keys"):
+        upsert_all(mart, {UNITS: daily_frame(spark, [STORED[0], STORED[0], (TUE, "a", None)])})
 
 
 def test_an_empty_batch_publishes_nothing(spark, mart):
@@ -70,7 +92,7 @@ def test_one_faulty_batch_leaves_every_table_untouched(spark, mart, faulty, rule
     with pytest.raises(ConstraintViolation, match=f"other: {rule}"):
         upsert_all(mart, {UNITS: daily_frame(spark, [(MON, "a", 99)]), OTHER: daily_frame(spark, faulty)})
     assert (rows_of(mart.read(UNITS)), rows_of(mart.read(OTHER))) == (STORED, [])
-    assert [Path(folder).parent.name for folder in mart.unused_folders()] == ["other", "units", "units"]
+    assert [Path(folder).parent.name for folder in mart.unused_folders()] == ["other", "units"]
 
 
 def test_of_two_overlapping_loads_the_later_one_is_refused(spark, mart):
@@ -107,16 +129,23 @@ def test_insert_new_keeps_stored_rows_and_returns_only_the_new_ones(spark, mart)
 
 def test_replacing_days_deletes_the_keys_that_are_gone(spark, mart):
     with mart.load() as load:
-        load.replace(UNITS, daily_frame(spark, [(WED, "c", 4)]), [TUE.isoformat()])
+        load.replace(UNITS, daily_frame(spark, [(WED, "c", 4)]), since=TUE)
     assert rows_of(mart.read(UNITS)) == [(MON, "a", 1), (WED, "c", 4)]
 
 
-def test_many_small_loads_are_merged_into_few_folders(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PARTS", 4)
+def test_increments_leave_one_folder_for_each_month(spark, warehouse):
     days = [MON + timedelta(offset) for offset in range(7)]
     for today, tomorrow in zip(days, days[1:]):
         with warehouse.mart.load() as load:
             increment = daily_frame(spark, [(today, "a", 1), (tomorrow, "a", 10)])
             load.accumulate(UNITS, increment, {"qty_sold": F.sum("qty_sold")})
-        assert len(warehouse.mart.current().folders()) <= 4
+        assert len(warehouse.mart.current().folders()) == 1
     assert rows_of(warehouse.mart.read(UNITS)) == [(day, "a", units) for day, units in zip(days, [1, *[11] * 5, 10])]
+
+
+def test_a_journal_finds_its_last_record_at_any_length(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    assert journal.latest() == (0, {})
+    for number in range(1, 19):
+        journal.write(number, {"said": number})
+        assert journal.latest() == (number, {"said": number})

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from stocktide.cli import ready_made_queries
 from stocktide.errors import StocktideError
 from stocktide.operators import baskets, catalog, order_status, quality, sales
-from stocktide.operators.sieve import likely_matches
-from stocktide.sources.scratch import materialize, materialized, shared_folder
-from stocktide.sources.shop import ITEMS, ORDERS, PRODUCTS, SCENARIOS, SETTINGS, TRANSLATIONS, orders_and_items
+from stocktide.sources.scratch import bucketed, materialize, materialized, shared_folder
+from stocktide.sources.shop import ITEMS, ORDERS, PRODUCTS, SCENARIOS, SETTINGS, TRANSLATIONS, UPDATES, orders_and_items
 from tests.compare import rows_of
 
 QUERIES = ready_made_queries()
@@ -32,7 +31,9 @@ ONE_PASS_QUERIES = [
     "kpi_status_distribution",
     "kpi_top_ten_restock",
     "low_stock_episodes",
+    "purchase_orders_by_seller",
     "reorder_policy_backtest",
+    "restock_after_status_changes",
     "restock_scenario_sweep",
     "restock_service_level",
     "restock_status_changes",
@@ -95,7 +96,7 @@ def skew_counts_early(settings):
 @pytest.fixture(scope="module")
 def shop_with_a_hot_order(spark, small_shop, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("hot-order"))
-    for source in (ORDERS, PRODUCTS, TRANSLATIONS, SCENARIOS, SETTINGS):
+    for source in (ORDERS, PRODUCTS, TRANSLATIONS, SCENARIOS, SETTINGS, UPDATES):
         shutil.copyfile(source.path(small_shop), source.path(folder))
     orders, items = orders_and_items(spark, small_shop)
     hot = {"order_id": F.lit(sales.sale_orders(orders).first().order_id), "order_item_id": F.expr("int(rand(1) * 1e9)")}
@@ -109,7 +110,7 @@ def shop_with_a_hot_order(spark, small_shop, tmp_path_factory):
 def test_orders_and_items_are_joined_once_with_a_hot_order_split(plans_of, shop_with_a_hot_order, name):
     plan = plans_of(name, shop_with_a_hot_order)
     assert (plan.count("shop_orders.parquet"), plan.count("order_items.parquet")) == (1, 1)
-    assert re.findall(r"Join(\(skew=true\))? \[order_id", plan) == ["(skew=true)"]
+    assert re.findall(r"Join(\(skew=true\))? \[order_id#\d+\], \[order_id", plan) == ["(skew=true)"]
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
@@ -164,12 +165,19 @@ def test_an_order_of_very_many_products_is_split_when_baskets_are_built(lopsided
     assert "skew=true" in executed_plan(entries)
 
 
-@pytest.mark.parametrize(("max_words", "most_passed"), [(2**22, 1_010), (200, 4_000), (1, 200_000)])
-def test_the_sieve_passes_every_match_and_few_others(spark, max_words, most_passed):
-    rows = spark.range(200_000).selectExpr("string(id) AS order_id", "id < 1000 AS wanted")
-    passed = likely_matches(rows, rows.where("wanted"), "order_id", max_words)
-    wanted, everything = passed.select(F.count_if("wanted"), F.count("*")).first()
-    assert wanted == 1_000 <= everything <= most_passed
+def test_a_window_of_orders_filters_a_large_table_of_items_before_the_shuffle(spark, small_shop, settings):
+    settings({"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"})
+    orders, items = orders_and_items(spark, small_shop)
+    window = sales.purchased_between(orders, datetime(2018, 8, 1), datetime(2018, 8, 2))
+    assert "might_contain" in executed_plan(sales.daily_sales(window, items))
+
+
+def test_a_bucketed_table_joins_without_a_shuffle_of_its_own(spark, small_shop):
+    orders, items = orders_and_items(spark, small_shop)
+    with bucketed(items, "order_id") as buckets:
+        shuffles = [executed_plan(sales.daily_sales(orders, side)).count("Exchange hash") for side in (items, buckets)]
+    assert shuffles[1] == shuffles[0] - 1
+    assert not spark.catalog.listTables(pattern="buckets_*")
 
 
 def test_the_category_lookup_of_a_hot_product_is_split_over_tasks(spark, lopsided):

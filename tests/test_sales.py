@@ -66,13 +66,12 @@ def test_copies_multiply_the_fact_but_only_the_surplus_of_its_deduplicated_form(
     assert rows_of(sales.deduplicated_daily_sales(*copies)) == [(*row, 5 * row[2]) for row in once]
 
 
-@pytest.mark.parametrize(("days_ahead", "rows"), [(0, 38), (7, 31), (8, 90), (500, 90)])
-def test_old_days_are_folded_only_if_that_leaves_the_window_whole(spark, days_ahead, rows):
+def test_a_later_order_without_items_does_not_move_the_demand_window(spark):
     last_sale = datetime(2018, 6, 1)
     sold = [(f"o{age}", "shipped", last_sale - timedelta(age)) for age in range(90)]
-    orders = frame(spark, "shop_orders", [*sold, ("without items", "shipped", last_sale + timedelta(days_ahead))])
-    recent = sales.recent_daily_units(orders, frame(spark, "order_items", [(row[0], 1, "A") for row in sold]), 30)
-    assert (recent.count(), rows_of(restock.positions(recent))) == (rows, [("A", 90, 30)])
+    orders = frame(spark, "shop_orders", [*sold, ("without items", "shipped", last_sale + timedelta(500))])
+    daily = sales.daily_units(orders, frame(spark, "order_items", [(row[0], 1, "A") for row in sold]))
+    assert rows_of(restock.positions(daily)) == [("A", 90, 30)]
 
 
 def test_a_window_excludes_its_start_and_includes_its_end(orders):
