@@ -9,6 +9,7 @@ others. Vectors then meet by filter, and every pair that meets is verified.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.llm.hashing import mix
-from stocktide.llm.steps import Steps, salted_join, stored
+from stocktide.llm.steps import Steps, partitions, salted_join, stored
 from stocktide.llm.vectors import as_binary, as_matrix, digested, unit_rows
 from stocktide.operators.components import connected_components
 
@@ -67,7 +68,7 @@ class CapFilters:
         return pa.ListArray.from_arrays(bounds, filters[np.argsort(rows, kind="stable")].view(np.int64))
 
     def word_lists(self, code: int) -> list[np.ndarray]:
-        """A code's lists, with a word per row. Lists span orthogonal subspaces, and one word of each sum to length 1."""
+        """A code's lists, with a word per row. They span orthogonal subspaces; one word of each makes length 1."""
         random = np.random.default_rng([self.seed, code + 1])
         rotation = np.linalg.qr(random.normal(size=(self.dimensions, self.dimensions)))[0]
         lists = [random.normal(size=(self.words, len(axes))) @ axes for axes in np.array_split(rotation, self.lists)]
@@ -145,7 +146,8 @@ def _decoded(nodes: DataFrame, filters: CapFilters) -> DataFrame:
             columns = {"unit": as_binary(units), "filters": filters.passed_by(units)}
             yield pa.record_batch({"node": batch["node"], "copies": batch["copies"], **columns})
 
-    spread = nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "node")
+    # Decoding costs far more than its rows weigh, so the planner must not merge these partitions by size.
+    spread = nodes.repartition(partitions(nodes), "node")
     return spread.mapInArrow(decode, "node long, copies long, unit binary, filters array<long>")
 
 
@@ -168,8 +170,8 @@ def _verified(tiles: DataFrame, dimensions: int, threshold: float) -> DataFrame:
             vectors, bounds, found = batch["vectors"].values, batch["vectors"].offsets.to_numpy(), []
             units = as_matrix(vectors.field("unit"), dimensions, np.float64)
             nodes, copies, strips = (vectors.field(name).to_numpy() for name in ("node", "copies", "strip"))
-            for at, (number, low, high) in enumerate(zip(*(batch[name].to_numpy() for name in ("filter", "low", "high")))):
-                rows = slice(bounds[at], bounds[at + 1])
+            tile_keys = zip(*(batch[name].to_numpy() for name in ("filter", "low", "high")))
+            for (number, low, high), rows in zip(tile_keys, starmap(slice, pairwise(bounds))):
                 near = np.triu(units[rows] @ units[rows].T >= threshold, 1)
                 if near.any():
                     near |= near.T

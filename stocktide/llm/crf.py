@@ -57,7 +57,8 @@ class Crf:
         columns = {feature: at for at, feature in enumerate(sorted({BEYOND}.union(*text.features)))}
         model = cls(columns, np.zeros((len(OFFSETS), len(columns), n_labels)), np.zeros((n_labels, n_labels)))
         indicators, neighbours = text.indicators(columns), text.neighbours()
-        closed, seen_moves = np.insert(labels, np.cumsum(text.lengths[text.lengths > 0]), 0), np.zeros_like(model.transitions)
+        closed = np.insert(labels, np.cumsum(text.lengths[text.lengths > 0]), 0)
+        seen_moves = np.zeros_like(model.transitions)
         np.add.at(seen_moves, (np.roll(closed, 1), closed), 1)
         optimisers = _Adam(model.weights), _Adam(model.transitions)
         for _ in range(iterations):
@@ -70,7 +71,8 @@ class Crf:
 
     def tag(self, text: Sequences) -> np.ndarray:
         """Each token's label on the best path through its sequence."""
-        return best_paths(self._scores(text.indicators(self.columns), text.neighbours()), text.lengths, self.transitions)
+        scores = self._scores(text.indicators(self.columns), text.neighbours())
+        return best_paths(scores, text.lengths, self.transitions)
 
     def _scores(self, indicators: np.ndarray, neighbours: Sequence[np.ndarray]) -> np.ndarray:
         scores = np.zeros((len(neighbours[0]), len(self.transitions)))
@@ -100,7 +102,7 @@ def best_paths(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray)
 
 
 def expectations(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By the forward-backward algorithm: each token's label probabilities, and the expected count of each transition."""
+    """Each token's label probabilities and each transition's expected count, by the forward-backward algorithm."""
     steps, factors, moves = _steps(lengths), np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(transitions)
     before, forward = np.zeros_like(factors), np.empty_like(factors)
     before[:, 0] = 1

@@ -82,8 +82,8 @@ def _hop(beams: DataFrame, index: DataFrame, parts: int, dimensions: int, beam:
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = None
         for batch in batches:
-            finds = []
-            for content, *visitor in zip(*map(batch.column, ("content", "query", "unit", "wanted", "floor", "starting"))):
+            columns, finds = map(batch.column, ("content", "query", "unit", "wanted", "floor", "starting")), []
+            for content, *visitor in zip(*columns):
                 if content.is_valid:
                     part = _Part(content.values, dimensions)
                 elif part:

@@ -223,7 +223,7 @@ def _ordered_sets(docs: DataFrame, width: int, threshold: Fraction, sizes: TaskS
 
 
 class _ShingleSets:
-    """A block's distinct shingles as sorted ``keys``, and its sets as pairs of ``documents`` and ``places`` in these."""
+    """A block's distinct shingles as sorted ``keys``, and its sets as pairs of ``documents`` and key ``places``."""
 
     def __init__(self, block: Block, width: int):
         shingles = np.where(block.counts > 0, np.maximum(block.counts - width + 1, 1), 0)

@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -108,14 +109,15 @@ class PiiFinder:
         labels, spans = self.crf.tag(_shapes(words)), [[] for _ in range(len(texts))]
         tagged = np.flatnonzero(labels)
         in_text = np.searchsorted(np.cumsum(words.counts), tagged, "right")
-        for number, its_words in groupby(zip(in_text.tolist(), tagged.tolist()), key=lambda pair: pair[0]):
+        goes_on = (np.diff(tagged) == 1) & (np.diff(labels[tagged]) == 0) & (np.diff(in_text) == 0)
+        opens, closes = np.append(True, ~goes_on)[: len(tagged)], np.append(~goes_on, True)[: len(tagged)]
+        for number, runs in groupby(zip(in_text[opens], tagged[opens], tagged[closes]), key=itemgetter(0)):
             data, byte, point = texts[number].as_py().encode(), 0, 0
-            for (label, _), span in groupby(enumerate(at for _, at in its_words), lambda p: (labels[p[1]], p[1] - p[0])):
-                places = [at for _, at in span]
-                start, end = _without_punctuation(data, words, places[0], places[-1])
+            for _, first, last in runs:
+                start, end = _without_punctuation(data, words, first, last)
                 point, byte = point + len(data[byte:start].decode()), start
-                if start < end:
-                    spans[number].append(Span(self.kinds[label - 1], point, point + len(data[start:end].decode())))
+                if length := len(data[start:end].decode()):
+                    spans[number].append(Span(self.kinds[labels[first] - 1], point, point + length))
         return spans
 
 

@@ -61,6 +61,8 @@ HARMLESS = (
     "{cue_any} {word} {word}",
     "{cue_other}. {Word} {word}",
 )
+BETWEEN = ("{word}", "{word} {word}", "{word}, {word} {word}", "{word}. {Word} {word}", "{word}. {Word}. {Word}")
+MIXED_CUES = {"cue_any": list(CUES), "cue_other": [name for name in CUES if name != "title"]}
 # In these forms, 9 is any digit, A any capital and f any hexadecimal digit.
 FORMS = {
     "phone": ("(999) 999-9999", "999-999-9999", "999.999.9999", "099 9999 9999", "09 99 99 99 99", "0999/9999999"),
@@ -72,7 +74,7 @@ FORMS = {
 
 
 def made_up_examples(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
-    """``count`` rows (text, spans) of meaningless prose with personal data and with harmless things that resemble it."""
+    """``count`` rows (text, spans) of meaningless prose, with personal data and harmless things like it."""
     writer = _Writer(seed)
     texts, spans = zip(*(writer.example() for _ in range(count)))
     span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
@@ -88,8 +90,7 @@ class _Writer:
         choose = self._random.choice
         parts = [choose(PERSONAL) + choose(("", "", ",", ". {Word}")), choose(HARMLESS), choose(HARMLESS)]
         self._random.shuffle(parts)
-        between = ("{word}", "{word} {word}", "{word}, {word} {word}", "{word}. {Word} {word}", "{word}. {Word}. {Word}")
-        pieces = [choose(("", *between)), *(piece for part in parts for piece in (part, choose(between)))]
+        pieces = [choose(("", *BETWEEN)), *(piece for part in parts for piece in (part, choose(BETWEEN)))]
         text, spans = "", []
         for literal, field, variant, _ in string.Formatter().parse(" ".join(pieces[: choose((-1, None))]).strip()):
             value = self._fill(field, variant) if field else ""
@@ -100,7 +101,7 @@ class _Writer:
 
     def _fill(self, field: str, variant: str = "") -> str:
         if field.startswith("cue_"):
-            classes = {"any": list(CUES), "other": [name for name in CUES if name != "title"]}.get(field[4:], [field[4:]])
+            classes = MIXED_CUES.get(field, [field.removeprefix("cue_")])
             cue = self._random.choice(CUES[self._random.choice(classes)])
             return cue.capitalize() if field == "cue_title" or self._random.random() < 0.5 else cue
         if form := FORMS.get(field.removeprefix("birth_")):

@@ -135,17 +135,18 @@ def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
 _REACHED = "reached (a, b) AS (SELECT id, id FROM nodes UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a)"
 
 SHINGLE_COMPONENTS_SQL = f"""
-WITH RECURSIVE split AS (SELECT doc_id, regexp_extract_all({_LOWER("text")}, '{WORD}') AS words FROM documents),
-nodes AS (
-    SELECT doc_id AS id, coalesce(list_distinct(list_transform(range(1, greatest(len(words) - 2, 2)),
-        lambda first: nullif(array_to_string(words[first:first + 3], ' '), ''))), []) AS shingles
-    FROM split),
-members AS (SELECT id, len(shingles) AS size, unnest(shingles) AS shingle FROM nodes),
-links (a, b) AS (
+WITH RECURSIVE nodes AS (SELECT doc_id AS id, regexp_extract_all({_LOWER("text")}, '{WORD}') AS words FROM documents),
+placed AS (SELECT id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM nodes),
+shingles AS (
+    SELECT DISTINCT id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+    FROM placed WINDOW w AS (PARTITION BY id ORDER BY place) QUALIFY place <= greatest(n_words - 3, 1)),
+members AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY id) AS size FROM shingles),
+links (a, b) AS MATERIALIZED (
     SELECT x.id, y.id FROM members x JOIN members y USING (shingle)
     GROUP BY x.id, y.id, x.size, y.size HAVING 100 * count(*) >= 85 * (x.size + y.size - count(*))),
 {_REACHED}
-SELECT id AS doc_id, len(shingles) AS n_shingles, min(b) AS component_id FROM nodes JOIN reached ON a = id GROUP BY ALL"""
+SELECT a AS doc_id, coalesce(size, 0) AS n_shingles, min(b) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT id, size FROM members) ON a = id GROUP BY a, size"""
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +180,7 @@ WITH RECURSIVE nodes AS (SELECT vec_id AS id, embedding::DOUBLE[] AS v FROM embe
 usable AS MATERIALIZED (
     SELECT * FROM nodes
     WHERE len(list_filter(v, lambda x: isfinite(x))) = len(v) AND len(list_filter(v, lambda x: x <> 0)) > 0),
-links (a, b) AS (
+links (a, b) AS MATERIALIZED (
     SELECT x.id, y.id FROM usable x JOIN usable y ON x.id <> y.id AND list_cosine_similarity(x.v, y.v) >= 0.95),
 {_REACHED}
 SELECT a AS vec_id, coalesce(n, 0) AS n_links, min(b) AS component_id, a = min(b) AS kept

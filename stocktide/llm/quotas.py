@@ -14,7 +14,9 @@ Pattern = tuple[Source, ...]
 COST_STEPS = 16
 
 
-def capped_targets(limits: Mapping[Source, float], weights: Mapping[Source, float], total: float) -> dict[Source, float]:
+def capped_targets(
+    limits: Mapping[Source, float], weights: Mapping[Source, float], total: float
+) -> dict[Source, float]:
     """Share ``total`` by weight. A source stops at its limit, and the excess is shared anew among the others."""
     targets = dict.fromkeys(limits, 0.0)
     weighed = [source for source in limits if weights.get(source, 0) > 0]

@@ -74,9 +74,14 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def partitions(rows: DataFrame) -> int:
+    """The number of shuffle partitions that the deployment has chosen for its data."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salt(rows: DataFrame, *spread_by: Column | str) -> Column:
     """One of as many values as there are shuffle partitions, decided by the ``spread_by`` columns."""
-    return F.pmod(F.xxhash64(*spread_by), F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    return F.pmod(F.xxhash64(*spread_by), F.lit(partitions(rows)))
 
 
 def salted_join(

@@ -87,7 +87,8 @@ def train(docs: DataFrame, labels: DataFrame, voters: Sequence[Voter] = ENGLISH_
         texts = docs.select("doc_id", whole_text(F.col("text")).alias("text"))
         texts = texts.join(broadcast_if_small(steps.store(known, "labels")), "doc_id", "left").drop("doc_id")
         voters = (*voters, *_mined_voters(texts.where("label IS NOT NULL"), voters, steps))
-        voters = (*voters, Voter("repeated abuse", sorted({word for each in voters for word in each.words}), at_least=2))
+        all_words = sorted({word for voter in voters for word in voter.words})
+        voters = (*voters, Voter("repeated abuse", all_words, at_least=2))
         label_model = _fit_label_model(texts, voters)
 
         def posterior(terms: Terms, given: np.ndarray) -> np.ndarray:

@@ -87,8 +87,8 @@ def seeds_from_rules(ruled: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -
     """
     spam = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(spam_words)).cast("array<string>"))
     allowed, blocked = (F.count_if(F.col("verdict") == verdict) / F.count("*") for verdict in (ALLOW, BLOCK))
-    weights = F.when(spam, 0.0).otherwise(allowed).alias("trust"), F.when(spam, 1.0).otherwise(blocked).alias("distrust")
-    return ruled.where("host != ''").groupBy("host").agg(*weights)
+    trust, distrust = F.when(spam, 0.0).otherwise(allowed), F.when(spam, 1.0).otherwise(blocked)
+    return ruled.where("host != ''").groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust"))
 
 
 def host_ranks(links: DataFrame, seeds: DataFrame, damping: float = 0.85, max_hops: int = 20) -> DataFrame:

@@ -37,9 +37,8 @@ def unit_rows(vectors: pa.Array, dimensions: int) -> np.ndarray:
 
 def as_binary(matrix: np.ndarray) -> pa.Array:
     """Each row's bytes, which Spark moves much faster than an array."""
-    matrix = np.ascontiguousarray(matrix)
-    rows = pa.Array.from_buffers(pa.binary(matrix.shape[1] * matrix.itemsize), len(matrix), [None, pa.py_buffer(matrix)])
-    return rows.cast(pa.binary())
+    row_type, data = pa.binary(matrix.shape[1] * matrix.itemsize), pa.py_buffer(np.ascontiguousarray(matrix))
+    return pa.Array.from_buffers(row_type, len(matrix), [None, data]).cast(pa.binary())
 
 
 def as_matrix(rows: pa.Array, dimensions: int, dtype: type) -> np.ndarray:

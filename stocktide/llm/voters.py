@@ -12,7 +12,7 @@ from stocktide.llm.words import runs, split_words
 
 @dataclass(frozen=True)
 class Voter:
-    """Votes for a text with ``at_least`` uses of its lower-case ``words``, or a match of the RE2 ``pattern`` in any case."""
+    """Votes for a text with ``at_least`` uses of its lower-case ``words``, or a match of the RE2 ``pattern``."""
 
     name: str
     words: Sequence[str] = ()
