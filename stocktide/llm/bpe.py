@@ -1,31 +1,32 @@
 """Byte-level BPE: from texts to token ids and back, with the vocabulary and merges of a tokenizer's JSON file.
 
-Token ids travel as one binary value per text, in little-endian unsigned 32-bit integers, which is the form that
-training jobs map into memory. Encoding and decoding need no shuffle.
+A task merges each distinct word of a batch once, and all words with the same number of parts together. Token ids
+travel as one binary value per text, in little-endian unsigned 32-bit integers, which is the form that training jobs
+map into memory. Encoding and decoding need no shuffle.
 """
 
 import heapq
 import json
-import struct
-import sys
-from collections.abc import Callable, Iterator
-from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
-from stocktide.llm.words import whole_text
+from stocktide.llm.words import bytes_of, even_slices, whole_text
 
 # How byte-level tokenizers cut a text into words, within which alone bytes are merged.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-NO_MERGE = sys.maxsize
-SHORT_WORD_BYTES = 256
-REMEMBERED_WORDS = 200_000
+NEW_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}]"
+# Tokenizer files write these bytes as their Latin-1 characters, and the others in order from U+0100 on.
+VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+NO_MERGE = np.iinfo(np.int32).max
+SHORT_WORD_BYTES = 128
 
 
 class Tokenizer:
@@ -35,33 +36,40 @@ class Tokenizer:
         """Read the JSON file at the local ``path``. A tokenizer that needs more than bytes and merges is refused."""
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(spec)
-        as_bytes = _byte_reader()
-        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
-        self._ranks = {(as_bytes(left), as_bytes(right)): rank for rank, (left, right) in enumerate(merges)}
-        self._ids = {as_bytes(token): number for token, number in spec["model"]["vocab"].items()}
+        vocabulary = spec["model"]["vocab"]
+        stand_ins = dict(enumerate((byte for byte in range(0x100) if byte not in VISIBLE_BYTES), start=0x100))
+        ids = {token.translate(stand_ins).encode("latin-1"): number for token, number in vocabulary.items()}
+        self._byte_ids = np.array([ids[bytes([byte])] for byte in range(0x100)], np.int32)
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        tokens = {number: token for token, number in (ids | self._special_ids).items()}
+        # The last token is empty and stands for every unknown id.
+        self._tokens = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 2)], pa.large_binary())
+
+        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
+        by_rank = np.array([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges], int).reshape(-1, 3)
+        pairs = by_rank[:, 0] << 32 | by_rank[:, 1]
+        self._merged_ids = by_rank[:, 2].astype(np.int32)
+        self._pairs = np.append(np.sort(pairs), np.iinfo(np.int64).max)
+        self._pair_ranks = np.append(np.argsort(pairs), NO_MERGE).astype(np.int32)
+        self._byte_ranks = self._ranks(self._byte_ids[:, None], self._byte_ids)
 
     def encode(self, text: Column) -> Column:
         """The token ids of each whole text; null counts as empty. A special token in the text gets its own id."""
 
         @F.arrow_udf("binary")
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode_text = self._text_encoder()
-            for texts in batches:
-                yield pa.array((encode_text(each.as_py()) for each in texts), pa.binary(), size=len(texts))
+        def encode(texts: pa.Array) -> pa.Array:
+            encoded = [self.encode_batch(texts[run]) for run in even_slices(texts)]
+            return pa.chunked_array(encoded, pa.binary()).combine_chunks()
 
         return encode(whole_text(text))
 
     def decode(self, token_ids: Column) -> Column:
         """The text for token ids; null counts as none. Unknown ids are skipped, and broken characters replaced."""
-        known = {number: token for token, number in self._ids.items()}
-        known |= {number: token.encode() for token, number in self._special_ids.items()}
-        unknown = max(known) + 1
-        tokens = pa.array([known.get(number, b"") for number in range(unknown + 1)], pa.large_binary())
+        tokens = self._tokens
 
         def decode_ids(ids: bytes) -> str:
-            parts = tokens.take(np.minimum(np.frombuffer(ids, "<u4"), unknown))
-            return str(parts.buffers()[2][: parts.total_values_length], "utf-8", "replace")
+            parts = tokens.take(np.minimum(np.frombuffer(ids, "<u4"), len(tokens) - 1))
+            return str(bytes_of(parts)[0], "utf-8", "replace")
 
         @F.arrow_udf("string")
         def decode(batch: pa.Array) -> pa.Array:
@@ -69,67 +77,91 @@ class Tokenizer:
 
         return decode(token_ids)
 
-    def split(self, word: bytes) -> list[bytes]:
-        """The tokens of one word: the adjacent pair of lowest rank is merged, leftmost first, until none is left."""
-        bounds = self._merge_by_scanning(word) if len(word) <= SHORT_WORD_BYTES else self._merge_by_heap(word)
-        return [word[start:end] for start, end in pairwise(bounds)]
-
-    def _merge_by_scanning(self, word: bytes) -> list[int]:
-        """The boundaries that remain. ``ranks[i]`` is for joining the parts on both sides of ``bounds[i + 1]``."""
-        rank_of, bounds = self._ranks.get, list(range(len(word) + 1))
-        ranks = [rank_of((word[at : at + 1], word[at + 1 : at + 2]), NO_MERGE) for at in range(len(word) - 1)]
-        while (lowest := min(ranks, default=NO_MERGE)) != NO_MERGE:
-            at = ranks.index(lowest)
-            del bounds[at + 1], ranks[at]
-            merged = word[bounds[at] : bounds[at + 1]]
-            if at > 0:
-                ranks[at - 1] = rank_of((word[bounds[at - 1] : bounds[at]], merged), NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank_of((merged, word[bounds[at + 1] : bounds[at + 2]]), NO_MERGE)
-        return bounds
-
-    def _merge_by_heap(self, word: bytes) -> list[int]:
-        """The same boundaries for a long word, on which scanning would take quadratic time."""
-        is_bound, waiting = bytearray([1]) * (len(word) + 1), []
-
-        def offer(middle: int) -> None:
-            if 0 < middle < len(word):
-                start, end = is_bound.rindex(1, 0, middle), is_bound.index(1, middle + 1)
-                if (rank := self._ranks.get((word[start:middle], word[middle:end]))) is not None:
-                    heapq.heappush(waiting, (rank, start, middle, end))
-
-        for middle in range(len(word)):
-            offer(middle)
+    def encode_batch(self, texts: pa.Array) -> pa.Array:
+        """What a task does with texts that are not null."""
+        chunks, chunks_of_texts = _chunks(texts)
+        chunks = chunks.dictionary_encode()
+        split = self._words(chunks.dictionary)
+        words = split.values.dictionary_encode()
+        chunk_ids = _joined(self._word_ids(words.dictionary).take(words.indices), split.offsets.to_numpy())
+        return _joined(chunk_ids.take(chunks.indices), chunks_of_texts).cast(pa.binary())
+
+    def _words(self, chunks: pa.Array) -> pa.ListArray:
+        """Each chunk's words. A special token is a word of its own, and ends the text before it."""
+        find_words, specials = regex.compile(WORD_PATTERN).findall, sorted(self._special_ids, key=len, reverse=True)
+        words = [find_words(chunk, concurrent=False) for chunk in chunks.to_numpy(zero_copy_only=False)]
+        around_specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})").split
+        # Engines disagree on whether the newest characters are letters, so the file format's own engine cuts those.
+        slow_words = Split(Regex(WORD_PATTERN), "isolated").pre_tokenize_str
+        unusual = pc.match_substring_regex(chunks, "|".join([NEW_CHARACTER, *map(regex.escape, specials)]))
+        for at in pc.indices_nonzero(unusual).to_pylist():
+            words[at] = []
+            for piece in around_specials(chunks[at].as_py()):
+                words[at] += [piece] if piece in specials else [word for word, _ in slow_words(piece)]
+        return pa.array(words, pa.list_(pa.string()))
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """Each word's token ids. A word has no more of them than bytes, so they fit at its place in one array."""
+        data, bounds = bytes_of(words)
+        starts, lengths, ids = bounds[:-1], np.diff(bounds), np.full(len(data), -1, np.int32)
+        for token, number in self._special_ids.items():
+            if (at := words.index(token).as_py()) >= 0:
+                ids[starts[at]], lengths[at] = number, 0
+        for at in np.flatnonzero(lengths > SHORT_WORD_BYTES):
+            merged = self._merge_long_word(data[bounds[at] : bounds[at + 1]])
+            ids[starts[at] : starts[at] + len(merged)], lengths[at] = merged, 0
+        self._merge_short_words(data, starts, lengths, ids)
+        ends = 4 * np.append(0, np.cumsum(ids >= 0))[bounds]
+        return _binary(ids[ids >= 0].astype("<u4"), ends)
+
+    def _merge_short_words(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
+        """Write the words' ids into ``ids``. A row of ``parts`` is a word, and one of ``ranks`` holds its boundaries.
+
+        A step scans each row for its lowest rank, leftmost first, deletes that boundary and refreshes the ranks on
+        both sides. The rows are then one part shorter, and the words with that many bytes join them.
+        """
+        width = lengths.max(initial=1)
+        homes, parts, ranks = starts[:0], np.empty((0, width), np.int32), np.empty((0, width - 1), np.int32)
+        while True:
+            joining = starts[lengths == width]
+            letters = data[joining[:, None] + np.arange(width)]
+            homes, parts = np.append(homes, joining), np.vstack([parts, self._byte_ids[letters]])
+            ranks = np.vstack([ranks, self._byte_ranks[letters[:, :-1], letters[:, 1:]]])
+            done = ranks.min(axis=1, initial=NO_MERGE) == NO_MERGE
+            ids[homes[done, None] + np.arange(width)] = parts[done]
+            if width == 1:
+                return
+            homes, parts, ranks, width = homes[~done], parts[~done], ranks[~done], width - 1
+            rows, at = np.arange(len(homes)), ranks.argmin(axis=1)
+            parts[rows, at] = self._merged_ids[ranks[rows, at]]
+            parts, ranks = _deleted(parts, at + 1), _deleted(ranks, at)
+            for beside in (at - 1, at):
+                inside = (beside >= 0) & (beside < width - 1)
+                row, boundary = rows[inside], beside[inside]
+                ranks[row, boundary] = self._ranks(parts[row, boundary], parts[row, boundary + 1])
+
+    def _merge_long_word(self, letters: np.ndarray) -> np.ndarray:
+        """The same merges with a heap in place of the scan, which would take quadratic time."""
+        parts, is_start = self._byte_ids[letters], bytearray([1]) * (len(letters) + 1)
+        ranks = np.append(NO_MERGE, self._byte_ranks[letters[:-1], letters[1:]])
+        waiting = sorted(rank << 32 | boundary for boundary, rank in enumerate(ranks.tolist()) if rank != NO_MERGE)
         while waiting:
-            _, start, middle, end = heapq.heappop(waiting)
-            if is_bound[start] and is_bound[middle] and is_bound[end]:
-                is_bound[middle] = 0
-                offer(start)
-                offer(end)
-        return np.flatnonzero(is_bound).tolist()
-
-    def _text_encoder(self) -> Callable[[str], bytes]:
-        """A function from a text to its ids, which remembers the ids of the words that it met last."""
-        words = regex.compile(WORD_PATTERN)
-        specials = regex.compile(r"(\L<tokens>)", tokens=list(self._special_ids)) if self._special_ids else None
-
-        @lru_cache(REMEMBERED_WORDS)
-        def encode_word(word: str) -> bytes:
-            tokens = self.split(word.encode())
-            return struct.pack(f"<{len(tokens)}I", *map(self._ids.__getitem__, tokens))
-
-        def encode_text(text: str) -> bytes:
-            ids = bytearray()
-            for piece in specials.splititer(text) if specials else [text]:
-                if piece in self._special_ids:
-                    ids += struct.pack("<I", self._special_ids[piece])
-                    continue
-                for match in words.finditer(piece, concurrent=False):
-                    word = match[0]
-                    ids += encode_word(word) if len(word) <= SHORT_WORD_BYTES else encode_word.__wrapped__(word)
-            return bytes(ids)
-
-        return encode_text
+            rank, boundary = divmod(heapq.heappop(waiting), 1 << 32)
+            if not is_start[boundary] or ranks[boundary] != rank:
+                continue
+            is_start[boundary], start = 0, is_start.rindex(1, 0, boundary)
+            parts[start] = self._merged_ids[rank]
+            for beside in (start, is_start.index(1, boundary)):
+                if 0 < beside < len(letters):
+                    ranks[beside] = rank = int(self._ranks(parts[is_start.rindex(1, 0, beside)], parts[beside]))
+                    if rank != NO_MERGE:
+                        heapq.heappush(waiting, rank << 32 | beside)
+        return parts[np.flatnonzero(is_start)[:-1]]
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        at = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[at] == pairs, self._pair_ranks[at], NO_MERGE)
 
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -147,21 +179,39 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return encoded.withColumn("decoded", tokenizer.decode(F.col("token_ids")))
 
 
-def _byte_reader() -> Callable[[str], bytes]:
-    """Tokenizer files write a visible byte as its Latin-1 character, and the others in order from U+0100 on."""
-    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    stand_ins = dict(enumerate((byte for byte in range(0x100) if byte not in visible), start=0x100))
-    return lru_cache(None)(lambda token: token.translate(stand_ins).encode("latin-1"))
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where a word surely ends: at a space after a visible character of ASCII or of U+00C0 to U+07FF."""
+    data, bounds = bytes_of(texts)
+    spaces = np.flatnonzero(data[2:] == 0x20) + 2
+    last, lead, is_cut = data[spaces - 1], data[spaces - 2], np.zeros(len(data) + 1, bool)
+    is_cut[spaces[(0x20 < last) & (last < 0x7F) | (0xC3 <= lead) & (lead <= 0xDF)]] = is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return _binary(data, cuts).view(pa.large_string()), np.searchsorted(cuts, bounds)
+
+
+def _joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Concatenate the values between each two ``bounds``."""
+    data, offsets = bytes_of(values)
+    return _binary(data, offsets[bounds])
+
+
+def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _deleted(rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Each row without its entry ``at``."""
+    return np.where(np.arange(rows.shape[1] - 1) < at[:, None], rows[:, :-1], rows[:, 1:])
 
 
 def _require_plain_byte_level(spec: dict) -> None:
-    model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
+    model, splitter, specials = spec["model"], spec.get("pre_tokenizer") or {}, spec["added_tokens"]
     extras = [
         spec.get("normalizer"),
         splitter.get("add_prefix_space"),
         not splitter.get("use_regex", True),
         *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
-        *(token[name] for token in spec["added_tokens"] for name in ("single_word", "lstrip", "rstrip")),
+        *(token["single_word"] or token["lstrip"] or token["rstrip"] or " " in token["content"] for token in specials),
     ]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError("only byte-level BPE tokenizers without normalisation, prefixes or suffixes are supported")
