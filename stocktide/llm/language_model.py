@@ -9,8 +9,8 @@ The model never comes together in one place. Each distinct word pair is seated b
 between sweeps the blocks exchange sums per word through Spark (see ``totals``).
 """
 
-from collections.abc import Mapping
-from dataclasses import astuple, dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,21 @@ from stocktide.llm import hashing
 from stocktide.llm.blocks import Block, map_rows, pack, unpack, word_blocks
 from stocktide.llm.seating import PitmanYor
 from stocktide.llm.steps import Steps, stored
-from stocktide.llm.totals import PACKETS, Answer, Columns, Routes, TaskSizes, answer_offers, grand_totals, with_answers
+from stocktide.llm.totals import (
+    PACKETS,
+    Answer,
+    Columns,
+    Routes,
+    TaskSizes,
+    answer_offers,
+    grand_totals,
+    own_answer,
+    with_answers,
+)
 
 # The token that ends a text. It is also the context of a text's first word.
 END = np.zeros(1, np.uint64)
+SEATINGS = "block long, n_words long, packed binary"
 SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -70,13 +81,11 @@ def score_texts(
             return by_pair.offer(text.block.number, text.keys, [text.learned])
 
         counts = answer_offers(map_rows(blocks, count_pairs, PACKETS), by_pair, steps)
-        menus = with_answers(blocks, {"counts": counts}, _Menu.of_block, "block long, n_words long, packed binary")
-        chain = _Chain(steps.store(menus, "menus"), sampler, sizes, steps)
+        chain = _Chain(with_answers(blocks, {"counts": counts}, _first_seating, SEATINGS), sampler, sizes, steps)
         for _ in range(sampler.burn_in + sampler.samples):
             chain.sweep()
-        tables = answer_offers(_offer_tables(blocks, counts, chain.states, sampler, by_pair), by_pair, steps)
-        samples = chain.finish()
-        return stored(_scores(blocks, counts, tables, samples, sampler), "text-scores")
+        tables = answer_offers(_offer_tables(blocks, counts, chain.sampled_tables(), by_pair), by_pair, steps)
+        return stored(_scores(blocks, counts, tables, chain.samples, sampler), "text-scores")
 
 
 class _Bigrams:
@@ -118,8 +127,8 @@ class _Root:
 
 
 @dataclass(frozen=True)
-class _Menu:
-    """What a block needs in a sweep: its words, and the pairs that it seats.
+class _Seating:
+    """A block's words and the pairs that it seats, with their ``tables`` now and summed over the ``sampled`` sweeps.
 
     A pair that occurs once always has one table, so only the number of those is kept for each word.
     """
@@ -131,106 +140,108 @@ class _Menu:
     context: np.ndarray
     word: np.ndarray
     customers: np.ndarray
+    tables: np.ndarray
+    sampled: np.ndarray
 
     @classmethod
-    def of(cls, text: _Bigrams, counts: Answer) -> "_Menu":
-        (customers,), size = counts.sums, len(text.words)
-        lone, shared = counts.owned & (customers == 1), counts.owned & (customers > 1)
-        occurrences = _sum_by(text.word, text.learned, size)
-        lone_tables = _sum_by(text.context, lone, size), _sum_by(text.word, lone, size)
-        return cls(text.words, occurrences, *lone_tables, text.context[shared], text.word[shared], customers[shared])
-
-    @classmethod
-    def of_block(cls, row: pa.Table, answers: Mapping[str, Answer]) -> pa.Table:
-        menu = cls.of(_Bigrams(Block.read(row)), answers["counts"])
-        return pa.table({"block": row["block"], "n_words": [len(menu.words)], "packed": [pack(*astuple(menu))]})
-
-    @classmethod
-    def read(cls, row: pa.Table | pa.RecordBatch) -> "_Menu":
+    def read(cls, row: pa.Table | pa.RecordBatch) -> "_Seating":
         words, *others = unpack(row["packed"][0].as_py())
         return cls(words.view(np.uint64), *others)
 
-    def reseat(self, sampler: Sampler, root: _Root, state: Answer) -> np.ndarray:
-        """Each pair's tables in the sweep after ``root``. Blocks that share a word draw the same values for it."""
+    def as_row(self, block: pa.Array) -> pa.Table:
+        return pa.table({"block": block, "n_words": [len(self.words)], "packed": [pack(*vars(self).values())]})
+
+    def reseated(self, sampler: Sampler, root: _Root, state: Answer) -> "_Seating":
+        """The seating in the sweep after ``root``. Blocks that share a word draw the same values for it."""
         _, context_tables, root_customers, root_tables = state.sums
         label = sampler.seed, root.sweep
         appetite = sampler.contexts.appetite(context_tables[self.context], self.words[self.context], *label, "context")
         shapes = sampler.root.own_mass(root_customers[self.word], root_tables[self.word])
         parent = root.probabilities(sampler.root, hashing.gamma(shapes, self.words[self.word], *label, "word"))
         keys = _pair_keys(self.words, self.context, self.word)
-        return sampler.contexts.draw_tables(self.customers, appetite * parent, keys, *label, "pair")
+        tables = sampler.contexts.draw_tables(self.customers, appetite * parent, keys, *label, "pair")
+        return replace(self, tables=tables, sampled=self.sampled + tables * (root.sweep >= sampler.burn_in))
 
-    def sums_per_word(self, tables: np.ndarray) -> Columns:
+    def sums_per_word(self) -> Columns:
         """Each word's occurrences, the tables in its restaurant, and the tables that serve it."""
-        as_context = self.lone_as_context + _sum_by(self.context, tables, len(self.words))
-        return self.occurrences, as_context, self.lone_as_word + _sum_by(self.word, tables, len(self.words))
+        as_context = self.lone_as_context + _sum_by(self.context, self.tables, len(self.words))
+        return self.occurrences, as_context, self.lone_as_word + _sum_by(self.word, self.tables, len(self.words))
+
+
+def _first_seating(row: pa.Table, answers: Mapping[str, Answer]) -> pa.Table:
+    """One table for each of the pairs that a block owns."""
+    text, owned, (customers,) = _Bigrams(Block.read(row)), answers["counts"].owned, answers["counts"].sums
+    lone, shared, size = owned & (customers == 1), owned & (customers > 1), len(text.words)
+    per_word = _sum_by(text.word, text.learned, size), _sum_by(text.context, lone, size), _sum_by(text.word, lone, size)
+    pairs, ones = (text.context[shared], text.word[shared], customers[shared]), np.ones(shared.sum(), np.int64)
+    return _Seating(text.words, *per_word, *pairs, tables=ones, sampled=0 * ones).as_row(row["block"])
 
 
 class _Chain:
-    """The Gibbs chain. It starts with one table per dish, and keeps the ``states`` that the samples still need.
+    """The Gibbs chain: the blocks' seatings, and the state that these add up to.
 
     A state tells each block, per word, its occurrences, the tables in its restaurant, and its customers and tables in
-    the root. The next seating follows from that alone, so the tables of pairs are never stored.
+    the root. Those of the sweeps after the burn-in are kept as ``samples``.
     """
 
-    def __init__(self, menus: DataFrame, sampler: Sampler, sizes: TaskSizes, steps: Steps):
-        self._menus, self._sampler, self._steps = menus, sampler, steps
-        self._by_word = by_word = Routes(menus.agg(F.sum("n_words")).first()[0] or 0, sizes)
-
-        def one_table_each(row: pa.RecordBatch) -> pa.Table:
-            menu = _Menu.read(row)
-            return by_word.offer(row["block"][0].as_py(), menu.words, menu.sums_per_word(np.ones_like(menu.customers)))
-
-        offers = map_rows(menus, one_table_each, PACKETS)
-        state = answer_offers(offers, by_word, steps, lambda _, sums: [*sums, sums[-1] > 0])
-        tokens, _, customers, vocabulary = grand_totals(state, 4)
-        self.states = {_Root(0, vocabulary, tokens, customers, vocabulary): state}
+    def __init__(self, seatings: DataFrame, sampler: Sampler, sizes: TaskSizes, steps: Steps):
+        self._seatings, self._sampler, self._steps = steps.store(seatings, "seatings"), sampler, steps
+        self._by_word = Routes(self._seatings.agg(F.sum("n_words")).first()[0] or 0, sizes)
+        self._state = self._summed_up(lambda _, customers: customers > 0)
+        tokens, _, customers, vocabulary = grand_totals(self._state, 4)
+        self._root = _Root(0, vocabulary, tokens, customers, vocabulary)
+        self.samples: dict[_Root, DataFrame] = {}
 
     def sweep(self) -> None:
         """Reseat every context restaurant, and then the root."""
-        sampler, by_word, root = self._sampler, self._by_word, next(reversed(self.states))
-        label = sampler.seed, root.sweep
+        sampler, root, label = self._sampler, self._root, (self._sampler.seed, self._root.sweep)
         root_rate = sampler.root.appetite(np.array([root.tables]), END, *label, "root")[0] / (root.vocabulary + 1)
 
         def reseat_contexts(row: pa.Table, answers: Mapping[str, Answer]) -> pa.Table:
-            menu = _Menu.read(row)
-            tables = menu.reseat(sampler, root, answers[root.name])
-            return by_word.offer(row["block"][0].as_py(), menu.words, menu.sums_per_word(tables))
+            return _Seating.read(row).reseated(sampler, root, answers["state"]).as_row(row["block"])
 
-        def reseat_root(words: np.ndarray, sums: Columns) -> Columns:
-            return [*sums, sampler.root.draw_tables(sums[-1], np.full(len(words), root_rate), words, *label, "dish")]
+        def reseat_root(words: np.ndarray, customers: np.ndarray) -> np.ndarray:
+            return sampler.root.draw_tables(customers, np.full(len(words), root_rate), words, *label, "dish")
 
-        offers = with_answers(self._menus, {root.name: self.states[root]}, reseat_contexts, PACKETS)
-        state = answer_offers(offers, by_word, self._steps, reseat_root)
-        tokens, _, customers, tables = grand_totals(state, 4)
-        self.states[_Root(root.sweep + 1, root.vocabulary, tokens, customers, tables)] = state
-        if len(self.states) > sampler.samples + 1:
-            self._drop_oldest()
+        reseated = with_answers(self._seatings, {"state": self._state}, reseat_contexts, SEATINGS)
+        self._seatings = self._steps.store(reseated, "seatings", replacing=self._seatings)
+        if root not in self.samples:
+            self._steps.discard(self._state)
+        self._state = self._summed_up(reseat_root)
+        *_, customers, tables = grand_totals(self._state, 4)
+        self._root = replace(root, sweep=root.sweep + 1, customers=customers, tables=tables)
+        if root.sweep >= sampler.burn_in:
+            self.samples[self._root] = self._state
 
-    def finish(self) -> dict[_Root, DataFrame]:
-        """Free all but the sampled states, and return those."""
-        self._steps.discard(self._menus)
-        self._drop_oldest()
-        return self.states
+    def sampled_tables(self) -> DataFrame:
+        """End the chain. Of its seatings, only each block's ``sampled`` tables stay, as an answer to itself."""
 
-    def _drop_oldest(self) -> None:
-        self._steps.discard(self.states.pop(next(iter(self.states))))
+        def extract(row: pa.RecordBatch) -> pa.Table:
+            return own_answer(row["block"][0].as_py(), _Seating.read(row).sampled)
 
+        return self._steps.store(map_rows(self._seatings, extract, PACKETS), "tables", replacing=self._seatings)
 
-def _offer_tables(
-    blocks: DataFrame, counts: DataFrame, states: Mapping[_Root, DataFrame], sampler: Sampler, by_pair: Routes
-) -> DataFrame:
+    def _summed_up(self, seat_in_root: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+        by_word = self._by_word
+
+        def offer(row: pa.RecordBatch) -> pa.Table:
+            seating = _Seating.read(row)
+            return by_word.offer(row["block"][0].as_py(), seating.words, seating.sums_per_word())
+
+        offers = map_rows(self._seatings, offer, PACKETS)
+        return answer_offers(offers, by_word, self._steps, lambda words, sums: [*sums, seat_in_root(words, sums[-1])])
+
+
+def _offer_tables(blocks: DataFrame, counts: DataFrame, sampled: DataFrame, by_pair: Routes) -> DataFrame:
     """Offers in which the block that seats a repeated pair tells the others its tables, summed over the samples."""
-    before_samples = list(states)[:-1]
 
     def offer(row: pa.Table, answers: Mapping[str, Answer]) -> pa.Table:
-        text, counted = _Bigrams(Block.read(row)), answers["counts"]
-        menu, repeated = _Menu.of(text, counted), counted.sums[0] > 1
+        text, repeated = _Bigrams(Block.read(row)), answers["counts"].sums[0] > 1
         tables = np.zeros(repeated.sum(), np.int64)
-        tables[counted.owned[repeated]] = sum(menu.reseat(sampler, root, answers[root.name]) for root in before_samples)
+        tables[answers["counts"].owned[repeated]] = answers["sampled"].sums[0]
         return by_pair.offer(text.block.number, text.keys[repeated], [tables])
 
-    return with_answers(blocks, {"counts": counts} | {root.name: states[root] for root in before_samples}, offer, PACKETS)
+    return with_answers(blocks, {"counts": counts, "sampled": sampled}, offer, PACKETS)
 
 
 def _scores(

@@ -100,6 +100,11 @@ def answer_offers(
         return steps.store(answers, "answers")
 
 
+def own_answer(block: int, column: np.ndarray) -> pa.Table:
+    """``PACKETS`` in which a block hands numbers to itself, to have them beside its other answers later."""
+    return _packets(np.array([block]), block, [pack(np.ones(len(column), bool), column)])
+
+
 def with_answers(
     blocks: DataFrame,
     answers: Mapping[str, DataFrame],
