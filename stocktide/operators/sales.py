@@ -31,6 +31,15 @@ def landed_by(rows: DataFrame, moment: datetime) -> DataFrame:
     return rows.where(F.col("landed_at") <= time_literal(moment))
 
 
+def items_of_window(items: DataFrame, window: DataFrame) -> DataFrame:
+    """The items of a filtered few of the orders.
+
+    This changes no result of a later join. But the join of ``sold_items`` follows an aggregate, where Spark applies no
+    runtime filter, whereas here it drops the other items by a Bloom filter or a broadcast before any shuffle.
+    """
+    return items.join(window.select("order_id"), "order_id", "left_semi")
+
+
 def sale_orders(orders: DataFrame, statuses: Sequence[str] = SALE_STATUSES) -> DataFrame:
     """``order_id`` and ``purchase_ts`` of every order row that is a sale."""
     sales = orders.where(is_sale(statuses)).selectExpr("order_id", "order_purchase_timestamp AS purchase_ts")

@@ -149,6 +149,7 @@ def _restate_keys(load: Load, orders: DataFrame, items: DataFrame, updates: Data
     with materialized(items.join(flipped, "order_id").select(*key).dropna().distinct(), "restated-keys") as keys:
         days = keys.select(distinct_days("date")).first()[0]
         orders = orders.where(on_days("CAST(order_purchase_timestamp AS date)", days))
+        items = sales.items_of_window(items, orders)
         rebuilt = sales.daily_sales(sales_fact.with_applied_changes(load, orders), items, policy.sale_statuses)
         before = load.read(TRACKED_FACT, days).join(keys, key, "left_semi")
         rebuilt = rebuilt.join(keys, key, "left_semi").join(before.select(*key, "last_run"), key, "left")

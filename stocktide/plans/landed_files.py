@@ -50,6 +50,8 @@ def _completed_sales(load: Load, order_files: DataFrame, item_files: DataFrame,
     new_orders, new_items = side_by_side(
         load.spark, partial(ORDER_FILES.take, load, order_files), partial(ITEM_FILES.take, load, item_files)
     )
-    by_new_orders = sales.daily_sales(new_orders, load.read(ITEM_FILES.bronze), policy.sale_statuses)
+    new_sales = sales.sale_orders(new_orders, policy.sale_statuses)
+    their_items = sales.items_of_window(load.read(ITEM_FILES.bronze), new_sales)
+    by_new_orders = sales.daily_sales(new_orders, their_items, policy.sale_statuses)
     both = by_new_orders.union(sales.daily_sales(earlier_orders, new_items, policy.sale_statuses))
     return both.groupBy(*SALES_FACT.key).agg(*(F.sum(name).alias(name) for name in SALES_FACT.values))

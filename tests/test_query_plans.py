@@ -169,7 +169,7 @@ def test_a_window_of_orders_filters_a_large_table_of_items_before_the_shuffle(sp
     settings({"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"})
     orders, items = orders_and_items(spark, small_shop)
     window = sales.purchased_between(orders, datetime(2018, 8, 1), datetime(2018, 8, 2))
-    assert "might_contain" in executed_plan(sales.daily_sales(window, items))
+    assert "might_contain" in executed_plan(sales.daily_sales(window, sales.items_of_window(items, window)))
 
 
 def test_a_bucketed_table_joins_without_a_shuffle_of_its_own(spark, small_shop):
