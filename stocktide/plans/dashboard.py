@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from stocktide.errors import MissingOutput
-from stocktide.mart.tables import RESTOCK
+from stocktide.mart.tables import RESTOCK, SALES_FACT
 from stocktide.mart.warehouse import Warehouse
 from stocktide.operators import kpis
 from stocktide.operators.ingest import ITEMS_CSV, ORDERS_CSV, PRODUCTS_CSV, TRANSLATIONS_CSV, Dataset
@@ -23,7 +23,7 @@ def store_dashboard(warehouse: Warehouse, catalog: DataFrame) -> dict[str, DataF
     One row per product is read and no order at all, so this is cheap enough to follow every run.
     """
     version = warehouse.mart.current()
-    if not version.periods(RESTOCK):
+    if not version.number or (version.periods(SALES_FACT) and not version.periods(RESTOCK)):
         raise MissingOutput(f"the mart holds no {RESTOCK.name}; load it first")
     decided = version.read_last_day(RESTOCK)
     reports = {
@@ -47,7 +47,7 @@ def build_from_csv(
 
     side_by_side(
         warehouse.spark,
-        lambda: run_hourly(warehouse, sources, run_ts, policy, to_last_sale=True),
+        lambda: run_hourly(warehouse, sources, run_ts, policy, allow_empty=True, to_last_sale=True),
         lambda: ingest.ingest_catalog(warehouse, lines_of(PRODUCTS_CSV), lines_of(TRANSLATIONS_CSV)),
     )
     return store_dashboard(warehouse, ingest.stored_catalog(warehouse))

@@ -11,7 +11,13 @@ from tests import shops
 from tests.compare import assert_matches_sql
 
 QUERIES = ready_made_queries()
-NEED_SALES = {"restock_recommendation", "restock_backdated", "hourly_restock_run", "restock_run_from_csv"}
+NEED_SALES = {
+    "hourly_restock_run",
+    "restock_backdated",
+    "restock_recommendation",
+    "restock_run_from_csv",
+    "stages_from_csv_outputs",
+}
 
 
 def check(spark, name: str, data_dir: str, has_sales: bool) -> None:
