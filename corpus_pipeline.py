@@ -7,7 +7,7 @@ before the next one reads it. All stages but the last return the columns of thei
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.llm.bpe import decode_documents, encode_documents
+from stocktide.llm.bpe import round_trip_documents
 from stocktide.llm.corpus import DOCUMENTS
 from stocktide.llm.jaccard_join import drop_near_duplicates
 from stocktide.llm.mixing import plan_mix
@@ -57,8 +57,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no tokens. Every row stays, repeated or not, and so do columns with other names.
     """
-    tokenizer = default_tokenizer()
-    decoded = decode_documents(encode_documents(docs, tokenizer), tokenizer)
+    decoded = round_trip_documents(docs, default_tokenizer())
     return decoded.withColumn("round_trip", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("text", "decoded")
 
 

@@ -55,30 +55,37 @@ class Tokenizer:
 
     def encode(self, text: Column) -> Column:
         """The token ids of each whole text; null counts as empty. A special token in the text gets its own id."""
-
-        @F.arrow_udf("binary")
-        def encode(texts: pa.Array) -> pa.Array:
-            encoded = [self.encode_batch(texts[run]) for run in even_slices(texts)]
-            return pa.chunked_array(encoded, pa.binary()).combine_chunks()
-
-        return encode(whole_text(text))
+        return F.arrow_udf(self.encode_batch, "binary")(whole_text(text))
 
     def decode(self, token_ids: Column) -> Column:
         """The text for token ids; null counts as none. Unknown ids are skipped, and broken characters replaced."""
-        tokens = self._tokens
+        return F.arrow_udf(self.decode_batch, "string")(token_ids)
 
-        def decode_ids(ids: bytes) -> str:
-            parts = tokens.take(np.minimum(np.frombuffer(ids, "<u4"), len(tokens) - 1))
-            return str(bytes_of(parts)[0], "utf-8", "replace")
+    def round_trip(self, text: Column) -> Column:
+        """A struct of ``token_ids`` and the ``decoded`` text. Asked for them apart, Spark would encode twice."""
 
-        @F.arrow_udf("string")
-        def decode(batch: pa.Array) -> pa.Array:
-            return pa.array((decode_ids(ids.as_py() or b"") for ids in batch), pa.string(), size=len(batch))
+        @F.arrow_udf("struct<token_ids: binary, decoded: string>")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = self.encode_batch(texts)
+            return pa.StructArray.from_arrays([ids, self.decode_batch(ids)], ["token_ids", "decoded"])
 
-        return decode(token_ids)
+        return round_trip(whole_text(text))
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         """What a task does with texts that are not null."""
+        encoded = [self._encode_slice(texts[run]) for run in even_slices(texts)]
+        return pa.chunked_array(encoded, pa.binary()).combine_chunks()
+
+    def decode_batch(self, token_ids: pa.Array) -> pa.Array:
+        """What a task does with token ids."""
+
+        def text_of(ids: pa.Scalar) -> str:
+            known = np.minimum(np.frombuffer(ids.as_py() or b"", "<u4"), len(self._tokens) - 1)
+            return str(bytes_of(self._tokens.take(known))[0], "utf-8", "replace")
+
+        return pa.array(map(text_of, token_ids), pa.string(), size=len(token_ids))
+
+    def _encode_slice(self, texts: pa.Array) -> pa.Array:
         chunks, chunks_of_texts = _chunks(texts)
         chunks = chunks.dictionary_encode()
         split = self._words(chunks.dictionary)
@@ -170,8 +177,7 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Null and empty texts have no tokens, and texts of any length are encoded whole. Each row stands for itself, so
     repeated rows stay repeated and no rows give no rows. Columns with these two names are replaced.
     """
-    encoded = docs.withColumn("token_ids", tokenizer.encode(F.col("text")))
-    return encoded.withColumn("n_tokens", F.expr("octet_length(token_ids) DIV 4"))
+    return _with_token_counts(docs.withColumn("token_ids", tokenizer.encode(F.col("text"))))
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -179,6 +185,16 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return encoded.withColumn("decoded", tokenizer.decode(F.col("token_ids")))
 
 
+def round_trip_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, in one pass."""
+    both = tokenizer.round_trip(F.col("text"))
+    return _with_token_counts(docs.withColumns({name: both[name] for name in ("token_ids", "decoded")}))
+
+
+def _with_token_counts(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", F.expr("octet_length(token_ids) DIV 4"))
+
+
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where a word surely ends: at a space after a visible character of ASCII or of U+00C0 to U+07FF."""
     data, bounds = bytes_of(texts)

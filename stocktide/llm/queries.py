@@ -151,8 +151,7 @@ FROM reached LEFT JOIN (SELECT DISTINCT id, size FROM members) ON a = id GROUP B
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
-    tokenizer = default_tokenizer()
-    decoded = bpe.decode_documents(bpe.encode_documents(DOCUMENTS.read(spark, data_dir), tokenizer), tokenizer)
+    decoded = bpe.round_trip_documents(DOCUMENTS.read(spark, data_dir), default_tokenizer())
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)
 
