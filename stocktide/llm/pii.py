@@ -22,7 +22,7 @@ from stocktide.llm.pii_patterns import PATTERNS, Span, pattern_spans
 from stocktide.llm.words import WORD, Words, even_slices, split_words, whole_text
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
-TAGGED_KINDS = ("phone", "name", "address", "account", "birth_date", "secret")
+TAGGED_KINDS = ("card", "phone", "name", "address", "account", "birth_date", "secret")
 # Words that often stand beside personal data, in English, German, French and Spanish.
 CUES = {
     "title": ("mr", "mrs", "ms", "dr", "prof", "herr", "frau", "mme", "monsieur", "madame", "señor", "señora", "sra"),
@@ -35,6 +35,8 @@ CUES = {
     "secret": ("password", "passwd", "pwd", "secret", "token", "apikey", "api_key", "passwort", "contraseña"),
 }
 CUE_CLASSES = {cue: name for name, cues in CUES.items() for cue in cues}
+# How some widely used access keys begin.
+KEY_PREFIXES = ("AKIA", "AIza", "ghp_", "sk_live_", "xoxb-")
 OPENERS, CLOSERS = b"\"'[<", b"\"')]>.,;:!?"
 BATCH_BYTES = 4_000_000
 
@@ -69,8 +71,8 @@ class PiiFinder:
     def spans(self, text: Column) -> Column:
         """For each whole text, the ``base`` spans that patterns find, and ``all`` spans with the tagger's.
 
-        Spans are in code points and sorted by start, then by kind. A span of the tagger is left out if it overlaps one
-        of the patterns. Null and empty texts have none.
+        Spans are in code points and sorted by start, then by kind. A span of the tagger is left out if the patterns
+        cover most of it. Null and empty texts have none.
         """
         span_list = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -102,7 +104,7 @@ class PiiFinder:
     def _find(self, texts: pa.Array) -> Iterator[tuple[list[Span], list[Span]]]:
         for run in even_slices(texts, BATCH_BYTES):
             for base, tagged in zip(_matched(texts[run]), self._tagged(texts[run])):
-                yield base, sorted(base + _apart_from(base, tagged), key=lambda span: span.start)
+                yield base, sorted(base + _beyond(base, tagged), key=lambda span: span.start)
 
     def _tagged(self, texts: pa.Array) -> list[list[Span]]:
         words = split_words(texts)
@@ -127,12 +129,28 @@ def word_features(word: str) -> tuple[str, ...]:
     if word.isalpha() and word.islower():
         shape, sorts, cue = "x", "x", CUE_CLASSES.get(word)
     else:
-        marks = "".join("X" if c.isupper() else "x" if c.isalpha() else "9" if c.isdigit() else c for c in word)
-        # Runs of letters count once. Runs of digits keep their length, up to five.
-        shape = "".join(mark * min(len(list(run)), 5 if mark == "9" else 1) for mark, run in groupby(marks))
-        sorts, cue = "".join(sorted(set(shape) & set("Xx9=@"))), CUE_CLASSES.get(re.match(r"\w*", word)[0].lower())
-    features = f"shape {shape if len(shape) <= 14 else 'mixed'}", f"sorts {sorts} {length}", f"end {shape[-1]}"
-    return (*features, f"cue {cue}", f"cue {cue} {shape[:3]}") if cue else features
+        # Runs of letters or symbols count once. Runs of digits keep their length, up to five.
+        shape = "".join(mark * min(len(list(run)), 5 if mark == "9" else 1) for mark, run in groupby(map(_mark, word)))
+        sorts, cue = "".join(sorted(set(shape) & set("Xx9=@"))), _cue(word)
+    if len(shape) > 14 or cue == "key" or ("9" in sorts and "x" in sorts.lower()):
+        shape = f"mixed{shape[-1] * (not shape[-1].isalnum())}"
+    features = f"shape {shape}", f"sorts {sorts} {length}", f"end {shape[-1]}"
+    return (*features, f"cue {cue}", f"cue {cue} {sorts}") if cue else features
+
+
+def _mark(character: str) -> str:
+    if character.isalpha():
+        return "X" if character.isupper() else "x"
+    return "9" if character.isdigit() else character if character in ".,:=@+-/()\"" else "#"
+
+
+def _cue(word: str) -> str | None:
+    """A word's class of cue. Its own form can be one too: a card number is still one if digits follow it."""
+    if len(word) >= 14 and word.startswith(KEY_PREFIXES):
+        return "key"
+    if len(word) >= 14 and word[0].isdigit() and any(pattern_spans(word, "card")):
+        return "card"
+    return CUE_CLASSES.get(re.match(r"\w*", word)[0].lower())
 
 
 def _shapes(words: Words) -> Sequences:
@@ -157,12 +175,14 @@ def _matched(texts: pa.Array) -> list[list[Span]]:
     return [sorted(each, key=lambda span: span.start) for each in spans]
 
 
-def _apart_from(base: Sequence[Span], others: list[Span]) -> list[Span]:
+def _beyond(base: Sequence[Span], others: list[Span]) -> list[Span]:
+    """The ``others`` of which the ``base`` spans cover half at most."""
     if not base or not others:
         return others
-    reach = np.maximum.accumulate([0, *(span.end for span in base)])
-    before_end = np.searchsorted([span.start for span in base], [span.end for span in others])
-    return [span for span, reached in zip(others, reach[before_end]) if reached <= span.start]
+    covered = np.zeros(others[-1].end, bool)
+    for _, start, end in base:
+        covered[start:end] = True
+    return [span for span in others if covered[span.start : span.end].mean() <= 0.5]
 
 
 def _mask(text: str, spans: Sequence[Span]) -> str:

@@ -10,8 +10,8 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktide.llm.pii import CUES, SPANS, TAGGED_KINDS
-from stocktide.llm.pii_patterns import Span
+from stocktide.llm.pii import CUES, KEY_PREFIXES, SPANS, TAGGED_KINDS
+from stocktide.llm.pii_patterns import Span, luhn_sum
 
 # Fields named after a tagged kind become spans. Fields that start with "cue" become a word of that class.
 PERSONAL = (
@@ -32,6 +32,11 @@ PERSONAL = (
     '{cue_secret} = "{secret}"',
     "{secret:assigned}",
     "{secret:key}",
+    "{word}. {secret:key} {Word} {secret:assigned}",
+    "{card}",
+    "{phone:abroad} {card}",
+    "{card} {number}.{number}.{number}.{number} {card}",
+    "{number} {card} {phone:abroad} {word}",
 )
 HARMLESS = (
     "{Word} {Word}",
@@ -57,15 +62,18 @@ HARMLESS = (
     "{word} {checksum}",
     "https://{word}.example.org/{word}/{number}",
     "#{word} ... {word}!!! ${number} ({word}) {number}%",
+    "{word}{symbols} {Word}.{symbols} {Word} {word}{symbols} {Word}{symbols} {Word},{symbols}",
     "{cue_any} {word}",
     "{cue_any} {word} {word}",
     "{cue_other}. {Word} {word}",
 )
-BETWEEN = ("{word}", "{word} {word}", "{word}, {word} {word}", "{word}. {Word} {word}", "{word}. {Word}. {Word}")
+BETWEEN = ("{word}", "{word} {word},", "{word}, {word} {word}", "{word}. {Word} {word}", "{word}. {Word}. {Word}")
 MIXED_CUES = {"cue_any": list(CUES), "cue_other": [name for name in CUES if name != "title"]}
 # In these forms, 9 is any digit, A any capital and f any hexadecimal digit.
 FORMS = {
     "phone": ("(999) 999-9999", "999-999-9999", "999.999.9999", "099 9999 9999", "09 99 99 99 99", "0999/9999999"),
+    "abroad": ("+9 (999) 999-9999", "+99 999 9999999", "+99 9 99 99 99 99", "+9-999-999-9999"),
+    "symbols": ("!", "?!", "***", "~"),
     "account": ("999-99-9999", "AA99 9999 9999 9999 9999 99", "AA99999999999999999999", "A99999999", "9999999999"),
     "date": ("99/99/1999", "1999-09-99", "99.09.1999", "9/9/1999"),
     "number": ("9", "9", "99", "999", "9999"),
@@ -104,7 +112,7 @@ class _Writer:
             classes = MIXED_CUES.get(field, [field.removeprefix("cue_")])
             cue = self._random.choice(CUES[self._random.choice(classes)])
             return cue.capitalize() if field == "cue_title" or self._random.random() < 0.5 else cue
-        if form := FORMS.get(field.removeprefix("birth_")):
+        if form := FORMS.get(variant or field.removeprefix("birth_")):
             return self._spell(self._random.choice(form))
         makers: dict[str, Callable[[], str]] = {
             "word": self._word,
@@ -114,6 +122,7 @@ class _Writer:
             "listing": lambda: self._fill("heading").replace(" ", self._random.choice((", ", ". "))),
             "name": lambda: self._capitalised(self._random.choice((1, 2, 2, 2, 3))),
             "address": self._address,
+            "card": self._card,
             "secret": lambda: self._secret(variant),
         }
         return makers[field]()
@@ -122,12 +131,17 @@ class _Writer:
         street = self._random.choice(CUES["street"]).capitalize()
         return f"{self._fill('number')} {self._capitalised(self._random.choice((1, 1, 2)))} {street}"
 
+    def _card(self) -> str:
+        digits = [self._random.randrange(10) for _ in range(self._random.choice((14, 15, 15)))]
+        return "".join(map(str, [*digits, -luhn_sum([*digits, 0]) % 10]))
+
     def _secret(self, variant: str) -> str:
+        letters = self._random.choice(("abcdef", string.ascii_uppercase * 4, string.ascii_letters))
+        digits = self._random.choice(("", *[string.digits] * 3))
+        value = self._draw(letters + digits, self._random.choice((8, 12, 16, 18, 24, 32, 40)))
         if variant == "key":
-            return self._spell("AAAA" + "".join(self._random.sample("A" * 9 + "9" + self._draw("A9", 6), 16)))
-        alphabet = self._random.choice(("0123456789abcdef", string.ascii_letters + string.digits))
-        value = self._draw(alphabet, self._random.choice((8, 12, 16, 18, 24, 32, 40))) + self._spell("9")
-        return f"{self._fill('cue_secret')}={value}" if variant == "assigned" else value
+            return self._random.choice(KEY_PREFIXES) + value + self._draw(letters, 4)
+        return f"{self._fill('cue_secret')}={value}" if variant == "assigned" else value + self._spell("9")
 
     def _capitalised(self, words: int) -> str:
         return " ".join(self._draw(string.ascii_lowercase, self._random.randint(3, 10)).title() for _ in range(words))

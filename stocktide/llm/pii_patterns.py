@@ -37,8 +37,9 @@ def _is_plausible(kind: str, found: str) -> bool:
     digits = [int(character) for character in found if character.isdigit()]
     if kind == "phone":
         return 10 <= len(digits) <= 15
-    return 14 <= len(digits) <= 19 and _luhn_sum(digits) % 10 == 0
+    return 14 <= len(digits) <= 19 and luhn_sum(digits) % 10 == 0
 
 
-def _luhn_sum(digits: list[int]) -> int:
+def luhn_sum(digits: list[int]) -> int:
+    """A multiple of 10 for the digits of a valid card number."""
     return sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
