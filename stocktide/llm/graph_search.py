@@ -45,10 +45,6 @@ def nearest_neighbours(
         def unit(embeddings: pa.Array) -> pa.Array:
             return as_binary(unit_rows(embeddings, dimensions))
 
-        @F.arrow_udf("double")
-        def cosine(ones: pa.Array, others: pa.Array) -> pa.Array:
-            return pa.array((unit_rows(ones, dimensions) * unit_rows(others, dimensions)).sum(axis=1))
-
         index = graph.nodes.groupBy(F.pmod("node", parts).alias("part"))
         index = steps.store(index.agg(F.collect_list(F.struct(*graph.nodes.columns)).alias("content")), "graph-parts")
         # A search starts at the query's own vector, if that is a node, and at some others of the same part.
@@ -64,14 +60,23 @@ def nearest_neighbours(
         cut = F.coalesce(F.get("cosines", 4 * k), F.lit(-math.inf)) - 1e-12
         head = F.slice("nodes", 1, F.size(F.filter("cosines", lambda each: each >= cut)))
         found = steps.store(ended.select("query", F.explode(head).alias("node")), "found")
-        place = F.dense_rank().over(Window.partitionBy("node").orderBy("vec_id"))
-        first_members = graph.members.withColumn("place", place).where(F.col("place") <= k + 1)
-        asked = asked.select("query", F.col("vec_id").alias("query_id"), F.col("embedding").alias("asked"))
-        pairs = salted_join(found, first_members, ["node"], "query").join(asked, "query").where("vec_id != query_id")
-        scored = pairs.groupBy("query_id", "vec_id").agg(F.max(cosine("asked", "embedding")).alias("score"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = scored.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return stored(ranked.where(F.col("rank") <= k), "neighbours")
+        return stored(_ranked(found, graph.members, asked, dimensions, k), "neighbours")
+
+
+def _ranked(found: DataFrame, members: DataFrame, asked: DataFrame, dimensions: int, k: int) -> DataFrame:
+    """Turn the nodes ``found`` into the best ``k`` ids. Of a node's copies, only the smallest ids can rank."""
+
+    @F.arrow_udf("double")
+    def cosine(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array((unit_rows(ones, dimensions) * unit_rows(others, dimensions)).sum(axis=1))
+
+    place = F.dense_rank().over(Window.partitionBy("node").orderBy("vec_id"))
+    first_members = members.withColumn("place", place).where(F.col("place") <= k + 1)
+    asked = asked.select("query", F.col("vec_id").alias("query_id"), F.col("embedding").alias("asked"))
+    pairs = salted_join(found, first_members, ["node"], "query").join(asked, "query").where("vec_id != query_id")
+    scored = pairs.groupBy("query_id", "vec_id").agg(F.max(cosine("asked", "embedding")).alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _hop(beams: DataFrame, index: DataFrame, parts: int, dimensions: int, beam: int) -> DataFrame:

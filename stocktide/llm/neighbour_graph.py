@@ -19,6 +19,8 @@ from stocktide.llm.vectors import as_binary, as_matrix, digested, unit_rows
 
 # Of those that a vector meets at one node, it is offered this many.
 OFFERS_PER_MEETING = 3
+# A node keeps this many of its first, nearly random neighbours. Else no link would lead out of a tight cluster.
+SHORTCUTS = 4
 
 
 @dataclass(frozen=True)
@@ -26,7 +28,7 @@ class NeighbourGraph:
     """An index in the shared folder. Equal vectors are one node, so copies cannot crowd out other neighbours."""
 
     nodes: DataFrame
-    """Rows (node, embedding, links), with links to a node's nearest and to some of those it is nearest to."""
+    """Rows (node, embedding, links), linking to a node's nearest, some that it is nearest to, and shortcuts."""
     members: DataFrame
     """The distinct rows (node, vec_id, embedding) that were indexed."""
     size: int
@@ -57,6 +59,7 @@ def build_graph(
         guests = units.select("*", F.explode(F.array(*hosts)).alias("host"), F.lit(math.inf).alias("farthest"))
         offers = _offers(guests, dimensions, degree)
         graph = steps.store(_nearest(offers, units, degree), "graph")
+        shortcuts = steps.store(_some_edges(graph, SHORTCUTS), "shortcuts")
         for turn in range(max_passes):
             guests = _neighbourhoods(graph, degree, seed + turn).join(graph.select("node", "unit", "farthest"), "node")
             known = graph.select("node", F.inline("edges"), F.lit(False).alias("new"))
@@ -64,7 +67,8 @@ def build_graph(
             graph = steps.store(_nearest(offers, units, degree), "graph", replacing=graph)
             if (graph.agg(F.sum("replaced")).first()[0] or 0) <= settled_below * size * degree:
                 break
-        links = _neighbourhoods(graph, degree, seed).groupBy("host").agg(F.collect_set("node")).toDF("node", "links")
+        links = _neighbourhoods(graph, degree, seed).union(shortcuts)
+        links = links.groupBy("host").agg(F.collect_set("node")).toDF("node", "links")
         return NeighbourGraph(stored(vectors.join(links, "node"), "neighbour-graph"), members, size, dimensions)
 
 
@@ -73,6 +77,12 @@ def as_nodes(rows: DataFrame) -> DataFrame:
     return digested(rows).dropna().select(F.col("digest")[0].alias("node"), "vec_id", "embedding").distinct()
 
 
+def _some_edges(graph: DataFrame, count: int) -> DataFrame:
+    """A draw of ``count`` of each node's edges, as pairs of nodes."""
+    lots = F.transform("edges.neighbour", lambda other: F.struct(F.xxhash64("node", other), other.alias("neighbour")))
+    return graph.select("node", F.explode(F.slice(F.sort_array(lots)["neighbour"], 1, count)))
+
+
 def _neighbourhoods(graph: DataFrame, degree: int, seed: int) -> DataFrame:
     """Rows (host, node): the host itself, its neighbours, and a draw of ``degree`` of those whose neighbour it is.
 
