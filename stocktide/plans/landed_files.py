@@ -38,9 +38,9 @@ def run_landed_files(
     Files are rows of a table of drops, or of ``csv_lines.list_files``. The demand window ends on the last sale.
     """
     with exclusive_run(warehouse, RESTOCK_JOB, run_ts, lease) as run, warehouse.mart.load() as load:
-        decided_at = sales_fact.take_over(load, "runs on landed files").decided_at
+        sales_fact.take_over(load, "runs on landed files")
         new_sales = _completed_sales(load, order_files, item_files, policy)
-        run.row_count = sales_fact.add_sales_and_decide(load, new_sales, max(run_ts, decided_at or run_ts), policy)
+        run.row_count = sales_fact.add_sales_and_decide(load, new_sales, run_ts, policy)
     return warehouse.mart.current().read_last_day(RESTOCK)
 
 

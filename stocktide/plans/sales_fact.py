@@ -115,10 +115,11 @@ def decide_anew(load: Load, changes: DataFrame | None, run_ts: datetime | None,
 
     Given the ``changes`` in units since the last snapshot, only that snapshot and one demand window of the fact are
     read. Every product is decided anew, since the window also moves on for those without new sales. Recommendations
-    are dated by ``run_ts``, else by the last sale.
+    are dated by ``run_ts``, else by the last sale, but never before those that the mart has.
     """
     last_sale = load.last_day(SALES_FACT) or date.min
-    run_ts = run_ts or datetime.combine(last_sale, time.min)
+    last_run = datetime.combine(load.last_day(RESTOCK) or date.min, time.min)
+    run_ts = max(run_ts or datetime.combine(last_sale, time.min), last_run)
     if changes is None:
         stock = inventory.snapshot(load.read(SALES_FACT), policy, last_sale)
     else:
