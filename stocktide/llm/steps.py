@@ -10,36 +10,46 @@ from pyspark.sql import functions as F
 
 from stocktide.sources.scratch import materialize, materialized
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BROADCAST_ROWS = 500_000
+# What holds while a step is written. No result depends on these.
+STEP_SETTINGS = {
+    # Once a step is stored, nothing needs its shuffle files.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows here can be large, and a task holds several copies of each batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _writes_under_way: Counter[SparkSession] = Counter()
-_settings_before: dict[SparkSession, str] = {}
+_settings_before: dict[SparkSession, dict[str, str]] = {}
 _switching = Lock()
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of the writes in this block, which nothing needs once they have ended.
-
-    The session's own setting comes back when the last such block of any thread ends.
-    """
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply ``STEP_SETTINGS``. The session's own come back when the last such block of any thread ends."""
     with _switching:
-        _settings_before.setdefault(spark, spark.conf.get(FREE_SHUFFLES))
+        if not _writes_under_way[spark]:
+            _settings_before[spark] = _switch(spark, STEP_SETTINGS)
         _writes_under_way[spark] += 1
-        spark.conf.set(FREE_SHUFFLES, "true")
     try:
         yield
     finally:
         with _switching:
             _writes_under_way[spark] -= 1
             if not _writes_under_way[spark]:
-                spark.conf.set(FREE_SHUFFLES, _settings_before.pop(spark))
+                _switch(spark, _settings_before.pop(spark))
+
+
+def _switch(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    return before
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """``rows`` as a table in the shared folder. It outlives any executor and lasts until the application ends."""
-    with _freeing_shuffles(rows.sparkSession):
+    with _step_settings(rows.sparkSession):
         return materialize(rows, label)
 
 
@@ -53,7 +63,7 @@ class Steps(ExitStack):
     def store(self, rows: DataFrame, label: str, replacing: DataFrame | None = None) -> DataFrame:
         """Write ``rows`` and read them back. Then remove the earlier table ``replacing``, if one is given."""
         folder = self.enter_context(ExitStack())
-        with _freeing_shuffles(rows.sparkSession):
+        with _step_settings(rows.sparkSession):
             table = folder.enter_context(materialized(rows, label))
         self._folders[table] = folder
         if replacing is not None:

@@ -43,4 +43,4 @@ def as_binary(matrix: np.ndarray) -> pa.Array:
 
 def as_matrix(rows: pa.Array, dimensions: int, dtype: type) -> np.ndarray:
     """The matrix that ``as_binary`` was given."""
-    return np.frombuffer(bytes_of(rows)[0].tobytes(), dtype).reshape(-1, dimensions)
+    return bytes_of(rows)[0].view(dtype).reshape(-1, dimensions)

@@ -92,16 +92,16 @@ def even_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Join small batches and cut large ones by the size of their ``text`` column."""
-    held, size = [], 0
+    """Regroup rows into batches whose ``text`` column fills ``max_bytes`` as far as whole texts allow."""
+    held, room = [], max_bytes
     for batch in batches:
-        for run in even_slices(batch["text"], max_bytes):
-            piece = batch[run]
-            piece_size = piece["text"].nbytes + ROW_BYTES * len(piece)
-            if held and size + piece_size > max_bytes:
+        while len(batch):
+            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES)
+            fitting = max(int(np.searchsorted(ends, room, "right")), 0 if held else 1)
+            held.append(batch[:fitting])
+            batch, room = batch[fitting:], room - ends[-1]
+            if len(batch):
                 yield pa.concat_batches(held)
-                held, size = [], 0
-            held.append(piece)
-            size += piece_size
+                held, room = [], max_bytes
     if held:
         yield pa.concat_batches(held)
