@@ -18,8 +18,10 @@ ROW_BYTES = 32
 
 
 def word_count(text: Column) -> Column:
-    """The number of words; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    """The number of words; 0 for null. Spaces are counted, one behind each word, as that makes no object per word."""
+    other_gaps = r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
+    spaced = F.ltrim(F.regexp_replace(F.concat_ws("", text, F.lit(" ")), other_gaps, " "))
+    return (F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))).cast("long")
 
 
 def has_words(text: Column) -> Column:
