@@ -14,6 +14,23 @@ def mix(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> 31)
 
 
+def distinct_hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ones of unsigned 64-bit hashes, and each hash's place among them.
+
+    Sorting values is much faster than sorting positions by value. So positions ride along in the low bits, which
+    leaves next to nothing to put right afterwards.
+    """
+    bits = len(keys).bit_length()
+    order = (np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64)) & (2**bits - 1)).view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        correction = np.argsort(ordered, kind="stable")
+        order, ordered = order[correction], ordered[correction]
+    is_new, places = np.append(True, ordered[1:] != ordered[:-1])[: len(keys)], np.empty_like(order)
+    places[order] = np.cumsum(is_new) - 1
+    return ordered[is_new], places
+
+
 def uniform(keys: np.ndarray, *label: int | str) -> np.ndarray:
     """A draw from the open interval (0, 1) for each key; another label gives independent draws."""
     bits = mix(keys ^ np.uint64(xxhash.xxh3_64_intdigest(repr(label).encode())))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocktide.llm.blocks import Block, map_rows, word_blocks
-from stocktide.llm.hashing import mix
+from stocktide.llm.hashing import distinct_hashes, mix
 from stocktide.llm.steps import Steps, broadcast_if_small, salted_join, stored, unused_name
 from stocktide.llm.totals import PACKETS, Answer, Routes, TaskSizes, answer_offers, with_answers
 from stocktide.llm.words import sorted_distinct
@@ -234,7 +234,7 @@ class _ShingleSets:
         for at in range(width):
             keys = mix(keys + words.take(starts + at, mode="clip") * (at < lengths))
         self.block = block
-        self.keys, places = np.unique(keys, return_inverse=True)
+        self.keys, places = distinct_hashes(keys)
         members = sorted_distinct(documents << 32 | places)
         self.documents, self.places = members >> 32, members & 0xFFFFFFFF
 

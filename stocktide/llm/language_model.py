@@ -93,10 +93,10 @@ class _Bigrams:
 
     def __init__(self, block: Block):
         self.block = block
-        self.words, codes = np.unique(np.concatenate([block.words, END]), return_inverse=True)
+        self.words, codes = hashing.distinct_hashes(np.concatenate([block.words, END]))
         tokens = np.insert(codes[block.codes], np.cumsum(block.counts), codes[-1])
         contexts = np.roll(tokens, 1)
-        self.keys, self.places = np.unique(_pair_keys(self.words, contexts, tokens), return_inverse=True)
+        self.keys, self.places = hashing.distinct_hashes(_pair_keys(self.words, contexts, tokens))
         self.context, self.word = np.empty((2, len(self.keys)), np.int32)
         self.context[self.places], self.word[self.places] = contexts, tokens
         held_out = np.repeat(block.rows.field("held_out").to_numpy(zero_copy_only=False), block.counts + 1)
