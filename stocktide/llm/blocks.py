@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from stocktide.llm.words import BATCH_BYTES, split_words, text_batches, whole_text
+from stocktide.llm.words import BATCH_BYTES, release_memory, split_words, text_batches, whole_text
 
 # A prime, so that block numbers spread evenly by their remainders.
 BLOCKS_PER_PARTITION = 1_000_003
@@ -66,6 +66,7 @@ def map_rows(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.Table], schema
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(len(batch)):
+                release_memory()
                 yield from work(batch.slice(at, 1)).to_batches()
 
     return rows.mapInArrow(run, schema)

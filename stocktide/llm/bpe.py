@@ -27,6 +27,7 @@ NEW_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}]"
 VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 NO_MERGE = np.iinfo(np.int32).max
 SHORT_WORD_BYTES = 128
+BATCH_BYTES = 4_000_000
 
 
 class Tokenizer:
@@ -73,7 +74,7 @@ class Tokenizer:
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         """What a task does with texts that are not null."""
-        encoded = [self._encode_slice(texts[run]) for run in even_slices(texts)]
+        encoded = [self._encode_slice(texts[run]) for run in even_slices(texts, BATCH_BYTES)]
         return pa.chunked_array(encoded, pa.binary()).combine_chunks()
 
     def decode_batch(self, token_ids: pa.Array) -> pa.Array:

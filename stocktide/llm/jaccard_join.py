@@ -29,6 +29,8 @@ from stocktide.llm.totals import PACKETS, Answer, Routes, TaskSizes, answer_offe
 from stocktide.llm.words import sorted_distinct
 from stocktide.operators.components import connected_components
 
+# Nearly every shingle is distinct, so a block of them needs far more memory than its words.
+SIZES = TaskSizes(block_bytes=3_000_000, keys=700_000)
 FRAGMENTS = 8
 # The sets that share a shingle meet in tiles with about this many on each side.
 TILE = 256
@@ -38,7 +40,7 @@ CLASSES_PER_DOUBLING = 4
 
 
 def near_duplicate_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, sizes: TaskSizes = TaskSizes()
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, sizes: TaskSizes = SIZES
 ) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, ``n_shingles``, and ``component_id``, the smallest id that
     links lead to, its own included.
@@ -65,7 +67,7 @@ def near_duplicate_groups(
 
 
 def similar_pairs(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, sizes: TaskSizes = TaskSizes()
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, sizes: TaskSizes = SIZES
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between different sets, and the set of every row. Odd rows count as in ``near_duplicate_groups``.
 

@@ -38,7 +38,7 @@ CUE_CLASSES = {cue: name for name, cues in CUES.items() for cue in cues}
 # How some widely used access keys begin.
 KEY_PREFIXES = ("AKIA", "AIza", "ghp_", "sk_live_", "xoxb-")
 OPENERS, CLOSERS = b"\"'[<", b"\"')]>.,;:!?"
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 2_000_000
 
 
 @dataclass(frozen=True)

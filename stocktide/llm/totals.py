@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from stocktide.llm.blocks import map_rows, pack, unpack
 from stocktide.llm.steps import Steps
-from stocktide.llm.words import BATCH_BYTES
+from stocktide.llm.words import BATCH_BYTES, release_memory
 
 PACKETS = "receiver long, sender long, packed binary"
 
@@ -115,6 +115,7 @@ def with_answers(
     named = reduce(DataFrame.unionByName, (rows.withColumn("name", F.lit(name)) for name, rows in answers.items()))
 
     def run(block: pa.Table, answered: pa.Table) -> pa.Table:
+        release_memory()
         names = answered["name"].unique().to_pylist()
         return work(block, {name: _answer(answered.filter(pc.field("name") == name)) for name in names})
 
@@ -136,6 +137,7 @@ class _Group:
     """The offers that meet in one place, summed by key."""
 
     def __init__(self, packets: pa.Table):
+        release_memory()
         packets = packets.sort_by("sender")
         gaps, *columns = zip(*map(unpack, packets["packed"].to_pylist()))
         offered = np.concatenate([np.cumsum(each.view(np.uint64)) for each in gaps])

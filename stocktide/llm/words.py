@@ -85,12 +85,20 @@ def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed. Each has its own pool, so a worker would keep both peaks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def even_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Cut texts into the fewest runs of similar size that hold about ``max_bytes`` at most."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + ROW_BYTES)
     if len(ends):
         marks = np.linspace(0, ends[-1], -(-ends[-1] // max_bytes) + 1)
-        yield from (slice(*run) for run in pairwise(np.unique(np.searchsorted(ends, marks, "right")).tolist()))
+        for run in pairwise(np.unique(np.searchsorted(ends, marks, "right")).tolist()):
+            yield slice(*run)
+            release_memory()
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -105,5 +113,6 @@ def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES
             if len(batch):
                 yield pa.concat_batches(held)
                 held, room = [], max_bytes
+                release_memory()
     if held:
         yield pa.concat_batches(held)
