@@ -7,11 +7,13 @@ Counts are exact and every order takes part, yet no order is ever paired up as a
   largest. Candidates are drawn from the rest, and only these are looked up in the held-back orders (prefix
   filtering, after Chaudhuri, Ganti and Kaushik, 2006). So an order of half the catalogue adds no candidate at all.
 * What remains of a large order is cut into blocks, and pairs of blocks are spread over the cluster.
+* Groups need no complete list of pairs. Products that are linked by having the same large orders follow one of their
+  kind, and only that one is paired up in these orders.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.operators.components import connected_components
@@ -22,6 +24,8 @@ from stocktide.sources.scratch import materialize
 
 # An order with more products than this is large; it is also the size of the blocks that large orders are cut into.
 BLOCK_SIZE = 32
+# Products are compared by this many of their largest orders to find followers. No result depends on it.
+COMPARED_ORDERS = 64
 
 
 def basket_entries(orders: DataFrame, items: DataFrame, statuses: Sequence[str] = SALE_STATUSES) -> DataFrame:
@@ -46,9 +50,7 @@ class Baskets:
 
     def pairs(self, min_orders: int = 3) -> DataFrame:
         """Pairs of products in at least ``min_orders`` common orders, with each one's orders and their ``lift``."""
-        pairs = self._shared_orders(min_orders)
-        for side in "ab":
-            pairs = pairs.join(self._products.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+        pairs = self._shared_orders(min_orders, self._largest_orders(min_orders - 1))
         all_orders = self._orders.select(F.count("*")).scalar()
         expected = F.col("orders_a").cast("double") * F.col("orders_b")
         lift = (F.col("shared_orders").cast("double") * all_orders / expected).alias("lift")
@@ -59,24 +61,51 @@ class Baskets:
 
         Two products are linked if their common orders are also at least ``min_percent`` of each one's orders.
         """
-        strong = 100 * F.col("shared_orders") >= min_percent * F.greatest("orders_a", "orders_b")
-        links = self.pairs(min_orders).where(strong).select("product_a", "product_b")
-        roots = connected_components(links).toDF("product_id", "root")
+        roots = connected_components(self._spanning_links(min_orders, min_percent)).toDF("product_id", "root")
         members = self._products.join(roots, "product_id", "left")
         members = members.select("product_id", F.coalesce("root", "product_id").alias("group_id"))
         others = materialize(roots.groupBy(F.col("root").alias("group_id")).count(), "group-sizes")
         size = (F.zeroifnull("count") + 1).alias("group_size")
         return members.join(others, "group_id", "left").select("product_id", "group_id", size)
 
-    def _shared_orders(self, min_orders: int) -> DataFrame:
+    def _spanning_links(self, min_orders: int, min_percent: int) -> DataFrame:
+        """Enough links to connect every group.
+
+        Of the products that the same largest orders suffice to link, the one with the fewest orders leads. Whatever a
+        follower is linked to by those orders alone, its leader is linked to as well, so followers hold them all back.
+        """
+
+        def enough(shared: Column, orders: Column) -> Column:
+            return (shared >= min_orders) & (100 * shared >= min_percent * orders)
+
+        largest = self._largest_orders(max(min_orders, COMPARED_ORDERS))
+        alike = largest.join(self._products, "product_id").where(enough(F.size("held"), F.col("orders")))
+        leaders = alike.groupBy("held").agg(F.min(F.struct("orders", "product_id"))["product_id"].alias("leader"))
+        # Shuffled anew, so that the join has two plain shuffles and a leader's many followers can be split over tasks.
+        followers = alike.join(leaders.hint("rebalance"), "held").where(F.col("product_id") != F.col("leader"))
+        followers = materialize(followers.select("product_id", "leader"), "followers")
+
+        kept_back = F.when(F.isnull("leader"), F.slice("held", 1, min_orders - 1)).otherwise(F.col("held"))
+        held = largest.join(followers, "product_id", "left").select("product_id", kept_back.alias("held"))
+        pairs = self._shared_orders(min_orders, materialize(held, "held-back"))
+        links = pairs.where(enough(F.col("shared_orders"), F.greatest("orders_a", "orders_b")))
+        return links.select("product_a", "product_b").union(followers)
+
+    def _largest_orders(self, count: int) -> DataFrame:
+        """Each product that is in large orders, with up to ``count`` of them in ``held``, the largest first."""
+        large = self._entries.join(self._orders.where(F.col("size") > self._block_size), "order_id")
+        largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id")
+        largest = large.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") <= count)
+        in_order = F.sort_array(F.collect_list(F.struct("place", "order_id")))["order_id"]
+        return materialize(largest.groupBy("product_id").agg(in_order.alias("held")), "largest-orders")
+
+    def _shared_orders(self, min_orders: int, held: DataFrame) -> DataFrame:
+        """Exact counts for the pairs that reach ``min_orders`` and meet in an order that neither has ``held`` back."""
         frequent = self._products.where(F.col("orders") >= min_orders)
         entries = self._entries.join(self._orders.where(F.col("size") > 1), "order_id")
         entries = entries.join(frequent, "product_id", "left_semi")
         large = entries.where(F.col("size") > self._block_size)
 
-        largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id")
-        largest = large.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") < min_orders)
-        held = materialize(largest.groupBy("product_id").agg(F.collect_list("order_id").alias("held")), "held-back")
         is_held = F.array_contains("held", F.col("order_id")).eqNullSafe(True)
         candidates = self._count_pairs(entries.join(held, "product_id", "left").where(~is_held))
 
@@ -92,7 +121,10 @@ class Baskets:
             found = found.join(holders, ["order_id", f"product_{side}"], "left_semi")
         counts = hopeful.drop("held").union(found.select("product_a", "product_b", F.lit(1)))
         counts = counts.groupBy("product_a", "product_b").agg(F.sum("shared_orders").alias("shared_orders"))
-        return counts.where(F.col("shared_orders") >= min_orders)
+        pairs = counts.where(F.col("shared_orders") >= min_orders)
+        for side in "ab":
+            pairs = pairs.join(self._products.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+        return pairs
 
     def _count_pairs(self, entries: DataFrame) -> DataFrame:
         """Count each pair's orders. An entry goes to every tile, or pair of blocks, that its own block is in."""

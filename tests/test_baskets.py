@@ -4,7 +4,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from stocktide.operators.baskets import Baskets
+from stocktide.operators.baskets import COMPARED_ORDERS, Baskets
 from stocktide.operators.components import connected_components
 from tests.compare import rows_of
 from tests.shops import frame
@@ -32,6 +32,41 @@ def test_two_orders_of_the_whole_catalogue_count_without_being_paired_up(spark):
     assert [row[:5] for row in rows_of(Baskets(sold(spark, baskets)).pairs())] == [("p1", "p2", 3, 4, 4)]
 
 
+def groups_by_all_pairs(baskets, min_orders, min_percent):
+    orders = Counter(product for basket in baskets for product in basket)
+    shared = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    groups = {product: {product} for product in orders}
+    for (one, other), count in shared.items():
+        if count >= min_orders and 100 * count >= min_percent * max(orders[one], orders[other]):
+            joined = groups[one] | groups[other]
+            groups |= dict.fromkeys(joined, joined)
+    return sorted((product, min(group), len(group)) for product, group in groups.items())
+
+
+@pytest.mark.parametrize(("min_orders", "min_percent", "compared"), [(3, 50, COMPARED_ORDERS), (1, 60, 2)])
+def test_groups_are_those_of_all_pairs_although_followers_are_not_paired_up(
+    spark, monkeypatch, min_orders, min_percent, compared
+):
+    monkeypatch.setattr("stocktide.operators.baskets.COMPARED_ORDERS", compared)
+    rng, baskets = random.Random(min_orders), []
+    for aisle in range(150):
+        products = [f"p{aisle}-{number}" for number in range(12)]
+        baskets += [rng.sample(products, rng.randint(5, 11)) for _ in range(rng.randint(2, 5))]
+        baskets += [rng.sample(products, rng.randint(1, 3)) for _ in range(rng.randint(0, 25))]
+    expected = groups_by_all_pairs(baskets, min_orders, min_percent)
+    assert len({size for _, _, size in expected}) > 8
+    assert sorted(rows_of(Baskets(sold(spark, baskets), 4).groups(min_orders, min_percent))) == expected
+
+
+def test_five_orders_of_most_of_the_catalogue_make_a_group_without_being_paired_up(spark):
+    # The group has 450 million links. Its best seller is in too many other orders to belong to it.
+    products = [f"p{number}" for number in range(30_000)]
+    baskets = [[product for at, product in enumerate(products) if at % 7 != missing] for missing in range(5)]
+    groups = Baskets(sold(spark, [*baskets, *[["p6"]] * 96, *[["p13"]] * 95])).groups()
+    sizes = groups.groupBy("group_id", "group_size").count()
+    assert sorted(rows_of(sizes)) == [("p0", 29_999, 29_999), ("p6", 1, 1)]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     nodes = random.Random(0).sample(range(1500), 1500)
     chain, hub, ring = nodes[:1000], nodes[1000:1450], nodes[1450:]
