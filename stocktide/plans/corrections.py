@@ -1,5 +1,6 @@
 """Jobs that revise the past: late status changes and backfilled recommendations."""
 
+from contextlib import ExitStack
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from stocktide.mart.store import Load
 from stocktide.mart.tables import RESTOCK, SALES_FACT, Table
 from stocktide.mart.warehouse import Warehouse
 from stocktide.operators import order_status, restock, sales
+from stocktide.operators.candidates import candidates
 from stocktide.plans import sales_fact
 from stocktide.plans.sales_fact import APPLIED_CHANGES, FULL_RUNS, INCREMENTS, TRACKED_FACT, FactState
 from stocktide.policy import DEFAULT_POLICY, Policy
@@ -141,18 +143,27 @@ def restate_sales(
 
 
 def _restate_keys(load: Load, orders: DataFrame, items: DataFrame, updates: DataFrame, policy: Policy) -> DataFrame:
-    """Rebuild the keys of the orders that become or cease to be a sale. One that is left without a sale is deleted."""
+    """Rebuild the keys of the orders that become or cease to be a sale. One that is left without a sale is deleted.
+
+    Few orders and keys change, so each large table is cut down to its candidates before it is shuffled.
+    """
     earlier, usable, key = load.read(APPLIED_CHANGES), order_status.usable_updates(updates), list(SALES_FACT.key)
     usable = usable.selectExpr(*order_status.CHANGE_COLUMNS, "CAST(changed_at AS date) AS day")
     fresh = load.insert_new(APPLIED_CHANGES, usable.distinct())
     flipped = order_status.flipped_orders(orders, earlier, fresh, policy.sale_statuses)
-    with materialized(items.join(flipped, "order_id").select(*key).dropna().distinct(), "restated-keys") as keys:
+    with ExitStack() as scratch:
+        flipped = scratch.enter_context(materialized(flipped, "flipped-orders"))
+        keys = candidates(items, flipped, "order_id").join(flipped, "order_id").select(*key).dropna().distinct()
+        keys = scratch.enter_context(materialized(keys, "restated-keys"))
         days = keys.select(distinct_days("date")).first()[0]
         orders = orders.where(on_days("CAST(order_purchase_timestamp AS date)", days))
-        items = sales.items_of_window(items, orders)
+        items = sales.items_of_window(candidates(items, keys, "product_id"), orders)
         rebuilt = sales.daily_sales(sales_fact.with_applied_changes(load, orders), items, policy.sale_statuses)
-        before = load.read(TRACKED_FACT, days).join(keys, key, "left_semi")
-        rebuilt = rebuilt.join(keys, key, "left_semi").join(before.select(*key, "last_run"), key, "left")
+        before, rebuilt = (
+            candidates(fact, keys, *key).join(keys, key, "left_semi")
+            for fact in (load.read(TRACKED_FACT, days), rebuilt)
+        )
+        rebuilt = rebuilt.join(before.select(*key, "last_run"), key, "left")
         after = load.stage(TRACKED_FACT, rebuilt).rows
         changes, _ = side_by_side(
             load.spark,
