@@ -3,7 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,8 +12,11 @@ from stocktide.mart.tables import SALES_FACT
 from stocktide.operators import candidates, sales
 from stocktide.plans.corrections import restate_sales
 from stocktide.sources.scratch import materialize
+from stocktide.sources.shop import ITEMS, ORDERS
+from stocktide.streaming.batches import arrivals
+from stocktide.streaming.sales import keep_demand_windows
 from tests.compare import rows_of
-from tests.shops import frame
+from tests.shops import frame, write_shop
 
 ORDER_COUNT = 6000
 
@@ -77,3 +80,14 @@ def test_one_cancellation_shuffles_no_whole_table(spark, warehouse, counted_shop
     changes = restate_sales(warehouse, *counted_shop, updates)
     assert rows_of(changes) == [(date(2017, 1, 1), "p7", "delete", 1, 0, 2, None)]
     assert 0 < sum(sizes) < ORDER_COUNT / 4
+
+
+def test_demand_windows_are_not_shuffled_one_by_one(spark, warehouse, tmp_path, watch_shuffles):
+    moment, products = datetime(2018, 1, 31), [f"p{number}" for number in range(10, 60)]
+    items = [("o", number, product, "s", 2, 1, moment) for number, product in enumerate(products)]
+    shop = write_shop(tmp_path / "shop", {"shop_orders": [("o", "shipped", moment, moment)], "order_items": items})
+    sizes = watch_shuffles()
+    windows = keep_demand_windows(warehouse.mart, ORDERS.read(spark, shop), arrivals(spark, ITEMS, shop))
+    expected = [(product, moment.date() + timedelta(days), 1) for product in products for days in range(30)]
+    assert sorted(rows_of(windows.drop("avg_daily_sales_30d"))) == expected
+    assert 0 < sum(sizes) < len(expected) / 3
