@@ -34,8 +34,14 @@ def sales_rollup(sold: DataFrame, catalog: DataFrame) -> DataFrame:
 
     An order has one month, so order counts add up over months, though not over categories. Item rows are
     therefore expanded to two levels only, and the other two are summed from the small monthly result.
+
+    The category lookup leaves a best seller's rows in one task. They are dealt out by order before any task keeps
+    sums per order, and by the task they come from, so that a huge order stays split.
     """
     lines = with_category(sold.withColumn("month", F.trunc("date", "month")), catalog)
+    tasks = int(sold.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = lines.select("order_id", "month", "category", "units", "price", "freight_value")
+    lines = lines.repartition(tasks, "order_id", F.spark_partition_id())
     per_order = lines.groupingSets(
         [("order_id", "month", "category"), ("order_id", "month")], "order_id", "month", "category"
     ).agg(

@@ -186,6 +186,16 @@ def test_the_category_lookup_of_a_hot_product_is_split_over_tasks(spark, lopside
     assert "skew=true" in executed_plan(catalog.with_category(lopsided[1], catalog.categorize(products, names)))
 
 
+def test_a_best_seller_is_dealt_out_before_the_rollup_keeps_sums_per_order(spark, lopsided):
+    orders, items = lopsided
+    categories = spark.range(9).selectExpr("if(id = 0, 'hot', string(id)) AS product_id", "'toys' AS category")
+    sold = sales.sold_items(orders.distinct(), items.withColumn("product_id", F.expr("if(price < 9, '1', 'hot')")))
+    rollup = catalog.sales_rollup(sold, categories)
+    feeding = re.search(r"Expand \[[^\n]*order_id.*?(Exchange [^\n]*)", executed_plan(rollup), re.DOTALL)[1]
+    assert re.match(r"Exchange hashpartitioning\(order_id#\d+, .*, 64\), REPARTITION_BY_NUM", feeding)
+    assert {(row.qty_sold, row.order_count) for row in rollup.collect()} == {(200_000, 100_001)}
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
