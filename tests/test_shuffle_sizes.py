@@ -91,3 +91,12 @@ def test_demand_windows_are_not_shuffled_one_by_one(spark, warehouse, tmp_path,
     expected = [(product, moment.date() + timedelta(days), 1) for product in products for days in range(30)]
     assert sorted(rows_of(windows.drop("avg_daily_sales_30d"))) == expected
     assert 0 < sum(sizes) < len(expected) / 3
+
+
+def test_swapping_a_key_in_every_month_shuffles_the_other_rows_once(warehouse, counted_shop, watch_shuffles):
+    old = materialize(warehouse.mart.read(SALES_FACT).where("product_id LIKE '%99'"), "old")
+    sizes = watch_shuffles()
+    with warehouse.mart.load() as load:
+        load.swap(SALES_FACT, old, old.where("product_id = 'p99'"))
+    assert warehouse.mart.read(SALES_FACT).count() == ORDER_COUNT - old.count() + 1
+    assert 0 < sum(sizes) < 1.2 * ORDER_COUNT
