@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stocktide.errors import ConcurrentRun, ConstraintViolation
+from stocktide.mart.audit import audit_changes
 from stocktide.mart.tables import Table
 from stocktide.plans.stages import upsert_all
 from stocktide.sources.folders import Journal
@@ -51,6 +52,27 @@ def test_an_upsert_writes_only_the_months_that_it_changes_and_a_rerun_nothing(sp
     assert set(Path(mart.root).rglob("*")) == files
 
 
+def test_an_upsert_compares_keys_only_in_the_months_that_differ(spark, mart, monkeypatch):
+    march, compared = date(2018, 3, 1), []
+
+    def note_and_audit(table, batch, stored):
+        compared.append((rows_of(batch), rows_of(stored)))
+        return audit_changes(table, batch, stored)
+
+    monkeypatch.setattr("stocktide.mart.store.audit_changes", note_and_audit)
+    for units in (4, 5, 5):
+        assert upsert_all(mart, {UNITS: daily_frame(spark, [*STORED, (march, "a", units)])}) == {UNITS: 4}
+        assert rows_of(mart.read(UNITS)) == [*STORED, (march, "a", units)]
+    assert compared == [([(march, "a", 5)], [(march, "a", 4)])]
+
+
+def test_an_upsert_sees_a_value_change_places_with_a_null(spark, warehouse):
+    table = Table("pairs", COLUMNS | {"spare": "bigint"}, UNITS.key, optional=("qty_sold", "spare"), day="date")
+    for values in ((1, None), (None, 1)):
+        upsert_all(warehouse.mart, {table: spark.createDataFrame([(MON, "a", *values)], table.schema)})
+    assert rows_of(warehouse.mart.read(table)) == [(MON, "a", None, 1)]
+
+
 def test_a_day_is_read_from_its_month_alone_and_lies_in_few_files(spark, warehouse, settings, capsys):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.maxMetadataStringLength": "1000"})
     rows = [(MON + timedelta(offset), str(product), 1) for offset in range(90) for product in range(50)]
