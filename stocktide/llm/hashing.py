@@ -14,19 +14,33 @@ def mix(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> 31)
 
 
-def distinct_hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct ones of unsigned 64-bit hashes, and each hash's place among them.
+def sorted_hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit hashes in order, and the position that each came from. Equal ones keep their order.
 
     Sorting values is much faster than sorting positions by value. So positions ride along in the low bits, which
     leaves next to nothing to put right afterwards.
     """
-    bits = len(keys).bit_length()
-    order = (np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64)) & (2**bits - 1)).view(np.int64)
-    ordered = keys[order]
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    order, ordered = np.arange(len(keys), dtype=np.uint64), keys & ~low_bits
+    order |= ordered
+    order.sort()
+    order = np.bitwise_and(order, low_bits, out=order).view(np.int64)
+    np.take(keys, order, out=ordered, mode="clip")
     if (ordered[1:] < ordered[:-1]).any():
         correction = np.argsort(ordered, kind="stable")
         order, ordered = order[correction], ordered[correction]
-    is_new, places = np.append(True, ordered[1:] != ordered[:-1])[: len(keys)], np.empty_like(order)
+    return ordered, order
+
+
+def run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Whether each of some sorted values is the first of its kind."""
+    return np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]
+
+
+def distinct_hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ones of unsigned 64-bit hashes, and each hash's place among them."""
+    ordered, order = sorted_hashes(keys)
+    is_new, places = run_starts(ordered), np.empty_like(order)
     places[order] = np.cumsum(is_new) - 1
     return ordered[is_new], places
 

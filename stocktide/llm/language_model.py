@@ -6,11 +6,13 @@ words and one unknown word. The seating is sampled by Gibbs sweeps over the whol
 averaged over the last sweeps.
 
 The model never comes together in one place. Each distinct word pair is seated by one of the blocks that hold it, and
-between sweeps the blocks exchange sums per word through Spark (see ``totals``).
+between sweeps the blocks exchange sums per word through Spark (see ``totals``). In these, a block takes part only
+for the words that it owns or seats; it looks up its other words once, after the last sweep.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,7 @@ from stocktide.llm.totals import (
     own_answer,
     with_answers,
 )
+from stocktide.llm.words import sorted_distinct
 
 # The token that ends a text. It is also the context of a text's first word.
 END = np.zeros(1, np.uint64)
@@ -78,33 +81,66 @@ def score_texts(
 
         def count_pairs(row: pa.RecordBatch) -> pa.Table:
             text = _Bigrams(Block.read(row))
-            return by_pair.offer(text.block.number, text.keys, [text.learned])
+            keys, learned = text.learned_pairs()
+            return by_pair.offer(text.block.number, keys, [learned])
 
         counts = answer_offers(map_rows(blocks, count_pairs, PACKETS), by_pair, steps)
         chain = _Chain(with_answers(blocks, {"counts": counts}, _first_seating, SEATINGS), sampler, sizes, steps)
         for _ in range(sampler.burn_in + sampler.samples):
             chain.sweep()
+        roots, words = list(chain.samples), chain.sampled_words(blocks)
         tables = answer_offers(_offer_tables(blocks, counts, chain.sampled_tables(), by_pair), by_pair, steps)
-        return stored(_scores(blocks, counts, tables, chain.samples, sampler), "text-scores")
+        return stored(_scores(blocks, counts, tables, words, roots, sampler), "text-scores")
 
 
 class _Bigrams:
-    """The distinct pairs of a context and the next token in a block, in the order of their keys."""
+    """A block's ``tokens`` and their ``contexts``, as places in its sorted ``words``.
+
+    Distinct pairs of the two are always given in the order of their keys. Each pass works out only what it needs.
+    """
 
     def __init__(self, block: Block):
         self.block = block
         self.words, codes = hashing.distinct_hashes(np.concatenate([block.words, END]))
-        tokens = np.insert(codes[block.codes], np.cumsum(block.counts), codes[-1])
-        contexts = np.roll(tokens, 1)
-        self.keys, self.places = hashing.distinct_hashes(_pair_keys(self.words, contexts, tokens))
-        self.context, self.word = np.empty((2, len(self.keys)), np.int32)
-        self.context[self.places], self.word[self.places] = contexts, tokens
-        held_out = np.repeat(block.rows.field("held_out").to_numpy(zero_copy_only=False), block.counts + 1)
-        self.learned = np.bincount(self.places[~held_out], minlength=len(self.keys))
-
-    def sum_per_text(self, per_pair: np.ndarray) -> np.ndarray:
+        ends = np.append(0, np.cumsum(block.counts))
+        sequence = np.insert(codes.astype(np.int32)[block.codes], ends, codes[-1])
+        self.contexts, self.tokens = sequence[:-1], sequence[1:]
+
+    def learned(self) -> np.ndarray:
+        """Whether the model learns from each token."""
+        return np.repeat(~self.block.rows.field("held_out").to_numpy(zero_copy_only=False), self.block.counts + 1)
+
+    def keys(self) -> np.ndarray:
+        """The keys of the distinct pairs."""
+        keys = _pair_keys(self.words, self.contexts, self.tokens)
+        keys.sort()
+        return keys[hashing.run_starts(keys)]
+
+    def learned_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the distinct pairs, and how often each is learned."""
+        keys, order, starts = self._sorted()
+        return keys[starts], np.add.reduceat(self.learned()[order], starts, dtype=np.int32)
+
+    def firsts(self) -> np.ndarray:
+        """The token at which each distinct pair first occurs."""
+        order, starts = self._sorted()[1:]
+        return order[starts]
+
+    def firsts_and_places(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ``firsts``, and the place of each token's pair among them."""
+        order, starts = self._sorted()[1:]
+        is_new, places = np.zeros((2, len(order)), np.int32)
+        is_new[starts[1:]] = 1
+        places[order] = np.cumsum(is_new, dtype=np.int32)
+        return order[starts], places
+
+    def sum_per_text(self, per_token: np.ndarray) -> np.ndarray:
         lengths = self.block.counts + 1
-        return np.add.reduceat(per_pair[self.places], np.cumsum(lengths) - lengths)
+        return np.add.reduceat(per_token, np.cumsum(lengths) - lengths)
+
+    def _sorted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys, order = hashing.sorted_hashes(_pair_keys(self.words, self.contexts, self.tokens))
+        return keys, order, np.flatnonzero(hashing.run_starts(keys))
 
 
 @dataclass(frozen=True)
@@ -130,13 +166,13 @@ class _Root:
 class _Seating:
     """A block's words and the pairs that it seats, with their ``tables`` now and summed over the ``sampled`` sweeps.
 
-    A pair that occurs once always has one table, so only the number of those is kept for each word.
+    Every pair has a first table, and one that occurs once has no other. So first tables are only counted for each word.
     """
 
     words: np.ndarray
     occurrences: np.ndarray
-    lone_as_context: np.ndarray
-    lone_as_word: np.ndarray
+    first_as_context: np.ndarray
+    first_as_word: np.ndarray
     context: np.ndarray
     word: np.ndarray
     customers: np.ndarray
@@ -151,29 +187,44 @@ class _Seating:
     def as_row(self, block: pa.Array) -> pa.Table:
         return pa.table({"block": block, "n_words": [len(self.words)], "packed": [pack(*vars(self).values())]})
 
+    def narrowed(self, state: Answer) -> tuple["_Seating", Answer]:
+        """The first seating and its state, for just the end and the words that the block owns or seats.
+
+        Occurrences and first tables never change, so from now on a word's owner offers those of all blocks.
+        """
+        kept = state.owned | (self.words == END)
+        kept[self.context] = kept[self.word] = True
+        places, owned, sums = np.cumsum(kept) - 1, state.owned[kept], [column[kept] for column in state.sums]
+        pairs = places[self.context], places[self.word], self.customers, self.tables, self.sampled
+        return _Seating(self.words[kept], *(column * owned for column in sums[:3]), *pairs), Answer(owned, sums)
+
     def reseated(self, sampler: Sampler, root: _Root, state: Answer) -> "_Seating":
         """The seating in the sweep after ``root``. Blocks that share a word draw the same values for it."""
         _, context_tables, root_customers, root_tables = state.sums
         label = sampler.seed, root.sweep
-        appetite = sampler.contexts.appetite(context_tables[self.context], self.words[self.context], *label, "context")
-        shapes = sampler.root.own_mass(root_customers[self.word], root_tables[self.word])
-        parent = root.probabilities(sampler.root, hashing.gamma(shapes, self.words[self.word], *label, "word"))
-        keys = _pair_keys(self.words, self.context, self.word)
-        tables = sampler.contexts.draw_tables(self.customers, appetite * parent, keys, *label, "pair")
+        (contexts, context_of), (dishes, dish_of) = (_used(each, len(self.words)) for each in (self.context, self.word))
+        appetite = sampler.contexts.appetite(context_tables[contexts], self.words[contexts], *label, "context")
+        shapes = sampler.root.own_mass(root_customers[dishes], root_tables[dishes])
+        parent = root.probabilities(sampler.root, hashing.gamma(shapes, self.words[dishes], *label, "word"))
+        rates, keys = appetite[context_of] * parent[dish_of], _pair_keys(self.words, self.context, self.word)
+        tables = sampler.contexts.draw_tables(self.customers, rates, keys, *label, "pair")
         return replace(self, tables=tables, sampled=self.sampled + tables * (root.sweep >= sampler.burn_in))
 
     def sums_per_word(self) -> Columns:
         """Each word's occurrences, the tables in its restaurant, and the tables that serve it."""
-        as_context = self.lone_as_context + _sum_by(self.context, self.tables, len(self.words))
-        return self.occurrences, as_context, self.lone_as_word + _sum_by(self.word, self.tables, len(self.words))
+        further, size = self.tables - 1, len(self.words)
+        as_context = self.first_as_context + _sum_by(self.context, further, size)
+        return self.occurrences, as_context, self.first_as_word + _sum_by(self.word, further, size)
 
 
 def _first_seating(row: pa.Table, answers: Mapping[str, Answer]) -> pa.Table:
     """One table for each of the pairs that a block owns."""
     text, owned, (customers,) = _Bigrams(Block.read(row)), answers["counts"].owned, answers["counts"].sums
-    lone, shared, size = owned & (customers == 1), owned & (customers > 1), len(text.words)
-    per_word = _sum_by(text.word, text.learned, size), _sum_by(text.context, lone, size), _sum_by(text.word, lone, size)
-    pairs, ones = (text.context[shared], text.word[shared], customers[shared]), np.ones(shared.sum(), np.int64)
+    seated = np.flatnonzero(owned & (customers > 0))
+    firsts, customers = text.firsts()[seated], customers[seated]
+    context, word, shared = text.contexts[firsts], text.tokens[firsts], np.flatnonzero(customers > 1)
+    per_word = (np.bincount(each, minlength=len(text.words)) for each in (text.tokens[text.learned()], context, word))
+    pairs, ones = (context[shared], word[shared], customers[shared]), np.ones(len(shared), np.int64)
     return _Seating(text.words, *per_word, *pairs, tables=ones, sampled=0 * ones).as_row(row["block"])
 
 
@@ -186,7 +237,8 @@ class _Chain:
 
     def __init__(self, seatings: DataFrame, sampler: Sampler, sizes: TaskSizes, steps: Steps):
         self._seatings, self._sampler, self._steps = steps.store(seatings, "seatings"), sampler, steps
-        self._by_word = Routes(self._seatings.agg(F.sum("n_words")).first()[0] or 0, sizes)
+        self._sizes, self._all_words = sizes, self._offered_words()
+        self._by_word = Routes(self._all_words, sizes)
         self._state = self._summed_up(lambda _, customers: customers > 0)
         tokens, _, customers, vocabulary = grand_totals(self._state, 4)
         self._root = _Root(0, vocabulary, tokens, customers, vocabulary)
@@ -198,13 +250,18 @@ class _Chain:
         root_rate = sampler.root.appetite(np.array([root.tables]), END, *label, "root")[0] / (root.vocabulary + 1)
 
         def reseat_contexts(row: pa.Table, answers: Mapping[str, Answer]) -> pa.Table:
-            return _Seating.read(row).reseated(sampler, root, answers["state"]).as_row(row["block"])
+            seating, state = _Seating.read(row), answers["state"]
+            if root.sweep == 0:
+                seating, state = seating.narrowed(state)
+            return seating.reseated(sampler, root, state).as_row(row["block"])
 
         def reseat_root(words: np.ndarray, customers: np.ndarray) -> np.ndarray:
             return sampler.root.draw_tables(customers, np.full(len(words), root_rate), words, *label, "dish")
 
         reseated = with_answers(self._seatings, {"state": self._state}, reseat_contexts, SEATINGS)
         self._seatings = self._steps.store(reseated, "seatings", replacing=self._seatings)
+        if root.sweep == 0:
+            self._by_word = Routes(self._offered_words(), self._sizes)
         if root not in self.samples:
             self._steps.discard(self._state)
         self._state = self._summed_up(reseat_root)
@@ -213,6 +270,31 @@ class _Chain:
         if root.sweep >= sampler.burn_in:
             self.samples[self._root] = self._state
 
+    def sampled_words(self, blocks: DataFrame) -> DataFrame:
+        """In place of the ``samples``, answers for all words of each block: occurrences, then the rest of each state.
+
+        Blocks ask by offering zeros. Owners offer the values under negative numbers, whose answers are left out.
+        """
+        states, width = {root.name: state for root, state in self.samples.items()}, 1 + 3 * len(self.samples)
+        names, by_word = list(states), Routes(self._all_words * (width // 4), self._sizes)
+
+        def ask(row: pa.RecordBatch) -> pa.Table:
+            block = Block.read(row)
+            words = sorted_distinct(np.concatenate([block.words, END]))
+            return by_word.offer(block.number, words, [np.zeros_like(words)] * width)
+
+        def tell(row: pa.Table, answers: Mapping[str, Answer]) -> pa.Table:
+            sampled = [answers[name] for name in names]
+            owned = np.flatnonzero(sampled[0].owned)
+            columns = [sampled[0].sums[0], *(column for state in sampled for column in state.sums[1:])]
+            words, sender = _Seating.read(row).words[owned], -1 - row["block"][0].as_py()
+            return by_word.offer(sender, words, [column[owned] for column in columns])
+
+        offers = map_rows(blocks, ask, PACKETS).union(with_answers(self._seatings, states, tell, PACKETS))
+        answers = answer_offers(offers, by_word, self._steps)
+        self._steps.discard(*states.values())
+        return answers.where(F.col("receiver") >= 0)
+
     def sampled_tables(self) -> DataFrame:
         """End the chain. Of its seatings, only each block's ``sampled`` tables stay, as an answer to itself."""
 
@@ -221,6 +303,9 @@ class _Chain:
 
         return self._steps.store(map_rows(self._seatings, extract, PACKETS), "tables", replacing=self._seatings)
 
+    def _offered_words(self) -> int:
+        return self._seatings.agg(F.sum("n_words")).first()[0] or 0
+
     def _summed_up(self, seat_in_root: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
         by_word = self._by_word
 
@@ -239,37 +324,38 @@ def _offer_tables(blocks: DataFrame, counts: DataFrame, sampled: DataFrame, by_p
         text, repeated = _Bigrams(Block.read(row)), answers["counts"].sums[0] > 1
         tables = np.zeros(repeated.sum(), np.int64)
         tables[answers["counts"].owned[repeated]] = answers["sampled"].sums[0]
-        return by_pair.offer(text.block.number, text.keys[repeated], [tables])
+        return by_pair.offer(text.block.number, text.keys()[repeated], [tables])
 
     return with_answers(blocks, {"counts": counts, "sampled": sampled}, offer, PACKETS)
 
 
 def _scores(
-    blocks: DataFrame, counts: DataFrame, tables: DataFrame, samples: Mapping[_Root, DataFrame], sampler: Sampler
+    blocks: DataFrame, counts: DataFrame, tables: DataFrame, words: DataFrame, roots: list[_Root], sampler: Sampler
 ) -> DataFrame:
-    roots = list(samples)
-
     def score(row: pa.Table, answers: Mapping[str, Answer]) -> pa.Table:
         text, (customers,) = _Bigrams(Block.read(row)), answers["counts"].sums
+        (firsts, places), (occurrences, *states) = text.firsts_and_places(), answers["words"].sums
+        context, word = text.contexts[firsts], text.tokens[firsts]
         mean_tables = np.minimum(customers, 1.0)
         if "tables" in answers:
-            mean_tables[customers > 1] = answers["tables"].sums[0] / len(roots)
+            mean_tables[np.flatnonzero(customers > 1)] = answers["tables"].sums[0] / len(roots)
         mass = sampler.contexts.own_mass(customers, mean_tables)
-        for root in roots:
-            occurrences, context_tables, *in_root = answers[root.name].sums
+        del firsts, mean_tables
+        for root, (context_tables, *in_root) in zip(roots, batched(states, 3)):
             parent = root.probabilities(sampler.root, sampler.root.own_mass(*in_root))
-            mass += sampler.contexts.parent_mass(context_tables)[text.context] * parent[text.word] / len(roots)
+            mass += sampler.contexts.parent_mass(context_tables)[context] * parent[word] / len(roots)
+        mass /= (sampler.contexts.concentration + occurrences)[context]
         add_one = np.log10((occurrences + 1) / (root.tokens + root.vocabulary + 1))
         columns = {
             "n_tokens": text.block.counts + 1,
-            "n_known": text.sum_per_text(np.sign(occurrences)[text.word]),
+            "n_known": text.sum_per_text(np.sign(occurrences)[text.tokens]),
             "train_tokens": np.full(len(text.block.counts), root.tokens),
-            "base_score": text.sum_per_text(add_one[text.word]),
-            "score": text.sum_per_text(np.log10(mass / (sampler.contexts.concentration + occurrences[text.context]))),
+            "base_score": text.sum_per_text(add_one[text.tokens]),
+            "score": text.sum_per_text(np.log10(mass, out=mass)[places]),
         }
         return pa.table(dict(zip(text.block.rows.type.names, text.block.rows.flatten())) | columns)
 
-    answers = {"counts": counts, "tables": tables} | {root.name: state for root, state in samples.items()}
+    answers = {"counts": counts, "tables": tables, "words": words}
     schema = StructType([*blocks.schema["rows"].dataType.elementType, *StructType.fromDDL(SCORES)])
     scores = with_answers(blocks, answers, score, schema)
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
@@ -279,5 +365,12 @@ def _pair_keys(words: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.n
     return hashing.mix(words)[context] ^ words[word]
 
 
+def _used(places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of ``places`` below ``size``, and where each place is among them."""
+    is_used = np.zeros(size, bool)
+    is_used[places] = True
+    return np.flatnonzero(is_used), (np.cumsum(is_used) - 1)[places]
+
+
 def _sum_by(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(places, values, size).astype(np.int64)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stocktide.llm import hashing
 from stocktide.llm.blocks import map_rows, pack, unpack
 from stocktide.llm.steps import Steps
 from stocktide.llm.words import BATCH_BYTES, release_memory
@@ -141,9 +142,8 @@ class _Group:
         packets = packets.sort_by("sender")
         gaps, *columns = zip(*map(unpack, packets["packed"].to_pylist()))
         offered = np.concatenate([np.cumsum(each.view(np.uint64)) for each in gaps])
-        self._order = np.argsort(offered, kind="stable")
-        offered = offered[self._order]
-        self._firsts = np.flatnonzero(np.append(True, offered[1:] != offered[:-1]))
+        offered, self._order = hashing.sorted_hashes(offered)
+        self._firsts = np.flatnonzero(hashing.run_starts(offered))
         self._senders, self._bounds = packets["sender"].to_numpy(), np.cumsum([0, *map(len, gaps)])
         self.number, self.keys = packets["receiver"][0].as_py(), offered[self._firsts]
         self.sums = [np.add.reduceat(np.concatenate(column)[self._order], self._firsts) for column in columns]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stocktide.llm import hashing, queries, seating
 from stocktide.llm.language_model import Sampler, score_texts
 from stocktide.llm.seating import PitmanYor
-from stocktide.llm.totals import TaskSizes
+from stocktide.llm.totals import Routes, TaskSizes
 from tests.llm.corpora import ODD_TEXTS, frame, with_clashes, words_of
 
 KEYS = np.arange(40_000, dtype=np.uint64)
@@ -91,6 +91,22 @@ def test_the_chances_of_all_texts_sum_to_one_however_the_work_is_cut(spark):
     assert 1 - 1e-5 < sum(10**score for doc_id, score in whole.items() if doc_id >= 0) <= 1
 
 
+def test_blocks_that_share_their_words_do_not_all_exchange_them_in_every_sweep(spark, monkeypatch):
+    offered = []
+
+    def note_and_route(count: int, sizes: TaskSizes) -> Routes:
+        offered.append(count)
+        return Routes(count, sizes)
+
+    monkeypatch.setattr("stocktide.llm.language_model.Routes", note_and_route)
+    # Made-up texts with the same 101 words, and no pair of words in common.
+    texts = [" ".join(f"w{at * step % 101}" for at in range(101)) for step in range(1, 9)]
+    scored = score_texts(frame(spark, "documents", list(enumerate(texts))), F.lit(True), BRIEF, TaskSizes(100))
+    assert [row.n_known for row in scored.collect()] == [102] * 8
+    _, at_first, per_sweep, _ = offered
+    assert (at_first, per_sweep < 2 * 102) == (8 * 102, True)
+
+
 def test_with_nothing_to_learn_from_every_token_is_certain(spark):
     scored = score_texts(frame(spark, "documents", [(1, "a b")]), F.lit(None), Sampler(burn_in=0, samples=1))
     assert tuple(scored.first()) == (1, True, 3, 0, 0, 0.0, 0.0, 1.0)
